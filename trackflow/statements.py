@@ -1,24 +1,20 @@
-"""The plain SQL statements of the queries' results, for checking them with DuckDB.
+"""Plain SQL statements of the queries' results, for checking them with DuckDB in the UTC zone.
 
 A statement lives in ``<name>.sql`` beside the code that computes the same result. It reads the
-input tables by name, and other statements that it lists in a first line like ``-- uses: a, b``.
+input tables by name, and other statements that it lists in a line like ``-- uses: a, b``. Writing
+``a as silver_fixes`` makes the statements after it read ``a`` in place of that table.
 """
 
 import re
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
-
-
-def statement_files() -> dict[str, Path]:
-    return {path.stem: path for path in sorted(_PACKAGE.rglob("*.sql"))}
-
 
 def statement(name: str) -> str:
     """One self-contained query, with the statements that it uses inlined."""
-    text = statement_files()[name].read_text(encoding="utf-8")
-    uses = re.match(r"-- uses: (.+)", text)
-    if not uses:
-        return text
-    views = ",\n".join(f"{used} AS (\n{statement(used)})" for used in uses[1].split(", "))
-    return f"WITH {views}\nSELECT * FROM (\n{text})"
+    text = next(Path(__file__).parent.rglob(f"{name}.sql")).read_text(encoding="utf-8")
+    views = []
+    for line in re.findall(r"^-- uses: (.+)", text, re.MULTILINE):
+        for entry in line.split(", "):
+            used, _, alias = entry.partition(" as ")
+            views.append(f"{alias or used} AS (\n{statement(used)})")
+    return f"WITH {', '.join(views)}\nSELECT * FROM (\n{text})" if views else text
