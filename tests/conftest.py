@@ -3,9 +3,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import settings
+from tests import made_up
+from tests.support import settings, write_dataset
 from trackflow.session import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS, build_session
 
+TINY_LIMITS = {GROUP_ROWS.setting: 24, TASK_ROWS.setting: 400, BROADCAST_BYTES.setting: 0}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -33,9 +36,25 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_dataset(spark, tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_dataset(spark, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def split_plans(spark):
+    """Limits so low that a test's few rows take the plans that are meant for huge groups."""
+    with settings(spark, TINY_LIMITS):
+        yield
+
+
 @pytest.fixture(params=["whole", "split"])
 def any_plan(request, spark):
-    """Run a test twice: as it is, and with limits so low that its few rows count as huge."""
-    tiny = {GROUP_ROWS.setting: 16, TASK_ROWS.setting: 400, BROADCAST_BYTES.setting: 0}
-    with settings(spark, tiny if request.param == "split" else {}):
+    """Run a test twice: as it is, and as with ``split_plans``."""
+    with settings(spark, TINY_LIMITS if request.param == "split" else {}):
         yield request.param

@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, merges = materialize(edges.select("source", "target")), []
     while edges.count() > limit:
         merges.append(materialize(_nearest_leaders(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        edges = materialize(_merge_nodes(edges, merges[-1]))
 
     node_type = edges.schema["source"].dataType.simpleString()
     labels = edges.groupBy().applyInPandas(_label_nodes, f"node {node_type}, component {node_type}")
@@ -45,7 +45,7 @@ def _nearest_leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_nodes(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return (
         edges.join(leaders.toDF("source", "a"), "source")
         .join(leaders.toDF("target", "b"), "target")

@@ -1,20 +1,22 @@
 """The landing stage: put every source's records into the landing zone and report on each species."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
-from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.plans.bronze.exports import export_source
-from trackflow.plans.bronze.responses import web_service_source
-from trackflow.plans.bronze.source import core_columns
+from trackflow.plans.bronze.responses import plan_requests, web_service_source
+from trackflow.plans.bronze.source import Source, core_columns
 from trackflow.session import local_frame, scratch_folder
+from trackflow.sources.csv_files import read_export_lines
 from trackflow.sources.dataset import SOURCES_CAPTURED_AT, load
 from trackflow.sources.landing import LandingZone
+from trackflow.sources.web_service import Transport, fetch_responses
 
 logger = logging.getLogger(__name__)
 
@@ -24,18 +26,33 @@ _OUTCOME_SCHEMA = (
 )
 
 
-class Inputs(NamedTuple):
-    """What the landing stage reads. ``fetch_responses`` and ``read_export_lines`` make live ones."""
+@dataclass(frozen=True)
+class Inputs:
+    """What the landing stage reads: a dataset's catalog and rosters, and the sources they name.
 
-    species_catalog: DataFrame
-    study_rosters: DataFrame
-    api_responses: DataFrame
-    export_lines: DataFrame
+    The sources are the dataset's recorded answers and export lines, unless a ``transport`` to the
+    live service or each species' ``export_paths`` are given. Nothing is fetched until it is needed.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    transport: Transport | None = None
+    export_paths: Mapping[str, str] | None = None
+
+    @property
+    def catalog(self) -> DataFrame:
+        return load(self.spark, self.data_dir, "species_catalog")
+
+    def web_service(self) -> Source:
+        requests = plan_requests(self.catalog, load(self.spark, self.data_dir, "study_rosters"))
+        if self.transport is None:
+            return web_service_source(requests, load(self.spark, self.data_dir, "api_responses"))
+        return web_service_source(requests, fetch_responses(requests, self.transport))
 
-    @classmethod
-    def recorded(cls, spark: SparkSession, data_dir: str) -> Self:
-        """The answers and exports recorded in a dataset folder."""
-        return cls(*(load(spark, data_dir, table) for table in cls._fields))
+    def exports(self) -> Source:
+        if self.export_paths is None:
+            return export_source(self.catalog, load(self.spark, self.data_dir, "export_lines"))
+        return export_source(self.catalog, read_export_lines(self.spark, self.export_paths))
 
 
 def run_ingest(
@@ -46,20 +63,15 @@ def run_ingest(
     A species with an error or without records lands nothing and holds up no other. Earlier landings
     stay, and repeating the call with the same ``run_time`` lands nothing twice.
     """
-    catalog = inputs.species_catalog.where(F.col("source_kind").isin(*kinds))
-    sources = []
-    if "api" in kinds:
-        sources.append(web_service_source(catalog, inputs.study_rosters, inputs.api_responses))
-    if "csv" in kinds:
-        sources.append(export_source(catalog, inputs.export_lines))
-
-    zone = LandingZone(catalog.sparkSession, landing_root)
+    readers = {"api": inputs.web_service, "csv": inputs.exports}
+    sources = [readers[kind]() for kind in kinds]
+    zone = LandingZone(inputs.spark, landing_root)
     paths = zone.land(reduce(DataFrame.unionByName, [s.records for s in sources]), run_time)
     counts = dict(zone.landed_at(run_time).groupBy("species").count().collect())
     errors = {species: code for source in sources for species, code in source.errors.items()}
 
     outcomes = []
-    for species, kind in catalog.select("species", "source_kind").collect():
+    for species, kind in inputs.catalog.where(F.col("source_kind").isin(*kinds)).collect():
         if species in counts:
             logger.info("Landed %d records of %s", counts[species], species)
             outcomes.append((species, kind, "success", None, counts[species], paths[species]))
@@ -67,19 +79,19 @@ def run_ingest(
             error = errors.get(species, "no_data")
             logger.warning("Landed nothing for %s: %s", species, error)
             outcomes.append((species, kind, "failed", error, 0, None))
-    return local_frame(catalog.sparkSession, outcomes, _OUTCOME_SCHEMA)
+    return local_frame(inputs.spark, outcomes, _OUTCOME_SCHEMA)
 
 
 def _land_and_read_back(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     root = scratch_folder(spark, "landing")
-    run_ingest(Inputs.recorded(spark, data_dir), root, SOURCES_CAPTURED_AT, [kind])
+    run_ingest(Inputs(spark, data_dir), root, SOURCES_CAPTURED_AT, [kind])
     return LandingZone(spark, root).landed_at(SOURCES_CAPTURED_AT).withColumns(core_columns())
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every configured source and report each species' record count or error."""
     root = scratch_folder(spark, "landing")
-    return run_ingest(Inputs.recorded(spark, data_dir), root, SOURCES_CAPTURED_AT)
+    return run_ingest(Inputs(spark, data_dir), root, SOURCES_CAPTURED_AT)
 
 
 def ingest_api_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,9 +69,9 @@ def decode_responses(answers: DataFrame) -> DataFrame:
     )
 
 
-def web_service_source(catalog: DataFrame, rosters: DataFrame, responses: DataFrame) -> Source:
+def web_service_source(requests: DataFrame, responses: DataFrame) -> Source:
     """The fetched records. One refused request fails its whole species with ``http_error``."""
-    settled = materialize(settle_requests(plan_requests(catalog, rosters), responses))
+    settled = materialize(settle_requests(requests, responses))
     refused = settled.where(F.col("outcome") == "refused").select("species").distinct()
     errors = {row.species: "http_error" for row in refused.collect()}
     fetched = settled.where((F.col("outcome") == "fetched") & ~F.col("species").isin(list(errors)))

@@ -20,14 +20,23 @@ def _points(fixes: DataFrame) -> DataFrame:
 
 
 def list_individuals(fixes: DataFrame) -> DataFrame:
-    """The distinct names of all species in code point order: the choices that the map offers."""
-    return named(fixes).select("individual_id").distinct().orderBy("individual_id")
+    """The distinct names in code point order, with the species and fixes that each one selects."""
+    labels = F.sort_array(F.collect_list("species")).alias("species_labels")
+    return (
+        named(fixes)
+        .groupBy(*ANIMAL)
+        .count()
+        .groupBy("individual_id")
+        .agg(labels, F.sum("count").alias("fix_count"))
+        .orderBy("individual_id")
+    )
 
 
 def select_points(fixes: DataFrame, ids: Sequence[str] | None = None, first: int = 3) -> DataFrame:
     """All points of the given names, or else of the ``first`` names, numbered in time order."""
     if ids is None:
-        ids = [row.individual_id for row in list_individuals(fixes).take(first)]
+        names = named(fixes).select("individual_id").distinct().orderBy("individual_id")
+        ids = [row.individual_id for row in names.take(first)]
     place = F.array_position(F.lit(list(ids)).cast("array<string>"), F.col("individual_id"))
     points = _points(fixes).where(F.col("individual_id").isin(list(ids)))
     in_time_order = SlicedWindow.fit(points, [], F.struct("fix_time", "individual_id", "species"))
@@ -72,6 +81,11 @@ def simplify_tracks(
     )
 
 
+def individuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The choices that the map's picker offers."""
+    return list_individuals(load(spark, data_dir, "silver_fixes"))
+
+
 def default_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map's opening view: every point of the first three individuals."""
     return select_points(load(spark, data_dir, "silver_fixes"))

@@ -10,18 +10,15 @@ from pyspark.sql import functions as F
 from trackflow.plans.bronze.ingest import Inputs, run_ingest
 from trackflow.plans.bronze.source import catalog_species
 from trackflow.plans.corridor.scores import DEFAULT_SCORING, Scoring
-from trackflow.plans.gold.build import GoldModels
 from trackflow.plans.gold.models import stage_sightings
 from trackflow.plans.gold.quality import QualityGateError, enforce_gate, run_checks
 from trackflow.plans.runs.alerts import judge_runs, latest_runs
 from trackflow.plans.runs.scoring import WEEKLY_EXPERIMENT, run_scoring
+from trackflow.plans.runs.storage import Storage
 from trackflow.plans.silver.refresh import refresh_clean_table
-from trackflow.plans.silver.table import clean_table
 from trackflow.session import local_frame, scratch_folder
 from trackflow.sources.dataset import SOURCES_CAPTURED_AT
 from trackflow.sources.folders import Folder
-from trackflow.sources.landing import LandingZone
-from trackflow.sources.run_log import RunLog
 from trackflow.sources.tables import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -40,18 +37,15 @@ class WeeklyRun:
     def __init__(
         self, inputs: Inputs, root: str, run_date: date, scoring: Scoring = DEFAULT_SCORING
     ) -> None:
-        self.spark = inputs.species_catalog.sparkSession
+        self.spark = inputs.spark
         self.inputs = inputs
-        self.species = catalog_species(inputs.species_catalog)
+        self.species = catalog_species(inputs.catalog)
         self.scoring = scoring
         self.run_date = run_date
         self.run_time = datetime(run_date.year, run_date.month, run_date.day, tzinfo=UTC)
         self.run_id = f"weekly-{run_date}"
 
-        self.landing = LandingZone(self.spark, f"{root}/bronze")
-        self.clean = clean_table(self.spark, f"{root}/silver")
-        self.gold = GoldModels(self.spark, f"{root}/gold")
-        self.log = RunLog(self.spark, f"{root}/run_log")
+        self.storage = Storage(self.spark, root)
         self.state = Folder(self.spark, f"{root}/runs/{run_date}")
         self.checks = VersionedTable(self.spark, f"{self.state.path}/checks")
         self.verdicts = VersionedTable(self.spark, f"{self.state.path}/verdicts")
@@ -90,39 +84,40 @@ class WeeklyRun:
         return work()
 
     def ingest_stage(self) -> None:
-        run_ingest(self.inputs, self.landing.table.root, self.run_time)
+        run_ingest(self.inputs, self.storage.landing_root, self.run_time)
 
     def clean_stage(self) -> None:
-        refresh_clean_table(self.landing, self.clean, self.species, self.run_date)
+        refresh_clean_table(self.storage.landing, self.storage.clean, self.species, self.run_date)
 
     def model_stage(self) -> None:
-        self.gold.build(self.clean.read())
+        self.storage.gold.build(self.storage.clean.read())
 
     def check_stage(self) -> None:
-        self.checks.overwrite(run_checks(stage_sightings(self.clean.read()), self.species))
+        sightings = stage_sightings(self.storage.clean.read())
+        self.checks.overwrite(run_checks(sightings, self.species))
 
     def score_stage(self) -> None:
-        run_scoring(self.clean.read(), self.log, self.scoring, run_id=self.run_id)
+        run_scoring(self.storage.clean.read(), self.storage.log, self.scoring, run_id=self.run_id)
 
     def alert_stage(self) -> None:
-        self.verdicts.overwrite(judge_runs(latest_runs(self.log.runs(WEEKLY_EXPERIMENT))))
+        self.verdicts.overwrite(judge_runs(latest_runs(self.storage.log.runs(WEEKLY_EXPERIMENT))))
         for row in self.verdicts.read().where(F.col("verdict") == "alert").collect():
             logger.warning("%s: %s", row.species, row.message)
 
     def species_summary(self) -> DataFrame:
         """One row per catalog species with what each stage made of it, once the run has ended."""
         counted = {
-            "raw_records": self.landing.landed_at(self.run_time),
-            "clean_records": self.clean.read(),
-            "report_rows": self.gold.weekly_report.read(),
+            "raw_records": self.storage.landing.landed_at(self.run_time),
+            "clean_records": self.storage.clean.read(),
+            "report_rows": self.storage.gold.weekly_report.read(),
         }
-        summary = self.inputs.species_catalog.select("species")
+        summary = self.inputs.catalog.select("species")
         for name, rows in counted.items():
             counts = rows.groupBy("species").agg(F.count("*").alias(name))
             summary = summary.join(counts, "species", "left")
 
         is_blocked = not self.checks.read().first().gate_passed
-        verdicts = self.log.runs().limit(0) if is_blocked else self.verdicts.read()
+        verdicts = self.storage.log.runs().limit(0) if is_blocked else self.verdicts.read()
         return summary.join(verdicts, "species", "left").select(
             "species",
             F.when(F.col("raw_records") > 0, "success").otherwise("failed").alias("status"),
@@ -135,11 +130,11 @@ class WeeklyRun:
 
     def stage_summary(self) -> DataFrame:
         """One row per stage with the rows that storage holds for it and the start that ended it."""
-        this_run = self.log.runs().where(F.col("run_id") == self.run_id)
+        this_run = self.storage.log.runs().where(F.col("run_id") == self.run_id)
         output_rows = {
-            "ingest": lambda: self.landing.landed_at(self.run_time).count(),
-            "clean": lambda: self.clean.read().count(),
-            "model": lambda: self.gold.weekly_report.read().count(),
+            "ingest": lambda: self.storage.landing.landed_at(self.run_time).count(),
+            "clean": lambda: self.storage.clean.read().count(),
+            "model": lambda: self.storage.gold.weekly_report.read().count(),
             "check": lambda: self.checks.read().count(),
             "score": lambda: this_run.agg(F.sum("total_individuals")).first()[0] or 0,
             "alert": lambda: self.verdicts.read().count(),
@@ -153,7 +148,7 @@ class WeeklyRun:
 
 
 def _recorded_run(spark: SparkSession, data_dir: str, root: str) -> WeeklyRun:
-    return WeeklyRun(Inputs.recorded(spark, data_dir), root, SOURCES_CAPTURED_AT.date())
+    return WeeklyRun(Inputs(spark, data_dir), root, SOURCES_CAPTURED_AT.date())
 
 
 def _run_to_verdict(run: WeeklyRun) -> WeeklyRun:

@@ -39,6 +39,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     """A session suited to the library. Any other session works too, in any time zone."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",

@@ -42,17 +42,17 @@ class LandingZone:
 
     def land(self, records: DataFrame, run_time: datetime) -> dict[str, str]:
         """Add a landing, all or nothing and once per run time. Returns each species' folder."""
-        day = _landing_date(run_time)
+        day, moment = _landing_date(run_time), _landing_time(run_time)
         stamped = records.select(
             "species",
             F.lit(day).alias("landing_date"),
-            F.lit(_landing_time(run_time)).alias("landed_at"),
+            F.lit(moment).alias("landed_at"),
             "source_id",
             "record_no",
             "fields",
         )
-        self.table.append(stamped, token=_landing_time(run_time))
-        folders = self.table.folders().items()
+        self.table.append(stamped, token=moment)
+        folders = self.table.folders(self.table.version_of(moment)).items()
         return {species: paths[-1] for (species, landed), paths in folders if landed == day}
 
     def landed_at(self, run_time: datetime) -> DataFrame:

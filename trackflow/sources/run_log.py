@@ -29,7 +29,7 @@ class RunLog:
         return runs if experiment is None else runs.where(F.col("experiment") == experiment)
 
     def has_entry(self, entry_id: str) -> bool:
-        return self._table("runs").has_committed(entry_id)
+        return self._table("runs").version_of(entry_id) is not None
 
     def append(self, entry_id: str, runs: DataFrame, **attachments: DataFrame) -> None:
         """Log one or more runs, once per ``entry_id``.

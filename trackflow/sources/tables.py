@@ -48,8 +48,9 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.version() > 0
 
-    def has_committed(self, token: str) -> bool:
-        return token in self._snapshot()["tokens"]
+    def version_of(self, token: str) -> int | None:
+        """The version that a recent write with this token created, if there was one."""
+        return self._snapshot()["tokens"].get(token)
 
     def folders(self, version: int | None = None) -> dict[Partition, list[str]]:
         """The data folders of each partition, oldest first."""
@@ -98,13 +99,13 @@ class VersionedTable:
         added = self._write_files(rows)
         written = set(map(_partition_of, added))
         kept = [p for p in snapshot["folders"] if survives and survives(_partition_of(p), written)]
-        tokens = snapshot["tokens"] + ([token] if token else [])
+        tokens = snapshot["tokens"] | ({token: version + 1} if token else {})
         self._versions.create_json(
             _version_file(version + 1),
             {
                 "schema": rows.schema.jsonValue(),
                 "folders": kept + added,
-                "tokens": tokens[-_REMEMBERED_TOKENS:],
+                "tokens": dict(list(tokens.items())[-_REMEMBERED_TOKENS:]),
             },
         )
         return sorted(written)
@@ -131,7 +132,7 @@ class VersionedTable:
     def _snapshot(self, version: int | None = None) -> dict:
         version = self.version() if version is None else version
         if version == 0:
-            return {"schema": None, "folders": [], "tokens": []}
+            return {"schema": None, "folders": [], "tokens": {}}
         return self._versions.read_json(_version_file(version))
 
     @property
