@@ -176,15 +176,15 @@ def api_responses() -> list[tuple]:
         (4, "forbidden", 403, "<html>no</html>"),
         (6, "k", 200, usual),
     ]
-    return [(n, study, name, at(minutes=n), *rest) for n, (study, name, *rest) in enumerate(answers)]
+    return [(n, *answer[:2], at(minutes=n), *answer[2:]) for n, answer in enumerate(answers)]
 
 
 def export_lines() -> list[tuple]:
     header = "timestamp,location-lat,location-long,individual-local-identifier,ground-speed"
     tracks = [
         f"{time:%Y-%m-%d %H:%M:%S},{lat},{lon},{name},1"
-        for number in range(8)
-        for _, name, time, lat, lon, *_ in migrant(f"0{number}", range(12), north=30 * (number == 7))
+        for n in range(8)
+        for _, name, time, lat, lon, *_ in migrant(f"0{n}", range(12), north=30 * (n == 7))
     ]
     other_layout = [
         "individual-local-identifier,individual-taxon-canonical-name,location_long,location_lat,"

@@ -216,7 +216,8 @@ def test_approximate_neighbours_are_near_in_a_large_species(spark):
         days = range(n * 7 % 130, 360, 17 + n % 6)
         rows += migrant(f"a{n}", days, north=n * 37 % 101 / 10, early=n * 11 % 30)
     profiles = slow.profiles([slow.Fix(*row[:6]) for row in rows])
-    found = slow.group(tuples(similarity.neighbours_of_everyone(clean(spark, rows))), lambda r: r[:2])
+    neighbours = tuples(similarity.neighbours_of_everyone(clean(spark, rows)))
+    found = slow.group(neighbours, lambda row: row[:2])
     assert all(sorted(row[2] for row in found[animal]) == [1, 2, 3, 4, 5] for animal in profiles)
 
     are_near = []

@@ -125,6 +125,7 @@ def test_csv_fields_follow_the_header(spark):
 
 def test_only_whole_arrays_of_objects_are_json_records(spark):
     good = {" [ ]\n": [], json.dumps([{"a": "Ø", "b": None}, {}]): [[("a", "Ø"), ("b", None)], []]}
-    bad = ["", "null", "{}", "[1]", "[null]", "[[]]", "[{}", "[{}]]", "[{}] x", "[],[]", "[{'a':1}]"]
-    expected = good | dict.fromkeys(bad)
+    other_json = ["null", "{}", "[1]", "[null]", "[[]]"]
+    no_json = ["", "[{}", "[{}]]", "[{}] x", "[],[]", "[{'a':1}]"]
+    expected = good | dict.fromkeys(other_json + no_json)
     assert apply(spark, records.json_records, expected) == expected

@@ -78,6 +78,12 @@ def test_long_and_empty_sequences_in_one_batch():
     assert np.sqrt(costs) == pytest.approx(expected, rel=1e-12, nan_ok=True)
 
 
+def test_a_long_zigzag_is_kept_whole_in_reasonable_time():
+    zigzag = np.column_stack([np.arange(100_000) / 1e3, np.arange(100_000) % 2 * 5.0]) * 1e3
+    lines = Ragged(zigzag, np.array([0]), np.array([len(zigzag)]))
+    assert shapes.douglas_peucker(lines, 0.1).all()
+
+
 @thorough
 @given(st.lists(st.lists(st.tuples(small, small), min_size=1, max_size=20), min_size=1, max_size=5))
 def test_hulls_enclose_the_right_area(point_lists):

@@ -131,7 +131,8 @@ def test_a_table_remembers_its_columns_between_appends(spark, tmp_path):
 
     stored, usual = batch_table(spark, str(tmp_path)), made_up.raw_record("a", "noon")
     assert offer(raw_020000=[usual]) == [("appended", 1, [], [])]
-    assert offer(raw_010000=[usual | {"tag": None}], raw_020000=[usual], raw_030000=[usual] * 2) == [
+    wider = usual | {"tag": None}
+    assert offer(raw_010000=[wider], raw_020000=[usual], raw_030000=[usual] * 2) == [
         ("rejected", 0, [], ["tag"]),
         ("appended", 1, [], []),
         ("appended", 2, [], []),

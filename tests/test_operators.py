@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, settings, tuples
 from trackflow.operators.clustering import cluster_points
 from trackflow.operators.graphs import connected_components
 from trackflow.operators.quantiles import Quantile, exact_quantiles
-from trackflow.operators.warping import warp_tracks
+from trackflow.operators.warping import PackedTracks
 from trackflow.operators.windows import SlicedWindow
 from trackflow.session import GROUP_ROWS, TASK_ROWS, local_frame
 
@@ -85,7 +85,9 @@ def test_quantiles_are_exact_for_groups_of_any_size_and_shape(spark, any_plan):
     assert_same_rows(tuples(found), expected)
 
 
-def test_a_long_track_scores_the_same_in_pieces(spark):
+@pytest.mark.parametrize("cores", [2, 40])
+def test_a_long_track_scores_the_same_in_any_number_of_stretches(spark, monkeypatch, cores):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
     draw = np.random.default_rng(0)
     tracks = {"long": np.cumsum(draw.normal(size=50_000)) / 50, "short": draw.normal(size=12)}
     template = draw.normal(scale=3, size=9).tolist()
@@ -95,7 +97,8 @@ def test_a_long_track_scores_the_same_in_pieces(spark):
         spark, [("s", template, 2)], "kind string, template array<double>, dtw_window int"
     )
     with settings(spark, {GROUP_ROWS.setting: 1_000}):
-        found = warp_tracks(points.repartition(4), templates, ["kind", "name"], 10, len(template))
+        window = SlicedWindow.fit(points, ["kind", "name"], "order")
+        found = PackedTracks.of(points, window, "value", 10).warp(templates, len(template))
     expected = [(name, len(x), slow.warp(x, template, 2)[0]) for name, x in tracks.items()]
     assert_same_rows(tuples(found, "name", "n_fixes", "dtw_distance"), expected)
 

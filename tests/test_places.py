@@ -19,7 +19,7 @@ def test_home_ranges(spark, awkward_dir, any_plan):
         for month, fixes in slow.group(track, lambda f: f.time.date().replace(day=1)).items():
             if len(fixes) >= 10:
                 centre = median(f.lat for f in fixes), median(f.lon for f in fixes)
-                away = {f: math.sqrt((f.lat - centre[0]) ** 2 + (f.lon - centre[1]) ** 2) for f in fixes}
+                away = {f: math.dist((f.lat, f.lon), centre) for f in fixes}
                 inner = sorted(fixes, key=away.get)[: len(fixes) - len(fixes) // 20]
                 area = slow.hull_area((f.lon, f.lat) for f in inner)
                 expected.append((*animal, month, len(fixes), *centre, away[inner[-1]], area))

@@ -83,7 +83,8 @@ def test_a_refresh_reads_only_the_newest_day_and_passes_extra_fields_on(spark, t
         assert errors == {"crane": None, "heron": "unreadable", "kite": "no_files"}
         rows = tuples(stored.read(), "individual_id", "ingest_date", "extra_fields")
         assert rows == [("007", "2025-04-06", [("tag_id", "5")])]
-    assert not any("/03/23/" in path for path in archive.newest_days(["crane"]).records.inputFiles())
+    opened = archive.newest_days(["crane"]).records.inputFiles()
+    assert opened and all("/03/30/" in path for path in opened)
 
 
 def test_merging_the_same_feed_again_writes_nothing(spark, awkward_dir):

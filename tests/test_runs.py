@@ -4,14 +4,15 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_as_stated, at, records, tuples
+from tests import made_up
+from tests.support import assert_as_stated, at, records, tuples, write_dataset
 from trackflow import cli
 from trackflow.plans.bronze.ingest import Inputs
 from trackflow.plans.corridor.scores import Scoring
 from trackflow.plans.runs.alerts import anomaly_alert, judge_runs, latest_runs
 from trackflow.plans.runs.scoring import run_scoring, sweep_parameters
 from trackflow.plans.runs.storage import Storage
-from trackflow.plans.runs.weekly import STAGES, WeeklyRun
+from trackflow.plans.runs.weekly import STAGES, WeeklyRun, weekly_refresh, weekly_refresh_resume
 from trackflow.sources.dataset import load
 from trackflow.sources.folders import Folder
 from trackflow.sources.run_log import RunLog
@@ -83,6 +84,16 @@ def test_a_crash_after_every_stage_s_write_loses_and_repeats_nothing(
     assert run.storage.log.runs().count() == len(verdicts)
 
 
+def test_a_failed_check_blocks_scoring_for_every_species(spark, tmp_path):
+    unnamed = (0, 1_000, "godwit", "2024-05-01 12:00:00,1,2,,1")
+    tables = made_up.awkward_tables() | {"export_lines": [*made_up.export_lines(), unnamed]}
+    folder = write_dataset(spark, tmp_path, **tables)
+    summary = weekly_refresh(spark, folder)
+    assert set(tuples(summary, "verdict", "total_individuals")) == {("blocked", None)}
+    assert_as_stated(summary, folder, "weekly_refresh")
+    assert_as_stated(weekly_refresh_resume(spark, folder), folder, "weekly_refresh_resume")
+
+
 def test_a_failing_stage_is_retried_twice(new_run, monkeypatch):
     attempts = []
 

@@ -34,8 +34,9 @@ def test_replacing_spares_other_species_and_keeps_the_old_version(stored, rows):
 def test_a_write_that_stops_midway_is_never_seen(spark, stored, rows):
     before = sorted(tuples(stored.read()))
     value = F.when(F.col("id") < 999, F.col("id")).otherwise(F.raise_error("made-up crash"))
+    doomed = spark.range(1_000).select(F.lit("crane"), value).toDF("species", "value")
     with pytest.raises(PySparkException):
-        stored.replace_partitions(spark.range(1_000).select(F.lit("crane"), value).toDF("species", "value"))
+        stored.replace_partitions(doomed)
     assert sorted(tuples(stored.read())) == before
     stored.append(rows(("kite", 5)))
     assert sorted(tuples(stored.read())) == [*before, ("kite", 5)]
@@ -43,7 +44,12 @@ def test_a_write_that_stops_midway_is_never_seen(spark, stored, rows):
 
 @pytest.mark.parametrize(
     "columns",
-    [["species"], ["*", "1 AS extra"], ["species", "string(value) AS value"], ["species", "value Value"]],
+    [
+        ["species"],
+        ["*", "1 AS extra"],
+        ["species", "string(value) AS value"],
+        ["species", "value AS Value"],
+    ],
 )
 def test_other_columns_are_rejected(stored, rows, columns):
     for write in (stored.append, stored.replace_partitions):

@@ -28,6 +28,11 @@ def parse_number(text: ColumnOrName) -> Column:
     return F.when((F.abs(number) < float("inf")) & text.rlike(_DECIMAL_NUMBER), number)
 
 
+def millionths(value: ColumnOrName) -> Column:
+    """The value as a bigint count of millionths; null if that does not fit."""
+    return (as_column(value) * _MILLION).try_cast("long")
+
+
 def _round_half_away(value: Column) -> Column:
     nearest = F.rint(value)
     return F.when(F.abs(value - nearest) == 0.5, value + F.signum(value) / 2).otherwise(nearest)
@@ -45,7 +50,7 @@ def mean6(value: ColumnOrName) -> Column:
     millionths, and what is left in whole trillionths, is exact in any order.
     """
     value = as_column(value)
-    millionths = F.rint(value * _MILLION)
-    trillionths = F.rint((value - millionths / _MILLION) * _MILLION**2)
-    total = F.sum(millionths) + F.sum(trillionths) / _MILLION
+    coarse = F.rint(value * _MILLION)
+    fine = F.rint((value - coarse / _MILLION) * _MILLION**2)
+    total = F.sum(coarse) + F.sum(fine) / _MILLION
     return _round_half_away(F.try_divide(total, F.count(value))) / _MILLION

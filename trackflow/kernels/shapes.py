@@ -4,6 +4,8 @@ import numpy as np
 
 from trackflow.kernels.ragged import Ragged
 
+_MAX_UNBALANCED_STEPS = 40
+
 
 def convex_hulls(shapes: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """The corners of each list's hull, counter-clockwise, and the list that each belongs to."""
@@ -35,22 +37,29 @@ def _left_turns(owners: np.ndarray, points: np.ndarray, chain: np.ndarray) -> np
 def douglas_peucker(lines: Ragged, tolerance: float) -> np.ndarray:
     """Which points to keep so that every other one is within ``tolerance`` of the thinned line.
 
-    Each step splits all segments that are still too coarse at their farthest point.
+    Each step splits all segments that are still too coarse at their farthest point. A zigzag would
+    lose only one point per step, so late steps look for that point in a segment's middle half.
     """
-    points, is_kept = lines.values, np.zeros(len(lines.values), dtype=bool)
+    points = lines.values[:, 0] + 1j * lines.values[:, 1]
+    is_kept = np.zeros(len(points), dtype=bool)
     first, last = lines.starts, lines.starts + lines.lengths - 1
     is_kept[first] = is_kept[last] = True
+    depth = 0
     while (has_inner := last - first > 1).any():
         first, last = first[has_inner], last[has_inner]
         sizes = last - first - 1
         offsets = np.cumsum(sizes) - sizes
         segment = np.repeat(np.arange(len(sizes)), sizes)
         inner = np.arange(len(segment)) + (first + 1 - offsets)[segment]
-        distance = _distance_to_segment(points[inner], points[first[segment]], points[last[segment]])
+        start, end = first[segment], last[segment]
+        distance = _distance_to_segment(points[inner], points[start], points[end])
+        too_coarse = np.maximum.reduceat(distance, offsets) > tolerance
 
-        worst = np.maximum.reduceat(distance, offsets)
-        farthest = np.where(distance == worst[segment], inner, len(points))
-        too_coarse = worst > tolerance
+        depth += 1
+        if depth > _MAX_UNBALANCED_STEPS:
+            distance[2 * np.abs(2 * inner - start - end) > end - start] = -1
+        is_farthest = distance == np.maximum.reduceat(distance, offsets)[segment]
+        farthest = np.where(is_farthest, inner, len(points))
         split = np.minimum.reduceat(farthest, offsets)[too_coarse]
         is_kept[split] = True
         first, last = np.append(first[too_coarse], split), np.append(split, last[too_coarse])
@@ -58,7 +67,8 @@ def douglas_peucker(lines: Ragged, tolerance: float) -> np.ndarray:
 
 
 def _distance_to_segment(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Positions are complex numbers here."""
     along, offset = end - start, point - start
-    squared_length = np.einsum("ij,ij->i", along, along)
-    share = np.einsum("ij,ij->i", offset, along) / np.where(squared_length > 0, squared_length, 1)
-    return np.hypot(*(offset - np.clip(share, 0, 1)[:, None] * along).T)
+    squared_length = along.real**2 + along.imag**2
+    share = (offset * along.conj()).real / np.where(squared_length > 0, squared_length, 1)
+    return np.abs(offset - np.clip(share, 0, 1) * along)

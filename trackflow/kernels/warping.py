@@ -19,8 +19,9 @@ Cost = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 # A window so wide that no cell is left out.
 NO_BAND = 2**30
-# Cells per anti-diagonal of a batch, chosen to stay in the processor's cache.
-_DIAGONAL_CELLS = 24_000
+# Cells per vector operation, chosen to stay in the processor's cache.
+_CACHED_CELLS = 24_000
+_MIN_SWEEP_ROWS = 256
 # From this length on, a sequence fills the vector operations by itself.
 _LONG_SEQUENCE = 2_048
 
@@ -49,7 +50,7 @@ def _batches(x: Ragged, y: Ragged, pairs: np.ndarray) -> Iterator[np.ndarray]:
     for value in np.unique(magnitude):
         similar = pairs[magnitude == value]
         cells = np.minimum(x.lengths[similar], y.lengths[similar]).sum()
-        yield from np.array_split(similar, min(len(similar), 1 + cells // _DIAGONAL_CELLS))
+        yield from np.array_split(similar, min(len(similar), 1 + cells // _CACHED_CELLS))
 
 
 def _diagonals(
@@ -160,11 +161,18 @@ def step_down(last_row: np.ndarray) -> np.ndarray:
 def sweep(
     entry: np.ndarray, x: np.ndarray, y: np.ndarray, first_i: int, bounds: tuple[int, int]
 ) -> np.ndarray:
-    """D on the last row of block x, which starts at row ``first_i``, for each way of entering it.
+    """D on the last row of block x, which starts at row ``first_i``, for each way into it."""
+    rows = max(_MIN_SWEEP_ROWS, _CACHED_CELLS // len(entry))
+    for start in range(0, len(x), rows):
+        last_row = _sweep_columns(entry, x[start : start + rows], y, first_i + start, bounds)
+        entry = step_down(last_row)
+    return last_row
 
-    Within a column, D is the running sum of the costs plus the running minimum of what it costs to
-    step into the column, so a column takes two vector scans.
-    """
+
+def _sweep_columns(
+    entry: np.ndarray, x: np.ndarray, y: np.ndarray, first_i: int, bounds: tuple[int, int]
+) -> np.ndarray:
+    """Down a column, D is the running sum of the costs plus a running minimum: two vector scans."""
     last_row = np.full(entry.shape, np.inf)
     column = np.full((len(entry), len(x) + 1), np.inf)
     for j, value in enumerate(y):

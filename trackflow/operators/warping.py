@@ -1,18 +1,21 @@
 """Dynamic time warping (DTW) of many tracks against their templates.
 
-Ordinary tracks are packed into one array each and scored in batches. A track too long for that is
-split into pieces that are worked on at the same time and never held in memory whole:
+Ordinary tracks fit into one array each and are scored in batches. A longer track is a series of
+such arrays. It is divided into stretches, which tasks stream through at the same time:
 
-* the first piece is swept forwards from the track's start, the last one backwards from its end;
-* a piece in between does not know where the path enters it, so it yields the cheapest cost from
+* the first stretch is swept forwards from the track's start, the last one backwards from its end;
+* a stretch in between does not know where the path enters it, so it yields the cheapest cost from
   every entry column to every exit column;
 * chaining these small results in the (min, +) algebra gives the exact distance.
 
-A row in between costs about half a template length times more than one at an end, so those pieces
-are shorter by that factor, and there are only as many as there are cores to spare.
+A row in between costs about half a template length times more than one at an end, so those
+stretches are shorter by that factor, and are used only where spare cores make them pay.
 """
 
-from collections.abc import Iterator, Sequence
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import attrgetter
 
@@ -25,12 +28,9 @@ from pyspark.sql import functions as F
 from trackflow.functions import ColumnOrName
 from trackflow.kernels import warping
 from trackflow.kernels.ragged import Ragged, to_lists
-from trackflow.operators.groups import collect_by, ordered_list
 from trackflow.operators.joins import broadcast_if_small, lookup
 from trackflow.operators.windows import SlicedWindow
-from trackflow.session import materialize, task_count
-
-_BLOCK_VALUES = 16_384
+from trackflow.session import GROUP_ROWS, materialize
 
 
 def dtw_distance(
@@ -61,91 +61,112 @@ def dtw_path(x: ColumnOrName, y: ColumnOrName, window: int) -> Column:
     return path(x, y)
 
 
-def warp_tracks(
-    points: DataFrame,
-    templates: DataFrame,
-    keys: Sequence[str],
-    min_points: int,
-    max_template_length: int,
-) -> DataFrame:
-    """The DTW distance from every track of at least ``min_points`` points to its templates.
-
-    ``points`` has the non-null ``keys``, a ``value`` and an ``order`` that is unique in a track.
-    ``templates`` has some of the keys, the array ``template`` and its ``dtw_window``. The result
-    has the keys, ``n_fixes``, ``dtw_distance`` and the templates' other columns.
-    """
-    on = [key for key in keys if key in templates.columns]
-    templates = lookup(templates, max_template_length)
-    window = SlicedWindow.fit(points, keys, "order")
-
-    tracks = collect_by(
-        window.small_groups(points),
-        keys,
-        F.count("*").alias("n_fixes"),
-        ordered_list("value", "order").alias("track"),
-        tasks=task_count(points.sparkSession, window.row_count),
-    )
-    scores = (
-        tracks.where(F.col("n_fixes") >= min_points)
-        .join(templates, on)
-        .withColumn("dtw_distance", dtw_distance("track", "template", F.col("dtw_window")))
-        .drop("track", "template")
-    )
-    if not window.has_large_groups:
-        return scores
-
-    long_points = window.large_groups(points)
-    sizes = long_points.groupBy(*keys).agg(F.count("*").alias("n_fixes"))
-    pairs = sizes.where(F.col("n_fixes") >= min_points).join(templates, on)
-    numbered = window.with_row_number(long_points, "point_no")
-    # The small shuffle makes the short tracks a stage of their own, which runs beside the pieces.
-    return scores.repartition(*keys).unionByName(
-        _warp_in_pieces(numbered, pairs, keys, max_template_length)
+@dataclass(frozen=True)
+class PackedTracks:
+    """Tracks as stored arrays of bounded length, sorted once and ready to be scored many times."""
+
+    keys: tuple[str, ...]
+    # The keys, ``n_fixes``, the array ``block`` and ``first_i``, its offset in the track.
+    blocks: DataFrame
+
+    @classmethod
+    def of(
+        cls, points: DataFrame, window: SlicedWindow, value: str, min_points: int
+    ) -> PackedTracks:
+        """Pack the window's groups that have at least ``min_points``. No key may be null."""
+        block_size = GROUP_ROWS.get(points.sparkSession)
+        blocks = window.pack(points, value, block_size).select(
+            *window.keys,
+            F.col("group_size").alias("n_fixes"),
+            F.col("piece").alias("block"),
+            ((F.col("piece_no") - 1) * block_size).alias("first_i"),
+        )
+        return cls(window.keys, materialize(blocks.where(F.col("n_fixes") >= min_points)))
+
+    def without(self, unwanted: DataFrame) -> PackedTracks:
+        return replace(self, blocks=self.blocks.join(unwanted, list(self.keys), "left_anti"))
+
+    def warp(self, templates: DataFrame, max_template_length: int) -> DataFrame:
+        """The ``dtw_distance`` from every track to each of its templates.
+
+        ``templates`` has some of the keys, the array ``template`` and its ``dtw_window``. The
+        result also has the keys, ``n_fixes`` and the templates' other columns.
+        """
+        on = [key for key in self.keys if key in templates.columns]
+        starts = self.blocks.where(F.col("first_i") == 0).drop("first_i")
+        pairs = starts.join(lookup(templates, max_template_length), on)
+        is_whole = F.size("block") == F.col("n_fixes")
+        distance = dtw_distance("block", "template", F.col("dtw_window"))
+        scores = pairs.where(is_whole).withColumn("dtw_distance", distance)
+        scores = scores.drop("block", "template")
+        if starts.where(~is_whole).count() == 0:
+            return scores
+        long_scores = self._warp_long(pairs.where(~is_whole).drop("block"), max_template_length)
+        # The small shuffle makes the short tracks a stage that runs beside the long ones.
+        return scores.repartition(*self.keys).unionByName(long_scores)
+
+    def _warp_long(self, pairs: DataFrame, max_template_length: int) -> DataFrame:
+        cores = pairs.sparkSession.sparkContext.defaultParallelism
+        pairs = materialize(pairs.withColumn("pair", F.monotonically_increasing_id()))
+        pair_count, point_count = pairs.agg(F.count("*"), F.sum("n_fixes")).first()
+        fair_cores = F.floor(F.col("n_fixes") * cores / (point_count or 1))
+        tasks = cores + 2 * pair_count
+        stretches = broadcast_if_small(_stretches(pairs, fair_cores), tasks, max_template_length)
+
+        # Consecutive task numbers keep the stretches of one track apart, which hashing would not.
+        task = F.pmod(F.hash("pair") + F.col("stretch"), tasks).cast("int")
+        crossed = (
+            _cut_to_stretch(self.blocks.drop("n_fixes").join(stretches, list(self.keys)))
+            .repartitionById(tasks, task)
+            .sortWithinPartitions("pair", "stretch", "first_i")
+            .mapInPandas(_cross, "pair long, stretch long, is_last boolean, costs array<double>")
+        )
+        distances = (
+            crossed.repartition("pair")
+            .sortWithinPartitions("pair", "stretch")
+            .mapInPandas(_chain, "pair long, dtw_distance double")
+        )
+        return pairs.join(distances, "pair", "left").drop("pair", "template")
+
+
+def _stretches(pairs: DataFrame, cores: Column) -> DataFrame:
+    """Divide each track into stretches of equal work, from row ``start`` to before ``stop``."""
+    length, end_share = F.col("n_fixes"), F.size("template") / 2 + 1
+    inner_count = F.when(cores - 2 >= end_share / 2, cores - 2).otherwise(0)
+
+    def end_of(stretch: Column) -> Column:
+        row = F.floor(length * (end_share + stretch) / (2 * end_share + inner_count))
+        return F.greatest(F.lit(1), F.least(length - 1, row))
+
+    stretch, is_last = F.col("stretch"), F.col("stretch") > inner_count
+    return (
+        pairs.where(F.size("template") > 0)
+        .withColumn("stretch", F.explode(F.sequence(F.lit(0), inner_count + 1)))
+        .withColumn("is_last", is_last)
+        .withColumn("start", F.when(stretch == 0, 0).otherwise(end_of(stretch - 1)))
+        .withColumn("stop", F.when(is_last, length).otherwise(end_of(stretch)))
     )
 
 
-def _warp_in_pieces(
-    points: DataFrame, pairs: DataFrame, keys: Sequence[str], max_template_length: int
-) -> DataFrame:
-    """Add ``dtw_distance`` to ``pairs``, which has a row for each long track and template."""
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    pairs = materialize(pairs.withColumn("pair", F.monotonically_increasing_id()))
-    pair_count, point_count = pairs.agg(F.count("*"), F.sum("n_fixes")).first()
-    fair_cores = F.floor(F.col("n_fixes") * cores / (point_count or 1))
-    plans = pairs.where(F.size("template") > 0).withColumn(
-        "pieces", F.greatest(F.lit(2), F.least(fair_cores, "n_fixes"))
-    )
-    plans = broadcast_if_small(plans, pair_count, max_template_length)
-
-    tasks = cores + 2 * pair_count
-    crossed = (
-        _blocks(points.join(plans, list(keys)))
-        .join(plans.select("pair", "pieces", "n_fixes", "template", "dtw_window"), "pair")
-        .repartitionById(tasks, F.pmod(F.hash("pair") + F.col("piece"), tasks).cast("int"))
-        .sortWithinPartitions("pair", "piece", "first_i")
-        .mapInPandas(_cross_pieces, "pair long, piece long, is_last boolean, costs array<double>")
-    )
-    distances = (
-        crossed.repartition("pair")
-        .sortWithinPartitions("pair", "piece")
-        .mapInPandas(_chain_pieces, "pair long, dtw_distance double")
-    )
-    return pairs.join(distances, "pair", "left").drop("pair", "template")
-
-
-def _blocks(points: DataFrame) -> DataFrame:
-    """Pack each piece into arrays of bounded length. The last piece is numbered backwards."""
-    length, last_piece = F.col("n_fixes"), F.col("pieces") - 1
-    end_share = F.size("template") / 2 + 1
-    progress = (F.col("point_no") - 0.5) / length * (2 * end_share + last_piece - 1)
-    piece = F.least(last_piece, F.greatest(F.lit(0), F.floor(progress - end_share) + 1))
-    i = F.when(piece == last_piece, length - F.col("point_no")).otherwise(F.col("point_no") - 1)
-    placed = points.select("pair", piece.alias("piece"), i.alias("i"), "value")
-    return collect_by(
-        placed.withColumn("block", F.floor(F.col("i") / _BLOCK_VALUES)),
-        ["pair", "piece", "block"],
-        F.min("i").alias("first_i"),
-        ordered_list("value", "i").alias("track"),
+def _cut_to_stretch(blocks: DataFrame) -> DataFrame:
+    """Keep what each block shares with its stretch, mirrored if that is the last one."""
+    first = F.greatest("first_i", "start")
+    stop = F.least(F.col("first_i") + F.size("block"), "stop")
+    skipped = (first - F.col("first_i")).cast("int")
+    shared = F.slice("block", skipped + 1, (stop - first).cast("int"))
+
+    def mirrored(values: Column) -> Column:
+        return F.when(F.col("is_last"), F.reverse(values)).otherwise(values)
+
+    return blocks.where(first < stop).select(
+        "pair",
+        "stretch",
+        "is_last",
+        "n_fixes",
+        "dtw_window",
+        F.when(F.col("is_last"), F.col("n_fixes") - stop).otherwise(first).alias("first_i"),
+        mirrored(shared).alias("block"),
+        mirrored(F.col("template")).alias("template"),
     )
 
 
@@ -154,31 +175,30 @@ def _rows(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         yield from frame.itertuples()
 
 
-def _cross_pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Stream each piece's blocks into the costs of getting from its top to its bottom row."""
-    for (pair, piece), blocks in groupby(_rows(frames), attrgetter("pair", "piece")):
+def _cross(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Stream each stretch's blocks into the costs of getting from its top to its bottom row."""
+    for key, blocks in groupby(_rows(frames), attrgetter("pair", "stretch", "is_last")):
         costs = None
-        for block in blocks:
-            width, is_last = len(block.template), piece == block.pieces - 1
+        for row in blocks:
+            width = len(row.template)
             if costs is not None:
                 entry = warping.step_down(costs)
-            elif piece == 0 or is_last:
+            elif row.first_i == 0:
                 entry = warping.corner_entry(width)
             else:
                 entry = warping.every_entry(width)
-            bounds = warping.band(block.n_fixes, width, block.dtw_window)
-            template = block.template[::-1] if is_last else block.template
-            costs = warping.sweep(entry, block.track, template, block.first_i, bounds)
-        yield pd.DataFrame([(pair, piece, is_last, costs.ravel())])
+            bounds = warping.band(row.n_fixes, width, row.dtw_window)
+            costs = warping.sweep(entry, row.block, row.template, row.first_i, bounds)
+        yield pd.DataFrame([(*key, costs.ravel())])
 
 
-def _chain_pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Carry the cheapest costs through a track's pieces until they meet the reversed last one."""
-    for pair, pieces in groupby(_rows(frames), attrgetter("pair")):
-        reached = next(pieces).costs[None, :]
-        for piece in pieces:
+def _chain(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Carry the cheapest costs through a track's stretches until they meet the mirrored last."""
+    for pair, stretches in groupby(_rows(frames), attrgetter("pair")):
+        reached = next(stretches).costs[None, :]
+        for stretch in stretches:
             entry = warping.step_down(reached)
-            if piece.is_last:
-                yield pd.DataFrame([(pair, np.sqrt(np.min(entry + piece.costs[::-1])))])
+            if stretch.is_last:
+                yield pd.DataFrame([(pair, np.sqrt(np.min(entry + stretch.costs[::-1])))])
             else:
-                reached = (entry.T + piece.costs.reshape(entry.size, -1)).min(0, keepdims=True)
+                reached = (entry.T + stretch.costs.reshape(entry.size, -1)).min(0, keepdims=True)

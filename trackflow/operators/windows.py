@@ -9,14 +9,15 @@ affects only the balance of the tasks, never the result. Without large groups it
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trackflow.functions import ColumnOrName, as_column
-from trackflow.operators.groups import window_by
+from trackflow.operators.groups import collect_by, ordered_list
 from trackflow.operators.joins import join_null_safe
 from trackflow.session import GROUP_ROWS
 
@@ -24,77 +25,82 @@ from trackflow.session import GROUP_ROWS
 MAX_CUTS = 100_000
 # Rows probed for each cut. More give slices of more even size.
 _PROBES_PER_CUT = 16
-_SLICE = "_slice"
-_CUTS = "_cuts"
+# How much of the 64-bit presort key holds the order; the rest holds the hash of the slice.
+_ORDER_BITS = 40
+
+_SLICE, _CUTS, _HASH = "_slice", "_cuts", "_hash"
+_SO_FAR = Window.unboundedPreceding, Window.currentRow
+_EARLIER = Window.unboundedPreceding, -1
+_EVERYTHING = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 @dataclass(frozen=True)
 class SlicedWindow:
-    """A window by ``keys`` in ascending ``order``, which must be unique within a group.
+    """A window by ``keys`` in ascending ``order``. Rows that tie in the order stay in one slice.
 
     Fit it on the cheapest frame that has these columns, then apply it to any frame that has them.
     """
 
     keys: tuple[str, ...]
     order: Column
-    row_count: int
+    # An optional whole number that rises with the order. It only speeds up sorting.
+    rough_order: Column | None = None
     cuts: DataFrame | None = None
     most_cuts: int = 0
 
     @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> SlicedWindow:
+    def fit(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: ColumnOrName,
+        rough_order: Column | None = None,
+    ) -> SlicedWindow:
         """Find the large groups and where to cut them. Reads only the key and order columns."""
-        spark, keys, order = rows.sparkSession, tuple(keys), as_column(order)
+        spark, uncut = rows.sparkSession, cls(tuple(keys), as_column(order), rough_order)
         row_count = rows.count()
-        slice_rows = max(GROUP_ROWS.get(spark), row_count // MAX_CUTS)
+        slice_rows = max(GROUP_ROWS.get(spark), row_count // MAX_CUTS, _PROBES_PER_CUT)
         if row_count <= slice_rows:
-            return cls(keys, order, row_count)
+            return uncut
 
-        uniform = F.xxhash64(*keys, order) / 2.0**64 + 0.5
         probes = F.sort_array(F.collect_set(order))
         spaced = F.filter(probes, lambda _, index: (index > 0) & (index % _PROBES_PER_CUT == 0))
         cuts = (
-            rows.where(uniform < _PROBES_PER_CUT / slice_rows)
+            rows.sample(_PROBES_PER_CUT / slice_rows, seed=0)
             .groupBy(*keys)
             .agg(spaced.alias(_CUTS))
             .where(F.size(_CUTS) > 0)
         )
         found = cuts.limit(MAX_CUTS).toArrow()
         if found.num_rows == 0:
-            return cls(keys, order, row_count)
+            return uncut
         most_cuts = pc.max(pc.list_value_length(found[_CUTS])).as_py()
-        return cls(keys, order, row_count, spark.createDataFrame(found, cuts.schema), most_cuts)
+        return replace(uncut, cuts=spark.createDataFrame(found, cuts.schema), most_cuts=most_cuts)
 
     @property
     def has_large_groups(self) -> bool:
         return self.cuts is not None
 
-    def large_groups(self, rows: DataFrame) -> DataFrame:
-        """The rows of the groups that are cut."""
-        return self._join_cuts(rows, "left_semi") if self.has_large_groups else rows.limit(0)
-
-    def small_groups(self, rows: DataFrame) -> DataFrame:
-        """The rows of the groups that fit in one slice."""
-        return self._join_cuts(rows, "left_anti") if self.has_large_groups else rows
-
     def with_neighbours(
         self, rows: DataFrame, columns: Sequence[str], sides: Sequence[str] = ("prev",)
     ) -> DataFrame:
         """Add ``prev_<column>`` and, if asked, ``next_<column>``; null at the ends of a group."""
         steps = {"prev": (F.lag, F.max_by), "next": (F.lead, F.min_by)}
-        wanted = {f"{side}_{name}": (name, *steps[side]) for side in sides for name in columns}
-        inside, across = self._within_slice(), self._across_slices()
-        seams = {
-            new: shift(edge(name, self.order)).over(across)
-            for new, (name, shift, edge) in wanted.items()
-        }
-
-        def neighbour(new: str, seam: Column) -> Column:
-            name, shift, _ = wanted[new]
-            is_at_seam = shift(F.lit(False), 1, True).over(inside)
-            return F.when(is_at_seam, seam).otherwise(shift(name).over(inside))
-
-        return self._evaluate(rows, seams, neighbour)
+        local, seams, flags = {}, {}, {}
+        for side in sides:
+            shift, facing_edge = steps[side]
+            at_seam = f"_no_{side}_in_slice"
+            local[at_seam] = shift(F.lit(False), 1, True).over(self._within_slice)
+            for column in columns:
+                name = f"{side}_{column}"
+                local[name] = shift(column).over(self._within_slice)
+                seams[name] = shift(facing_edge(column, self.order)).over(self._across_slices)
+                flags[name] = at_seam
+
+        def mend(name: str, seam: Column) -> Column:
+            return F.when(F.col(flags[name]), seam).otherwise(F.col(name))
+
+        return self._evaluate(rows, local, seams, mend).drop(_SLICE, _HASH, *flags.values())
 
     def with_running_sums(self, rows: DataFrame, **terms: Column) -> DataFrame:
         """Add the sum of each non-null term over the group, up to and including the row."""
@@ -106,54 +112,92 @@ class SlicedWindow:
 
     def with_row_number(self, rows: DataFrame, name: str, size_as: str | None = None) -> DataFrame:
         """Number each group's rows from 1, as a bigint, and optionally add the group's size."""
-        inside, across = self._within_slice(), self._across_slices()
-        everything = Window.unboundedPreceding, Window.unboundedFollowing
-        seams = {name: F.sum(F.count("*")).over(across.rowsBetween(Window.unboundedPreceding, -1))}
+        return self._number(rows, name, size_as).drop(_SLICE, _HASH)
+
+    def pack(self, rows: DataFrame, value: ColumnOrName, piece_size: int) -> DataFrame:
+        """Each group's values in order, as consecutive arrays of ``piece_size``.
+
+        Returns the keys, ``group_size``, ``piece_no`` from 1, and the array ``piece``.
+        """
+        piece = [*self.keys, "group_size", "piece_no"]
+        # Grouping within the slices needs no further shuffle of single rows.
+        parts = (
+            self._number(rows, "_number", "group_size")
+            .withColumn("piece_no", F.ceil(F.col("_number") / piece_size))
+            .groupBy(_HASH, *dict.fromkeys([*self._slice_keys, *piece]))
+            .agg(ordered_list(value, "_number").alias("piece"))
+        )
+        if not self.has_large_groups:
+            return parts.drop(_HASH)
+        return collect_by(parts, piece, F.flatten(ordered_list("piece", _SLICE)).alias("piece"))
+
+    def _number(self, rows: DataFrame, name: str, size_as: str | None) -> DataFrame:
+        local = {name: F.row_number().over(self._within_slice).cast("long")}
+        seams = {name: F.sum(F.count("*")).over(self._across_slices.rowsBetween(*_EARLIER))}
         if size_as:
-            seams[size_as] = F.sum(F.count("*")).over(across.rowsBetween(*everything))
+            local[size_as] = F.count("*").over(self._within_slice.rowsBetween(*_EVERYTHING))
+            seams[size_as] = F.sum(F.count("*")).over(self._across_slices.rowsBetween(*_EVERYTHING))
 
-        def finish(column: str, seam: Column) -> Column:
-            if column == size_as:
-                return F.coalesce(seam, F.count("*").over(inside.rowsBetween(*everything)))
-            return F.row_number().over(inside) + F.zeroifnull(seam.cast("long"))
+        def mend(column: str, seam: Column) -> Column:
+            own = F.col(column)
+            return F.coalesce(seam, own) if column == size_as else own + F.zeroifnull(seam)
 
-        return self._evaluate(rows, seams, finish)
+        return self._evaluate(rows, local, seams, mend)
 
     def _accumulate(
         self, rows: DataFrame, terms: Mapping[str, Column], aggregate: Callable, combine: Callable
     ) -> DataFrame:
-        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
+        so_far = self._within_slice.rowsBetween(*_SO_FAR)
+        earlier = self._across_slices.rowsBetween(*_EARLIER)
+        local = {name: aggregate(term).over(so_far) for name, term in terms.items()}
         seams = {name: aggregate(aggregate(term)).over(earlier) for name, term in terms.items()}
-        return self._evaluate(
-            rows, seams, lambda name, seam: combine(aggregate(terms[name]).over(so_far), seam)
-        )
+        mended = self._evaluate(rows, local, seams, lambda name, seam: combine(F.col(name), seam))
+        return mended.drop(_SLICE, _HASH)
 
     def _evaluate(
-        self, rows: DataFrame, seams: Mapping[str, Column], finish: Callable[[str, Column], Column]
+        self,
+        rows: DataFrame,
+        local: Mapping[str, Column],
+        seams: Mapping[str, Column],
+        mend: Callable[[str, Column], Column],
     ) -> DataFrame:
-        """Add ``finish(name, seam)`` for each seam: what a slice must know about the others."""
+        """Add the ``local`` window columns, and where groups are cut, ``mend`` them by their seams.
+
+        A seam is an aggregate over the slices: what one slice must know about the others.
+        """
         if not self.has_large_groups:
-            moved = rows.repartition(*self.keys) if self.keys else rows
-            return moved.withColumns({name: finish(name, F.lit(None)) for name in seams})
+            return self._gather(rows).withColumns(dict(local))
 
-        slice_keys = [*self.keys, _SLICE]
         summaries = (
             self._with_slice(rows, "inner")
-            .groupBy(*slice_keys)
+            .groupBy(*self._slice_keys)
             .agg(*[seam.alias(f"_seam_{name}") for name, seam in seams.items()])
         )
-        moved = self._with_slice(rows, "left").repartition(*slice_keys)
+        slices = self._gather(self._with_slice(rows, "left")).withColumns(dict(local))
         return (
-            join_null_safe(moved, F.broadcast(summaries), slice_keys, "left")
-            .withColumns({name: finish(name, F.col(f"_seam_{name}")) for name in seams})
-            .drop(_SLICE, *[f"_seam_{name}" for name in seams])
+            join_null_safe(slices, F.broadcast(summaries), self._slice_keys, "left")
+            .withColumns({name: mend(name, F.col(f"_seam_{name}")) for name in seams})
+            .drop(*[f"_seam_{name}" for name in seams])
         )
 
+    def _gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each slice's rows together, prepared so that the window's sort has little to do.
+
+        Spark radix-sorts a single number several times faster than it compares whole rows.
+        """
+        if not self._slice_keys:
+            return rows.withColumn(_HASH, F.lit(0))
+        moved = rows.repartition(*self._slice_keys).withColumn(_HASH, F.xxhash64(*self._slice_keys))
+        if self.rough_order is None:
+            return moved
+        low_bits = (1 << _ORDER_BITS) - 1
+        order_part = self.rough_order.bitwiseAND(low_bits)
+        return moved.sortWithinPartitions(F.col(_HASH).bitwiseAND(~low_bits).bitwiseOR(order_part))
+
     def _with_slice(self, rows: DataFrame, how: str) -> DataFrame:
         """Add each row's slice: the number of cuts at or before it, found by binary search."""
         if self.keys:
-            searching = self._join_cuts(rows, how)
+            searching = join_null_safe(rows, F.broadcast(self.cuts), self.keys, how)
         else:
             searching = rows.withColumn(_CUTS, self.cuts.scalar())
         searching = searching.withColumn(_SLICE, F.lit(0))
@@ -165,12 +209,14 @@ class SlicedWindow:
             )
         return searching.drop(_CUTS)
 
-    def _join_cuts(self, rows: DataFrame, how: str) -> DataFrame:
-        return join_null_safe(rows, F.broadcast(self.cuts), self.keys, how)
+    @property
+    def _slice_keys(self) -> tuple[str, ...]:
+        return (*self.keys, _SLICE) if self.has_large_groups else self.keys
 
+    @cached_property
     def _within_slice(self) -> WindowSpec:
-        keys = (*self.keys, _SLICE) if self.has_large_groups else self.keys
-        return window_by(*keys).orderBy(self.order) if keys else Window.orderBy(self.order)
+        return Window.partitionBy(_HASH, *self._slice_keys).orderBy(self.order)
 
+    @cached_property
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)

@@ -1,6 +1,6 @@
 """Append raw batches only when their columns match their species' table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.functions.records import json_records
@@ -63,7 +63,7 @@ def _report(batches: DataFrame) -> DataFrame:
         .otherwise("rejected")
     )
 
-    def only_in(these: str, those: str):
+    def only_in(these: str, those: str) -> Column:
         return F.when(status == "rejected", F.array_except(these, those)).otherwise(F.array())
 
     return batches.select(

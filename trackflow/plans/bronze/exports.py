@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackflow.functions.numeric import parse_number
@@ -48,10 +48,10 @@ def export_source(
     lines = lines.where(F.col("species").isin(catalog_species(catalog, "csv")))
     headers = lookup(export_headers(lines, renames))
     missing = F.array_except(F.lit(list(POSITION)), "header")
-    unusable = headers.where(F.col("header").isNull() | (F.size(missing) > 0))
-    errors = {row.species: "missing_column" for row in unusable.select("species").distinct().collect()}
+    unusable = headers.where(F.col("header").isNull() | (F.size(missing) > 0)).select("species")
+    errors = {row.species: "missing_column" for row in unusable.distinct().collect()}
 
-    def is_located(fields):
+    def is_located(fields: Column) -> Column:
         lat, lon = (parse_number(fields[name]) for name in POSITION)
         return lat.isNotNull() & lon.isNotNull()
 

@@ -1,4 +1,4 @@
-"""The landing stage: put every source's records into the landing zone and report on each species."""
+"""The landing stage: store every source's raw records and report on each species."""
 
 import logging
 from collections.abc import Mapping, Sequence

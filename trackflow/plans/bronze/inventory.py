@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackflow.functions.numeric import parse_number
@@ -75,7 +75,7 @@ def profile_fields(objects: DataFrame) -> DataFrame:
         )
     )
 
-    def day_before(*keys: str):
+    def day_before(*keys: str) -> Column:
         return F.lag("landing_date").over(Window.partitionBy(*keys).orderBy("landing_date"))
 
     days = counts.where(F.col("field_name").isNull()).select(

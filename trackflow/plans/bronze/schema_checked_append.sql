@@ -13,7 +13,8 @@ SELECT object_key, species,
             WHEN names = expected THEN 'appended'
             ELSE 'rejected' END AS status,
        if(names = expected, len(records), 0) AS rows_appended,
-       coalesce(list_filter(expected, lambda n: NOT list_contains(names, n)), []) AS missing_columns,
+       coalesce(list_filter(expected, lambda n: NOT list_contains(names, n)), [])
+           AS missing_columns,
        coalesce(list_filter(names, lambda n: NOT list_contains(expected, n)), []) AS extra_columns
 FROM parsed_objects
 LEFT JOIN compared USING (object_key, species)

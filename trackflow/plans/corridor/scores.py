@@ -14,10 +14,10 @@ from trackflow.functions import utc
 from trackflow.keys import ANIMAL
 from trackflow.operators.groups import ordered_list
 from trackflow.operators.joins import lookup
-from trackflow.operators.warping import warp_tracks
+from trackflow.operators.warping import PackedTracks
 from trackflow.operators.windows import SlicedWindow
 from trackflow.plans.corridor.template import build_corridor
-from trackflow.plans.fixes import LATITUDE, named
+from trackflow.plans.fixes import named
 from trackflow.session import materialize
 from trackflow.sources.dataset import load
 
@@ -36,6 +36,8 @@ class Scoring:
     deviations: float = 2.0
     # Shorter tracks get no score, but still shape the corridor.
     min_fixes: int = 10
+    # Migration runs mainly north and south, so latitude alone is compared.
+    coordinate: str = "location_lat"
 
     def __post_init__(self) -> None:
         if self.window < 1:
@@ -45,33 +47,38 @@ class Scoring:
 DEFAULT_SCORING = Scoring()
 
 
-def folded_latitudes(fixes: DataFrame, keys: Sequence[str] = ANIMAL) -> DataFrame:
+def fold_tracks(
+    fixes: DataFrame, scoring: Scoring = DEFAULT_SCORING, population: Sequence[str] = ("species",)
+) -> PackedTracks:
     """Tracks ordered by day of year and then by time, so that years fold onto the corridor's."""
     micros_per_day = 24 * utc.MICROS_PER_HOUR
     day_then_year = utc.day_of_year("fix_time") * 10_000 + F.year(utc.date("fix_time"))
-    order = day_then_year * micros_per_day + F.pmod(F.unix_micros("fix_time"), micros_per_day)
-    return named(fixes).select(*keys, order.alias("order"), F.col("location_lat").alias("value"))
+    folded = day_then_year * micros_per_day + F.pmod(F.unix_micros("fix_time"), micros_per_day)
+    points = named(fixes).withColumn("folded", folded)
+    window = SlicedWindow.fit(
+        points, [*population, "individual_id"], "folded", rough_order=F.shiftright("folded", 20)
+    )
+    return PackedTracks.of(points, window, scoring.coordinate, scoring.min_fixes)
 
 
-def score_animals(
-    fixes: DataFrame,
-    scoring: Scoring = DEFAULT_SCORING,
-    population: Sequence[str] = ("species",),
-    windows: Sequence[int] | None = None,
+def corridor_templates(
+    fixes: DataFrame, scoring: Scoring = DEFAULT_SCORING, population: Sequence[str] = ("species",)
 ) -> DataFrame:
-    """The ``dtw_distance`` of each animal from the corridor of its population.
-
-    Passing several ``windows`` gives a row for each while reading and sorting the tracks once.
-    """
-    templates = (
-        build_corridor(fixes, LATITUDE, population)
+    """Each population's corridor as one array in day order, with the window to warp it by."""
+    return (
+        build_corridor(fixes, {"median": scoring.coordinate}, population)
         .groupBy(*population)
-        .agg(ordered_list("lat", "day_of_year").alias("template"))
-        .withColumn("dtw_window", F.explode(F.lit(list(windows or [scoring.window]))))
+        .agg(ordered_list("median", "day_of_year").alias("template"))
+        .withColumn("dtw_window", F.lit(scoring.window))
     )
-    keys = [*population, "individual_id"]
-    points = folded_latitudes(fixes, keys)
-    return warp_tracks(points, templates, keys, scoring.min_fixes, utc.MAX_DAYS_OF_YEAR)
+
+
+def score_animals(
+    fixes: DataFrame, scoring: Scoring = DEFAULT_SCORING, population: Sequence[str] = ("species",)
+) -> DataFrame:
+    """The ``dtw_distance`` of each animal from the corridor of its population."""
+    templates = corridor_templates(fixes, scoring, population)
+    return fold_tracks(fixes, scoring, population).warp(templates, utc.MAX_DAYS_OF_YEAR)
 
 
 def score_statistics(
@@ -125,18 +132,17 @@ def distance_histogram(flagged: DataFrame, bins: int = 20) -> DataFrame:
     The last bin includes its upper edge. A range of zero is widened by 0.5 each way.
     """
     lowest, highest = F.col("min_dtw_distance"), F.col("max_dtw_distance")
-    place = F.try_divide(F.col("dtw_distance") - lowest, highest - lowest)
-    own_bin = F.least(F.lit(bins - 1), F.floor(F.coalesce(place, F.lit(0.5)) * bins))
-    counts = F.array(*[F.count_if(F.col("bin") == index) for index in range(bins)])
-
     padding = F.when(lowest == highest, 0.5).otherwise(0.0)
     low, high = lowest - padding, highest + padding
 
     def edge(index: Column) -> Column:
         return F.when(index == bins, high).otherwise(low + (high - low) / bins * index)
 
+    inner_edges = F.transform(F.lit(list(range(1, bins))), edge)
+    edges_passed = F.size(F.filter(inner_edges, lambda value: value <= F.col("dtw_distance")))
+    counts = F.array(*[F.count_if(F.col("bin") == index) for index in range(bins)])
     return (
-        flagged.withColumn("bin", own_bin)
+        flagged.withColumn("bin", F.when(lowest == highest, bins // 2).otherwise(edges_passed))
         .groupBy("species", lowest, highest, "anomaly_threshold")
         .agg(counts.alias("counts"))
         .select("*", F.posexplode("counts").alias("bin", "animal_count"))

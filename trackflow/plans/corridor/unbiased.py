@@ -6,46 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.functions import utc
+from trackflow.functions.numeric import millionths
 from trackflow.keys import ANIMAL
 from trackflow.operators.groups import collect_by, first_per_key
-from trackflow.operators.joins import lookup
-from trackflow.operators.warping import warp_tracks
+from trackflow.operators.joins import broadcast_if_small, lookup
 from trackflow.operators.windows import SlicedWindow
 from trackflow.plans.corridor.scores import (
     DEFAULT_SCORING,
     Scoring,
-    folded_latitudes,
-    score_and_flag,
+    corridor_templates,
+    flag_anomalies,
+    fold_tracks,
 )
 from trackflow.plans.corridor.template import CORRIDOR_DAY, with_day_of_year
 from trackflow.plans.fixes import named
-from trackflow.session import materialize_table
+from trackflow.session import materialize, materialize_table
 from trackflow.sources.dataset import load
 
 _ANIMAL_DAY = [*ANIMAL, "day_of_year"]
 
 
-def corridors_without_self(fixes: DataFrame) -> DataFrame:
-    """For each animal, the ``template`` of median latitudes over all its species' other fixes.
+def corridors_without_self(fixes: DataFrame, coordinate: str) -> DataFrame:
+    """For each animal, the ``template`` of daily medians over all its species' other fixes.
 
-    Each day's latitudes are ranked once. Leaving an animal out only shifts the middle of that
+    Each day's values are ranked once. Leaving an animal out only shifts the middle of that
     ranking by the number of its own fixes below the new middle, so no median is computed twice.
     """
-    dated = with_day_of_year(fixes).select(*_ANIMAL_DAY, "location_lat", "fix_time")
-    by_latitude = SlicedWindow.fit(dated, CORRIDOR_DAY, F.struct("location_lat", "fix_time"))
-    ranked = materialize_table(by_latitude.with_row_number(dated, "rank", "size").drop("fix_time"))
+    dated = with_day_of_year(fixes).withColumn("value", F.col(coordinate))
+    by_value = SlicedWindow.fit(
+        dated, CORRIDOR_DAY, F.struct("value", "fix_time"), rough_order=millionths("value")
+    )
+    ranked = by_value.with_row_number(dated, "rank", size_as="size")
+    ranked = materialize_table(ranked.select(*_ANIMAL_DAY, "value", "rank", "size"))
 
-    as_map = F.map_from_entries(F.sort_array(F.collect_list(F.struct("day_of_year", "lat"))))
+    as_map = F.map_from_entries(F.sort_array(F.collect_list(F.struct("day_of_year", "median"))))
     with_everyone = (
         ranked.where(F.abs(2 * F.col("rank") - F.col("size") - 1) <= 1)
         .groupBy(*CORRIDOR_DAY)
-        .agg(F.avg("location_lat").alias("lat"))
+        .agg(F.avg("value").alias("median"))
         .groupBy("species")
         .agg(as_map.alias("shared"))
     )
     own_days = collect_by(_medians_of_others(ranked), ANIMAL, as_map.alias("own"))
     patched = F.map_zip_with("shared", "own", lambda _, shared, own: F.coalesce(own, shared))
-    template = F.filter(F.map_values(patched), lambda lat: ~F.isnan(lat))
+    template = F.filter(F.map_values(patched), lambda median: ~F.isnan(median))
     return own_days.join(lookup(with_everyone, 2 * utc.MAX_DAYS_OF_YEAR), "species").select(
         *ANIMAL, template.alias("template")
     )
@@ -65,21 +69,20 @@ def _medians_of_others(ranked: DataFrame) -> DataFrame:
 
     needed = wanted.select(*CORRIDOR_DAY, F.explode(F.array(*middles)).alias("rank")).distinct()
     values = ranked.join(lookup(needed), [*CORRIDOR_DAY, "rank"], "left_semi")
-    values = lookup(values.select(*CORRIDOR_DAY, "rank", "location_lat"))
+    values = lookup(values.select(*CORRIDOR_DAY, "rank", "value"))
     for end in middles:
-        renamed = values.withColumnsRenamed({"rank": end, "location_lat": f"{end}_lat"})
+        renamed = values.withColumnsRenamed({"rank": end, "value": f"{end}_value"})
         wanted = wanted.join(renamed, [*CORRIDOR_DAY, end], "left")
-    median = (F.col("low_lat") + F.col("high_lat")) / 2
-    return wanted.select(*_ANIMAL_DAY, F.coalesce(median, F.lit(float("nan"))).alias("lat"))
+    median = (F.col("low_value") + F.col("high_value")) / 2
+    return wanted.select(*_ANIMAL_DAY, F.coalesce(median, F.lit(float("nan"))).alias("median"))
 
 
 def score_against_others(fixes: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """Each animal's distance from a corridor built without it; null if it is alone."""
-    templates = corridors_without_self(fixes).withColumns(
+    templates = corridors_without_self(fixes, scoring.coordinate).withColumns(
         {"corridor_days": F.size("template"), "dtw_window": F.lit(scoring.window)}
     )
-    points = folded_latitudes(fixes)
-    scores = warp_tracks(points, templates, ANIMAL, scoring.min_fixes, utc.MAX_DAYS_OF_YEAR)
+    scores = fold_tracks(fixes, scoring).warp(templates, utc.MAX_DAYS_OF_YEAR)
     return scores.select(*ANIMAL, "n_fixes", "corridor_days", "dtw_distance")
 
 
@@ -90,16 +93,18 @@ def peel_anomalies(
 
     A species drops out after a pass that flags none of its animals.
     """
-    verdicts, remaining = [], fixes
+    verdicts, tracks = [], fold_tracks(fixes, scoring)
     for pass_no in range(1, max_passes + 1):
-        verdicts.append(score_and_flag(remaining, scoring).withColumn("last_round", F.lit(pass_no)))
-        newly_flagged = verdicts[-1].where("is_anomaly")
-        if pass_no == max_passes or newly_flagged.isEmpty():
+        scores = tracks.warp(corridor_templates(fixes, scoring), utc.MAX_DAYS_OF_YEAR)
+        judged = flag_anomalies(scores, ["species"], scoring.deviations)
+        verdicts.append(judged.withColumn("last_round", F.lit(pass_no)))
+
+        flagged = materialize(judged.where("is_anomaly").select(*ANIMAL))
+        if (flagged_count := flagged.count()) == 0:
             break
-        unsettled = lookup(newly_flagged.select("species").distinct())
-        removed = lookup(reduce(DataFrame.unionByName, verdicts).where("is_anomaly").select(*ANIMAL))
-        remaining = fixes.join(unsettled, "species", "left_semi")
-        remaining = remaining.join(removed, list(ANIMAL), "left_anti")
+        flagged = broadcast_if_small(flagged, flagged_count)
+        fixes = fixes.join(flagged, "species", "left_semi").join(flagged, list(ANIMAL), "left_anti")
+        tracks = tracks.without(flagged)
 
     last = first_per_key(reduce(DataFrame.unionByName, verdicts), ANIMAL, [F.desc("last_round")])
     return last.select(*ANIMAL, "last_round", "dtw_distance", "anomaly_threshold", "is_anomaly")

@@ -25,7 +25,9 @@ _SKETCH_LOG2_SIZE = 14
 def summarize(fixes: DataFrame) -> DataFrame:
     """One row of exact totals. A name used in two species is one individual but two animals."""
     tracks = fixes.groupBy(*ANIMAL).agg(
-        F.count("*").alias("fixes"), F.min("fix_time").alias("first"), F.max("fix_time").alias("last")
+        F.count("*").alias("fixes"),
+        F.min("fix_time").alias("first"),
+        F.max("fix_time").alias("last"),
     )
     total = F.zeroifnull(F.sum("fixes"))
     return tracks.agg(

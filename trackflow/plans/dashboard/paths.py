@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.keys import ANIMAL, FIX
-from trackflow.operators.groups import collect_by
 from trackflow.operators.shapes import line_corners
 from trackflow.operators.windows import SlicedWindow
 from trackflow.plans.fixes import named, track_window
@@ -48,17 +47,15 @@ def select_points(fixes: DataFrame, ids: Sequence[str] | None = None, first: int
 def _pieces(fixes: DataFrame, piece_size: int) -> DataFrame:
     """Each track cut into consecutive pieces, as arrays of ``points`` in time order."""
     points = _points(fixes)
-    numbered = track_window(points).with_row_number(points, "point_no")
-    piece_no = F.ceil(F.col("point_no") / piece_size).cast("int")
-    in_order = F.sort_array(F.collect_list(F.struct("fix_time", "lat", "lon"))).alias("points")
-    return collect_by(numbered.withColumn("piece_no", piece_no), [*ANIMAL, "piece_no"], in_order)
+    pieces = track_window(points).pack(points, F.struct("fix_time", "lat", "lon"), piece_size)
+    return pieces.withColumnRenamed("piece", "points")
 
 
 def assemble_paths(fixes: DataFrame, piece_size: int = 2_000) -> DataFrame:
     """Each animal's positions in time order, longitude first, in pieces short enough to draw."""
     return _pieces(fixes, piece_size).select(
         *ANIMAL,
-        "piece_no",
+        F.col("piece_no").cast("int"),
         F.size("points").alias("point_count"),
         F.array_min("points.fix_time").alias("start_time"),
         F.array_max("points.fix_time").alias("end_time"),

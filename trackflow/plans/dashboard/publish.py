@@ -20,13 +20,13 @@ DATASETS = {
 
 def publish_dashboard(fixes: DataFrame, root: str) -> DataFrame:
     """Replace each dataset's table under ``root``, and return their row counts and folders."""
-    published = []
+    spark, published = fixes.sparkSession, []
     for name, build in DATASETS.items():
-        table = VersionedTable(fixes.sparkSession, f"{root}/{name}")
+        table = VersionedTable(spark, f"{root}/{name}")
         table.overwrite(build(fixes))
         (folder,) = table.folders()[()]
         published.append((name, table.read().count(), folder))
-    return local_frame(fixes.sparkSession, published, "dataset string, row_count bigint, path string")
+    return local_frame(spark, published, "dataset string, row_count bigint, path string")
 
 
 def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Views of the clean fixes that most analyses start from."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +29,9 @@ def plausible(fixes: DataFrame) -> DataFrame:
     return named(fixes).where(geo.is_plausible(POSITION))
 
 
-def track_window(fixes: DataFrame) -> SlicedWindow:
-    """Each animal's fixes in time order."""
-    return SlicedWindow.fit(fixes, ANIMAL, "fix_time")
+def track_window(fixes: DataFrame, keys: Sequence[str] = ANIMAL) -> SlicedWindow:
+    """The fixes of each animal, or of each other key, in time order."""
+    return SlicedWindow.fit(fixes, keys, "fix_time", rough_order=F.unix_millis("fix_time"))
 
 
 def with_previous_fix(fixes: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def with_previous_fix(fixes: DataFrame) -> DataFrame:
     return track_window(fixes).with_neighbours(fixes, ["fix_time", *POSITION])
 
 
-def daily_positions(fixes: DataFrame, medians: dict[str, str]) -> DataFrame:
+def daily_positions(fixes: DataFrame, medians: Mapping[str, str]) -> DataFrame:
     """Each animal's median position on every UTC ``date`` that it was seen.
 
     However dense its tag, an animal has one row a day here, so plain windows over it are safe.

@@ -64,5 +64,6 @@ def summarize_models(spark: SparkSession) -> DataFrame:
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the modelling stage and summarise what the published models hold."""
     accepted = catalog_species(load(spark, data_dir, "species_catalog"))
-    checks = build_gold(load(spark, data_dir, "silver_fixes"), accepted, scratch_folder(spark, "gold"))
+    fixes = load(spark, data_dir, "silver_fixes")
+    checks = build_gold(fixes, accepted, scratch_folder(spark, "gold"))
     return summarize_models(spark).withColumn("checks_passed", F.lit(checks.first().gate_passed))

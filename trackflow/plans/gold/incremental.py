@@ -7,7 +7,7 @@ from trackflow.functions import utc
 from trackflow.keys import ANIMAL, ANIMAL_WEEK, FIX
 from trackflow.operators.groups import first_per_key
 from trackflow.operators.joins import lookup
-from trackflow.plans.fixes import POSITION, track_window
+from trackflow.plans.fixes import POSITION
 from trackflow.plans.gold.models import (
     COORDINATES,
     build_movements,
@@ -69,7 +69,7 @@ class IncrementalReport:
         points = materialize_table(current_fixes_around(versions, lookup(spans)))
         # The fix before a span is the first of what is left of its track. So it has no speed, and
         # its incomplete week stays out of the result.
-        self.weeks.upsert(build_weekly_report(with_motion(points, track_window(points))))
+        self.weeks.upsert(build_weekly_report(with_motion(points)))
 
     def read(self) -> DataFrame:
         return self.weeks.read()
@@ -77,7 +77,8 @@ class IncrementalReport:
 
 def weekly_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weekly report after it has absorbed the feed's new, late and corrected fixes."""
-    report = IncrementalReport(load(spark, data_dir, "silver_fixes"), scratch_folder(spark, "report"))
+    fixes = load(spark, data_dir, "silver_fixes")
+    report = IncrementalReport(fixes, scratch_folder(spark, "report"))
     report.build()
     report.apply(load(spark, data_dir, "fix_feed"))
     return report.read()

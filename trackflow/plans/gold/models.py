@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trackflow.functions import geo, utc
 from trackflow.functions.numeric import mean6, round6
 from trackflow.keys import ANIMAL
-from trackflow.operators.windows import SlicedWindow
+from trackflow.plans.fixes import track_window
 from trackflow.sources.dataset import load
 
 COORDINATES = ("latitude", "longitude")
@@ -35,12 +35,13 @@ def stage_sightings(*clean_tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, staged).dropna(subset=list(COORDINATES))
 
 
-def with_motion(points: DataFrame, window: SlicedWindow) -> DataFrame:
+def with_motion(points: DataFrame, track: Sequence[str] = ANIMAL) -> DataFrame:
     """Add each point's planar displacement and speed since the previous one of its track."""
     distance = geo.planar_degrees(("prev_latitude", "prev_longitude"), COORDINATES)
     speed = F.try_divide(distance, utc.hours_between("prev_fix_time", "fix_time"))
     return (
-        window.with_neighbours(points, ["fix_time", *COORDINATES])
+        track_window(points, track)
+        .with_neighbours(points, ["fix_time", *COORDINATES])
         .withColumns({"displacement": distance, "speed_deg_per_hour": speed})
         .withColumns({name: round6(name) for name in ("displacement", "speed_deg_per_hour")})
     )
@@ -51,7 +52,7 @@ def build_movements(sightings: DataFrame, track: Sequence[str] = ANIMAL) -> Data
 
     Pass ``track=["individual_id"]`` where one name means one animal across all species.
     """
-    return with_motion(sightings, SlicedWindow.fit(sightings, track, "fix_time")).select(
+    return with_motion(sightings, track).select(
         "individual_id",
         "fix_time",
         *COORDINATES,

@@ -33,7 +33,9 @@ def _check(name: str, column: str, failures: Column, failing_rows: Column) -> Co
 
 
 def run_checks(
-    sightings: DataFrame, accepted_species: Sequence[str], required: Sequence[str] = REQUIRED_COLUMNS
+    sightings: DataFrame,
+    accepted_species: Sequence[str],
+    required: Sequence[str] = REQUIRED_COLUMNS,
 ) -> DataFrame:
     """One row per check, all evaluated in one scan, with the gate's verdict on every row."""
     per_label = sightings.groupBy("species").agg(
@@ -73,7 +75,10 @@ def list_unaccepted_labels(tables: Mapping[str, DataFrame], catalog: DataFrame)
         reduce(DataFrame.unionByName, labelled)
         .where(_is_unaccepted(catalog_species(catalog)))
         .groupBy("table_name", "species")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("individual_id").alias("animal_count"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("individual_id").alias("animal_count"),
+        )
         .select("*", spelling)
         .join(likely, "spelling", "left")
         .drop("spelling")

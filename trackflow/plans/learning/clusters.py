@@ -58,19 +58,15 @@ def learn_speed_cuts(speeds: DataFrame) -> DataFrame:
     bins = (
         speeds.join(lookup(ranges), "species")
         .groupBy("species", F.width_bucket(level, "low", "high", _SPEED_BINS).alias("bin"))
-        .agg(
-            F.count("*").alias("n"),
-            F.sum(level - F.col("low")).alias("total"),
-            F.max("ground_speed").alias("speed_cut"),
-        )
+        .agg(F.count("*").alias("n"), F.max("ground_speed").alias("speed_cut"))
+        .withColumn("total", F.col("n") * F.col("bin"))
     )
     everything = Window.partitionBy("species")
-    n_slow, total_slow = (F.sum(c).over(everything.orderBy("bin")) for c in ("n", "total"))
-    n_fast, total_fast = F.sum("n").over(everything) - n_slow, F.sum("total").over(everything) - total_slow
-    explained = total_slow**2 / n_slow + F.try_divide(total_fast**2, n_fast)
-    # Single precision absorbs summation noise, so that a true tie always goes to the higher cut.
+    slow = {name: F.sum(name).over(everything.orderBy("bin")) for name in ("n", "total")}
+    fast = {name: F.sum(name).over(everything) - slow[name] for name in slow}
+    explained = sum(F.try_divide(side["total"] ** 2, side["n"]) for side in (slow, fast))
     return (
-        bins.withColumn("explained", explained.cast("float"))
+        bins.withColumn("explained", explained)
         .where(F.col("explained").isNotNull())
         .groupBy("species")
         .agg(F.max(F.struct("explained", "speed_cut"))["speed_cut"].alias("speed_cut"))

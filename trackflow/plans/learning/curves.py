@@ -32,7 +32,11 @@ def fit_seasonal_curves(fixes: DataFrame, harmonics: int = 3, min_days: int = 18
     days = materialize(
         daily_positions(fixes, LATITUDE)
         .groupBy("species", F.dayofyear("date").alias("day_of_year"))
-        .agg(F.count("*").alias("n"), F.avg("lat").alias("mean"), F.var_pop("lat").alias("variance"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("lat").alias("mean"),
+            F.var_pop("lat").alias("variance"),
+        )
         .withColumn("days_seen", F.count("*").over(whole_species))
         .where(F.col("days_seen") >= min_days)
     )
@@ -42,6 +46,7 @@ def fit_seasonal_curves(fixes: DataFrame, harmonics: int = 3, min_days: int = 18
 
     n, fitted = F.col("n"), predict(features)
     squared_error = F.sum(n * (F.col("variance") + (F.col("mean") - fitted) ** 2))
+    rmse = F.sqrt(squared_error.over(whole_species) / F.sum(n).over(whole_species))
     return (
         fit_least_squares(days, ["species"], features, F.col("mean"), weight=n)
         .withColumn("day_of_year", F.explode(F.sequence(F.lit(1), F.lit(utc.MAX_DAYS_OF_YEAR))))
@@ -50,7 +55,7 @@ def fit_seasonal_curves(fixes: DataFrame, harmonics: int = 3, min_days: int = 18
             *CORRIDOR_DAY,
             F.zeroifnull(n).alias("observation_count"),
             fitted.alias("fitted_lat"),
-            F.sqrt(squared_error.over(whole_species) / F.sum(n).over(whole_species)).alias("fit_rmse"),
+            rmse.alias("fit_rmse"),
         )
     )
 
@@ -81,7 +86,8 @@ def backtest_forecast(fixes: DataFrame, test_from: date, ridge: float = 5.0) ->
         .withColumn("week", F.floor(F.dayofyear("date") / 7))
     )
     last_origin = test_from - timedelta(days=FORECAST_DAYS + 1)
-    past = pairs.where((F.col("date") <= last_origin) & _is_credible("lat") & _is_credible("actual_lat"))
+    past = pairs.where(F.col("date") <= last_origin)
+    past = past.where(_is_credible("lat") & _is_credible("actual_lat"))
     middles = lookup(past.groupBy("species").agg(F.avg(_in_steps(F.col("lat"))).alias("middle")))
 
     features = [F.lit(1.0), _in_steps((F.col("lat") - F.col("middle")) / 10)]

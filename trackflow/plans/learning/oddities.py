@@ -34,7 +34,7 @@ def _longitude(prefix: str = "") -> Column:
 
 
 def _weekly_positions(fixes: DataFrame) -> DataFrame:
-    """Each animal's median position per week, and ``pace``: the kilometres since the week before."""
+    """Each animal's median position per week, and as ``pace`` the kilometres since the last."""
     longitude = F.radians("location_long")
     points = plausible(fixes).withColumns(
         {

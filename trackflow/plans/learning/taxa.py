@@ -26,7 +26,11 @@ def split_animals(fixes: DataFrame, min_fixes: int = 10) -> DataFrame:
     return (
         named(fixes)
         .groupBy(*ANIMAL)
-        .agg(split.alias("split_name"), F.min("taxon").alias("known_taxon"), F.count("*").alias("n"))
+        .agg(
+            split.alias("split_name"),
+            F.min("taxon").alias("known_taxon"),
+            F.count("*").alias("n"),
+        )
         .where(F.col("n") >= min_fixes)
         .drop("n")
     )

@@ -74,7 +74,9 @@ def find_gaps(fixes: DataFrame, min_hours: float = 24, times_usual: float = 3.5)
     )
 
 
-def find_suspect_fixes(fixes: DataFrame, min_jump_km: float = 100, sharpness: float = 5) -> DataFrame:
+def find_suspect_fixes(
+    fixes: DataFrame, min_jump_km: float = 100, sharpness: float = 5
+) -> DataFrame:
     """Fixes off the globe, at (0, 0), or at the tip of a jump away and straight back.
 
     A jump is a spike if it is ``sharpness`` times longer than the way between its neighbours.
@@ -85,7 +87,10 @@ def find_suspect_fixes(fixes: DataFrame, min_jump_km: float = 100, sharpness: fl
     sound = plausible(fixes)
     neighbours = track_window(sound).with_neighbours(sound, POSITION, ["prev", "next"])
     shortcut = geo.great_circle_km(PREVIOUS_POSITION, NEXT_POSITION)
-    jump = F.least(*[geo.great_circle_km(POSITION, to) for to in (PREVIOUS_POSITION, NEXT_POSITION)])
+    jump = F.least(
+        geo.great_circle_km(PREVIOUS_POSITION, POSITION),
+        geo.great_circle_km(POSITION, NEXT_POSITION),
+    )
     spikes = neighbours.where((jump > min_jump_km) & (shortcut < jump / sharpness))
     return spikes.select(
         *FIX, *POSITION, F.lit("spike").alias("reason"), jump.alias("jump_km")
@@ -94,7 +99,8 @@ def find_suspect_fixes(fixes: DataFrame, min_jump_km: float = 100, sharpness: fl
 
 def animal_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tracked animal, and whether it can be scored, has gone silent and is still fetched."""
-    return list_animals(load(spark, data_dir, "silver_fixes"), load(spark, data_dir, "study_rosters"))
+    fixes = load(spark, data_dir, "silver_fixes")
+    return list_animals(fixes, load(spark, data_dir, "study_rosters"))
 
 
 def tracking_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

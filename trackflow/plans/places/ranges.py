@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.functions import geo, utc
+from trackflow.functions.numeric import millionths
 from trackflow.keys import ANIMAL
-from trackflow.operators.groups import collect_by
 from trackflow.operators.joins import lookup
 from trackflow.operators.quantiles import exact_medians
 from trackflow.operators.shapes import convex_hull, ring_area
@@ -21,30 +21,38 @@ _CENTRE = ("centre_lat", "centre_lon")
 def monthly_ranges(fixes: DataFrame, min_fixes: int = 10, drop_one_in: int = 20) -> DataFrame:
     """Per animal and month, the hull of its fixes without those farthest from their median.
 
-    A large month is outlined in parts of bounded size, and the outlines are then merged.
+    A large month is outlined in pieces of bounded size, and the outlines are then merged.
     """
     dated = named(fixes).withColumn("month_start", utc.month_start("fix_time"))
     centres = exact_medians(dated, _ANIMAL_MONTH, dict(zip(_CENTRE, POSITION)))
-    around = dated.join(lookup(centres.where(F.col("fix_count") >= min_fixes)), _ANIMAL_MONTH)
-    around = around.withColumn("radius_deg", geo.planar_degrees(_CENTRE, POSITION))
-
-    nearest_first = SlicedWindow.fit(around, _ANIMAL_MONTH, F.struct("radius_deg", "fix_time"))
-    inner = (
-        nearest_first.with_row_number(around, "place")
-        .where(F.col("place") <= F.col("fix_count") - F.floor(F.col("fix_count") / drop_one_in))
-        .withColumn("part", F.floor(F.col("place") / GROUP_ROWS.get(fixes.sparkSession)))
+    centres = lookup(centres.where(F.col("fix_count") >= min_fixes))
+    around = dated.join(centres, _ANIMAL_MONTH).withColumns(
+        {
+            "radius": geo.planar_degrees(_CENTRE, POSITION),
+            "x": F.col("location_long"),
+            "y": F.col("location_lat"),
+        }
+    )
+    nearest_first = SlicedWindow.fit(
+        around, _ANIMAL_MONTH, F.struct("radius", "fix_time"), rough_order=millionths("radius")
     )
 
-    month = [*_ANIMAL_MONTH, "fix_count", *_CENTRE]
-    radius = F.max("radius_deg").alias("radius_deg")
-    point = F.struct(F.col("location_long").alias("x"), F.col("location_lat").alias("y"))
+    piece_size, size = GROUP_ROWS.get(fixes.sparkSession), F.col("group_size")
+    room = size - F.floor(size / drop_one_in) - (F.col("piece_no") - 1) * piece_size
     return (
-        collect_by(inner, [*month, "part"], radius, F.collect_list(point).alias("points"))
-        .withColumn("outline", convex_hull("points"))
-        .groupBy(*month)
-        .agg(radius, F.flatten(F.collect_list("outline")).alias("points"))
-        .withColumn("outline", convex_hull("points"))
-        .select(*month, "radius_deg", ring_area("outline").alias("area_sq_deg"))
+        nearest_first.pack(around, F.struct("x", "y", "radius"), piece_size)
+        .where(room > 0)
+        .withColumn("inner", F.slice("piece", 1, F.least(room, F.lit(piece_size)).cast("int")))
+        .withColumn("outline", convex_hull(F.arrays_zip("inner.x", "inner.y")))
+        .groupBy(*_ANIMAL_MONTH)
+        .agg(
+            F.max(F.array_max("inner.radius")).alias("radius_deg"),
+            F.flatten(F.collect_list("outline")).alias("corners"),
+        )
+        .withColumn("outline", convex_hull("corners"))
+        .withColumn("area_sq_deg", ring_area("outline"))
+        .join(centres, _ANIMAL_MONTH)
+        .select(*_ANIMAL_MONTH, "fix_count", *_CENTRE, "radius_deg", "area_sq_deg")
     )
 
 

@@ -21,7 +21,9 @@ logger = logging.getLogger(__name__)
 # Source columns without a column of their own pass through in this map.
 EXTRAS = "extra_fields"
 
-_OUTCOME_SCHEMA = "species string, status string, error_code string, landing_date date, is_new boolean"
+_OUTCOME_SCHEMA = (
+    "species string, status string, error_code string, landing_date date, is_new boolean"
+)
 
 
 def refresh_clean_table(
@@ -74,4 +76,5 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     no_extras = F.lit(None).cast("map<string,string>")
     table = scratch_clean_table(load(spark, data_dir, "silver_fixes").withColumn(EXTRAS, no_extras))
     species = catalog_species(load(spark, data_dir, "species_catalog"))
-    return refresh_clean_table(restore_archive(spark, data_dir), table, species, ARCHIVE_CAPTURED_ON)
+    archive = restore_archive(spark, data_dir)
+    return refresh_clean_table(archive, table, species, ARCHIVE_CAPTURED_ON)

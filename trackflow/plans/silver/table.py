@@ -1,5 +1,6 @@
 """The stored clean table: replacing species in it and comparing its versions."""
 
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
@@ -26,9 +27,9 @@ def clean_table(spark: SparkSession, root: str) -> VersionedTable:
 
 
 def scratch_clean_table(fixes: DataFrame) -> VersionedTable:
-    """A clean table in a scratch folder that starts out with ``fixes``."""
+    """A clean table in a scratch folder that starts out with ``fixes``, in the order they have."""
     table = clean_table(fixes.sparkSession, scratch_folder(fixes.sparkSession, "clean"))
-    table.overwrite(fixes)
+    replace(table, order_by=()).overwrite(fixes)
     return table
 
 

@@ -39,7 +39,12 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     """A session suited to the library. Any other session works too, in any time zone."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        # Unlike the default type, this one has statistics that let time filters skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Lets a window keep a whole slice of a large group in its fast buffer.
+        "spark.sql.windowExec.buffer.in.memory.threshold": str(2 * GROUP_ROWS.default),
+        # The default lists each file of a streaming batch in a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",

@@ -44,8 +44,9 @@ def with_key_parts(objects: DataFrame) -> DataFrame:
 
 def explode_records(objects: DataFrame) -> DataFrame:
     """One row per record of each readable object, with ``record_no`` and the map ``fields``."""
-    exploded = objects.select("*", F.posexplode(json_records("payload")).alias("record_no", "fields"))
-    return exploded.drop("payload").withColumn("record_no", F.col("record_no").cast("long") + 1)
+    records = F.posexplode(json_records("payload")).alias("record_no", "fields")
+    exploded = objects.select("*", records).drop("payload")
+    return exploded.withColumn("record_no", F.col("record_no").cast("long") + 1)
 
 
 def unreadable(objects: DataFrame) -> DataFrame:

@@ -35,9 +35,8 @@ def read_export_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFram
     ]
     # Positions depend on how splits are packed into tasks, so they are fixed before being reused.
     lines = materialize_table(reduce(DataFrame.unionByName, files))
-    splits = materialize(
-        lines.groupBy(*_FILE, "split").agg(F.min("position").alias("start"), F.count("*").alias("n"))
-    )
+    extent = F.min("position").alias("start"), F.count("*").alias("n")
+    splits = materialize(lines.groupBy(*_FILE, "split").agg(*extent))
 
     names = splits.select(*_FILE).distinct()
     ids = SlicedWindow.fit(names, [], F.struct(*_FILE)).with_row_number(names, "export_id")

@@ -46,6 +46,11 @@ class Folder:
     def count(self, pattern: str) -> int:
         return len(self._matches(pattern))
 
+    def last(self, pattern: str) -> str | None:
+        """The greatest matching name in this folder."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_json(self, name: str) -> dict:
         stream = self._file_system.open(self._hadoop_path((self / name).path))
         try:

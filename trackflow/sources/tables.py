@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,7 @@ class VersionedTable:
 
     def version(self) -> int:
         """The number of completed writes."""
-        return self._versions.count("[0-9]*.json")
+        return int((self._versions.last("[0-9]*.json") or "0").removesuffix(".json"))
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -135,7 +136,7 @@ class VersionedTable:
             return {"schema": None, "folders": [], "tokens": {}}
         return self._versions.read_json(_version_file(version))
 
-    @property
+    @cached_property
     def _versions(self) -> Folder:
         return Folder(self.spark, self.root) / "versions"
 
@@ -194,7 +195,7 @@ class UpsertTable:
         return self._winners(changes).drop("_version", "_deleted")
 
     def history(self) -> DataFrame:
-        """Current and superseded rows alike, for callers that pick the winners in their own step."""
+        """Current and superseded rows alike, for callers that pick the winners themselves."""
         return self.changes.read().where(~F.col("_deleted")).drop("_version", "_deleted")
 
     def upsert(

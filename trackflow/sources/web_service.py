@@ -70,7 +70,8 @@ def fetch_responses(
     def fetch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for study_id, name in frame.itertuples(index=False):
-                yield pd.DataFrame([(study_id, name, pd.Timestamp.now("UTC"), *ask(study_id, name))])
+                requested_at = pd.Timestamp.now("UTC")
+                yield pd.DataFrame([(study_id, name, requested_at, *ask(study_id, name))])
 
     answers = (
         requests.select("study_id", "individual_id")

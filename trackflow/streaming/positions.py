@@ -56,8 +56,9 @@ class LiveCorridorAlerts(StreamingJob):
         self.alerts = VersionedTable(self.spark, f"{root}/alerts")
         self.half_width = half_width
         day = F.col("day_of_year")
+        nearby_days = F.sequence(day - window + 1, day + window - 1)
         self.ranges = lookup(
-            corridor.withColumn("day_of_year", F.explode(F.sequence(day - window + 1, day + window - 1)))
+            corridor.withColumn("day_of_year", F.explode(nearby_days))
             .where(day.between(1, utc.MAX_DAYS_OF_YEAR))
             .groupBy(*CORRIDOR_DAY)
             .agg(F.min("lat").alias("corridor_low"), F.max("lat").alias("corridor_high"))

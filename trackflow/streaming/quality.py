@@ -32,7 +32,11 @@ class LiveFeedQuality(StreamingJob):
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, accepted_species: Sequence[str], late_hours: float = 168
+        self,
+        spark: SparkSession,
+        root: str,
+        accepted_species: Sequence[str],
+        late_hours: float = 168,
     ) -> None:
         super().__init__(spark, root)
         self.seen = VersionedTable(spark, f"{root}/seen")
@@ -46,15 +50,15 @@ class LiveFeedQuality(StreamingJob):
         new = deliveries.where("is_new")
 
         checks = {**_defects(), "unaccepted_species": ~self.is_accepted}
-        reasons = F.array_compact(F.array(*[F.when(failed, name) for name, failed in checks.items()]))
-        failing = new.select(*batch.columns, reasons.alias("reasons")).where(F.size("reasons") > 0)
-        self.quarantine.append(failing, token)
+        reasons = F.array(*[F.when(failed, name) for name, failed in checks.items()])
+        judged = new.select(*batch.columns, F.array_compact(reasons).alias("reasons"))
+        self.quarantine.append(judged.where(F.size("reasons") > 0), token)
 
         counted = {**_defects(), "late_fixes": self.is_late}
         counts = deliveries.groupBy("species", utc.date("received_at").alias("received_date")).agg(
             F.count_if("is_new").alias("deliveries"),
             (F.sum("count") - F.count_if("is_new")).alias("redeliveries"),
-            *[F.count_if(F.col("is_new") & applies).alias(name) for name, applies in counted.items()],
+            *[F.count_if(F.col("is_new") & test).alias(name) for name, test in counted.items()],
         )
         self.counts.append(counts, token)
         # Last, so that a batch repeated after a crash still finds its deliveries new.

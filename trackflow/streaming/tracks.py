@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trackflow.functions import utc
 from trackflow.keys import ANIMAL, ANIMAL_WEEK, FIX
 from trackflow.operators.joins import lookup
-from trackflow.plans.fixes import POSITION, track_window
+from trackflow.plans.fixes import POSITION
 from trackflow.plans.gold.incremental import current_fixes_around
 from trackflow.plans.gold.models import COORDINATES, with_motion
 from trackflow.plans.silver.merge import latest_deliveries, usable_deliveries
@@ -57,7 +57,7 @@ class LiveMovements(TrackJob):
             F.min("fix_time").alias("since"), F.max("fix_time").alias("until")
         )
         points = materialize(current_fixes_around(self.deliveries.history(), lookup(spans)))
-        revised = with_motion(points, track_window(points)).where(F.col("fix_time") >= F.col("since"))
+        revised = with_motion(points).where(F.col("fix_time") >= F.col("since"))
         columns = (*FIX, *COORDINATES, "displacement", "speed_deg_per_hour")
         self.result.upsert(revised.select(*columns), token=token)
 
@@ -107,6 +107,7 @@ class LiveSessions(TrackJob):
             stored = self.result.read(lookup(batch.select(*ANIMAL).distinct()))
             spells = spells.unionByName(stored.withColumn("is_stored", F.lit(True)))
 
+        stored_start = F.when(F.col("is_stored"), F.col("session_start"))
         sessions = materialize(
             self._number_sessions(spells)
             .groupBy(*ANIMAL, "session_no")
@@ -114,7 +115,7 @@ class LiveSessions(TrackJob):
                 F.min("session_start").alias("session_start"),
                 F.max("session_end").alias("session_end"),
                 F.sum("fix_count").alias("fix_count"),
-                F.collect_list(F.when(F.col("is_stored"), F.col("session_start"))).alias("replaces"),
+                F.collect_list(stored_start).alias("replaces"),
                 F.bool_and("is_stored").alias("is_unchanged"),
             )
             .where(~F.col("is_unchanged"))
