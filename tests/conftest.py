@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC and with daylight saving, so that any reliance on the zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -1,6 +1,8 @@
 """What the physical plans must look like for the jobs to scale, and where intermediates go."""
 
 import re
+import threading
+import time
 from types import SimpleNamespace
 
 import pytest
@@ -15,7 +17,13 @@ from trackflow.plans.movement import health, travel
 from trackflow.plans.places import encounters, ranges, sites
 from trackflow.plans.runs import scoring
 from trackflow.plans.silver import cleaning
-from trackflow.session import BROADCAST_BYTES, CHECKPOINT_SETTING, scratch_folder, shared_folder
+from trackflow.session import (
+    BROADCAST_BYTES,
+    CHECKPOINT_SETTING,
+    concurrently,
+    scratch_folder,
+    shared_folder,
+)
 
 
 @pytest.fixture
@@ -38,6 +46,10 @@ def test_all_checks_share_one_scan(spark, data_dir, plan_of):
     assert plan_of(quality.quality_gate(spark, data_dir)).count("FileScan") == 1
 
 
+def test_older_landings_are_skipped_by_the_scan(spark, data_dir, plan_of):
+    assert "GreaterThanOrEqual(landed_at" in plan_of(cleaning.clean_fixes(spark, data_dir))
+
+
 def test_selected_names_are_pushed_into_the_scan(spark, data_dir, plan_of):
     assert "In(individual_id" in plan_of(paths.default_selection(spark, data_dir))
 
@@ -67,6 +79,23 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark, plan_of, limit, is_br
     assert ("BroadcastHashJoin" in plan) == is_broadcast
 
 
+def test_concurrent_steps_overlap_and_all_end_before_an_error_is_raised(spark):
+    both_started, ended = threading.Barrier(2, timeout=60), []
+
+    def failing():
+        both_started.wait()
+        raise OSError("made-up outage")
+
+    def slow():
+        both_started.wait()
+        time.sleep(0.2)
+        ended.append(spark.range(3).count())
+
+    with pytest.raises(OSError):
+        concurrently(spark, failing, slow)
+    assert ended == [3]
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get(CHECKPOINT_SETTING))
 

@@ -10,9 +10,11 @@ from trackflow import cli
 from trackflow.plans.bronze.ingest import Inputs
 from trackflow.plans.corridor.scores import Scoring
 from trackflow.plans.runs.alerts import anomaly_alert, judge_runs, latest_runs
+from trackflow.plans.runs.changes import compare_verdicts
 from trackflow.plans.runs.scoring import run_scoring, sweep_parameters
 from trackflow.plans.runs.storage import Storage
 from trackflow.plans.runs.weekly import STAGES, WeeklyRun, weekly_refresh, weekly_refresh_resume
+from trackflow.session import local_frame
 from trackflow.sources.dataset import load
 from trackflow.sources.folders import Folder
 from trackflow.sources.run_log import RunLog
@@ -131,3 +133,41 @@ def test_the_stages_run_one_by_one_from_the_command_line(spark, awkward_dir, tmp
     assert cli.main(["merge", *data, *root]) == 0
     assert cli.main(["weekly", *data, *root]) == cli.EXIT_BLOCKED
     assert Storage(spark, str(tmp_path)).log.runs().select("run_id").distinct().count() == 1
+
+
+def test_live_jobs_and_queries_run_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
+    storage, inbox = Storage(spark, str(tmp_path / "store")), str(tmp_path / "inbox")
+    common = ["--root", storage.root, "--data", awkward_dir]
+    load(spark, awkward_dir, "fix_feed").write.parquet(inbox)
+    for _ in range(3):
+        storage.clean.overwrite(load(spark, awkward_dir, "silver_fixes"))
+
+    shown = {"sessions": "session_end", "alerts": "corridor_low", "quality": "late_fixes"}
+    for job, column in shown.items():
+        assert cli.main(["stream", job, "--inbox", inbox, *common]) == 0
+        assert column in capsys.readouterr().out
+    assert cli.main(["obsolete", "--root", storage.root]) == 0
+    oldest = [path for paths in storage.clean.folders(version=1).values() for path in paths]
+    assert sorted(capsys.readouterr().out.splitlines()) == sorted(oldest)
+
+    assert cli.main(["query", "dataset_summary", *common]) == 0
+    assert_as_stated(storage.query_result("dataset_summary").read(), awkward_dir, "dataset_summary")
+
+
+def test_changed_verdicts_tell_a_moved_threshold_from_a_moved_animal(spark):
+    def scoring(threshold, **distances):
+        rows = [("crane", name, d, threshold, d > threshold) for name, d in distances.items()]
+        columns = "dtw_distance double, anomaly_threshold double, is_anomaly boolean"
+        return local_frame(spark, rows, f"species string, individual_id string, {columns}")
+
+    before = scoring(10.0, calm=1.0, strayed=1.0, overtaken=9.0, back=20.0, still=20.0, gone=20.0)
+    after = scoring(8.0, calm=1.0, strayed=20.0, overtaken=9.0, back=1.0, still=20.0, fresh=20.0)
+    changes = compare_verdicts(before, after)
+    assert sorted(tuples(changes, "individual_id", "change_kind", "is_threshold_effect")) == [
+        ("back", "cleared", False),
+        ("fresh", "new", False),
+        ("gone", "unscored", False),
+        ("overtaken", "new", True),
+        ("still", "persisting", False),
+        ("strayed", "new", False),
+    ]

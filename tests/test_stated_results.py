@@ -7,10 +7,10 @@ from trackflow.plans.bronze import checked_append, ingest, inventory, responses
 from trackflow.plans.corridor import offsets, scores, template
 from trackflow.plans.dashboard import overview, paths, publish
 from trackflow.plans.gold import build, incremental, models, quality
-from trackflow.plans.movement import health, seasons, travel
+from trackflow.plans.movement import health, journeys, seasons, travel
 from trackflow.plans.places import encounters, sites
-from trackflow.plans.runs import alerts, scoring, weekly
-from trackflow.plans.silver import audit, cleaning, merge, refresh, table
+from trackflow.plans.runs import alerts, changes, scoring, weekly
+from trackflow.plans.silver import audit, cleaning, latency, merge, refresh, table
 from trackflow.streaming import positions, tracks
 from trackflow.streaming.cleaning import stream_bronze_to_silver
 from trackflow.streaming.quality import stream_feed_quality
@@ -31,6 +31,7 @@ FULLY_STATED = [
     table.silver_replace_species,
     table.silver_version_diff,
     merge.silver_upsert,
+    latency.feed_latency,
     models.sightings,
     models.movements,
     models.weekly_report,
@@ -40,12 +41,14 @@ FULLY_STATED = [
     build.gold_build,
     template.corridor_template,
     template.corridor_year_shift,
+    template.corridor_support,
     scores.dtw_scores,
     scores.corridor_anomalies,
     scores.score_histogram,
     offsets.weekly_corridor_offset,
     offsets.off_corridor_episodes,
     alerts.run_history_trend,
+    changes.anomaly_changes,
     weekly.weekly_refresh,
     weekly.weekly_refresh_resume,
     overview.dataset_summary,
@@ -57,10 +60,13 @@ FULLY_STATED = [
     health.animal_directory,
     health.tracking_gaps,
     health.position_spikes,
+    health.dropped_tags,
     travel.daily_travel,
     travel.resampled_tracks,
     seasons.stopovers,
     seasons.migration_timing,
+    journeys.migration_legs,
+    journeys.migration_strategies,
     encounters.close_encounters,
     encounters.travel_groups,
     sites.gathering_sites,

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import made_up
-from tests.support import assert_as_stated, table, tuples
+from tests.support import assert_as_stated, at, fix, table, tuples
 from trackflow.plans.corridor.template import corridor_template
 from trackflow.sources.archive import RawArchive
 from trackflow.sources.folders import Folder
@@ -96,3 +96,19 @@ def test_files_may_land_newest_first(spark, awkward_dir, tmp_path, crash_prone):
         result = crash_prone(job, archive.stream_objects(files_per_batch=5))
     assert_as_stated(result, awkward_dir, "stream_bronze_to_silver")
     assert job.quarantine.read().count() == 6
+
+
+def test_a_late_fix_recalls_one_week_and_rewrites_two_rows(spark, tmp_path):
+    def deliver(first_id, fixes):
+        rows = [(first_id + n, at("2025-01-01"), *row[:6]) for n, row in enumerate(fixes)]
+        return job.transform(table(spark, "fix_feed", rows))
+
+    job = LiveMovements(spark, str(tmp_path))
+    days = [*range(1, 15), *range(400, 414)]
+    job.store(deliver(0, made_up.migrant("a", days, per_day=10)), "history")
+    late = deliver(1_000, [fix("a", at("2023-01-15 23:59:59"), 5)])
+    assert job.history.around(late, "late").count() == 7 * 10 + 4 * 2
+
+    job.store(late, "late")
+    rewritten = tuples(job.result.changes.read().where("_version = 2"), "fix_time")
+    assert sorted(str(time.date()) for (time,) in rewritten) == ["2023-01-15", "2024-02-05"]

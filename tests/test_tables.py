@@ -108,3 +108,30 @@ def test_precedence_outranks_the_order_of_upserts(spark, tmp_path, rows):
     table.upsert(rows(("a", 5), ("b", 1)))
     table.upsert(rows(("a", 4), ("b", 2)))
     assert sorted(tuples(table.read())) == [("a", 5), ("b", 2)]
+
+
+def test_small_appends_are_merged_without_rewriting_settled_ones(spark, tmp_path, rows):
+    table, folders = VersionedTable(spark, str(tmp_path)), []
+    for value in range(1, 8):
+        for _ in range(2):
+            table.append_batch(rows(("a", value)), token=str(value), compact_every=2)
+        folders.append(table.folders()[()])
+    assert [len(paths) for paths in folders] == [1, 1, 2, 1, 2, 2, 3]
+    assert folders[3][0] == folders[6][0]
+    assert sorted(tuples(table.read())) == [("a", value) for value in range(1, 8)]
+
+
+def test_a_deletion_still_hides_a_settled_row_after_being_merged(spark, tmp_path, rows):
+    table = UpsertTable(spark, str(tmp_path), ["species"], compact_every=2)
+    table.upsert(rows(("old", 1)))
+    for value in range(2, 7):
+        table.upsert(rows(("busy", value)), rows(("old", 0)) if value == 5 else None)
+    assert tuples(table.read()) == [("busy", 6)]
+
+
+def test_only_folders_that_no_kept_version_needs_are_obsolete(stored, rows):
+    first_cranes = stored.folders()["crane",]
+    stored.replace_partitions(rows(("crane", 4)))
+    assert stored.obsolete_folders(keep_versions=2) == []
+    assert stored.obsolete_folders(keep_versions=1) == first_cranes
+    assert dict(tuples(stored.read(version=1)))["crane"] == 1

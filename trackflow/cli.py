@@ -1,9 +1,9 @@
-"""The command line: one subcommand per stage, and one for the whole weekly run."""
+"""The command line: the weekly run, its stages, the live jobs and the ready-made queries."""
 
 import argparse
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from trackflow.plans.bronze.ingest import Inputs, run_ingest
 from trackflow.plans.bronze.source import catalog_species
 from trackflow.plans.corridor.scores import DEFAULT_SCORING, Scoring
+from trackflow.plans.corridor.template import build_corridor
 from trackflow.plans.dashboard.publish import publish_dashboard
+from trackflow.plans.fixes import LATITUDE
 from trackflow.plans.gold.build import build_gold
 from trackflow.plans.gold.quality import QualityGateError, enforce_gate
 from trackflow.plans.runs.alerts import ALERT_RATE, judge_runs, latest_runs
@@ -20,15 +22,30 @@ from trackflow.plans.runs.storage import Storage
 from trackflow.plans.runs.weekly import STAGES, WeeklyRun
 from trackflow.plans.silver.merge import merge_feed
 from trackflow.plans.silver.refresh import refresh_clean_table
+from trackflow.queries import ready_made_queries
 from trackflow.session import build_session
 from trackflow.sources.archive import RawArchive
 from trackflow.sources.dataset import load
 from trackflow.sources.web_service import HttpTransport
+from trackflow.streaming.cleaning import LiveCleanTable
+from trackflow.streaming.job import StreamingJob, read_feed
+from trackflow.streaming.positions import LiveCorridorAlerts, LiveLastPositions
+from trackflow.streaming.quality import LiveFeedQuality
+from trackflow.streaming.tracks import LiveMovements, LiveSessions, LiveWeeklyPositions
 
 logger = logging.getLogger(__name__)
 
 EXIT_BLOCKED = 3
 
+# The live jobs that need nothing but a folder of their own.
+_PLAIN_LIVE_JOBS = {
+    "clean": LiveCleanTable,
+    "movements": LiveMovements,
+    "weeks": LiveWeeklyPositions,
+    "sessions": LiveSessions,
+    "positions": LiveLastPositions,
+}
+
 
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
     transport = None
@@ -94,45 +111,112 @@ def dashboard(storage: Storage, args: argparse.Namespace) -> DataFrame:
     return publish_dashboard(storage.clean.read(), storage.dashboard_root)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="trackflow", description=__doc__)
-    subcommands = parser.add_subparsers(required=True)
-    parsers = {}
-    for command in (weekly, ingest, clean, merge, model, score, alert, dashboard):
-        parsers[command] = subcommands.add_parser(command.__name__, help=command.__doc__)
-        parsers[command].set_defaults(command=command)
-
-    def option(commands, *args, **kwargs) -> None:
-        for command in commands:
-            parsers[command].add_argument(*args, **kwargs)
-
-    option(parsers, "--root", required=True, help="folder that holds the stored tables")
-    option([weekly, ingest, clean, merge, model], "--data", required=True, help="dataset folder")
-    option(
-        [weekly, clean, merge],
+def _live_job(storage: Storage, args: argparse.Namespace) -> StreamingJob:
+    root = storage.live_root(args.job)
+    if args.job == "alerts":
+        return LiveCorridorAlerts(build_corridor(storage.clean.read(), LATITUDE), root)
+    if args.job == "quality":
+        if not args.data:
+            raise SystemExit("The quality job needs --data, for the list of accepted species")
+        return LiveFeedQuality(storage.spark, root, _species(storage, args))
+    return _PLAIN_LIVE_JOBS[args.job](storage.spark, root)
+
+
+def stream(storage: Storage, args: argparse.Namespace) -> DataFrame:
+    """Keep one live table current from an inbox of feed files or, for clean, of raw files."""
+    job = _live_job(storage, args)
+    if args.job == "clean":
+        arriving = RawArchive(storage.spark, args.inbox).stream_objects(args.files_per_batch)
+    else:
+        arriving = read_feed(storage.spark, args.inbox, args.files_per_batch)
+    trigger = {"processingTime": args.every} if args.every else {}
+    job.start(arriving, **trigger).awaitTermination()
+    return job.read()
+
+
+def query(storage: Storage, args: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query on the dataset and store its result."""
+    result = storage.query_result(args.name)
+    result.overwrite(ready_made_queries()[args.name](storage.spark, args.data))
+    logger.info("Stored %s in %s", args.name, *result.folders()[()])
+    return result.read()
+
+
+def obsolete(storage: Storage, args: argparse.Namespace) -> None:
+    """List the folders that only old versions of the clean table and the models still use."""
+    for table in (storage.clean, storage.gold.movements, storage.gold.weekly_report):
+        for folder in table.obsolete_folders(args.keep_versions):
+            print(folder)
+
+
+def _add_data_option(parser: argparse.ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--data", required=required, help="dataset folder")
+
+
+def _add_date_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
         "--date",
         type=date.fromisoformat,
         default=datetime.now(UTC).date(),
         help="run date (default: today in UTC)",
     )
-    option([weekly, ingest], "--service-url", help="fetch from here, not from recorded answers")
-    option(
-        [weekly, ingest],
+
+
+def _add_source_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--service-url", help="fetch from here, not from recorded answers")
+    parser.add_argument(
         "--export",
         nargs=2,
         action="append",
         metavar=("SPECIES", "PATH"),
         help="read these CSV files, not the recorded exports",
     )
-    option([clean], "--archive", help="clean this archive of JSON arrays, not the landing zone")
-    option([weekly, score], "--window", type=int, default=DEFAULT_SCORING.window)
-    option([weekly, score], "--deviations", type=float, default=DEFAULT_SCORING.deviations)
-    option([weekly, score], "--min-fixes", type=int, default=DEFAULT_SCORING.min_fixes)
-    option([score], "--experiment", default=WEEKLY_EXPERIMENT)
-    option([alert], "--alert-rate", type=float, default=ALERT_RATE)
-    option([weekly], "--last-stage", choices=STAGES, default=STAGES[-1])
-    option([weekly], "--retry-delay", type=float, default=300, metavar="SECONDS")
-    return parser
+
+
+def _add_scoring_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--window", type=int, default=DEFAULT_SCORING.window)
+    parser.add_argument("--deviations", type=float, default=DEFAULT_SCORING.deviations)
+    parser.add_argument("--min-fixes", type=int, default=DEFAULT_SCORING.min_fixes)
+
+
+def _parser() -> argparse.ArgumentParser:
+    main_parser = argparse.ArgumentParser(prog="trackflow", description=__doc__)
+    subcommands = main_parser.add_subparsers(required=True)
+
+    def subcommand(command: Callable, *shared_options: Callable) -> argparse.ArgumentParser:
+        parser = subcommands.add_parser(command.__name__, help=command.__doc__)
+        parser.set_defaults(command=command)
+        parser.add_argument("--root", required=True, help="folder that holds the stored tables")
+        for add_options in shared_options:
+            add_options(parser)
+        return parser
+
+    parser = subcommand(
+        weekly, _add_data_option, _add_date_option, _add_source_options, _add_scoring_options
+    )
+    parser.add_argument("--last-stage", choices=STAGES, default=STAGES[-1])
+    parser.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
+
+    subcommand(ingest, _add_data_option, _add_source_options)
+    parser = subcommand(clean, _add_data_option, _add_date_option)
+    parser.add_argument("--archive", help="clean this archive of JSON arrays, not the landing zone")
+    subcommand(model, _add_data_option)
+    subcommand(score, _add_scoring_options).add_argument("--experiment", default=WEEKLY_EXPERIMENT)
+    subcommand(alert).add_argument("--alert-rate", type=float, default=ALERT_RATE)
+    subcommand(merge, _add_data_option, _add_date_option)
+    subcommand(dashboard)
+
+    parser = subcommand(stream)
+    _add_data_option(parser, required=False)
+    parser.add_argument("job", choices=[*_PLAIN_LIVE_JOBS, "alerts", "quality"])
+    parser.add_argument("--inbox", required=True, help="folder in which new files appear")
+    parser.add_argument("--files-per-batch", type=int, default=1_000)
+    parser.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+
+    parser = subcommand(query, _add_data_option)
+    parser.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME")
+    subcommand(obsolete).add_argument("--keep-versions", type=int, default=2)
+    return main_parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -142,8 +226,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("trackflow").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        args.command(Storage(spark, args.root), args).show(50, truncate=False)
+        summary = args.command(Storage(spark, args.root), args)
     except QualityGateError as error:
         logger.error("%s", error)
         return EXIT_BLOCKED
+    if summary is not None:
+        summary.show(50, truncate=False)
     return 0

@@ -29,6 +29,15 @@ def great_circle_km(start: Position, end: Position) -> Column:
     return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(haversine)), F.pi() / 2)
 
 
+def bearing_degrees(start: Position, end: Position) -> Column:
+    """The compass direction in which the great circle sets out: 0 is north and 90 is east."""
+    from_lat, to_lat = F.radians(start[0]), F.radians(end[0])
+    turn = F.radians(_differences(start, end)[1])
+    east = F.sin(turn) * F.cos(to_lat)
+    north = F.cos(from_lat) * F.sin(to_lat) - F.sin(from_lat) * F.cos(to_lat) * F.cos(turn)
+    return (F.degrees(F.atan2(east, north)) + 360) % 360
+
+
 def cartesian_km(position: Position) -> list[Column]:
     """x, y and z from the centre of the globe, where poles and antimeridian are nothing special."""
     lat, lon = (F.radians(angle) for angle in position)

@@ -1,4 +1,4 @@
-"""Lenient number parsing and six-decimal rounding."""
+"""Lenient number parsing, quantiles of arrays and six-decimal rounding."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,15 @@ def parse_number(text: ColumnOrName) -> Column:
     return F.when((F.abs(number) < float("inf")) & text.rlike(_DECIMAL_NUMBER), number)
 
 
+def quantile_of_sorted(values: ColumnOrName, fraction: float) -> Column:
+    """The value at position ``fraction * (n - 1)`` of a sorted array, interpolated linearly."""
+    position = (F.size(values) - 1) * fraction
+    low = F.get(values, F.floor(position).cast("int"))
+    high = F.get(values, F.ceil(position).cast("int"))
+    weight = position - F.floor(position)
+    return F.when(low == high, low).otherwise(low * (1 - weight) + high * weight)
+
+
 def millionths(value: ColumnOrName) -> Column:
     """The value as a bigint count of millionths; null if that does not fit."""
     return (as_column(value) * _MILLION).try_cast("long")

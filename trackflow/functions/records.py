@@ -54,16 +54,25 @@ def csv_fields(header: ColumnOrName, record: ColumnOrName) -> Column:
 
 def json_records(text: ColumnOrName) -> Column:
     """The records of a JSON array of objects, or null if the text is anything else."""
+    return _json_objects(text, "map<string,string>")
+
+
+def holds_json_records(text: ColumnOrName) -> Column:
+    """Whether ``json_records`` can read the text. Skipping the fields takes a third of the time."""
+    return _json_objects(text, "struct<>").isNotNull()
+
+
+def _json_objects(text: ColumnOrName, object_type: str) -> Column:
     # Spark stops reading after one value. Requiring a sentinel next exposes any trailing junk.
     parsed = F.from_json(
         F.concat(F.lit("["), as_column(text), F.lit(",null]")),
-        "array<array<map<string,string>>>",
+        f"array<array<{object_type}>>",
         {"allowSingleQuotes": "false"},
     )
 
     def checked(values: Column) -> Column:
-        records = F.get(values, 0)
-        return F.when((F.size(values) == 2) & F.forall(records, F.isnotnull), records)
+        objects = F.get(values, 0)
+        return F.when((F.size(values) == 2) & F.forall(objects, F.isnotnull), objects)
 
     # Passing the result through a lambda parses the text once, however often it is inspected.
     return F.transform(F.array(parsed), checked)[0]

@@ -1,11 +1,47 @@
-"""Small idioms for picking rows from groups and packing them into arrays."""
+"""Idioms for groups of rows: finding the large ones, picking rows and packing them into arrays."""
+
+from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trackflow.functions import ColumnOrName, as_column
+from trackflow.operators.joins import broadcast_if_small, join_null_safe
+from trackflow.session import GROUP_ROWS, materialize
+
+# Rows that the size probe expects to see of a group that is just at the limit.
+_PROBES_AT_LIMIT = 16
+
+
+@dataclass(frozen=True)
+class LargeGroups:
+    """The groups that are too large for one array, judging by a sample.
+
+    Callers have an exact method for either kind of group, so a near miss costs nothing but time.
+    """
+
+    keys: tuple[str, ...]
+    found: DataFrame
+    count: int
+    largest_size: float
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> LargeGroups:
+        limit = GROUP_ROWS.get(rows.sparkSession)
+        rate = min(1.0, _PROBES_AT_LIMIT / limit)
+        sizes = rows.sample(rate, seed=0).groupBy(*keys).agg((F.count("*") / rate).alias("_size"))
+        large = materialize(sizes.where(F.col("_size") > limit))
+        count, largest_size = large.agg(F.count("*"), F.max("_size")).first()
+        return cls(tuple(keys), broadcast_if_small(large, count), count, largest_size or 0.0)
+
+    def rows_in(self, rows: DataFrame) -> DataFrame:
+        return join_null_safe(rows, self.found, self.keys, "left_semi")
+
+    def rows_outside(self, rows: DataFrame) -> DataFrame:
+        return join_null_safe(rows, self.found, self.keys, "left_anti") if self.count else rows
 
 
 def window_by(*keys: str) -> WindowSpec:

@@ -1,6 +1,9 @@
 """A join of fixes with the other animals' fixes that are near them in both space and time."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +14,33 @@ from trackflow.keys import ANIMAL
 # Cell edges in units of the search reach. Larger cells copy fewer fixes but compare more.
 _SPACE_CELL = 6
 _TIME_CELL = 2
+# A millimetre, so that rounding along an axis cannot lose a contact that is just at the limit.
+_SLACK_KM = 1e-6
+
+_POINT = ("animal", "time", "lat", "lon")
+
+
+class _Axis(NamedTuple):
+    """One dimension of the grid, and how far a fix looks along it."""
+
+    name: str
+    back: float
+    ahead: float
+    cell_size: float
+
+    def cell(self, shift: float = 0) -> Column:
+        return F.floor((F.col(self.name) + shift) / self.cell_size)
+
+    def extent(self) -> list[Column]:
+        """Aggregates: the range that a group of fixes covers."""
+        return [
+            F.min(self.name).alias(f"{self.name}_low"),
+            F.max(self.name).alias(f"{self.name}_high"),
+        ]
+
+    def reaches_extent(self) -> Column:
+        low, high = F.col(f"{self.name}_low"), F.col(f"{self.name}_high")
+        return F.col(self.name).between(low - self.ahead, high + self.back)
 
 
 def find_contacts(
@@ -22,8 +52,9 @@ def find_contacts(
     The columns in ``same`` must be equal for both.
 
     Fixes are placed in a grid over space and time, and each also looks into the cells that its
-    reach touches. It is first matched with the other *animals* in a cell and only then with their
-    fixes, so a dense tag on its nest is never compared with itself.
+    reach touches. It first meets one bounding box for each other *animal* in a cell, and only then
+    the fixes in the boxes within reach. So a dense tag on its nest is never compared with itself,
+    and animals that merely share a cell cause no pairs to be shuffled.
     """
     max_micros = round(max_minutes * utc.MICROS_PER_MINUTE)
     points = fixes.select(
@@ -33,35 +64,21 @@ def find_contacts(
         F.col("location_lat").alias("lat"),
         F.col("location_long").alias("lon"),
     ).withColumns(dict(zip("xyz", geo.cartesian_km(("lat", "lon")))))
-
-    # A chord is never longer than its arc, so the same reach holds along each axis. A fix only
-    # looks forward in time, because the earlier fix of a pair is the one that finds it.
-    reaches = {axis: (max_km, max_km, max_km * _SPACE_CELL) for axis in "xyz"}
-    reaches["time"] = (0, max_micros, max_micros * _TIME_CELL)
-
-    def index(axis: str, shift: float = 0) -> Column:
-        return F.floor((F.col(axis) + shift) / reaches[axis][2])
-
-    seekers = points
-    for axis, (back, ahead, _) in reaches.items():
-        touched = F.sequence(index(axis, -back), index(axis, ahead))
-        seekers = seekers.withColumn(f"{axis}_index", F.explode(touched))
-    values = ("animal", "time", "lat", "lon")
-    seekers = seekers.select(
-        F.xxhash64(*same, *[f"{axis}_index" for axis in reaches]).alias("cell"), *values
-    )
-    residents = points.select(
-        F.xxhash64(*same, *map(index, reaches)).alias("cell"),
-        *[F.col(value).alias(f"other_{value}") for value in values],
+    axes = _grid_axes(max_km, max_micros)
+    residents = points.withColumn("cell", F.xxhash64(*same, *[axis.cell() for axis in axes]))
+    boxes = residents.groupBy("cell", F.col("animal").alias("other_animal")).agg(
+        *[end for axis in axes for end in axis.extent()]
     )
+    others = residents.select("cell", *[F.col(name).alias(f"other_{name}") for name in _POINT])
 
     animal, other = F.col("animal"), F.col("other_animal")
     wait = F.col("other_time") - F.col("time")
     distance = geo.great_circle_km(("lat", "lon"), ("other_lat", "other_lon"))
     return (
-        seekers.join(residents.select("cell", "other_animal").distinct(), "cell")
-        .where(animal != other)
-        .join(residents, ["cell", "other_animal"])
+        _in_reachable_cells(points, axes, same)
+        .join(boxes, "cell")
+        .where(reduce(and_, [axis.reaches_extent() for axis in axes]) & (animal != other))
+        .join(others, ["cell", "other_animal"])
         .where(wait.between(0, max_micros) & ((wait > 0) | (animal < other)) & (distance <= max_km))
         .select(
             F.least(animal, other).alias("a"),
@@ -70,3 +87,19 @@ def find_contacts(
             distance.alias("distance_km"),
         )
     )
+
+
+def _grid_axes(max_km: float, max_micros: int) -> list[_Axis]:
+    # A chord is never longer than its arc, so the same reach holds along each axis in space.
+    reach = max_km + _SLACK_KM
+    space = [_Axis(name, reach, reach, reach * _SPACE_CELL) for name in "xyz"]
+    # A fix only looks forward in time, because the earlier fix of a pair is the one that finds it.
+    return [*space, _Axis("time", 0, max_micros, max(1, max_micros) * _TIME_CELL)]
+
+
+def _in_reachable_cells(points: DataFrame, axes: Sequence[_Axis], same: Sequence[str]) -> DataFrame:
+    """A copy of each point for every ``cell`` that may hold one of its contacts."""
+    for axis in axes:
+        touched = F.sequence(axis.cell(-axis.back), axis.cell(axis.ahead))
+        points = points.withColumn(f"{axis.name}_cell", F.explode(touched))
+    return points.withColumn("cell", F.xxhash64(*same, *[f"{axis.name}_cell" for axis in axes]))

@@ -13,12 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackflow.operators.groups import collect_by
+from trackflow.functions.numeric import quantile_of_sorted
+from trackflow.operators.groups import LargeGroups, collect_by
 from trackflow.operators.joins import broadcast_if_small, join_null_safe
-from trackflow.session import GROUP_ROWS, materialize
 
-# Rows that the size probe expects to see of a group that is just at the limit.
-_PROBES_AT_LIMIT = 16
 _MIN_SKETCH_ACCURACY = 200
 
 
@@ -45,25 +43,14 @@ def exact_quantiles(
     ``rows`` is read more than once, so materialize it first if it is costly.
     """
     rows = rows.select(*keys, *sorted({quantile.column for quantile in quantiles.values()}))
-    large = materialize(_estimate_large_groups(rows, keys))
-    group_count, largest = large.agg(F.count("*"), F.max("_size")).first()
-    if group_count == 0:
-        return _by_sorting(rows, keys, quantiles, count_as)
+    large = LargeGroups.find(rows, keys)
+    by_sorting = _by_sorting(large.rows_outside(rows), keys, quantiles, count_as)
+    if large.count == 0:
+        return by_sorting
 
-    large = broadcast_if_small(large, group_count)
-    large_rows = join_null_safe(rows, large, keys, "left_semi")
-    brackets = broadcast_if_small(_brackets(large_rows, keys, quantiles, largest), group_count)
-    counted = _by_counting(join_null_safe(rows, brackets, keys), keys, quantiles, count_as)
-    small_rows = join_null_safe(rows, large, keys, "left_anti")
-    return _by_sorting(small_rows, keys, quantiles, count_as).unionByName(counted)
-
-
-def _estimate_large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A misjudged group takes the other, equally exact method, so an estimate is enough."""
-    limit = GROUP_ROWS.get(rows.sparkSession)
-    rate = min(1.0, _PROBES_AT_LIMIT / limit)
-    sizes = rows.sample(rate, seed=0).groupBy(*keys).agg((F.count("*") / rate).alias("_size"))
-    return sizes.where(F.col("_size") > limit)
+    brackets = _brackets(large.rows_in(rows), keys, quantiles, large.largest_size)
+    bracketed = join_null_safe(rows, broadcast_if_small(brackets, large.count), keys)
+    return by_sorting.unionByName(_by_counting(bracketed, keys, quantiles, count_as))
 
 
 def _by_sorting(
@@ -71,17 +58,9 @@ def _by_sorting(
 ) -> DataFrame:
     columns = sorted({quantile.column for quantile in quantiles.values()})
     lists = [F.sort_array(F.collect_list(column)).alias(column) for column in columns]
-
-    def pick(quantile: Quantile) -> Column:
-        position = (F.col(count_as) - 1) * quantile.fraction
-        low = F.get(quantile.column, F.floor(position).cast("int"))
-        high = F.get(quantile.column, F.ceil(position).cast("int"))
-        weight = position - F.floor(position)
-        return F.when(low == high, low).otherwise(low * (1 - weight) + high * weight)
-
-    return collect_by(rows, keys, F.count("*").alias(count_as), *lists).select(
-        *keys, *[pick(quantile).alias(name) for name, quantile in quantiles.items()], count_as
-    )
+    picks = [quantile_of_sorted(*quantile).alias(name) for name, quantile in quantiles.items()]
+    groups = collect_by(rows, keys, F.count("*").alias(count_as), *lists)
+    return groups.select(*keys, *picks, count_as)
 
 
 def _brackets(

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from trackflow.functions import ColumnOrName
 from trackflow.kernels import warping
 from trackflow.kernels.ragged import Ragged, to_lists
-from trackflow.operators.joins import broadcast_if_small, lookup
+from trackflow.operators.joins import broadcast_if_small
 from trackflow.operators.windows import SlicedWindow
 from trackflow.session import GROUP_ROWS, materialize
 
@@ -68,6 +68,8 @@ class PackedTracks:
     keys: tuple[str, ...]
     # The keys, ``n_fixes``, the array ``block`` and ``first_i``, its offset in the track.
     blocks: DataFrame
+    # Whether any track takes more than one block.
+    has_long_tracks: bool
 
     @classmethod
     def of(
@@ -81,7 +83,8 @@ class PackedTracks:
             F.col("piece").alias("block"),
             ((F.col("piece_no") - 1) * block_size).alias("first_i"),
         )
-        return cls(window.keys, materialize(blocks.where(F.col("n_fixes") >= min_points)))
+        blocks = materialize(blocks.where(F.col("n_fixes") >= min_points))
+        return cls(window.keys, blocks, not blocks.where(F.col("first_i") > 0).isEmpty())
 
     def without(self, unwanted: DataFrame) -> PackedTracks:
         return replace(self, blocks=self.blocks.join(unwanted, list(self.keys), "left_anti"))
@@ -89,17 +92,17 @@ class PackedTracks:
     def warp(self, templates: DataFrame, max_template_length: int) -> DataFrame:
         """The ``dtw_distance`` from every track to each of its templates.
 
-        ``templates`` has some of the keys, the array ``template`` and its ``dtw_window``. The
-        result also has the keys, ``n_fixes`` and the templates' other columns.
+        ``templates`` is a ``lookup`` with some of the keys, the array ``template`` and its
+        ``dtw_window``. The result also has the keys, ``n_fixes`` and the templates' other columns.
         """
         on = [key for key in self.keys if key in templates.columns]
         starts = self.blocks.where(F.col("first_i") == 0).drop("first_i")
-        pairs = starts.join(lookup(templates, max_template_length), on)
+        pairs = starts.join(templates, on)
         is_whole = F.size("block") == F.col("n_fixes")
         distance = dtw_distance("block", "template", F.col("dtw_window"))
         scores = pairs.where(is_whole).withColumn("dtw_distance", distance)
         scores = scores.drop("block", "template")
-        if starts.where(~is_whole).count() == 0:
+        if not self.has_long_tracks:
             return scores
         long_scores = self._warp_long(pairs.where(~is_whole).drop("block"), max_template_length)
         # The small shuffle makes the short tracks a stage that runs beside the long ones.

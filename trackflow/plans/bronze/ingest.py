@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trackflow.plans.bronze.exports import export_source
 from trackflow.plans.bronze.responses import plan_requests, web_service_source
 from trackflow.plans.bronze.source import Source, core_columns
-from trackflow.session import local_frame, scratch_folder
+from trackflow.session import concurrently, local_frame, scratch_folder
 from trackflow.sources.csv_files import read_export_lines
 from trackflow.sources.dataset import SOURCES_CAPTURED_AT, load
 from trackflow.sources.landing import LandingZone
@@ -64,7 +64,7 @@ def run_ingest(
     stay, and repeating the call with the same ``run_time`` lands nothing twice.
     """
     readers = {"api": inputs.web_service, "csv": inputs.exports}
-    sources = [readers[kind]() for kind in kinds]
+    sources = concurrently(inputs.spark, *[readers[kind] for kind in kinds])
     zone = LandingZone(inputs.spark, landing_root)
     paths = zone.land(reduce(DataFrame.unionByName, [s.records for s in sources]), run_time)
     counts = dict(zone.landed_at(run_time).groupBy("species").count().collect())

@@ -7,32 +7,41 @@ from trackflow.functions import utc
 from trackflow.kernels.warping import NO_BAND
 from trackflow.keys import ANIMAL, ANIMAL_WEEK
 from trackflow.operators.groups import ordered_list
+from trackflow.operators.joins import lookup
 from trackflow.operators.warping import PackedTracks
 from trackflow.plans.corridor.scores import DEFAULT_SCORING, Scoring, flag_anomalies, score_animals
 from trackflow.plans.corridor.template import CORRIDOR_DAY, build_corridor
 from trackflow.plans.fixes import named, track_window
+from trackflow.session import concurrently
 from trackflow.sources.dataset import load
 
 _DAYS_PER_WEEK = 7
 _VERDICT = ("n_fixes", "dtw_distance", "anomaly_threshold", "is_anomaly")
 
 
-def score_weeks(fixes: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
-    """Score each animal's week, without a band, against the corridor of that week's dates."""
-    points = named(fixes).withColumn("week_start", utc.week_start("fix_time"))
-    window = track_window(points, ANIMAL_WEEK)
-    tracks = PackedTracks.of(points, window, scoring.coordinate, scoring.min_fixes)
-    monday = utc.date("week_start")
+def _weekly_templates(weeks: DataFrame, corridor: DataFrame) -> DataFrame:
+    """For each species and week, the corridor on those of the week's dates that it covers."""
     templates = (
-        points.select("species", "week_start")
-        .distinct()
-        .withColumn("weekday", F.explode(F.lit(list(range(_DAYS_PER_WEEK)))))
-        .withColumn("day_of_year", F.dayofyear(F.date_add(monday, "weekday")))
-        .join(build_corridor(fixes, {"median": scoring.coordinate}), CORRIDOR_DAY)
+        weeks.withColumn("weekday", F.explode(F.lit(list(range(_DAYS_PER_WEEK)))))
+        .withColumn("day_of_year", F.dayofyear(F.date_add(utc.date("week_start"), "weekday")))
+        .join(corridor, CORRIDOR_DAY)
         .groupBy("species", "week_start")
         .agg(ordered_list("median", "weekday").alias("template"))
         .withColumn("dtw_window", F.lit(NO_BAND))
     )
+    return lookup(templates, _DAYS_PER_WEEK)
+
+
+def score_weeks(fixes: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
+    """Score each animal's week, without a band, against the corridor of that week's dates."""
+    points = named(fixes).withColumn("week_start", utc.week_start("fix_time"))
+    window = track_window(points, ANIMAL_WEEK)
+    weeks = points.select("species", "week_start").distinct()
+    tracks, templates = concurrently(
+        fixes.sparkSession,
+        lambda: PackedTracks.of(points, window, scoring.coordinate, scoring.min_fixes),
+        lambda: _weekly_templates(weeks, build_corridor(fixes, {"median": scoring.coordinate})),
+    )
     scores = tracks.warp(templates, _DAYS_PER_WEEK)
     flagged = flag_anomalies(scores, ["species", "week_start"], scoring.deviations)
     return flagged.select(*ANIMAL_WEEK, *_VERDICT)

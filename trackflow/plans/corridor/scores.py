@@ -18,7 +18,7 @@ from trackflow.operators.warping import PackedTracks
 from trackflow.operators.windows import SlicedWindow
 from trackflow.plans.corridor.template import build_corridor
 from trackflow.plans.fixes import named
-from trackflow.session import materialize
+from trackflow.session import concurrently, materialize
 from trackflow.sources.dataset import load
 
 # A distance that equals the threshold on paper, as the greatest of five can, must not be flagged
@@ -62,23 +62,37 @@ def fold_tracks(
 
 
 def corridor_templates(
-    fixes: DataFrame, scoring: Scoring = DEFAULT_SCORING, population: Sequence[str] = ("species",)
+    fixes: DataFrame,
+    scoring: Scoring = DEFAULT_SCORING,
+    population: Sequence[str] = ("species",),
+    windows: Sequence[int] = (),
 ) -> DataFrame:
-    """Each population's corridor as one array in day order, with the window to warp it by."""
-    return (
+    """Each population's corridor as one array in day order, once per window to warp it by."""
+    templates = (
         build_corridor(fixes, {"median": scoring.coordinate}, population)
         .groupBy(*population)
         .agg(ordered_list("median", "day_of_year").alias("template"))
-        .withColumn("dtw_window", F.lit(scoring.window))
+        .withColumn("dtw_window", F.explode(F.lit(list(windows or [scoring.window]))))
     )
+    return lookup(templates, utc.MAX_DAYS_OF_YEAR)
 
 
 def score_animals(
-    fixes: DataFrame, scoring: Scoring = DEFAULT_SCORING, population: Sequence[str] = ("species",)
+    fixes: DataFrame,
+    scoring: Scoring = DEFAULT_SCORING,
+    population: Sequence[str] = ("species",),
+    windows: Sequence[int] = (),
 ) -> DataFrame:
-    """The ``dtw_distance`` of each animal from the corridor of its population."""
-    templates = corridor_templates(fixes, scoring, population)
-    return fold_tracks(fixes, scoring, population).warp(templates, utc.MAX_DAYS_OF_YEAR)
+    """The ``dtw_distance`` of each animal from the corridor of its population.
+
+    With ``windows``, there is a row for each of these in place of the one for ``scoring.window``.
+    """
+    tracks, templates = concurrently(
+        fixes.sparkSession,
+        lambda: fold_tracks(fixes, scoring, population),
+        lambda: corridor_templates(fixes, scoring, population, windows),
+    )
+    return tracks.warp(templates, utc.MAX_DAYS_OF_YEAR)
 
 
 def score_statistics(

@@ -12,7 +12,7 @@ from trackflow.operators.quantiles import exact_medians
 from trackflow.operators.warping import dtw_distance
 from trackflow.plans.corridor.scores import DEFAULT_SCORING, score_animals
 from trackflow.plans.fixes import LATITUDE, named
-from trackflow.session import materialize, task_count
+from trackflow.session import concurrently, materialize, task_count
 from trackflow.sources.dataset import load
 
 
@@ -34,9 +34,13 @@ def neighbours_of_outliers(fixes: DataFrame, outliers: int = 10, neighbours: int
 
     Every profile is compared with its species' few outliers, so the work is linear in the animals.
     """
-    profiles = materialize(weekly_profiles(fixes))
+    profiles, scores = concurrently(
+        fixes.sparkSession,
+        lambda: materialize(weekly_profiles(fixes)),
+        lambda: score_animals(fixes),
+    )
     farthest_first = [F.desc("dtw_distance"), "individual_id"]
-    probes = top_per_key(score_animals(fixes), ["species"], farthest_first, outliers, "place")
+    probes = top_per_key(scores, ["species"], farthest_first, outliers, "place")
     probes = lookup(profiles.join(probes, list(ANIMAL), "left_semi"), utc.MAX_WEEKS_OF_YEAR)
     distances = (
         profiles.toDF("species", "neighbour_id", "other_profile")

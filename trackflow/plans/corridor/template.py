@@ -10,7 +10,7 @@ from trackflow.keys import ANIMAL
 from trackflow.operators.joins import lookup
 from trackflow.operators.quantiles import Quantile, exact_medians, exact_quantiles
 from trackflow.plans.fixes import LATITUDE, LATITUDE_AND_LONGITUDE, named
-from trackflow.session import materialize
+from trackflow.session import concurrently, materialize
 from trackflow.sources.dataset import load
 
 CORRIDOR_DAY = ["species", "day_of_year"]
@@ -44,7 +44,13 @@ def yearly_routes(fixes: DataFrame, medians: Mapping[str, str]) -> DataFrame:
 
 
 def routes_beside_corridor(fixes: DataFrame, medians: Mapping[str, str]) -> DataFrame:
-    return yearly_routes(fixes, medians).join(corridor_lookup(fixes, medians), CORRIDOR_DAY)
+    """Each animal's own daily medians, with its species' corridor on the same days."""
+    routes, corridor = concurrently(
+        fixes.sparkSession,
+        lambda: yearly_routes(fixes, medians),
+        lambda: corridor_lookup(fixes, medians),
+    )
+    return routes.join(corridor, CORRIDOR_DAY)
 
 
 def estimate_corridor(fixes: DataFrame, accuracy: int = 500) -> DataFrame:
@@ -81,6 +87,26 @@ def monthly_corridor(fixes: DataFrame) -> DataFrame:
     )
 
 
+def measure_support(fixes: DataFrame) -> DataFrame:
+    """Per corridor day, how many tracks its median rests on and whether one of them decides it.
+
+    ``effective_tracks`` is the number of equally dense tracks that would be as informative. A track
+    with over half of a day's fixes keeps the median within its own positions, wherever the others
+    are. A species' unnamed tags count as one track.
+    """
+    per_track = with_day_of_year(fixes).groupBy(*CORRIDOR_DAY, "individual_id").count()
+    total, most = F.sum("count"), F.max("count")
+    densest = F.min(F.struct((-F.col("count")).alias("sparseness"), "individual_id"))
+    return per_track.groupBy(*CORRIDOR_DAY).agg(
+        total.alias("fix_count"),
+        F.count("*").alias("track_count"),
+        (total**2 / F.sum(F.col("count") ** 2)).alias("effective_tracks"),
+        densest["individual_id"].alias("densest_id"),
+        (most / total).alias("densest_share"),
+        (2 * most > total).alias("is_dominated"),
+    )
+
+
 def corridor_template(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each species' median position on every day of the year."""
     return build_corridor(load(spark, data_dir, "silver_fixes"))
@@ -94,3 +120,8 @@ def approx_corridor_template(spark: SparkSession, data_dir: str) -> DataFrame:
 def corridor_year_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each species' range month by month, and how far it has moved since the year before."""
     return monthly_corridor(load(spark, data_dir, "silver_fixes"))
+
+
+def corridor_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many animals each corridor day rests on, and where one dense tag alone decides it."""
+    return measure_support(load(spark, data_dir, "silver_fixes"))

@@ -1,7 +1,5 @@
 """Corridor scoring in which an animal cannot hide by pulling the corridor towards itself."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,19 +18,20 @@ from trackflow.plans.corridor.scores import (
 )
 from trackflow.plans.corridor.template import CORRIDOR_DAY, with_day_of_year
 from trackflow.plans.fixes import named
-from trackflow.session import materialize, materialize_table
+from trackflow.session import concurrently, materialize, materialize_table
 from trackflow.sources.dataset import load
 
 _ANIMAL_DAY = [*ANIMAL, "day_of_year"]
+_VERDICT = ("dtw_distance", "anomaly_threshold", "is_anomaly")
 
 
-def corridors_without_self(fixes: DataFrame, coordinate: str) -> DataFrame:
+def corridors_without_self(fixes: DataFrame, scoring: Scoring) -> DataFrame:
     """For each animal, the ``template`` of daily medians over all its species' other fixes.
 
     Each day's values are ranked once. Leaving an animal out only shifts the middle of that
     ranking by the number of its own fixes below the new middle, so no median is computed twice.
     """
-    dated = with_day_of_year(fixes).withColumn("value", F.col(coordinate))
+    dated = with_day_of_year(fixes).withColumn("value", F.col(scoring.coordinate))
     by_value = SlicedWindow.fit(
         dated, CORRIDOR_DAY, F.struct("value", "fix_time"), rough_order=millionths("value")
     )
@@ -50,9 +49,12 @@ def corridors_without_self(fixes: DataFrame, coordinate: str) -> DataFrame:
     own_days = collect_by(_medians_of_others(ranked), ANIMAL, as_map.alias("own"))
     patched = F.map_zip_with("shared", "own", lambda _, shared, own: F.coalesce(own, shared))
     template = F.filter(F.map_values(patched), lambda median: ~F.isnan(median))
-    return own_days.join(lookup(with_everyone, 2 * utc.MAX_DAYS_OF_YEAR), "species").select(
-        *ANIMAL, template.alias("template")
+    templates = (
+        own_days.join(lookup(with_everyone, 2 * utc.MAX_DAYS_OF_YEAR), "species")
+        .select(*ANIMAL, template.alias("template"))
+        .withColumns({"corridor_days": F.size("template"), "dtw_window": F.lit(scoring.window)})
     )
+    return lookup(templates, utc.MAX_DAYS_OF_YEAR)
 
 
 def _medians_of_others(ranked: DataFrame) -> DataFrame:
@@ -79,10 +81,12 @@ def _medians_of_others(ranked: DataFrame) -> DataFrame:
 
 def score_against_others(fixes: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """Each animal's distance from a corridor built without it; null if it is alone."""
-    templates = corridors_without_self(fixes, scoring.coordinate).withColumns(
-        {"corridor_days": F.size("template"), "dtw_window": F.lit(scoring.window)}
+    tracks, templates = concurrently(
+        fixes.sparkSession,
+        lambda: fold_tracks(fixes, scoring),
+        lambda: corridors_without_self(fixes, scoring),
     )
-    scores = fold_tracks(fixes, scoring).warp(templates, utc.MAX_DAYS_OF_YEAR)
+    scores = tracks.warp(templates, utc.MAX_DAYS_OF_YEAR)
     return scores.select(*ANIMAL, "n_fixes", "corridor_days", "dtw_distance")
 
 
@@ -93,21 +97,30 @@ def peel_anomalies(
 
     A species drops out after a pass that flags none of its animals.
     """
-    verdicts, tracks = [], fold_tracks(fixes, scoring)
+    all_tracks = fold_tracks(fixes, scoring)
+    remaining, tracks, verdicts = fixes, all_tracks, None
     for pass_no in range(1, max_passes + 1):
-        scores = tracks.warp(corridor_templates(fixes, scoring), utc.MAX_DAYS_OF_YEAR)
-        judged = flag_anomalies(scores, ["species"], scoring.deviations)
-        verdicts.append(judged.withColumn("last_round", F.lit(pass_no)))
-
-        flagged = materialize(judged.where("is_anomaly").select(*ANIMAL))
-        if (flagged_count := flagged.count()) == 0:
+        scores = tracks.warp(corridor_templates(remaining, scoring), utc.MAX_DAYS_OF_YEAR)
+        judged = flag_anomalies(scores, ["species"], scoring.deviations).select(
+            *ANIMAL, F.lit(pass_no).alias("last_round"), *_VERDICT
+        )
+        verdicts = judged if verdicts is None else verdicts.unionByName(judged)
+        if pass_no == max_passes:
             break
-        flagged = broadcast_if_small(flagged, flagged_count)
-        fixes = fixes.join(flagged, "species", "left_semi").join(flagged, list(ANIMAL), "left_anti")
-        tracks = tracks.without(flagged)
 
-    last = first_per_key(reduce(DataFrame.unionByName, verdicts), ANIMAL, [F.desc("last_round")])
-    return last.select(*ANIMAL, "last_round", "dtw_distance", "anomaly_threshold", "is_anomaly")
+        verdicts = materialize(verdicts)
+        flagged = verdicts.where("is_anomaly")
+        is_new = F.col("last_round") == pass_no
+        flagged_count, new_count = flagged.agg(F.count("*"), F.count_if(is_new)).first()
+        if new_count == 0:
+            break
+        # Every pass starts from the original fixes, so that its plan is no longer than the last.
+        unsettled = broadcast_if_small(flagged.where(is_new).select("species"), new_count)
+        strays = broadcast_if_small(flagged.select(*ANIMAL), flagged_count)
+        remaining = fixes.join(strays, list(ANIMAL), "left_anti")
+        remaining = remaining.join(unsettled, "species", "left_semi")
+        tracks = all_tracks.without(strays)
+    return first_per_key(verdicts, ANIMAL, [F.desc("last_round")])
 
 
 def leave_one_out_scores(spark: SparkSession, data_dir: str) -> DataFrame:

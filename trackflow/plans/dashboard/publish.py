@@ -1,10 +1,12 @@
 """The dashboard stage: store the datasets that a map front end reads, so it needs no Spark."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackflow.plans.dashboard.overview import count_by_cell, map_extract, summarize
 from trackflow.plans.dashboard.paths import assemble_paths, list_individuals, select_points
-from trackflow.session import local_frame, scratch_folder
+from trackflow.session import concurrently, local_frame, scratch_folder
 from trackflow.sources.dataset import load
 from trackflow.sources.tables import VersionedTable
 
@@ -20,12 +22,15 @@ DATASETS = {
 
 def publish_dashboard(fixes: DataFrame, root: str) -> DataFrame:
     """Replace each dataset's table under ``root``, and return their row counts and folders."""
-    spark, published = fixes.sparkSession, []
-    for name, build in DATASETS.items():
+    spark = fixes.sparkSession
+
+    def publish(name: str) -> tuple[str, int, str]:
         table = VersionedTable(spark, f"{root}/{name}")
-        table.overwrite(build(fixes))
+        table.overwrite(DATASETS[name](fixes))
         (folder,) = table.folders()[()]
-        published.append((name, table.read().count(), folder))
+        return name, table.read().count(), folder
+
+    published = concurrently(spark, *[partial(publish, name) for name in DATASETS])
     return local_frame(spark, published, "dataset string, row_count bigint, path string")
 
 

@@ -21,21 +21,17 @@ from trackflow.sources.dataset import load
 from trackflow.sources.tables import UpsertTable
 
 
-def current_fixes_around(versions: DataFrame, spans: DataFrame) -> DataFrame:
-    """The fixes within each animal's span, plus its nearest fix on either side.
+def current_fixes_since(versions: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each animal's fixes from its instant ``since`` in ``starts`` on, plus the last one before.
 
-    That is all it takes to recompute the speeds that a change within the span can affect.
-    ``versions`` may hold a fix several times; the greatest ``delivery_id`` is current. ``spans``
-    has one row per animal with ``since`` and ``until``, which is null for an open end. History
-    outside a span collapses to one row before the shuffle.
+    That is all it takes to recompute the speeds that a change from then on can affect. ``versions``
+    may hold a fix several times; the greatest ``delivery_id`` is current. All earlier history
+    shares one slot, so it collapses to one row before the shuffle.
     """
-    time = F.unix_micros("fix_time")
-    since, until = F.unix_micros("since"), F.unix_micros("until")
-    slot = F.greatest(since - 1, F.least(until + 1, time))
-    placed = versions.join(spans, list(ANIMAL)).withColumn("slot", slot)
-    nearest_first = [F.abs(time - F.col("slot")), F.desc("delivery_id")]
-    current = first_per_key(placed, [*ANIMAL, "slot"], nearest_first)
-    return current.drop("slot").withColumnsRenamed(dict(zip(POSITION, COORDINATES)))
+    slot = F.greatest(F.unix_micros("since") - 1, F.unix_micros("fix_time"))
+    placed = versions.join(starts, list(ANIMAL)).withColumn("slot", slot)
+    current = first_per_key(placed, [*ANIMAL, "slot"], [F.desc("fix_time"), F.desc("delivery_id")])
+    return current.select(*FIX, *POSITION).withColumnsRenamed(dict(zip(POSITION, COORDINATES)))
 
 
 class IncrementalReport:
@@ -59,15 +55,12 @@ class IncrementalReport:
         """Recompute each touched animal's weeks, from its earliest delivered fix onwards."""
         delivered = usable_deliveries(feed).select(*FIX, *POSITION, "delivery_id")
         self.deliveries.upsert(delivered)
-        spans = delivered.groupBy(*ANIMAL).agg(
-            utc.week_start(F.min("fix_time")).alias("since"),
-            F.lit(None).cast("timestamp").alias("until"),
-        )
+        starts = delivered.groupBy(*ANIMAL).agg(utc.week_start(F.min("fix_time")).alias("since"))
         versions = self.deliveries.history().unionByName(
             self.fixes.select(*FIX, *POSITION), allowMissingColumns=True
         )
-        points = materialize_table(current_fixes_around(versions, lookup(spans)))
-        # The fix before a span is the first of what is left of its track. So it has no speed, and
+        points = materialize_table(current_fixes_since(versions, lookup(starts)))
+        # The fix before a start is the first of what is left of its track. So it has no speed, and
         # its incomplete week stays out of the result.
         self.weeks.upsert(build_weekly_report(with_motion(points)))
 

@@ -35,13 +35,18 @@ def stage_sightings(*clean_tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, staged).dropna(subset=list(COORDINATES))
 
 
-def with_motion(points: DataFrame, track: Sequence[str] = ANIMAL) -> DataFrame:
-    """Add each point's planar displacement and speed since the previous one of its track."""
+def with_motion(
+    points: DataFrame, track: Sequence[str] = ANIMAL, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Add each point's planar displacement and speed since the previous one of its track.
+
+    That point's time, coordinates and ``carry`` columns are added too, as ``prev_<column>``.
+    """
     distance = geo.planar_degrees(("prev_latitude", "prev_longitude"), COORDINATES)
     speed = F.try_divide(distance, utc.hours_between("prev_fix_time", "fix_time"))
     return (
         track_window(points, track)
-        .with_neighbours(points, ["fix_time", *COORDINATES])
+        .with_neighbours(points, ["fix_time", *COORDINATES, *carry])
         .withColumns({"displacement": distance, "speed_deg_per_hour": speed})
         .withColumns({name: round6(name) for name in ("displacement", "speed_deg_per_hour")})
     )
@@ -95,4 +100,6 @@ def movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each animal was each week and how fast it moved, ordered by name and week."""
-    return build_weekly_report(movements(spark, data_dir)).orderBy(*REPORT_ORDER)
+    report = build_weekly_report(movements(spark, data_dir))
+    # Sorting first samples its input. Without this small shuffle, it would window all fixes twice.
+    return report.hint("rebalance", *REPORT_ORDER).orderBy(*REPORT_ORDER)

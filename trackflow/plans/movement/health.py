@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from trackflow.functions import geo, utc
 from trackflow.keys import ANIMAL, FIX
+from trackflow.operators.groups import window_by
 from trackflow.operators.quantiles import exact_medians
 from trackflow.plans.corridor.scores import DEFAULT_SCORING
 from trackflow.plans.fixes import (
+    LATITUDE_AND_LONGITUDE,
     NEXT_POSITION,
     POSITION,
     PREVIOUS_POSITION,
+    daily_positions,
     named,
     plausible,
     track_window,
@@ -19,6 +22,9 @@ from trackflow.plans.fixes import (
 from trackflow.session import materialize_table
 from trackflow.sources.dataset import load
 
+# A tag's resting place is the median of this many of its last observed days.
+_LAST_DAYS = 5
+
 
 def list_animals(fixes: DataFrame, rosters: DataFrame, silent_hours: float = 168) -> DataFrame:
     """One row per animal with its period, its last position and its standing."""
@@ -97,6 +103,40 @@ def find_suspect_fixes(
     ).unionByName(faulty.select(*FIX, *POSITION, fault.alias("reason")), allowMissingColumns=True)
 
 
+def find_dropped_tags(fixes: DataFrame, radius_km: float = 0.25, min_days: int = 14) -> DataFrame:
+    """The tags that have lain within ``radius_km`` of one spot for ``min_days``, up to the end.
+
+    One day elsewhere is taken for a bad fix. Only two observed days in a row count as movement.
+    """
+    whole_track = window_by(*ANIMAL)
+    newest_first = whole_track.orderBy(F.desc("date"))
+    resting_place = {
+        f"rest_{axis}": F.median(F.when(F.col("age") <= _LAST_DAYS, F.col(axis))).over(whole_track)
+        for axis in LATITUDE_AND_LONGITUDE
+    }
+    is_away = geo.great_circle_km(("lat", "lon"), tuple(resting_place)) > radius_km
+    moves = F.col("is_away") & F.lag("is_away", 1, False).over(newest_first)
+    return (
+        daily_positions(plausible(fixes), LATITUDE_AND_LONGITUDE)
+        .repartition(*ANIMAL)
+        .withColumn("age", F.row_number().over(newest_first))
+        .withColumns(resting_place)
+        .withColumn("is_away", is_away)
+        .withColumn("moves", moves)
+        .withColumn("has_moved_since", F.bool_or("moves").over(newest_first))
+        .where(~F.col("has_moved_since") & ~F.col("is_away"))
+        .groupBy(*ANIMAL, *resting_place)
+        .agg(
+            F.min("date").alias("still_since"),
+            F.max("date").alias("last_seen"),
+            (F.datediff(F.max("date"), F.min("date")) + 1).alias("still_days"),
+            F.count("*").alias("days_seen"),
+            F.sum("fix_count").alias("fix_count"),
+        )
+        .where((F.col("still_days") >= min_days) & (F.col("days_seen") >= _LAST_DAYS))
+    )
+
+
 def animal_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tracked animal, and whether it can be scored, has gone silent and is still fetched."""
     fixes = load(spark, data_dir, "silver_fixes")
@@ -111,3 +151,8 @@ def tracking_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The implausible positions that cleaning lets through."""
     return find_suspect_fixes(load(spark, data_dir, "silver_fixes"))
+
+
+def dropped_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where shed tags and dead animals lie; scoring would otherwise take them for strays."""
+    return find_dropped_tags(load(spark, data_dir, "silver_fixes"))

@@ -1,58 +1,99 @@
 """Home ranges as minimum convex polygons around the innermost fixes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.functions import geo, utc
-from trackflow.functions.numeric import millionths
-from trackflow.keys import ANIMAL
+from trackflow.functions.numeric import millionths, quantile_of_sorted
+from trackflow.keys import ANIMAL, FIX
+from trackflow.operators.groups import LargeGroups, collect_by
 from trackflow.operators.joins import lookup
 from trackflow.operators.quantiles import exact_medians
 from trackflow.operators.shapes import convex_hull, ring_area
 from trackflow.operators.windows import SlicedWindow
-from trackflow.plans.fixes import POSITION, named
+from trackflow.plans.fixes import named
 from trackflow.session import GROUP_ROWS
 from trackflow.sources.dataset import load
 
 _ANIMAL_MONTH = [*ANIMAL, "month_start"]
-_CENTRE = ("centre_lat", "centre_lon")
+# Each coordinate of a range's centre, and the axis that it is the median of.
+_CENTRE = {"centre_lat": "y", "centre_lon": "x"}
 
 
 def monthly_ranges(fixes: DataFrame, min_fixes: int = 10, drop_one_in: int = 20) -> DataFrame:
-    """Per animal and month, the hull of its fixes without those farthest from their median.
-
-    A large month is outlined in pieces of bounded size, and the outlines are then merged.
-    """
-    dated = named(fixes).withColumn("month_start", utc.month_start("fix_time"))
-    centres = exact_medians(dated, _ANIMAL_MONTH, dict(zip(_CENTRE, POSITION)))
-    centres = lookup(centres.where(F.col("fix_count") >= min_fixes))
-    around = dated.join(centres, _ANIMAL_MONTH).withColumns(
-        {
-            "radius": geo.planar_degrees(_CENTRE, POSITION),
-            "x": F.col("location_long"),
-            "y": F.col("location_lat"),
-        }
+    """Per animal and month, the hull of its fixes without those farthest from their median."""
+    points = named(fixes).select(
+        *FIX,
+        utc.month_start("fix_time").alias("month_start"),
+        F.col("location_long").alias("x"),
+        F.col("location_lat").alias("y"),
     )
+    large = LargeGroups.find(points, _ANIMAL_MONTH)
+    months = _trim_whole(large.rows_outside(points), drop_one_in)
+    if large.count:
+        months = months.unionByName(_trim_in_pieces(large.rows_in(points), drop_one_in))
+    return (
+        months.where(F.col("fix_count") >= min_fixes)
+        .withColumn("outline", convex_hull("enclosed"))
+        .withColumn("area_sq_deg", ring_area("outline"))
+        .select(*_ANIMAL_MONTH, "fix_count", *_CENTRE, "radius_deg", "area_sq_deg")
+    )
+
+
+def _kept_count(size: Column, drop_one_in: int) -> Column:
+    return size - F.floor(size / drop_one_in)
+
+
+def _trim_whole(points: DataFrame, drop_one_in: int) -> DataFrame:
+    """Ordinary months take one shuffle: centre, radius and ``enclosed`` points from one array."""
+    all_points = F.collect_list(F.struct("fix_time", "x", "y"))
+    months = collect_by(
+        points,
+        _ANIMAL_MONTH,
+        F.count("*").alias("fix_count"),
+        all_points.alias("points"),
+        *[F.sort_array(all_points[axis]).alias(f"sorted_{axis}") for axis in _CENTRE.values()],
+    ).withColumns(
+        {name: quantile_of_sorted(f"sorted_{axis}", 0.5) for name, axis in _CENTRE.items()}
+    )
+
+    def with_radius(point: Column) -> Column:
+        radius = geo.planar_degrees(tuple(_CENTRE), (point["y"], point["x"]))
+        return F.struct(radius.alias("radius"), point.alias("point"))
+
+    nearest_first = F.sort_array(F.transform("points", with_radius))
+    kept_count = _kept_count(F.col("fix_count"), drop_one_in).cast("int")
+    return months.withColumn("kept", F.slice(nearest_first, 1, kept_count)).select(
+        *_ANIMAL_MONTH,
+        "fix_count",
+        *_CENTRE,
+        F.array_max("kept.radius").alias("radius_deg"),
+        F.arrays_zip("kept.point.x", "kept.point.y").alias("enclosed"),
+    )
+
+
+def _trim_in_pieces(points: DataFrame, drop_one_in: int) -> DataFrame:
+    """The same for months of any size. Of each bounded piece, only its outline is passed on."""
+    centres = lookup(exact_medians(points, _ANIMAL_MONTH, _CENTRE))
+    radius = geo.planar_degrees(tuple(_CENTRE), ("y", "x"))
+    around = points.join(centres, _ANIMAL_MONTH).withColumn("radius", radius)
     nearest_first = SlicedWindow.fit(
         around, _ANIMAL_MONTH, F.struct("radius", "fix_time"), rough_order=millionths("radius")
     )
 
-    piece_size, size = GROUP_ROWS.get(fixes.sparkSession), F.col("group_size")
-    room = size - F.floor(size / drop_one_in) - (F.col("piece_no") - 1) * piece_size
+    piece_size = GROUP_ROWS.get(points.sparkSession)
+    room = _kept_count(F.col("group_size"), drop_one_in) - (F.col("piece_no") - 1) * piece_size
     return (
         nearest_first.pack(around, F.struct("x", "y", "radius"), piece_size)
         .where(room > 0)
-        .withColumn("inner", F.slice("piece", 1, F.least(room, F.lit(piece_size)).cast("int")))
-        .withColumn("outline", convex_hull(F.arrays_zip("inner.x", "inner.y")))
+        .withColumn("kept", F.slice("piece", 1, F.least(room, F.lit(piece_size)).cast("int")))
+        .withColumn("outline", convex_hull(F.arrays_zip("kept.x", "kept.y")))
         .groupBy(*_ANIMAL_MONTH)
         .agg(
-            F.max(F.array_max("inner.radius")).alias("radius_deg"),
-            F.flatten(F.collect_list("outline")).alias("corners"),
+            F.max(F.array_max("kept.radius")).alias("radius_deg"),
+            F.flatten(F.collect_list("outline")).alias("enclosed"),
         )
-        .withColumn("outline", convex_hull("corners"))
-        .withColumn("area_sq_deg", ring_area("outline"))
         .join(centres, _ANIMAL_MONTH)
-        .select(*_ANIMAL_MONTH, "fix_count", *_CENTRE, "radius_deg", "area_sq_deg")
     )
 
 

@@ -8,16 +8,14 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.functions import utc
 from trackflow.keys import ANIMAL
 from trackflow.plans.corridor.scores import (
     DEFAULT_SCORING,
     Scoring,
-    corridor_templates,
     distance_histogram,
     flag_anomalies,
-    fold_tracks,
     score_and_flag,
+    score_animals,
 )
 from trackflow.session import scratch_folder
 from trackflow.sources.dataset import load
@@ -94,9 +92,7 @@ def sweep_parameters(
     sweep_id = uuid.uuid4().hex
     settings = ["dtw_window", "anomaly_threshold_std"]
     identity = _identity(F.concat_ws("-", F.lit(sweep_id), *settings), experiment, None)
-    templates = corridor_templates(fixes).withColumn("dtw_window", F.explode(F.lit(list(windows))))
-    scores = fold_tracks(fixes).warp(templates, utc.MAX_DAYS_OF_YEAR)
-    scores = scores.withColumn(
+    scores = score_animals(fixes, windows=windows).withColumn(
         "anomaly_threshold_std", F.explode(F.lit([float(value) for value in deviations]))
     )
     flagged = flag_anomalies(scores, ["species", *settings], F.col("anomaly_threshold_std"))

@@ -6,6 +6,7 @@ from trackflow.plans.gold.build import GoldModels
 from trackflow.plans.silver.table import clean_table
 from trackflow.sources.landing import LandingZone
 from trackflow.sources.run_log import RunLog
+from trackflow.sources.tables import VersionedTable
 
 
 class Storage:
@@ -22,3 +23,10 @@ class Storage:
         self.clean = clean_table(spark, f"{root}/silver")
         self.gold = GoldModels(spark, self.gold_root)
         self.log = RunLog(spark, f"{root}/run_log")
+
+    def live_root(self, job: str) -> str:
+        """The folder of a streaming job's tables and checkpoint."""
+        return f"{self.root}/live/{job}"
+
+    def query_result(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/queries/{name}")

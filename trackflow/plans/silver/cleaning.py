@@ -10,8 +10,9 @@ from trackflow.functions import utc
 from trackflow.functions.numeric import is_finite, non_negative_or_null, parse_number
 from trackflow.keys import FIX
 from trackflow.operators.groups import first_per_key, top_per_key
-from trackflow.operators.joins import lookup
+from trackflow.operators.joins import broadcast_if_small
 from trackflow.plans.fixes import POSITION
+from trackflow.session import materialize
 from trackflow.sources.dataset import RAW_FIXES_CAPTURED_ON, load
 
 CLEAN_COLUMNS = (*FIX, *POSITION, "ground_speed", "taxon", "ingest_date")
@@ -58,11 +59,19 @@ def landing_order() -> list[Column]:
 
 
 def newest_landing_days(raw: DataFrame, days: int = 1) -> DataFrame:
-    """Each species' records of its newest landing days; ``day_rank`` is 1 for the very newest."""
+    """Each species' records of its newest landing days; ``day_rank`` is 1 for the very newest.
+
+    Every landing repeats whole histories, so nearly all of ``raw`` is older. A bound on
+    ``landed_at`` reaches the scan and lets it skip those files, which the join alone would not.
+    """
     dated = raw.withColumn("landing_date", utc.date("landed_at"))
-    landings = dated.select(*LANDING_DAY).distinct()
-    newest = top_per_key(landings, ["species"], [F.desc("landing_date")], days, "day_rank")
-    return dated.join(lookup(newest), list(LANDING_DAY))
+    landings = dated.groupBy(*LANDING_DAY).agg(F.min("landed_at").alias("began"))
+    newest = materialize(
+        top_per_key(landings, ["species"], [F.desc("landing_date")], days, "day_rank")
+    )
+    day_count, earliest = newest.agg(F.count("*"), F.unix_micros(F.min("began"))).first()
+    recent = dated.where(F.col("landed_at") >= F.timestamp_micros(F.lit(earliest or 0)))
+    return recent.join(broadcast_if_small(newest.drop("began"), day_count), list(LANDING_DAY))
 
 
 def clean_fixes(spark: SparkSession, data_dir: str) -> DataFrame:

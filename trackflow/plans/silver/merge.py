@@ -1,5 +1,6 @@
 """Merge the feed of new, late and corrected fixes into the stored clean table."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from trackflow.functions.numeric import non_negative_or_null
 from trackflow.keys import FIX
 from trackflow.operators.groups import first_per_key
-from trackflow.operators.joins import broadcast_if_small
+from trackflow.operators.joins import broadcast_if_small, lookup
 from trackflow.plans.fixes import named
 from trackflow.plans.silver.cleaning import CLEAN_COLUMNS, has_position
 from trackflow.plans.silver.table import (
@@ -33,16 +34,19 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return first_per_key(deliveries, FIX, [F.desc("delivery_id")])
 
 
-def merge_feed(table: VersionedTable, feed: DataFrame, ingest_date: date) -> DataFrame:
-    """Insert new fixes and update changed ones, all or nothing; returns their ``merge_action``.
+def _find_changes(stored: DataFrame, feed: DataFrame, ingest_date: date) -> DataFrame:
+    """The table rows that the feed inserts or updates, each with its ``merge_action``."""
+    deliveries = usable_deliveries(feed)
+    # Most of a feed is newer than the whole table, and only the rest can match a stored fix.
+    newest = stored.agg(F.max("fix_time")).scalar()
+    late = lookup(deliveries.where(F.col("fix_time") <= newest).select(*FIX).distinct())
+    others = [c for c in stored.columns if c not in (*FIX, *MEASUREMENTS, "ingest_date")]
+    matched = as_stored(stored.join(late, list(FIX), "left_semi"), *others)
 
-    Only species that really change are rewritten, so merging a feed twice writes nothing.
-    """
-    others = [c for c in table.read().columns if c not in (*FIX, *MEASUREMENTS, "ingest_date")]
     action = F.when(F.col("stored_location_lat").isNull(), "inserted").otherwise("updated")
-    changes = materialize_table(
-        latest_deliveries(usable_deliveries(feed))
-        .join(as_stored(table.read(), *others), list(FIX), "left")
+    return (
+        latest_deliveries(deliveries)
+        .join(matched, list(FIX), "left")
         .where(differs_from_stored())
         .select(
             *FIX,
@@ -52,13 +56,27 @@ def merge_feed(table: VersionedTable, feed: DataFrame, ingest_date: date) -> Dat
             action.alias("merge_action"),
         )
     )
-    counts = dict(changes.groupBy("species").count().collect())
-    actions = broadcast_if_small(changes.select(*FIX, "merge_action"), sum(counts.values()))
-    if counts:
-        stored = table.read([(species,) for species in counts])
-        untouched = stored.join(actions, list(FIX), "left_anti")
-        table.replace_partitions(untouched.unionByName(changes.drop("merge_action")))
-    return actions
+
+
+def merge_feed(table: VersionedTable, feed: DataFrame, ingest_date: date) -> DataFrame:
+    """Insert new fixes and update changed ones, all or nothing; returns their ``merge_action``.
+
+    Only species that really change are rewritten, so merging a feed twice writes nothing. While
+    the late deliveries are few enough to broadcast, stored rows go from file to file unshuffled.
+    """
+    changes = materialize_table(_find_changes(table.read(), feed, ingest_date))
+    is_update = F.col("merge_action") == "updated"
+    sizes = F.count("*").alias("changes"), F.count_if(is_update).alias("updates")
+    changed_species = changes.groupBy("species").agg(*sizes).collect()
+    if changed_species:
+        update_count = sum(row.updates for row in changed_species)
+        outdated = broadcast_if_small(changes.where(is_update).select(*FIX), update_count)
+        stored = table.read([(row.species,) for row in changed_species])
+        untouched = stored.join(outdated, list(FIX), "left_anti")
+        merged = untouched.unionByName(changes.drop("merge_action").repartitionByRange(*FIX))
+        replace(table, is_input_clustered=True).replace_partitions(merged)
+    change_count = sum(row.changes for row in changed_species)
+    return broadcast_if_small(changes.select(*FIX, "merge_action"), change_count)
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trackflow.plans.bronze.source import catalog_species, core_columns, extra_fields
 from trackflow.plans.silver.cleaning import clean_records
 from trackflow.plans.silver.table import scratch_clean_table
-from trackflow.session import local_frame
+from trackflow.session import concurrently, local_frame
 from trackflow.sources.archive import RawArchive, restore_archive
 from trackflow.sources.dataset import ARCHIVE_CAPTURED_ON, load
 from trackflow.sources.landing import LandingZone
@@ -74,7 +74,9 @@ def _with_table_state(outcomes: DataFrame, stored: DataFrame) -> DataFrame:
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored clean table from the raw archive and report on every catalog species."""
     no_extras = F.lit(None).cast("map<string,string>")
-    table = scratch_clean_table(load(spark, data_dir, "silver_fixes").withColumn(EXTRAS, no_extras))
+    stored = load(spark, data_dir, "silver_fixes").withColumn(EXTRAS, no_extras)
     species = catalog_species(load(spark, data_dir, "species_catalog"))
-    archive = restore_archive(spark, data_dir)
+    table, archive = concurrently(
+        spark, lambda: scratch_clean_table(stored), lambda: restore_archive(spark, data_dir)
+    )
     return refresh_clean_table(archive, table, species, ARCHIVE_CAPTURED_ON)

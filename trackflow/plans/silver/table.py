@@ -11,7 +11,7 @@ from trackflow.keys import ANIMAL, FIX
 from trackflow.operators.joins import join_null_safe
 from trackflow.plans.fixes import POSITION
 from trackflow.plans.silver.cleaning import clean_fixes
-from trackflow.session import scratch_folder
+from trackflow.session import concurrently, scratch_folder
 from trackflow.sources.dataset import load
 from trackflow.sources.tables import VersionedTable
 
@@ -74,8 +74,11 @@ def compare_versions(table: VersionedTable, before: int, after: int) -> DataFram
 
 
 def _publish_newest_landing(spark: SparkSession, data_dir: str) -> VersionedTable:
-    table = scratch_clean_table(load(spark, data_dir, "silver_fixes"))
-    table.replace_partitions(clean_fixes(spark, data_dir))
+    stored = load(spark, data_dir, "silver_fixes")
+    table, cleaned = concurrently(
+        spark, lambda: scratch_clean_table(stored), lambda: clean_fixes(spark, data_dir)
+    )
+    table.replace_partitions(cleaned)
     return table
 
 

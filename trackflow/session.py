@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,6 +47,10 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.sql.windowExec.buffer.in.memory.threshold": str(2 * GROUP_ROWS.default),
         # The default lists each file of a streaming batch in a task of its own.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+        # Repeated passes and streaming batches reuse their generated code. The default cache is
+        # smaller than one pass, and an isolated class loader would compile everything twice.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
@@ -86,6 +92,18 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once and return their results in order.
+
+    One step's small stages and stragglers then leave no cores idle. Every step has ended by the
+    time the first error is raised, so a caller that tries again never overlaps with itself.
+    """
+    shared_folder(spark)
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]
+
+
 def task_count(spark: SparkSession, rows: int, min_rows: int = 2_000) -> int:
     """Tasks for a compute-heavy stage: all cores busy, and none with more than its row limit.
 

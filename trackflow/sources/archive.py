@@ -14,7 +14,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.functions.records import json_records
+from trackflow.functions.records import holds_json_records, json_records
 from trackflow.session import scratch_folder
 from trackflow.sources.dataset import load
 from trackflow.sources.folders import Folder
@@ -51,7 +51,7 @@ def explode_records(objects: DataFrame) -> DataFrame:
 
 def unreadable(objects: DataFrame) -> DataFrame:
     """The objects that are not a JSON array of objects, such as cut-off uploads."""
-    return objects.where(json_records("payload").isNull())
+    return objects.where(~holds_json_records("payload"))
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ class RawArchive:
                     break
 
         objects = self._read(folders)
-        readable = objects.where(json_records("payload").isNotNull())
+        readable = objects.where(holds_json_records("payload"))
         # Counting against the listing also catches files of zero bytes, which Spark skips.
         readable_counts = dict(readable.groupBy("species").count().collect())
         broken = {label for label in days if readable_counts.get(label) != file_counts[label]}

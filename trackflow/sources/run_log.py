@@ -1,11 +1,12 @@
 """The history of scoring runs: their parameters and metrics, and the tables stored with each."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.session import local_frame
+from trackflow.session import concurrently, local_frame
 from trackflow.sources.tables import VersionedTable
 
 RUN_SCHEMA = (
@@ -38,8 +39,11 @@ class RunLog:
         """
         if self.has_entry(entry_id):
             return
-        for name, rows in attachments.items():
-            self._table(f"attachments/{entry_id}/{name}").overwrite(rows)
+        writes = [
+            partial(self._table(f"attachments/{entry_id}/{name}").overwrite, rows)
+            for name, rows in attachments.items()
+        ]
+        concurrently(self.spark, *writes)
         self._table("runs").append(runs.select(self._no_runs().columns), token=entry_id)
 
     def attachment(self, entry_id: str, name: str) -> DataFrame:

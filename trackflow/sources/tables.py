@@ -23,6 +23,9 @@ from trackflow.sources.folders import Folder
 # The values of a table's partition columns, as text.
 Partition = tuple[str, ...]
 
+# Small appends that are merged into one folder at a time.
+COMPACT_EVERY = 32
+
 _REMEMBERED_TOKENS = 1_000
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -41,6 +44,8 @@ class VersionedTable:
     order_by: Sequence[str] = ()
     file_format: str = "parquet"
     rows_per_file: int = 1_000_000
+    # Set when the tasks already hold narrow ranges of ``order_by``, so that no shuffle is needed.
+    is_input_clustered: bool = False
 
     def version(self) -> int:
         """The number of completed writes."""
@@ -53,6 +58,11 @@ class VersionedTable:
         """The version that a recent write with this token created, if there was one."""
         return self._snapshot()["tokens"].get(token)
 
+    def version_before(self, token: str) -> int:
+        """The version that the write with this token builds on, be it done or still to come."""
+        committed = self.version_of(token)
+        return self.version() if committed is None else committed - 1
+
     def folders(self, version: int | None = None) -> dict[Partition, list[str]]:
         """The data folders of each partition, oldest first."""
         found: dict[Partition, list[str]] = {}
@@ -60,6 +70,17 @@ class VersionedTable:
             found.setdefault(_partition_of(path), []).append(f"{self.root}/{path}")
         return found
 
+    def obsolete_folders(self, keep_versions: int = 2) -> list[str]:
+        """The data folders that none of the newest versions needs. Nothing is deleted here.
+
+        Leftovers of stopped writes are among them, so do not ask while a write is under way.
+        """
+        versions = range(self.version(), 0, -1)[: max(1, keep_versions)]
+        needed = {path for version in versions for path in self._snapshot(version)["folders"]}
+        layout = "/".join(["data-*", *[f"by_{column}=*" for column in self.partition_by]])
+        found = Folder(self.spark, self.root).glob(layout)
+        return [f"{self.root}/{path}" for path in found if path not in needed]
+
     def read(
         self, partitions: Iterable[Partition] | None = None, version: int | None = None
     ) -> DataFrame:
@@ -71,25 +92,58 @@ class VersionedTable:
         if partitions is not None:
             wanted = set(map(tuple, partitions))
             paths = [path for path in paths if _partition_of(path) in wanted]
-        patterns = [Folder(self.spark, f"{self.root}/{path}").pattern for path in paths]
-        reader = self.spark.read.schema(StructType.fromJson(snapshot["schema"]))
-        return reader.load(patterns, format=self.file_format, recursiveFileLookup=True)
+        return self._read_folders(paths, snapshot["schema"])
 
     def append(self, rows: DataFrame, token: str | None = None) -> list[Partition]:
         """Add rows. Like the other writes, this returns the partitions that received some."""
-        return self._write(rows, token, survives=lambda old, written: True)
+        return self._write(rows, token, survives=lambda folder, written: True)
+
+    def append_batch(
+        self,
+        rows: DataFrame,
+        token: str | None = None,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        compact_every: int = COMPACT_EVERY,
+    ) -> list[Partition]:
+        """``append`` for a table that grows by many small writes, as a stream's does.
+
+        Every 32nd write merges the last 32 into one folder, every 1024th the last 1024, and so on.
+        The folders stay few, and yet a row is rewritten only a few times in its life. ``condense``
+        may drop or add up rows on the way.
+        """
+        version, merged_writes = self.version() + 1, 1
+        while compact_every > 1 and version % (merged_writes * compact_every) == 0:
+            merged_writes *= compact_every
+        if merged_writes == 1:
+            return self.append(rows, token)
+
+        snapshot, settled = self._snapshot(), self._snapshot(version - merged_writes)["folders"]
+        recent = [folder for folder in snapshot["folders"] if folder not in settled]
+        merged = condense(self._read_folders(recent, snapshot["schema"]).unionByName(rows))
+        return self._write(merged, token, survives=lambda folder, written: folder in settled)
 
     def replace_partitions(self, rows: DataFrame, token: str | None = None) -> list[Partition]:
         """Replace every partition that ``rows`` has a row for, and leave the others alone."""
-        return self._write(rows, token, survives=lambda old, written: old not in written)
+        return self._write(
+            rows, token, survives=lambda folder, written: _partition_of(folder) not in written
+        )
 
     def overwrite(self, rows: DataFrame, token: str | None = None) -> list[Partition]:
         """Replace the whole table. Only this write may change its columns."""
         return self._write(rows, token, survives=None)
 
+    def _read_folders(self, paths: Sequence[str], schema: dict) -> DataFrame:
+        patterns = [Folder(self.spark, f"{self.root}/{path}").pattern for path in paths]
+        reader = self.spark.read.schema(StructType.fromJson(schema))
+        return reader.load(patterns, format=self.file_format, recursiveFileLookup=True)
+
     def _write(
-        self, rows: DataFrame, token: str | None, survives: Callable | None
+        self,
+        rows: DataFrame,
+        token: str | None,
+        survives: Callable[[str, set[Partition]], bool] | None,
     ) -> list[Partition]:
+        """Commit ``rows`` beside each old folder that ``survives`` the partitions written."""
         version = self.version()
         snapshot = self._snapshot(version)
         if token in snapshot["tokens"]:
@@ -99,7 +153,7 @@ class VersionedTable:
 
         added = self._write_files(rows)
         written = set(map(_partition_of, added))
-        kept = [p for p in snapshot["folders"] if survives and survives(_partition_of(p), written)]
+        kept = [folder for folder in snapshot["folders"] if survives and survives(folder, written)]
         tokens = snapshot["tokens"] | ({token: version + 1} if token else {})
         self._versions.create_json(
             _version_file(version + 1),
@@ -115,12 +169,12 @@ class VersionedTable:
         # Folder names hold an encoded copy of each partition column. The column itself stays in the
         # files, so labels such as "" or "007" come back exactly as written.
         levels = {f"by_{c}": F.url_encode(F.col(c).cast("string")) for c in self.partition_by}
-        if self.order_by:
+        if self.order_by and not self.is_input_clustered:
             # Ranges spread a dominant partition, or a dominant animal, over many tasks.
             rows = rows.repartitionByRange(*self.partition_by, *self.order_by)
-            rows = rows.withColumns(levels).sortWithinPartitions(*levels, *self.order_by)
-        else:
-            rows = rows.withColumns(levels)
+        rows = rows.withColumns(levels)
+        if self.order_by:
+            rows = rows.sortWithinPartitions(*levels, *self.order_by)
 
         name = f"data-{uuid.uuid4().hex}"
         target = Folder(self.spark, self.root) / name
@@ -164,8 +218,8 @@ class UpsertTable:
     """A table with one current row per key, for frequent changes that are small beside it.
 
     An upsert appends only the changed rows, and reading keeps the winner of each key: the row that
-    is greatest in ``precedence``, then the one written last. Every ``compact_every`` writes the
-    winners are rewritten, which bounds the number of folders and of superseded rows.
+    is greatest in ``precedence``, then the one written last. Superseded rows are dropped when small
+    writes are merged. Each file is sorted by ``order_by``, so that filters on it can skip rows.
     """
 
     def __init__(
@@ -174,10 +228,11 @@ class UpsertTable:
         root: str,
         keys: Sequence[str],
         precedence: Sequence[str] = (),
-        compact_every: int = 32,
+        order_by: Sequence[str] = (),
+        compact_every: int = COMPACT_EVERY,
     ) -> None:
         self.keys = tuple(keys)
-        self.changes = VersionedTable(spark, root)
+        self.changes = VersionedTable(spark, root, order_by=order_by, is_input_clustered=True)
         self._winner_first = [F.desc(column) for column in (*precedence, "_version")]
         self._compact_every = compact_every
 
@@ -192,26 +247,26 @@ class UpsertTable:
         changes = self.changes.read()
         if matching is not None:
             changes = changes.join(matching, matching.columns, "left_semi").select(changes.columns)
-        return self._winners(changes).drop("_version", "_deleted")
+        return _live_rows(self._winners(changes))
 
-    def history(self) -> DataFrame:
+    def history(self, version: int | None = None) -> DataFrame:
         """Current and superseded rows alike, for callers that pick the winners themselves."""
-        return self.changes.read().where(~F.col("_deleted")).drop("_version", "_deleted")
+        return _live_rows(self.changes.read(version=version))
 
     def upsert(
         self, rows: DataFrame, deleted_keys: DataFrame | None = None, token: str | None = None
     ) -> None:
         """Insert or replace ``rows`` and remove ``deleted_keys``, all or nothing."""
-        version = self.changes.version() + 1
         changed = rows.withColumn("_deleted", F.lit(False))
         if deleted_keys is not None:
             tombstones = deleted_keys.select(*self.keys, F.lit(True).alias("_deleted"))
             changed = changed.unionByName(tombstones, allowMissingColumns=True)
-        changed = changed.withColumn("_version", F.lit(version).cast("long"))
-        if version > 1 and version % self._compact_every == 0:
-            self.changes.overwrite(self._winners(self.changes.read().unionByName(changed)), token)
-        else:
-            self.changes.append(changed, token)
+        changed = changed.withColumn("_version", F.lit(self.changes.version() + 1).cast("long"))
+        self.changes.append_batch(changed, token, self._winners, self._compact_every)
 
     def _winners(self, changes: DataFrame) -> DataFrame:
-        return first_per_key(changes, self.keys, self._winner_first).where(~F.col("_deleted"))
+        return first_per_key(changes, self.keys, self._winner_first)
+
+
+def _live_rows(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col("_deleted")).drop("_version", "_deleted")

@@ -7,7 +7,7 @@ from trackflow.keys import FIX
 from trackflow.operators.groups import first_per_key
 from trackflow.plans.bronze.source import core_columns
 from trackflow.plans.silver.cleaning import CLEAN_COLUMNS, complete_records
-from trackflow.session import local_frame, scratch_folder
+from trackflow.session import concurrently, local_frame, scratch_folder
 from trackflow.sources.archive import explode_records, restore_archive, unreadable
 from trackflow.sources.dataset import SCHEMAS, load
 from trackflow.sources.tables import UpsertTable, VersionedTable
@@ -27,11 +27,15 @@ class LiveCleanTable(StreamingJob):
         self.quarantine = VersionedTable(spark, f"{root}/quarantine")
 
     def store(self, batch: DataFrame, token: str) -> None:
-        self.quarantine.append(unreadable(batch).select("object_key", "payload"), token)
+        rejected = unreadable(batch).select("object_key", "payload")
         records = complete_records(explode_records(batch).withColumns(core_columns()))
         winners = first_per_key(records, FIX, [F.desc("object_key"), "record_no"])
         stamped = winners.withColumn("ingest_date", F.col("landing_date").cast("string"))
-        self.fixes.upsert(stamped.select(*CLEAN_COLUMNS, "object_key"), token=token)
+        concurrently(
+            self.spark,
+            lambda: self.fixes.upsert(stamped.select(*CLEAN_COLUMNS, "object_key"), token=token),
+            lambda: self.quarantine.append_batch(rejected, token),
+        )
 
     def read(self) -> DataFrame:
         if not self.fixes.exists():

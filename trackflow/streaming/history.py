@@ -1,0 +1,72 @@
+"""What a streaming job remembers of earlier deliveries, in order to revise its results.
+
+They are kept in tables and not in Spark's state store, which would put a dense tag's whole history
+into one task.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trackflow.keys import ANIMAL, FIX
+from trackflow.operators.groups import first_per_key
+from trackflow.operators.joins import broadcast_if_small
+from trackflow.session import materialize
+from trackflow.sources.tables import UpsertTable
+
+_WEEK = [*ANIMAL, "week_no"]
+_WEEK_END = [*_WEEK, "direction"]
+_OUTERMOST = ["extent", "delivery_id"]
+
+
+class DeliveryHistory:
+    """The deliveries of all batches so far, of which a batch reads back only the weeks it touches.
+
+    Files are sorted by ``week_no`` and the weeks are pushed into the scan, so the work for a batch
+    does not grow with the age of the stream. With ``keep_week_ends``, a second and much smaller
+    table holds each animal's first and last fix of every week. It supplies a fix's neighbours
+    outside its own week, however long the tag was silent.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep_week_ends: bool = False) -> None:
+        self.keep_week_ends = keep_week_ends
+        self.deliveries = UpsertTable(
+            spark, f"{root}/deliveries", FIX, precedence=["delivery_id"], order_by=["week_no"]
+        )
+        self.week_ends = UpsertTable(spark, f"{root}/week_ends", _WEEK_END, precedence=_OUTERMOST)
+
+    def around(self, batch: DataFrame, token: str) -> DataFrame:
+        """Earlier batches' deliveries in this one's animal-weeks, and its animals' week ends.
+
+        A fix may occur several times. A batch that is repeated after a crash gets the same answer,
+        even if it was added the first time.
+        """
+        version = self.deliveries.changes.version_before(token)
+        if version == 0:
+            return batch.limit(0)
+        touched = materialize(batch.select(*_WEEK).distinct())
+        animals_by_week = dict(touched.groupBy("week_no").count().collect())
+        touched = broadcast_if_small(touched, sum(animals_by_week.values()))
+
+        earlier = (
+            self.deliveries.history(version)
+            .where(F.col("week_no").isin(list(animals_by_week)))
+            .join(touched, _WEEK, "left_semi")
+            .select(batch.columns)
+        )
+        if not self.keep_week_ends:
+            return earlier
+        ends = self.week_ends.history(self.week_ends.changes.version_before(token))
+        return earlier.union(ends.join(touched, list(ANIMAL), "left_semi").select(batch.columns))
+
+    def add(self, batch: DataFrame, token: str) -> None:
+        self.deliveries.upsert(batch, token=token)
+        if self.keep_week_ends:
+            self.week_ends.upsert(_week_ends(batch), token=token)
+
+
+def _week_ends(batch: DataFrame) -> DataFrame:
+    """Each animal-week's outermost fix looking back in time (-1) and looking ahead (1)."""
+    candidates = batch.withColumn("direction", F.explode(F.lit([-1, 1]))).withColumn(
+        "extent", F.col("direction") * F.unix_micros("fix_time")
+    )
+    return first_per_key(candidates, _WEEK_END, [F.desc(column) for column in _OUTERMOST])

@@ -32,6 +32,7 @@ class LiveLastPositions(StreamingJob):
         return usable_deliveries(stream).groupBy(*ANIMAL).agg(latest).select(*ANIMAL, "latest.*")
 
     def store(self, batch: DataFrame, token: str) -> None:
+        # Spark saves its state only when the batch is read, and a repeated write reads nothing.
         self.positions.upsert(materialize(batch), token=token)
 
     def read(self) -> DataFrame:
@@ -76,7 +77,7 @@ class LiveCorridorAlerts(StreamingJob):
         )
 
     def store(self, batch: DataFrame, token: str) -> None:
-        self.alerts.append(materialize(batch), token)
+        self.alerts.append_batch(materialize(batch), token)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

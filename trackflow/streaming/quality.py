@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trackflow.functions import utc
 from trackflow.plans.bronze.source import catalog_species
 from trackflow.plans.silver.cleaning import has_position
-from trackflow.session import materialize, scratch_folder
+from trackflow.session import concurrently, materialize, scratch_folder
 from trackflow.sources.dataset import load
 from trackflow.sources.tables import VersionedTable
 from trackflow.streaming.job import StreamingJob, replay_feed
@@ -24,6 +24,11 @@ def _defects() -> dict[str, Column]:
     }
 
 
+def _add_up(counts: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in counts.columns if name not in _FEED_DAY]
+    return counts.groupBy(*_FEED_DAY).agg(*totals)
+
+
 class LiveFeedQuality(StreamingJob):
     """Counts of bad, repeated and late deliveries per species and day of receipt.
 
@@ -46,13 +51,13 @@ class LiveFeedQuality(StreamingJob):
         self.is_late = utc.hours_between("fix_time", "received_at") > late_hours
 
     def store(self, batch: DataFrame, token: str) -> None:
-        deliveries = materialize(self._mark_new(batch))
+        deliveries = materialize(self._mark_new(batch, token))
         new = deliveries.where("is_new")
 
         checks = {**_defects(), "unaccepted_species": ~self.is_accepted}
         reasons = F.array(*[F.when(failed, name) for name, failed in checks.items()])
         judged = new.select(*batch.columns, F.array_compact(reasons).alias("reasons"))
-        self.quarantine.append(judged.where(F.size("reasons") > 0), token)
+        rejected = judged.where(F.size("reasons") > 0)
 
         counted = {**_defects(), "late_fixes": self.is_late}
         counts = deliveries.groupBy("species", utc.date("received_at").alias("received_date")).agg(
@@ -60,28 +65,30 @@ class LiveFeedQuality(StreamingJob):
             (F.sum("count") - F.count_if("is_new")).alias("redeliveries"),
             *[F.count_if(F.col("is_new") & test).alias(name) for name, test in counted.items()],
         )
-        self.counts.append(counts, token)
-        # Last, so that a batch repeated after a crash still finds its deliveries new.
-        self.seen.append(new.select("delivery_id"), token)
+        concurrently(
+            self.spark,
+            lambda: self.quarantine.append_batch(rejected, token),
+            lambda: self.counts.append_batch(counts, token, condense=_add_up),
+            lambda: self.seen.append_batch(new.select("delivery_id"), token),
+        )
 
-    def _mark_new(self, batch: DataFrame) -> DataFrame:
+    def _mark_new(self, batch: DataFrame, token: str) -> DataFrame:
         """One row per delivery, with the ``count`` of its copies and whether it ``is_new``."""
         deliveries = batch.groupBy(*batch.columns).count()
-        if not self.seen.exists():
+        # A batch that is repeated after a crash must not find its own ids among the seen ones.
+        version = self.seen.version_before(token)
+        if version == 0:
             return deliveries.withColumn("is_new", F.lit(True))
         # Ids rise with time, so their range lets Parquet skip nearly all of the history.
         lowest, highest = batch.agg(F.min("delivery_id"), F.max("delivery_id")).first()
-        seen = self.seen.read().where(F.col("delivery_id").between(lowest, highest))
+        seen = self.seen.read(version=version).where(F.col("delivery_id").between(lowest, highest))
         marked = deliveries.join(seen.withColumn("is_new", F.lit(False)), "delivery_id", "left")
         return marked.fillna({"is_new": True})
 
     def read(self) -> DataFrame:
-        counts = self.counts.read()
-        totals = [F.sum(name).alias(name) for name in counts.columns if name not in _FEED_DAY]
         is_flawless = sum(map(F.col, _defects())) == 0
         return (
-            counts.groupBy(*_FEED_DAY)
-            .agg(*totals)
+            _add_up(self.counts.read())
             .withColumn("species_accepted", self.is_accepted)
             .withColumn("passed", self.is_accepted & is_flawless)
         )

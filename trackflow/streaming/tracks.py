@@ -1,9 +1,4 @@
-"""Per-track results that a late or corrected fix forces to be revised.
-
-Revising needs an animal's earlier deliveries. They are kept in a table and not in Spark's state
-store, which would put a dense tag's whole history into one task. A batch shuffles and rewrites
-only the stretch of history that it touches.
-"""
+"""Per-track results that a late or corrected fix forces to be revised."""
 
 from abc import abstractmethod
 
@@ -14,33 +9,40 @@ from trackflow.functions import utc
 from trackflow.keys import ANIMAL, ANIMAL_WEEK, FIX
 from trackflow.operators.joins import lookup
 from trackflow.plans.fixes import POSITION
-from trackflow.plans.gold.incremental import current_fixes_around
 from trackflow.plans.gold.models import COORDINATES, with_motion
 from trackflow.plans.silver.merge import latest_deliveries, usable_deliveries
-from trackflow.session import materialize, scratch_folder
+from trackflow.session import concurrently, materialize, scratch_folder
 from trackflow.sources.tables import UpsertTable
+from trackflow.streaming.history import DeliveryHistory
 from trackflow.streaming.job import StreamingJob, replay_feed
 
 
 class TrackJob(StreamingJob):
-    """A job that first adds each batch to the stored ``deliveries``, then revises its result."""
+    """A job that revises its ``result`` from each batch and the earlier deliveries around it."""
 
     result_key: tuple[str, ...]
+    # Whether revising needs the nearest fixes beyond the weeks that a batch touches.
+    needs_neighbours = False
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.deliveries = UpsertTable(spark, f"{root}/deliveries", FIX, precedence=["delivery_id"])
+        self.history = DeliveryHistory(spark, root, keep_week_ends=self.needs_neighbours)
         self.result = UpsertTable(spark, f"{root}/result", self.result_key)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return usable_deliveries(stream).select(*FIX, *POSITION, "delivery_id")
+        week_no = utc.week_number("fix_time").alias("week_no")
+        return usable_deliveries(stream).select(*FIX, *POSITION, "delivery_id", week_no)
 
     def store(self, batch: DataFrame, token: str) -> None:
-        self.deliveries.upsert(batch, token=token)
-        self.revise(batch, token)
+        earlier = self.history.around(batch, token)
+        concurrently(
+            self.spark,
+            lambda: self.revise(batch, earlier, token),
+            lambda: self.history.add(batch, token),
+        )
 
     @abstractmethod
-    def revise(self, batch: DataFrame, token: str) -> None:
+    def revise(self, batch: DataFrame, earlier: DataFrame, token: str) -> None:
         """Upsert the result rows that the batch affects."""
 
     def read(self) -> DataFrame:
@@ -48,16 +50,19 @@ class TrackJob(StreamingJob):
 
 
 class LiveMovements(TrackJob):
-    """Displacement and speed of every fix. A late fix also repairs the one that follows it."""
+    """Displacement and speed of every fix.
+
+    A delivery rewrites at most two rows, however late it is: its own and the one that follows it.
+    """
 
     result_key = FIX
+    needs_neighbours = True
 
-    def revise(self, batch: DataFrame, token: str) -> None:
-        spans = batch.groupBy(*ANIMAL).agg(
-            F.min("fix_time").alias("since"), F.max("fix_time").alias("until")
-        )
-        points = materialize(current_fixes_around(self.deliveries.history(), lookup(spans)))
-        revised = with_motion(points).where(F.col("fix_time") >= F.col("since"))
+    def revise(self, batch: DataFrame, earlier: DataFrame, token: str) -> None:
+        arrived = batch.withColumn("is_new", F.lit(True))
+        current = latest_deliveries(arrived.unionByName(earlier.withColumn("is_new", F.lit(False))))
+        points = materialize(current.withColumnsRenamed(dict(zip(POSITION, COORDINATES))))
+        revised = with_motion(points, carry=["is_new"]).where("is_new OR prev_is_new")
         columns = (*FIX, *COORDINATES, "displacement", "speed_deg_per_hour")
         self.result.upsert(revised.select(*columns), token=token)
 
@@ -70,12 +75,9 @@ class LiveWeeklyPositions(TrackJob):
 
     result_key = ANIMAL_WEEK
 
-    def revise(self, batch: DataFrame, token: str) -> None:
-        week = utc.week_start("fix_time").alias("week_start")
-        touched = lookup(batch.select(*ANIMAL, week).distinct())
-        versions = self.deliveries.history().select("*", week)
-        fixes = latest_deliveries(versions.join(touched, list(ANIMAL_WEEK), "left_semi"))
-        weeks = fixes.groupBy(*ANIMAL_WEEK).agg(
+    def revise(self, batch: DataFrame, earlier: DataFrame, token: str) -> None:
+        fixes = latest_deliveries(batch.unionByName(earlier))
+        weeks = fixes.groupBy(*ANIMAL, utc.week_start("fix_time").alias("week_start")).agg(
             F.count("*").alias("fix_count"),
             F.avg("location_lat").alias("avg_latitude"),
             F.avg("location_long").alias("avg_longitude"),
@@ -96,13 +98,10 @@ class LiveSessions(TrackJob):
         super().__init__(spark, root)
         self.max_gap_micros = max_gap_hours * utc.MICROS_PER_HOUR
 
-    def store(self, batch: DataFrame, token: str) -> None:
-        # Sessions count only fixes not seen before, so here the batch is remembered last.
-        self.revise(batch, token)
-        self.deliveries.upsert(batch, token=token)
-
-    def revise(self, batch: DataFrame, token: str) -> None:
-        spells = self._new_spells(batch).withColumn("is_stored", F.lit(False))
+    def revise(self, batch: DataFrame, earlier: DataFrame, token: str) -> None:
+        arrived, seen = (deliveries.select(*FIX).distinct() for deliveries in (batch, earlier))
+        unseen = arrived.join(seen, list(FIX), "left_anti")
+        spells = self._spells(unseen).withColumn("is_stored", F.lit(False))
         if self.result.exists():
             stored = self.result.read(lookup(batch.select(*ANIMAL).distinct()))
             spells = spells.unionByName(stored.withColumn("is_stored", F.lit(True)))
@@ -127,12 +126,8 @@ class LiveSessions(TrackJob):
             token=token,
         )
 
-    def _new_spells(self, batch: DataFrame) -> DataFrame:
+    def _spells(self, fixes: DataFrame) -> DataFrame:
         """Fixes within one gap-long slot of the clock always share a session: one row per slot."""
-        fixes = batch.select(*FIX).distinct()
-        if self.deliveries.exists():
-            seen = self.deliveries.history().join(lookup(fixes), list(FIX), "left_semi")
-            fixes = fixes.join(seen, list(FIX), "left_anti")
         time = F.unix_micros("fix_time")
         slots = fixes.groupBy(*ANIMAL, (time - F.pmod(time, self.max_gap_micros)).alias("slot"))
         return slots.agg(
