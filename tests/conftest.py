@@ -5,9 +5,14 @@ import pytest
 
 from tests import made_up
 from tests.support import settings, write_dataset
-from trackflow.session import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS, build_session
-
-TINY_LIMITS = {GROUP_ROWS.setting: 24, TASK_ROWS.setting: 400, BROADCAST_BYTES.setting: 0}
+from trackflow.session import BROADCAST_BYTES, FILE_BYTES, GROUP_ROWS, TASK_ROWS, build_session
+
+TINY_LIMITS = {
+    GROUP_ROWS.setting: 24,
+    TASK_ROWS.setting: 400,
+    FILE_BYTES.setting: 200,
+    BROADCAST_BYTES.setting: 0,
+}
 
 
 @pytest.fixture(scope="session")

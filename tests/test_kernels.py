@@ -61,13 +61,20 @@ def test_the_cost_is_symmetric_and_never_rises_with_the_window(pairs, window):
 
 
 @thorough
-@given(sequences, sequences, windows, st.integers(1, 6))
-def test_sweeping_in_blocks_gives_the_same_cost(x, y, window, block):
-    entry, bounds = warping.corner_entry(len(y)), warping.band(len(x), len(y), window)
-    for start in range(0, len(x), block):
-        row = warping.sweep(entry, np.array(x[start : start + block]), np.array(y), start, bounds)
-        entry = warping.step_down(row)
-    assert math.sqrt(row[0, -1]) == slow.warp(x, y, window)[0]
+@given(sequences, sequences, windows, st.integers(1, 6), st.integers(1, 14))
+def test_sweeping_in_tiles_gives_the_same_cost(x, y, window, height, width):
+    left = warping.left_edge(0, len(x))
+    for j in range(0, len(y), width):
+        strip = np.array(y[j : j + width])
+        above = warping.closed_top(len(strip))
+        for i in range(0, len(x), height):
+            rows, bounds = slice(i, i + height), warping.band(len(x), len(y), window, i, j)
+            tile = left[rows].copy(), np.array(x[rows]), strip, bounds
+            by_way = warping.sweep(warping.every_way(len(strip)), *tile).below
+            chained = (np.append(0, above)[:, None] + by_way).min(axis=0)
+            above, left[rows] = warping.sweep(above, *tile)
+            assert (above[0] == chained).all()
+    assert math.sqrt(above[0, -1]) == slow.warp(x, y, window)[0]
 
 
 def test_long_and_empty_sequences_in_one_batch():

@@ -7,12 +7,14 @@ import urllib.request
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.support import at, records, settings, table, tuples
 from trackflow.plans.bronze.checked_append import append_matching_batches, batch_table
 from trackflow.plans.bronze.ingest import Inputs, run_ingest
 from trackflow.plans.bronze.inventory import read_archive
+from trackflow.session import FILE_BYTES
 from trackflow.sources.archive import RawArchive, restore_archive
 from trackflow.sources.csv_files import read_export_lines
 from trackflow.sources.landing import LandingZone
@@ -104,7 +106,7 @@ def test_lines_of_split_files_keep_their_numbers(spark, tmp_path):
     ]
 
 
-def test_unreadable_archive_files_are_reported(spark, awkward_dir, tmp_path):
+def test_unreadable_archive_files_are_reported(spark, awkward_dir, tmp_path, any_plan):
     problems = VersionedTable(spark, str(tmp_path))
     read_archive(restore_archive(spark, awkward_dir), problems)
     assert sorted(key for (key,) in tuples(problems.read(), "object_key")) == [
@@ -117,6 +119,31 @@ def test_unreadable_archive_files_are_reported(spark, awkward_dir, tmp_path):
     ]
 
 
+def test_large_json_arrays_are_read_by_many_tasks_with_the_same_result(spark, tmp_path):
+    plain = [{"n": str(n), "name": "Ø" * (n % 5)} for n in range(800)]
+    text = json.dumps(plain, separators=(",", ":"), ensure_ascii=False)
+    awkward = [*plain, {"note": '},{"n":"0"},{'}]
+    readable = [text, json.dumps(plain, indent=2), text.replace("},", "} ,"), json.dumps(awkward)]
+    # Made-up damage at the end, in the middle and at the start.
+    damaged = [text[:-1], text + "},", text + "]", text.replace('"400"', "400x"), text[1:]]
+    folder = tmp_path / "red kite+" / "2025/03/30"
+    folder.mkdir(parents=True)
+    for chunk, content in enumerate(readable + damaged):
+        (folder / f"raw_010000_{chunk}.json").write_text(content, encoding="utf-8")
+
+    with settings(spark, {FILE_BYTES.setting: 1_000, "spark.sql.files.maxPartitionBytes": "7001"}):
+        files, found = RawArchive(spark, str(tmp_path)).contents()
+        tasks = found.withColumn("task", F.spark_partition_id()).where("chunk_no = 0")
+        assert tasks.select("task").distinct().count() > 1
+    verdicts = [True] * len(readable) + [False] * len(damaged)
+    assert sorted(tuples(files, "chunk_no", "is_readable")) == list(enumerate(verdicts))
+    assert sorted(tuples(found, "chunk_no", "record_no", "fields")) == [
+        (chunk, number, list(record.items()))
+        for chunk, content in enumerate(readable)
+        for number, record in enumerate(json.loads(content), start=1)
+    ]
+
+
 @pytest.mark.parametrize("key", ["../2025/03/23/raw_010000.json", "crane/notes.json"])
 def test_objects_with_other_keys_are_not_written(spark, tmp_path, key):
     RawArchive(spark, str(tmp_path / "archive")).put(table(spark, "bronze_objects", [(key, "[]")]))

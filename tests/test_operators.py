@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tests import brute_force as slow
 from tests.support import assert_same_rows, settings, tuples
+from trackflow.operators import long_tracks
 from trackflow.operators.clustering import cluster_points
 from trackflow.operators.graphs import connected_components
 from trackflow.operators.quantiles import Quantile, exact_quantiles
 from trackflow.operators.warping import PackedTracks
 from trackflow.operators.windows import SlicedWindow
-from trackflow.session import GROUP_ROWS, TASK_ROWS, local_frame
+from trackflow.session import GROUP_ROWS, SWEEP_ROWS, TASK_ROWS, local_frame
 
 
 @pytest.fixture(scope="module")
@@ -85,22 +86,50 @@ def test_quantiles_are_exact_for_groups_of_any_size_and_shape(spark, any_plan):
     assert_same_rows(tuples(found), expected)
 
 
+def check_warping(spark, tracks: dict, templates: list, window: int) -> None:
+    """Warp every track against every template, and compare with brute force."""
+    rows = [("s", name, n, x) for name, track in tracks.items() for n, x in enumerate(track)]
+    points = local_frame(spark, rows, "kind string, name string, order long, value double")
+    packed = PackedTracks.of(
+        points, SlicedWindow.fit(points, ["kind", "name"], "order"), "value", min_points=10
+    )
+    columns = "kind string, width int, template array<double>, dtw_window int"
+    found = packed.warp(local_frame(spark, [("s", len(y), y, window) for y in templates], columns))
+    expected = [
+        (name, len(x), len(y), slow.warp(x, y, window)[0] if len(y) else None)
+        for name, x in tracks.items()
+        for y in templates
+    ]
+    assert_same_rows(tuples(found, "name", "n_fixes", "width", "dtw_distance"), expected)
+
+
 @pytest.mark.parametrize("cores", [2, 40])
 def test_a_long_track_scores_the_same_in_any_number_of_stretches(spark, monkeypatch, cores):
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
     draw = np.random.default_rng(0)
     tracks = {"long": np.cumsum(draw.normal(size=50_000)) / 50, "short": draw.normal(size=12)}
-    template = draw.normal(scale=3, size=9).tolist()
-    rows = [("s", name, n, x) for name, track in tracks.items() for n, x in enumerate(track)]
-    points = local_frame(spark, rows, "kind string, name string, order long, value double")
-    templates = local_frame(
-        spark, [("s", template, 2)], "kind string, template array<double>, dtw_window int"
-    )
-    with settings(spark, {GROUP_ROWS.setting: 1_000}):
-        window = SlicedWindow.fit(points, ["kind", "name"], "order")
-        found = PackedTracks.of(points, window, "value", 10).warp(templates, len(template))
-    expected = [(name, len(x), slow.warp(x, template, 2)[0]) for name, x in tracks.items()]
-    assert_same_rows(tuples(found, "name", "n_fixes", "dtw_distance"), expected)
+    with settings(spark, {GROUP_ROWS.setting: 1_000, SWEEP_ROWS.setting: 1_000}):
+        check_warping(spark, tracks, [draw.normal(scale=3, size=9)], window=2)
+
+
+@pytest.fixture
+def eager_strips(spark, monkeypatch):
+    """Any track of over 200 points is warped in strips, on whatever cores there are."""
+    monkeypatch.setattr(long_tracks, "MIN_CORES_FOR_STRIPS", 0)
+    with settings(spark, {SWEEP_ROWS.setting: 100}):
+        yield
+
+
+def test_strips_serve_any_template_beside_shorter_tracks(spark, eager_strips, split_plans):
+    draw = np.random.default_rng(1)
+    tracks = {name: draw.normal(size=n) for name, n in [("huge", 301), ("long", 25), ("short", 10)]}
+    check_warping(spark, tracks, [draw.normal(size=width) for width in (0, 1, 13, 40)], window=3)
+
+
+def test_strips_get_through_a_whole_year(spark, eager_strips):
+    draw = np.random.default_rng(2)
+    with settings(spark, {GROUP_ROWS.setting: 100}):
+        check_warping(spark, {"huge": draw.normal(size=500)}, [draw.normal(size=366)], window=30)
 
 
 @pytest.mark.parametrize("task_rows", [TASK_ROWS.default, 40])

@@ -6,10 +6,11 @@ For x of length n, y of length m and a window w:
     on the cells with  -max(0, n-m) - w  <  j - i  <  max(0, m-n) + w
 
 Many short pairs advance together, one anti-diagonal at a time. A long x advances alone, one column
-at a time, and can be fed in blocks.
+at a time, over any rectangular tile of the table.
 """
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -38,9 +39,10 @@ def squared_degrees(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return squared_difference(x[..., 0], y[..., 0]) + east * east
 
 
-def band(n, m, window):
-    """The exclusive bounds of j - i."""
-    return -np.maximum(0, n - m) - window, np.maximum(0, m - n) + window
+def band(n, m, window, first_i=0, first_j=0):
+    """The exclusive bounds of j - i, with both counted from the cell (first_i, first_j)."""
+    shift = first_i - first_j
+    return shift - np.maximum(0, n - m) - window, shift + np.maximum(0, m - n) + window
 
 
 def _batches(x: Ragged, y: Ragged, pairs: np.ndarray) -> Iterator[np.ndarray]:
@@ -95,7 +97,8 @@ def least_costs(
     for pair in np.flatnonzero(is_valid & is_long):
         track, template = x.row(pair), y.row(pair)
         bounds = band(len(track), len(template), windows[pair])
-        totals[pair] = sweep(corner_entry(len(template)), track, template, 0, bounds)[0, -1]
+        above, left = closed_top(len(template)), left_edge(0, len(track))
+        totals[pair] = sweep(above, left, track, template, bounds).below[0, -1]
 
     for pairs in _batches(x, y, np.flatnonzero(is_valid & ~is_long)):
         last_diagonal = x.lengths[pairs] + y.lengths[pairs] - 2
@@ -141,53 +144,63 @@ def _trace_back(x: Ragged, y: Ragged, window: int) -> Iterator[tuple[np.ndarray,
         i, j = np.maximum(0, i - (choice != 2)), np.maximum(0, j - (choice != 1))
 
 
-def corner_entry(m: int) -> np.ndarray:
-    """The single way into a whole table: its first column, at no cost."""
-    return every_entry(m)[:1]
+class Exits(NamedTuple):
+    """The costs of leaving a tile."""
 
+    # D on its last row, for each way into it.
+    below: np.ndarray
+    # For the first way, the cost of stepping into the next column on each row.
+    right: np.ndarray
 
-def every_entry(m: int) -> np.ndarray:
-    """m ways into a stretch of rows: way s enters at column s, at no cost."""
-    return np.where(np.eye(m, dtype=bool), 0.0, np.inf)
 
+def closed_top(width: int) -> np.ndarray:
+    """The row above a whole table, from which no path comes."""
+    return np.full((1, width), np.inf)
 
-def step_down(last_row: np.ndarray) -> np.ndarray:
-    """The costs of entering the next row, from straight above or diagonally."""
-    entry = last_row.copy()
-    np.minimum(entry[:, 1:], last_row[:, :-1], out=entry[:, 1:])
-    return entry
+
+def left_edge(first_i: int, height: int) -> np.ndarray:
+    """The costs of stepping into a table's first column, which is possible only on row 0."""
+    return np.where(np.arange(first_i, first_i + height) == 0, 0.0, np.inf)
+
+
+def every_way(width: int) -> np.ndarray:
+    """For a tile whose row above is unknown: way 0 enters from the left, way j + 1 at column j."""
+    return np.where(np.eye(width + 1, width, k=-1, dtype=bool), 0.0, np.inf)
 
 
 def sweep(
-    entry: np.ndarray, x: np.ndarray, y: np.ndarray, first_i: int, bounds: tuple[int, int]
-) -> np.ndarray:
-    """D on the last row of block x, which starts at row ``first_i``, for each way into it."""
-    rows = max(_MIN_SWEEP_ROWS, _CACHED_CELLS // len(entry))
-    for start in range(0, len(x), rows):
-        last_row = _sweep_columns(entry, x[start : start + rows], y, first_i + start, bounds)
-        entry = step_down(last_row)
-    return last_row
+    above: np.ndarray, left: np.ndarray, x: np.ndarray, y: np.ndarray, bounds: tuple[int, int]
+) -> Exits:
+    """Cross the tile of x by y, given D on the row above for each way, and ``left`` for way 0."""
+    height, right = max(_MIN_SWEEP_ROWS, _CACHED_CELLS // len(above)), np.empty(len(x))
+    for start in range(0, len(x), height):
+        rows, shifted = slice(start, start + height), (bounds[0] + start, bounds[1] + start)
+        above, right[rows] = _sweep_columns(above, left[rows], x[rows], y, shifted)
+    return Exits(above, right)
 
 
 def _sweep_columns(
-    entry: np.ndarray, x: np.ndarray, y: np.ndarray, first_i: int, bounds: tuple[int, int]
-) -> np.ndarray:
+    above: np.ndarray, left: np.ndarray, x: np.ndarray, y: np.ndarray, bounds: tuple[int, int]
+) -> Exits:
     """Down a column, D is the running sum of the costs plus a running minimum: two vector scans."""
-    last_row = np.full(entry.shape, np.inf)
-    column = np.full((len(entry), len(x) + 1), np.inf)
+    below = np.full(above.shape, np.inf)
+    # The first cell of a column is the one above the tile.
+    columns = np.full((len(above), len(x) + 1), np.inf)
+    steps_in = np.full((len(above), len(x)), np.inf)
+    steps_in[0] = left
     for j, value in enumerate(y):
-        start = max(0, j - bounds[1] + 1 - first_i)
-        stop = min(len(x), j - bounds[0] - first_i)
-        if start >= stop:
-            continue
-        ways = column[: j + 1]
-        running = np.cumsum(squared_difference(x[start:stop], value))
-        step_in = np.minimum(ways[:, start:stop], ways[:, start + 1 : stop + 1])
-        if start == 0:
-            np.minimum(step_in[:, 0], entry[: j + 1, j], out=step_in[:, 0])
-        step_in[:, 1:] -= running[:-1]
-        np.fmin.accumulate(step_in, axis=1, out=step_in)
-        np.add(step_in, running, out=ways[:, start + 1 : stop + 1])
-        ways[:, start] = np.inf
-        last_row[:, j] = column[:, -1]
-    return last_row
+        # Later ways enter to the right of this column.
+        column, step_in = columns[: j + 2], steps_in[: j + 2]
+        start, stop = max(0, j - bounds[1] + 1), min(len(x), j - bounds[0])
+        column[:, 0] = above[: j + 2, j]
+        column[:, 1 : start + 1] = np.inf
+        if start < stop:
+            np.minimum(step_in[:, 0], column[:, 0], out=step_in[:, 0])
+            running = np.cumsum(squared_difference(x[start:stop], value))
+            best = step_in[:, start:stop]
+            best[:, 1:] -= running[:-1]
+            np.minimum.accumulate(best, axis=1, out=best)
+            np.add(best, running, out=column[:, start + 1 : stop + 1])
+        below[: j + 2, j] = column[:, -1]
+        np.minimum(column[:, :-1], column[:, 1:], out=step_in)
+    return Exits(below, steps_in[0])

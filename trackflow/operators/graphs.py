@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     limit = TASK_ROWS.get(edges.sparkSession)
     edges, merges = materialize(edges.select("source", "target")), []
     while edges.count() > limit:
-        merges.append(materialize(_nearest_leaders(edges, seed=len(merges))))
+        merges.append(materialize_table(_nearest_leaders(edges, seed=len(merges))))
         edges = materialize(_merge_nodes(edges, merges[-1]))
 
     node_type = edges.schema["source"].dataType.simpleString()

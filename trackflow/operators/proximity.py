@@ -1,5 +1,6 @@
 """A join of fixes with the other animals' fixes that are near them in both space and time."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -12,10 +13,10 @@ from trackflow.functions import geo, utc
 from trackflow.keys import ANIMAL
 
 # Cell edges in units of the search reach. Larger cells copy fewer fixes but compare more.
-_SPACE_CELL = 6
-_TIME_CELL = 2
-# A millimetre, so that rounding along an axis cannot lose a contact that is just at the limit.
-_SLACK_KM = 1e-6
+_SPACE_CELL = 12
+_TIME_CELL = 6
+# The grid is in whole metres, which keeps shuffled rows small. This covers the rounding.
+_SLACK_METRES = 2
 
 _POINT = ("animal", "time", "lat", "lon")
 
@@ -24,11 +25,11 @@ class _Axis(NamedTuple):
     """One dimension of the grid, and how far a fix looks along it."""
 
     name: str
-    back: float
-    ahead: float
-    cell_size: float
+    back: int
+    ahead: int
+    cell_size: int
 
-    def cell(self, shift: float = 0) -> Column:
+    def cell(self, shift: int = 0) -> Column:
         return F.floor((F.col(self.name) + shift) / self.cell_size)
 
     def extent(self) -> list[Column]:
@@ -57,13 +58,14 @@ def find_contacts(
     and animals that merely share a cell cause no pairs to be shuffled.
     """
     max_micros = round(max_minutes * utc.MICROS_PER_MINUTE)
+    metres = [F.floor(km * 1_000).cast("int") for km in geo.cartesian_km(("lat", "lon"))]
     points = fixes.select(
         *same,
         F.struct(*ANIMAL).alias("animal"),
         F.unix_micros("fix_time").alias("time"),
         F.col("location_lat").alias("lat"),
         F.col("location_long").alias("lon"),
-    ).withColumns(dict(zip("xyz", geo.cartesian_km(("lat", "lon")))))
+    ).withColumns(dict(zip("xyz", metres)))
     axes = _grid_axes(max_km, max_micros)
     residents = points.withColumn("cell", F.xxhash64(*same, *[axis.cell() for axis in axes]))
     boxes = residents.groupBy("cell", F.col("animal").alias("other_animal")).agg(
@@ -91,7 +93,7 @@ def find_contacts(
 
 def _grid_axes(max_km: float, max_micros: int) -> list[_Axis]:
     # A chord is never longer than its arc, so the same reach holds along each axis in space.
-    reach = max_km + _SLACK_KM
+    reach = math.ceil(max_km * 1_000) + _SLACK_METRES
     space = [_Axis(name, reach, reach, reach * _SPACE_CELL) for name in "xyz"]
     # A fix only looks forward in time, because the earlier fix of a pair is the one that finds it.
     return [*space, _Axis("time", 0, max_micros, max(1, max_micros) * _TIME_CELL)]

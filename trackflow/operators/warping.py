@@ -1,26 +1,14 @@
 """Dynamic time warping (DTW) of many tracks against their templates.
 
 Ordinary tracks fit into one array each and are scored in batches. A longer track is a series of
-such arrays. It is divided into stretches, which tasks stream through at the same time:
-
-* the first stretch is swept forwards from the track's start, the last one backwards from its end;
-* a stretch in between does not know where the path enters it, so it yields the cheapest cost from
-  every entry column to every exit column;
-* chaining these small results in the (min, +) algebra gives the exact distance.
-
-A row in between costs about half a template length times more than one at an end, so those
-stretches are shorter by that factor, and are used only where spare cores make them pay.
+such arrays, which ``long_tracks`` shares out among several tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby
-from operator import attrgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +16,7 @@ from pyspark.sql import functions as F
 from trackflow.functions import ColumnOrName
 from trackflow.kernels import warping
 from trackflow.kernels.ragged import Ragged, to_lists
-from trackflow.operators.joins import broadcast_if_small
+from trackflow.operators.long_tracks import warp_long_tracks
 from trackflow.operators.windows import SlicedWindow
 from trackflow.session import GROUP_ROWS, materialize
 
@@ -89,7 +77,7 @@ class PackedTracks:
     def without(self, unwanted: DataFrame) -> PackedTracks:
         return replace(self, blocks=self.blocks.join(unwanted, list(self.keys), "left_anti"))
 
-    def warp(self, templates: DataFrame, max_template_length: int) -> DataFrame:
+    def warp(self, templates: DataFrame) -> DataFrame:
         """The ``dtw_distance`` from every track to each of its templates.
 
         ``templates`` is a ``lookup`` with some of the keys, the array ``template`` and its
@@ -104,104 +92,7 @@ class PackedTracks:
         scores = scores.drop("block", "template")
         if not self.has_long_tracks:
             return scores
-        long_scores = self._warp_long(pairs.where(~is_whole).drop("block"), max_template_length)
+        long_pairs = pairs.where(~is_whole).drop("block")
+        long_scores = warp_long_tracks(self.blocks, long_pairs, self.keys)
         # The small shuffle makes the short tracks a stage that runs beside the long ones.
         return scores.repartition(*self.keys).unionByName(long_scores)
-
-    def _warp_long(self, pairs: DataFrame, max_template_length: int) -> DataFrame:
-        cores = pairs.sparkSession.sparkContext.defaultParallelism
-        pairs = materialize(pairs.withColumn("pair", F.monotonically_increasing_id()))
-        pair_count, point_count = pairs.agg(F.count("*"), F.sum("n_fixes")).first()
-        fair_cores = F.floor(F.col("n_fixes") * cores / (point_count or 1))
-        tasks = cores + 2 * pair_count
-        stretches = broadcast_if_small(_stretches(pairs, fair_cores), tasks, max_template_length)
-
-        # Consecutive task numbers keep the stretches of one track apart, which hashing would not.
-        task = F.pmod(F.hash("pair") + F.col("stretch"), tasks).cast("int")
-        crossed = (
-            _cut_to_stretch(self.blocks.drop("n_fixes").join(stretches, list(self.keys)))
-            .repartitionById(tasks, task)
-            .sortWithinPartitions("pair", "stretch", "first_i")
-            .mapInPandas(_cross, "pair long, stretch long, is_last boolean, costs array<double>")
-        )
-        distances = (
-            crossed.repartition("pair")
-            .sortWithinPartitions("pair", "stretch")
-            .mapInPandas(_chain, "pair long, dtw_distance double")
-        )
-        return pairs.join(distances, "pair", "left").drop("pair", "template")
-
-
-def _stretches(pairs: DataFrame, cores: Column) -> DataFrame:
-    """Divide each track into stretches of equal work, from row ``start`` to before ``stop``."""
-    length, end_share = F.col("n_fixes"), F.size("template") / 2 + 1
-    inner_count = F.when(cores - 2 >= end_share / 2, cores - 2).otherwise(0)
-
-    def end_of(stretch: Column) -> Column:
-        row = F.floor(length * (end_share + stretch) / (2 * end_share + inner_count))
-        return F.greatest(F.lit(1), F.least(length - 1, row))
-
-    stretch, is_last = F.col("stretch"), F.col("stretch") > inner_count
-    return (
-        pairs.where(F.size("template") > 0)
-        .withColumn("stretch", F.explode(F.sequence(F.lit(0), inner_count + 1)))
-        .withColumn("is_last", is_last)
-        .withColumn("start", F.when(stretch == 0, 0).otherwise(end_of(stretch - 1)))
-        .withColumn("stop", F.when(is_last, length).otherwise(end_of(stretch)))
-    )
-
-
-def _cut_to_stretch(blocks: DataFrame) -> DataFrame:
-    """Keep what each block shares with its stretch, mirrored if that is the last one."""
-    first = F.greatest("first_i", "start")
-    stop = F.least(F.col("first_i") + F.size("block"), "stop")
-    skipped = (first - F.col("first_i")).cast("int")
-    shared = F.slice("block", skipped + 1, (stop - first).cast("int"))
-
-    def mirrored(values: Column) -> Column:
-        return F.when(F.col("is_last"), F.reverse(values)).otherwise(values)
-
-    return blocks.where(first < stop).select(
-        "pair",
-        "stretch",
-        "is_last",
-        "n_fixes",
-        "dtw_window",
-        F.when(F.col("is_last"), F.col("n_fixes") - stop).otherwise(first).alias("first_i"),
-        mirrored(shared).alias("block"),
-        mirrored(F.col("template")).alias("template"),
-    )
-
-
-def _rows(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
-    for frame in frames:
-        yield from frame.itertuples()
-
-
-def _cross(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Stream each stretch's blocks into the costs of getting from its top to its bottom row."""
-    for key, blocks in groupby(_rows(frames), attrgetter("pair", "stretch", "is_last")):
-        costs = None
-        for row in blocks:
-            width = len(row.template)
-            if costs is not None:
-                entry = warping.step_down(costs)
-            elif row.first_i == 0:
-                entry = warping.corner_entry(width)
-            else:
-                entry = warping.every_entry(width)
-            bounds = warping.band(row.n_fixes, width, row.dtw_window)
-            costs = warping.sweep(entry, row.block, row.template, row.first_i, bounds)
-        yield pd.DataFrame([(*key, costs.ravel())])
-
-
-def _chain(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Carry the cheapest costs through a track's stretches until they meet the mirrored last."""
-    for pair, stretches in groupby(_rows(frames), attrgetter("pair")):
-        reached = next(stretches).costs[None, :]
-        for stretch in stretches:
-            entry = warping.step_down(reached)
-            if stretch.is_last:
-                yield pd.DataFrame([(pair, np.sqrt(np.min(entry + stretch.costs[::-1])))])
-            else:
-                reached = (entry.T + stretch.costs.reshape(entry.size, -1)).min(0, keepdims=True)

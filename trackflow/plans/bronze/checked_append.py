@@ -7,8 +7,8 @@ from trackflow.functions.records import json_records
 from trackflow.operators.groups import first_per_key
 from trackflow.operators.joins import lookup
 from trackflow.session import materialize, scratch_folder
-from trackflow.sources.archive import explode_records
 from trackflow.sources.dataset import load
+from trackflow.sources.json_arrays import explode_records
 from trackflow.sources.tables import VersionedTable
 
 

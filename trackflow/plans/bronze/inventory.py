@@ -10,14 +10,9 @@ from trackflow.operators.joins import lookup
 from trackflow.operators.windows import SlicedWindow
 from trackflow.plans.bronze.source import catalog_species, core_columns
 from trackflow.session import materialize, scratch_folder
-from trackflow.sources.archive import (
-    RawArchive,
-    explode_records,
-    restore_archive,
-    unreadable,
-    with_key_parts,
-)
+from trackflow.sources.archive import RawArchive, restore_archive, with_key_parts
 from trackflow.sources.dataset import load
+from trackflow.sources.json_arrays import explode_records
 from trackflow.sources.tables import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -48,15 +43,14 @@ def list_newest_objects(objects: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def read_archive(archive: RawArchive, problems: VersionedTable) -> DataFrame:
     """Every record of the archive with its origin. Unreadable files are listed in ``problems``."""
-    objects = archive.objects()
-    problems.overwrite(unreadable(objects).select("object_key", *_LANDING_DAY))
+    files, records = archive.contents()
+    problems.overwrite(files.where(~F.col("is_readable")).select("object_key", *_LANDING_DAY))
     if skipped := problems.read().count():
         logger.warning("Skipped %d unreadable files; they are listed in %s", skipped, problems.root)
 
     columns = core_columns()
     columns["ground_speed"] = parse_number(columns["ground_speed"])
-    records = explode_records(objects).withColumns(columns)
-    return records.select("object_key", "record_no", *_LANDING_DAY, *columns)
+    return records.withColumns(columns).select("object_key", "record_no", *_LANDING_DAY, *columns)
 
 
 def profile_fields(objects: DataFrame) -> DataFrame:

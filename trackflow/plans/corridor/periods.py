@@ -42,8 +42,7 @@ def score_weeks(fixes: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFra
         lambda: PackedTracks.of(points, window, scoring.coordinate, scoring.min_fixes),
         lambda: _weekly_templates(weeks, build_corridor(fixes, {"median": scoring.coordinate})),
     )
-    scores = tracks.warp(templates, _DAYS_PER_WEEK)
-    flagged = flag_anomalies(scores, ["species", "week_start"], scoring.deviations)
+    flagged = flag_anomalies(tracks.warp(templates), ["species", "week_start"], scoring.deviations)
     return flagged.select(*ANIMAL_WEEK, *_VERDICT)
 
 

@@ -92,7 +92,7 @@ def score_animals(
         lambda: fold_tracks(fixes, scoring, population),
         lambda: corridor_templates(fixes, scoring, population, windows),
     )
-    return tracks.warp(templates, utc.MAX_DAYS_OF_YEAR)
+    return tracks.warp(templates)
 
 
 def score_statistics(

@@ -86,8 +86,7 @@ def score_against_others(fixes: DataFrame, scoring: Scoring = DEFAULT_SCORING) -
         lambda: fold_tracks(fixes, scoring),
         lambda: corridors_without_self(fixes, scoring),
     )
-    scores = tracks.warp(templates, utc.MAX_DAYS_OF_YEAR)
-    return scores.select(*ANIMAL, "n_fixes", "corridor_days", "dtw_distance")
+    return tracks.warp(templates).select(*ANIMAL, "n_fixes", "corridor_days", "dtw_distance")
 
 
 def peel_anomalies(
@@ -100,7 +99,7 @@ def peel_anomalies(
     all_tracks = fold_tracks(fixes, scoring)
     remaining, tracks, verdicts = fixes, all_tracks, None
     for pass_no in range(1, max_passes + 1):
-        scores = tracks.warp(corridor_templates(remaining, scoring), utc.MAX_DAYS_OF_YEAR)
+        scores = tracks.warp(corridor_templates(remaining, scoring))
         judged = flag_anomalies(scores, ["species"], scoring.deviations).select(
             *ANIMAL, F.lit(pass_no).alias("last_round"), *_VERDICT
         )

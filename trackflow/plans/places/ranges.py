@@ -12,7 +12,7 @@ from trackflow.operators.quantiles import exact_medians
 from trackflow.operators.shapes import convex_hull, ring_area
 from trackflow.operators.windows import SlicedWindow
 from trackflow.plans.fixes import named
-from trackflow.session import GROUP_ROWS
+from trackflow.session import GROUP_ROWS, materialize_table
 from trackflow.sources.dataset import load
 
 _ANIMAL_MONTH = [*ANIMAL, "month_start"]
@@ -31,7 +31,8 @@ def monthly_ranges(fixes: DataFrame, min_fixes: int = 10, drop_one_in: int = 20)
     large = LargeGroups.find(points, _ANIMAL_MONTH)
     months = _trim_whole(large.rows_outside(points), drop_one_in)
     if large.count:
-        months = months.unionByName(_trim_in_pieces(large.rows_in(points), drop_one_in))
+        dense = materialize_table(large.rows_in(points))
+        months = months.unionByName(_trim_in_pieces(dense, drop_one_in))
     return (
         months.where(F.col("fix_count") >= min_fixes)
         .withColumn("outline", convex_hull("enclosed"))

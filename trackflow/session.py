@@ -33,6 +33,10 @@ class Limit:
 GROUP_ROWS = Limit("spark.trackflow.groupRows", 50_000)
 # Rows handed to one NumPy task.
 TASK_ROWS = Limit("spark.trackflow.taskRows", 2_000_000)
+# Points of one track that a task warps alone while other cores are idle.
+SWEEP_ROWS = Limit("spark.trackflow.sweepRows", 20_000_000)
+# Size up to which a JSON array file is read by one task.
+FILE_BYTES = Limit("spark.trackflow.fileBytes", 32 * 1024 * 1024)
 # Size up to which the smaller side of a join is broadcast.
 BROADCAST_BYTES = Limit("spark.trackflow.broadcastBytes", 64 * 1024 * 1024)
 
@@ -85,7 +89,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize`` but as Parquet, for results about as large as the fixes themselves."""
+    """Like ``materialize`` but as Parquet, for results about as large as the fixes themselves.
+
+    Long loops need it too. A checkpoint inherits the planner's size estimate, and if every pass
+    joins two tables from the last, that number soon has too many digits to compute with.
+    """
     spark = rows.sparkSession
     path = scratch_folder(spark, "intermediate")
     rows.write.parquet(path)

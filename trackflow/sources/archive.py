@@ -14,16 +14,17 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.functions.records import holds_json_records, json_records
+from trackflow.functions.records import holds_json_records
 from trackflow.session import scratch_folder
 from trackflow.sources.dataset import load
 from trackflow.sources.folders import Folder
+from trackflow.sources.json_arrays import JsonArrays, read_json_arrays
 from trackflow.sources.landing import NewestDays
 
 _OBJECT_KEY = r"\A(?!\.\.?/)([^/]+)/(\d{4}/\d\d/\d\d)/raw_(\d{6})(?:_(\d+))?\.json\z"
 _DAY_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 _FILES = "raw_[0-9][0-9][0-9][0-9][0-9][0-9]{,_[0-9]*}.json"
-_READ_OPTIONS = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": _FILES}
+_READ_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": _FILES}
 
 
 def _key_part(group: int) -> Column:
@@ -42,13 +43,6 @@ def with_key_parts(objects: DataFrame) -> DataFrame:
     return objects.withColumns(parts).where(F.col("landing_date").isNotNull())
 
 
-def explode_records(objects: DataFrame) -> DataFrame:
-    """One row per record of each readable object, with ``record_no`` and the map ``fields``."""
-    records = F.posexplode(json_records("payload")).alias("record_no", "fields")
-    exploded = objects.select("*", records).drop("payload")
-    return exploded.withColumn("record_no", F.col("record_no").cast("long") + 1)
-
-
 def unreadable(objects: DataFrame) -> DataFrame:
     """The objects that are not a JSON array of objects, such as cut-off uploads."""
     return objects.where(~holds_json_records("payload"))
@@ -56,19 +50,20 @@ def unreadable(objects: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RawArchive:
-    """The archive under ``root``. A JSON array cannot be split, so each file is read as one row."""
+    """The archive under ``root``."""
 
     spark: SparkSession
     root: str
 
-    def objects(self) -> DataFrame:
-        """Every file as ``object_key`` and ``payload``, with the parts of its key."""
+    def contents(self) -> JsonArrays:
+        """Every file and every record, each with its ``object_key`` and the parts of that key."""
         return self._read([self._folder])
 
     def stream_objects(self, files_per_batch: int) -> DataFrame:
-        """``objects`` as a stream that picks up files as they land."""
+        """Files as they land, each whole in a ``payload`` beside the parts of its key."""
         reader = self.spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
-        return _as_objects(reader.load(self._folder.pattern, **_READ_OPTIONS))
+        files = reader.load(self._folder.pattern, wholetext=True, **_READ_OPTIONS)
+        return _with_key(files.select("_metadata.file_path", F.col("value").alias("payload")))
 
     def newest_days(self, species: Sequence[str]) -> NewestDays:
         """Each species' newest day. Folder listings find it, so older files are never opened."""
@@ -82,12 +77,11 @@ class RawArchive:
                     folders.append(folder)
                     break
 
-        objects = self._read(folders)
-        readable = objects.where(holds_json_records("payload"))
+        files, records = self._read(folders)
         # Counting against the listing also catches files of zero bytes, which Spark skips.
-        readable_counts = dict(readable.groupBy("species").count().collect())
+        readable_counts = dict(files.where("is_readable").groupBy("species").count().collect())
         broken = {label for label in days if readable_counts.get(label) != file_counts[label]}
-        records = explode_records(objects.where(~F.col("species").isin(list(broken))))
+        records = records.where(~F.col("species").isin(list(broken)))
         return NewestDays(records, [F.desc("object_key"), F.asc("record_no")], days, broken)
 
     def put(self, objects: DataFrame) -> None:
@@ -115,19 +109,23 @@ class RawArchive:
         well_named = with_key_parts(objects).select("object_key", "payload")
         well_named.mapInArrow(write_files, "object_key string").count()
 
-    def _read(self, folders: Sequence[Folder]) -> DataFrame:
-        paths = [folder.pattern for folder in folders]
-        return _as_objects(self.spark.read.load(paths, format="text", **_READ_OPTIONS))
+    def _read(self, folders: Sequence[Folder]) -> JsonArrays:
+        def read_text(**options) -> DataFrame:
+            paths = [folder.pattern for folder in folders]
+            return self.spark.read.load(paths, format="text", **_READ_OPTIONS, **options)
+
+        return read_json_arrays(read_text, describe=_with_key)
 
     @property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.root)
 
 
-def _as_objects(files: DataFrame) -> DataFrame:
-    encoded_key = F.substring_index(F.col("_metadata.file_path"), "/", -5)
+def _with_key(rows: DataFrame) -> DataFrame:
+    """Add the key that ``file_path`` ends in, and the parts of that key."""
+    encoded_key = F.substring_index("file_path", "/", -5)
     key = F.url_decode(F.replace(encoded_key, F.lit("+"), F.lit("%2B")))
-    return with_key_parts(files.select(key.alias("object_key"), F.col("value").alias("payload")))
+    return with_key_parts(rows.withColumn("object_key", key))
 
 
 def restore_archive(spark: SparkSession, data_dir: str) -> RawArchive:

@@ -6,20 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.operators.joins import lookup
-from trackflow.operators.windows import SlicedWindow
-from trackflow.session import local_frame, materialize, materialize_table
+from trackflow.session import local_frame
 from trackflow.sources.dataset import SCHEMAS
-
-_FILE = ("species", "file")
+from trackflow.sources.text_files import line_origin, number_lines
 
 
 def read_export_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Read each species' exports, given as a file, folder or pattern, into ``export_lines`` form.
 
-    Spark's CSV reader binds columns by position even when headers differ, and forgets line order.
-    Here a large file is still read by many tasks; its lines are numbered from the sizes of its
-    splits, without a shuffle. ``export_id`` follows the order of the file names.
+    Spark's CSV reader would bind columns by position even when headers differ. ``export_id``
+    follows the order of the species and file names.
     """
     if not paths:
         return local_frame(spark, [], SCHEMAS["export_lines"])
@@ -27,21 +23,10 @@ def read_export_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFram
         spark.read.text(path).select(
             F.lit(species).alias("species"),
             F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
+            *line_origin(),
         )
         for species, path in paths.items()
     ]
-    # Positions depend on how splits are packed into tasks, so they are fixed before being reused.
-    lines = materialize_table(reduce(DataFrame.unionByName, files))
-    extent = F.min("position").alias("start"), F.count("*").alias("n")
-    splits = materialize(lines.groupBy(*_FILE, "split").agg(*extent))
-
-    names = splits.select(*_FILE).distinct()
-    ids = SlicedWindow.fit(names, [], F.struct(*_FILE)).with_row_number(names, "export_id")
-    ends = SlicedWindow.fit(splits, _FILE, "split").with_running_sums(splits, last_line=F.col("n"))
-    line_no = F.col("last_line") - F.col("n") + F.col("position") - F.col("start") + 1
-    return lines.join(lookup(ends.join(ids, list(_FILE))), [*_FILE, "split"]).select(
-        "export_id", line_no.alias("line_no"), "species", "line_text"
-    )
+    lines = number_lines(reduce(DataFrame.unionByName, files), ["species", "file"])
+    return lines.select(F.col("file_no").alias("export_id"), "line_no", "species", "line_text")

@@ -8,8 +8,9 @@ from trackflow.operators.groups import first_per_key
 from trackflow.plans.bronze.source import core_columns
 from trackflow.plans.silver.cleaning import CLEAN_COLUMNS, complete_records
 from trackflow.session import concurrently, local_frame, scratch_folder
-from trackflow.sources.archive import explode_records, restore_archive, unreadable
+from trackflow.sources.archive import restore_archive, unreadable
 from trackflow.sources.dataset import SCHEMAS, load
+from trackflow.sources.json_arrays import explode_records
 from trackflow.sources.tables import UpsertTable, VersionedTable
 from trackflow.streaming.job import StreamingJob
 
