@@ -64,12 +64,14 @@ def test_live_sources_are_fetched_by_the_tasks(spark, awkward_dir, tmp_path):
 
     export = tmp_path / "export.csv"
     export.write_text("﻿location-lat,location-long\r\n1,2\r\n3,\r\n", encoding="utf-8")
-    inputs = Inputs(spark, awkward_dir, service, {"swan": str(export)})
+    export_paths = {"swan": str(export), "tern": str(tmp_path / "absent-*.csv")}
+    inputs = Inputs(spark, awkward_dir, service, export_paths)
     outcomes = run_ingest(inputs, str(tmp_path / "bronze"), at())
     assert {
         ("crane", None, 5),
         ("heron", "http_error", 0),
         ("swan", None, 1),
+        ("tern", "missing_file", 0),
         ("godwit", "no_data", 0),
     } <= set(tuples(outcomes, "species", "error_code", "record_count"))
 

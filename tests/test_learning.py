@@ -162,3 +162,17 @@ def test_planted_oddities_are_found_with_their_cause(spark):
         "eastern": "east_offset_deg",
         "early": "days_ahead",
     }
+
+
+def test_a_second_flyway_is_normal_but_the_gap_between_two_is_not(spark):
+    days = range(0, 365, 7)
+    rows = migrant("between", days, east=6) + migrant("beyond", days, east=19)
+    for n in range(30):
+        rows += migrant(str(n), days, north=n % 5 / 5, east=12 * (n % 3 == 0) + n % 7 / 10)
+    found = oddities.score_oddity(clean(spark, rows))
+    assert dict(tuples(found.where("is_anomaly"), "individual_id", "main_cause")) == {
+        "between": "east_offset_deg",
+        "beyond": "east_offset_deg",
+    }
+    members = found.where("NOT is_anomaly").groupBy("flyway_no").count()
+    assert dict(tuples(members)) == {1: 20, 2: 10}

@@ -15,7 +15,7 @@ from trackflow.plans.gold.quality import QualityGateError, enforce_gate
 from trackflow.plans.silver.cleaning import clean_records, landing_order
 from trackflow.plans.silver.merge import merge_feed
 from trackflow.plans.silver.refresh import refresh_clean_table
-from trackflow.plans.silver.table import clean_table, scratch_clean_table
+from trackflow.plans.silver.table import adopt_tables, clean_table, scratch_clean_table
 from trackflow.sources.archive import RawArchive
 from trackflow.sources.dataset import load
 
@@ -62,6 +62,16 @@ def test_sightings_combine_tables_with_different_optional_columns(spark):
     assert dict(tuples(by_name_alone, "species", "displacement")) == {"crane": None, "kite": 2}
 
 
+def test_adopted_tables_may_differ_in_their_columns(spark):
+    cranes = clean(spark, [fix("007", at(), 1, speed=2.0, taxon="grus")])
+    kites = clean(spark, [fix("k", at(days=1), 3, species="kite")]).drop("taxon", "ground_speed")
+    kites = kites.withColumnRenamed("fix_time", "timestamp").withColumn("tag.id", F.lit(5))
+    assert sorted(tuples(adopt_tables(cranes, kites))) == [
+        (*fix("007", at(), 1, speed=2.0, taxon="grus"), []),
+        (*fix("k", at(days=1), 3, species="kite"), [("tag.id", "5")]),
+    ]
+
+
 def test_a_refresh_reads_only_the_newest_day_and_passes_extra_fields_on(spark, tmp_path):
     record = made_up.raw_record("007", "2024-05-01 12:00:00", tag_id=5, individual_id=1)
     files = {

@@ -128,6 +128,8 @@ def test_the_stages_run_one_by_one_from_the_command_line(spark, awkward_dir, tmp
     for command in (["ingest", *data], ["clean", *data], ["model", *data], ["score"], ["alert"]):
         assert cli.main(command + root) == 0
     assert "Alert: 12.5% of the animals (1)" in capsys.readouterr().out
+    assert cli.main(["sql", "SELECT upper(max(species)) FROM weekly_report", *root]) == 0
+    assert "GODWIT" in capsys.readouterr().out
 
     # The feed brings a species that the catalog does not know.
     assert cli.main(["merge", *data, *root]) == 0
@@ -140,7 +142,7 @@ def test_live_jobs_and_queries_run_from_the_command_line(spark, awkward_dir, tmp
     common = ["--root", storage.root, "--data", awkward_dir]
     load(spark, awkward_dir, "fix_feed").write.parquet(inbox)
     for _ in range(3):
-        storage.clean.overwrite(load(spark, awkward_dir, "silver_fixes"))
+        assert cli.main(["adopt", f"{awkward_dir}/silver_fixes.parquet", *common[:2]]) == 0
 
     shown = {"sessions": "session_end", "alerts": "corridor_low", "quality": "late_fixes"}
     for job, column in shown.items():

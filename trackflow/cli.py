@@ -22,6 +22,7 @@ from trackflow.plans.runs.storage import Storage
 from trackflow.plans.runs.weekly import STAGES, WeeklyRun
 from trackflow.plans.silver.merge import merge_feed
 from trackflow.plans.silver.refresh import refresh_clean_table
+from trackflow.plans.silver.table import adopt_tables
 from trackflow.queries import ready_made_queries
 from trackflow.session import build_session
 from trackflow.sources.archive import RawArchive
@@ -81,6 +82,13 @@ def clean(storage: Storage, args: argparse.Namespace) -> DataFrame:
     return refresh_clean_table(raw, storage.clean, _species(storage, args), args.date)
 
 
+def adopt(storage: Storage, args: argparse.Namespace) -> DataFrame:
+    """Take over existing clean tables, replacing the stored rows of their species."""
+    tables = [storage.spark.read.load(path, format=args.format) for path in args.tables]
+    storage.clean.replace_partitions(adopt_tables(*tables))
+    return storage.clean.read().groupBy("species").count()
+
+
 def merge(storage: Storage, args: argparse.Namespace) -> DataFrame:
     """Merge the feed of new, late and corrected fixes into the clean table."""
     feed = load(storage.spark, args.data, "fix_feed")
@@ -142,6 +150,12 @@ def query(storage: Storage, args: argparse.Namespace) -> DataFrame:
     return result.read()
 
 
+def sql(storage: Storage, args: argparse.Namespace) -> DataFrame:
+    """Run a SQL query on the models: sightings, movements and weekly_report."""
+    storage.gold.publish(storage.clean.read())
+    return storage.spark.sql(args.statement)
+
+
 def obsolete(storage: Storage, args: argparse.Namespace) -> None:
     """List the folders that only old versions of the clean table and the models still use."""
     for table in (storage.clean, storage.gold.movements, storage.gold.weekly_report):
@@ -206,6 +220,10 @@ def _parser() -> argparse.ArgumentParser:
     subcommand(merge, _add_data_option, _add_date_option)
     subcommand(dashboard)
 
+    parser = subcommand(adopt)
+    parser.add_argument("tables", nargs="+", metavar="PATH")
+    parser.add_argument("--format", default="parquet", help="any source that Spark can read")
+
     parser = subcommand(stream)
     _add_data_option(parser, required=False)
     parser.add_argument("job", choices=[*_PLAIN_LIVE_JOBS, "alerts", "quality"])
@@ -215,6 +233,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = subcommand(query, _add_data_option)
     parser.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME")
+    subcommand(sql).add_argument("statement")
     subcommand(obsolete).add_argument("--keep-versions", type=int, default=2)
     return main_parser
 

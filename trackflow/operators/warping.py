@@ -95,4 +95,4 @@ class PackedTracks:
         long_pairs = pairs.where(~is_whole).drop("block")
         long_scores = warp_long_tracks(self.blocks, long_pairs, self.keys)
         # The small shuffle makes the short tracks a stage that runs beside the long ones.
-        return scores.repartition(*self.keys).unionByName(long_scores)
+        return long_scores.unionByName(scores.repartition(*self.keys))

@@ -13,7 +13,7 @@ from trackflow.plans.bronze.exports import export_source
 from trackflow.plans.bronze.responses import plan_requests, web_service_source
 from trackflow.plans.bronze.source import Source, core_columns
 from trackflow.session import concurrently, local_frame, scratch_folder
-from trackflow.sources.csv_files import read_export_lines
+from trackflow.sources.csv_files import is_present, read_export_lines
 from trackflow.sources.dataset import SOURCES_CAPTURED_AT, load
 from trackflow.sources.landing import LandingZone
 from trackflow.sources.web_service import Transport, fetch_responses
@@ -52,7 +52,14 @@ class Inputs:
     def exports(self) -> Source:
         if self.export_paths is None:
             return export_source(self.catalog, load(self.spark, self.data_dir, "export_lines"))
-        return export_source(self.catalog, read_export_lines(self.spark, self.export_paths))
+        present = {
+            species: path
+            for species, path in self.export_paths.items()
+            if is_present(self.spark, path)
+        }
+        missing = {species: "missing_file" for species in self.export_paths.keys() - present.keys()}
+        records, errors = export_source(self.catalog, read_export_lines(self.spark, present))
+        return Source(records, errors | missing)
 
 
 def run_ingest(
@@ -71,7 +78,8 @@ def run_ingest(
     errors = {species: code for source in sources for species, code in source.errors.items()}
 
     outcomes = []
-    for species, kind in inputs.catalog.where(F.col("source_kind").isin(*kinds)).collect():
+    is_left_out = F.col("source_kind").isin([kind for kind in readers if kind not in kinds])
+    for species, kind in inputs.catalog.where(~is_left_out).collect():
         if species in counts:
             logger.info("Landed %d records of %s", counts[species], species)
             outcomes.append((species, kind, "success", None, counts[species], paths[species]))

@@ -1,8 +1,9 @@
 """A second opinion on anomalies, which also sees longitude, timing and pace, and names the cause.
 
 Each animal is reduced to four traits, measured against what is normal for its species in the same
-weeks of the year. How much those traits normally vary is learned from the species' quartiles, which
-the strays themselves hardly move.
+weeks of the year. Many species travel on several parallel flyways, so those are found first, and an
+animal's longitude is judged by the nearest one. How much the traits normally vary is learned from
+the species' quartiles, which the strays themselves hardly move.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,6 +25,8 @@ TRAITS = {"north_offset_deg": 0.5, "east_offset_deg": 0.5, "days_ahead": 3.0, "l
 _NORMAL_IQR = 1.349
 # In squared degrees per day: damps the timing of animals that were never seen on migration.
 _TIMING_RIDGE = 0.05
+# A flyway is a band of this many half degrees of longitude on either side of its middle.
+_FLYWAY_HALF_WIDTH = 3
 _SEASON = ["species", "week_of_year"]
 # Medians of a longitude's sine and cosine stay meaningful across the antimeridian.
 _PLACE = {name: name for name in ("lat", "lon_sin", "lon_cos")}
@@ -85,12 +88,57 @@ def measure_traits(fixes: DataFrame, min_weeks: int = 4) -> DataFrame:
     )
 
 
+def learn_flyways(animals: DataFrame, min_share: float = 0.1) -> DataFrame:
+    """Each species' ``flyways`` from west to east, as an array of offsets in longitude.
+
+    They are the peaks of the animals' histogram that hold two animals and ``min_share`` of all. The
+    highest peak always counts. A histogram has at most 720 bins, so windows over it are safe.
+    """
+    bins = animals.groupBy("species", F.floor(2 * F.col("east_offset_deg")).alias("bin")).agg(
+        F.count("*").alias("animals"), F.sum("east_offset_deg").alias("offsets")
+    )
+    species = Window.partitionBy("species")
+    band, overlapping_bands = (
+        species.orderBy("bin").rangeBetween(-reach, reach)
+        for reach in (_FLYWAY_HALF_WIDTH, 2 * _FLYWAY_HALF_WIDTH)
+    )
+    traffic, height = F.col("traffic"), F.struct("traffic", "animals", "bin")
+    enough = F.greatest(F.lit(2), min_share * F.sum("animals").over(species))
+    is_flyway = (height == F.max(height).over(overlapping_bands)) & (
+        (traffic >= enough) | (height == F.max(height).over(species))
+    )
+    return (
+        bins.withColumn("traffic", F.sum("animals").over(band))
+        .withColumn("middle", F.sum("offsets").over(band) / traffic)
+        .withColumn("is_flyway", is_flyway)
+        .where("is_flyway")
+        .groupBy("species")
+        .agg(F.sort_array(F.collect_list("middle")).alias("flyways"))
+    )
+
+
+def _beside_nearest_flyway(animals: DataFrame) -> DataFrame:
+    """Add ``flyway_no``, and measure ``east_offset_deg`` from that flyway."""
+
+    def candidate(middle: Column, index: Column) -> Column:
+        offset = F.col("east_offset_deg") - middle
+        return F.struct(F.abs(offset).alias("away"), index.alias("index"), offset.alias("offset"))
+
+    return (
+        animals.join(lookup(learn_flyways(animals)), "species")
+        .withColumn("nearest", F.array_min(F.transform("flyways", candidate)))
+        .withColumn("east_offset_deg", F.col("nearest.offset"))
+        .withColumn("flyway_no", F.col("nearest.index") + 1)
+        .drop("flyways", "nearest")
+    )
+
+
 def score_oddity(fixes: DataFrame, threshold: float = 5.0, min_animals: int = 6) -> DataFrame:
     """Each animal's distance from its species' typical traits, in robust standard deviations.
 
     A species needs ``min_animals`` before any of them can be called an anomaly.
     """
-    animals = materialize(measure_traits(fixes))
+    animals = _beside_nearest_flyway(materialize(measure_traits(fixes)))
     quartiles = {f"{t}_q{q}": Quantile(t, q / 4) for t in TRAITS for q in (1, 2, 3)}
     usual = lookup(exact_quantiles(animals, ["species"], quartiles, "animals"), len(quartiles))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trackflow.plans.bronze.source import catalog_species, core_columns, extra_fields
 from trackflow.plans.silver.cleaning import clean_records
-from trackflow.plans.silver.table import scratch_clean_table
+from trackflow.plans.silver.table import EXTRAS, adopt_tables, scratch_clean_table
 from trackflow.session import concurrently, local_frame
 from trackflow.sources.archive import RawArchive, restore_archive
 from trackflow.sources.dataset import ARCHIVE_CAPTURED_ON, load
@@ -18,9 +18,6 @@ from trackflow.sources.tables import VersionedTable
 
 logger = logging.getLogger(__name__)
 
-# Source columns without a column of their own pass through in this map.
-EXTRAS = "extra_fields"
-
 _OUTCOME_SCHEMA = (
     "species string, status string, error_code string, landing_date date, is_new boolean"
 )
@@ -73,8 +70,7 @@ def _with_table_state(outcomes: DataFrame, stored: DataFrame) -> DataFrame:
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored clean table from the raw archive and report on every catalog species."""
-    no_extras = F.lit(None).cast("map<string,string>")
-    stored = load(spark, data_dir, "silver_fixes").withColumn(EXTRAS, no_extras)
+    stored = adopt_tables(load(spark, data_dir, "silver_fixes"))
     species = catalog_species(load(spark, data_dir, "species_catalog"))
     table, archive = concurrently(
         spark, lambda: scratch_clean_table(stored), lambda: restore_archive(spark, data_dir)

@@ -6,17 +6,22 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trackflow.keys import ANIMAL, FIX
 from trackflow.operators.joins import join_null_safe
 from trackflow.plans.fixes import POSITION
 from trackflow.plans.silver.cleaning import clean_fixes
 from trackflow.session import concurrently, scratch_folder
-from trackflow.sources.dataset import load
+from trackflow.sources.dataset import SCHEMAS, load
 from trackflow.sources.tables import VersionedTable
 
 # A fix counts as changed when one of these differs.
 MEASUREMENTS = (*POSITION, "ground_speed")
+# Source columns without a column of their own pass through in this map.
+EXTRAS = "extra_fields"
+
+_OPTIONAL_COLUMNS = ("ground_speed", "taxon")
 
 
 def clean_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -26,6 +31,27 @@ def clean_table(spark: SparkSession, root: str) -> VersionedTable:
     )
 
 
+def adopt_tables(*tables: DataFrame) -> DataFrame:
+    """Fixes that were cleaned elsewhere, perhaps one table per species, as rows of the clean table.
+
+    The time may be called ``timestamp``, optional columns may be absent, and any further columns
+    are kept as text in the map of extra fields.
+    """
+    schema = StructType.fromDDL(SCHEMAS["silver_fixes"])
+
+    def conformed(fixes: DataFrame) -> DataFrame:
+        fixes = fixes.withColumnRenamed("timestamp", "fix_time").withColumns(
+            {name: F.lit(None) for name in _OPTIONAL_COLUMNS if name not in fixes.columns}
+        )
+        further = [name for name in fixes.columns if name not in schema.names]
+        texts = F.array(*[F.col(f"`{name}`").cast("string") for name in further])
+        extras = F.map_from_arrays(F.lit(further), texts).cast("map<string,string>")
+        typed = [F.col(field.name).cast(field.dataType) for field in schema]
+        return fixes.select(*typed, extras.alias(EXTRAS))
+
+    return reduce(DataFrame.unionByName, map(conformed, tables))
+
+
 def scratch_clean_table(fixes: DataFrame) -> VersionedTable:
     """A clean table in a scratch folder that starts out with ``fixes``, in the order they have."""
     table = clean_table(fixes.sparkSession, scratch_folder(fixes.sparkSession, "clean"))

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,17 @@ from trackflow.sources.dataset import SCHEMAS
 from trackflow.sources.text_files import line_origin, number_lines
 
 
+def is_present(spark: SparkSession, path: str) -> bool:
+    """Whether a file, folder or pattern names anything."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def read_export_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Read each species' exports, given as a file, folder or pattern, into ``export_lines`` form.
 

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackflow.session import scratch_folder, task_count
@@ -61,5 +62,9 @@ def replay_feed(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFra
     """A dataset's recorded feed as a stream of several batches."""
     feed, inbox = load(spark, data_dir, "fix_feed"), scratch_folder(spark, "inbox")
     files_per_batch = task_count(spark, feed.count() // batches, min_rows=20_000)
-    feed.repartitionByRange(batches * files_per_batch, "delivery_id").write.parquet(inbox)
+    # The second key lets the copies of one much-repeated delivery go to different files.
+    in_order = feed.withColumn("origin", F.spark_partition_id()).repartitionByRange(
+        batches * files_per_batch, "delivery_id", "origin"
+    )
+    in_order.drop("origin").write.parquet(inbox)
     return read_feed(spark, inbox, files_per_batch)
