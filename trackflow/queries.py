@@ -13,7 +13,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def ready_made_queries() -> dict[str, Query]:
-    """Every public function of ``(spark, data_dir)`` among the batch and streaming jobs."""
+    """Every public function from ``(spark, data_dir)`` to a DataFrame among the jobs."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
@@ -24,4 +24,6 @@ def ready_made_queries() -> dict[str, Query]:
 def _is_query(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
-    return list(inspect.signature(member).parameters) == ["spark", "data_dir"]
+    signature = inspect.signature(member)
+    takes_dataset = list(signature.parameters) == ["spark", "data_dir"]
+    return takes_dataset and signature.return_annotation is DataFrame
