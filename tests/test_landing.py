@@ -15,8 +15,9 @@ from trackflow.plans.bronze.checked_append import append_matching_batches, batch
 from trackflow.plans.bronze.ingest import Inputs, run_ingest
 from trackflow.plans.bronze.inventory import read_archive
 from trackflow.session import FILE_BYTES
-from trackflow.sources.archive import RawArchive, restore_archive
+from trackflow.sources.archive import RawArchive, restore_archive, with_key_parts
 from trackflow.sources.csv_files import read_export_lines
+from trackflow.sources.json_arrays import parse_json_arrays
 from trackflow.sources.landing import LandingZone
 from trackflow.sources.tables import VersionedTable
 from trackflow.sources.web_service import HttpTransport
@@ -121,20 +122,33 @@ def test_unreadable_archive_files_are_reported(spark, awkward_dir, tmp_path, any
     ]
 
 
-def test_large_json_arrays_are_read_by_many_tasks_with_the_same_result(spark, tmp_path):
+@pytest.mark.parametrize("given_as", ["files", "rows"])
+def test_large_json_arrays_are_parsed_in_lines_with_the_same_result(spark, tmp_path, given_as):
     plain = [{"n": str(n), "name": "Ø" * (n % 5)} for n in range(800)]
     text = json.dumps(plain, separators=(",", ":"), ensure_ascii=False)
     awkward = [*plain, {"note": '},{"n":"0"},{'}]
     readable = [text, json.dumps(plain, indent=2), text.replace("},", "} ,"), json.dumps(awkward)]
     # Made-up damage at the end, in the middle and at the start.
     damaged = [text[:-1], text + "},", text + "]", text.replace('"400"', "400x"), text[1:]]
-    folder = tmp_path / "red kite+" / "2025/03/30"
-    folder.mkdir(parents=True)
-    for chunk, content in enumerate(readable + damaged):
-        (folder / f"raw_010000_{chunk}.json").write_text(content, encoding="utf-8")
-
-    with settings(spark, {FILE_BYTES.setting: 1_000, "spark.sql.files.maxPartitionBytes": "7001"}):
-        files, found = RawArchive(spark, str(tmp_path)).contents()
+    payloads = [
+        (f"red kite+/2025/03/30/raw_010000_{chunk}.json", content)
+        for chunk, content in enumerate(readable + damaged)
+    ]
+    for key, content in payloads:
+        (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / key).write_text(content, encoding="utf-8")
+
+    small_tasks = {
+        FILE_BYTES.setting: 1_000,
+        "spark.sql.files.maxPartitionBytes": "7001",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, small_tasks):
+        if given_as == "files":
+            files, found = RawArchive(spark, str(tmp_path)).contents()
+        else:
+            objects = table(spark, "bronze_objects", payloads)
+            files, found = parse_json_arrays(objects, with_key_parts)
         tasks = found.withColumn("task", F.spark_partition_id()).where("chunk_no = 0")
         assert tasks.select("task").distinct().count() > 1
     verdicts = [True] * len(readable) + [False] * len(damaged)

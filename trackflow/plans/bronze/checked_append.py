@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.functions.records import json_records
 from trackflow.operators.groups import first_per_key
 from trackflow.operators.joins import lookup
 from trackflow.session import materialize, scratch_folder
 from trackflow.sources.dataset import load
-from trackflow.sources.json_arrays import explode_records
+from trackflow.sources.json_arrays import JsonArrays, parse_json_arrays
 from trackflow.sources.tables import VersionedTable
 
 
@@ -23,9 +22,9 @@ def append_matching_batches(objects: DataFrame, table: VersionedTable) -> DataFr
     A species that is not in the table yet takes its columns from its first usable batch by key.
     Batches that the table already holds are not appended again.
     """
-    objects = objects.withColumn("species", F.substring_index("object_key", "/", 1))
-    batches = materialize(_describe(objects))
-    usable = batches.where(F.col("record_count") > 0).select("object_key", "species", "columns")
+    offered = parse_json_arrays(objects, _with_species)
+    batches = materialize(_summarize(offered))
+    usable = batches.where(F.col("columns").isNotNull()).select("object_key", "species", "columns")
     candidates = usable.withColumn("is_stored", F.lit(False))
     if table.exists():
         stored = table.read().where(F.col("record_no") == 1).select(usable.columns)
@@ -35,9 +34,7 @@ def append_matching_batches(objects: DataFrame, table: VersionedTable) -> DataFr
     first = first_per_key(candidates, ["species"], [F.desc("is_stored"), "object_key"])
     expected = lookup(first.select("species", F.col("columns").alias("expected")))
     accepted = usable.join(expected, "species").where(F.col("columns") == F.col("expected"))
-    records = explode_records(
-        objects.join(lookup(accepted.select("object_key", "columns")), "object_key")
-    )
+    records = offered.records.join(lookup(accepted.select("object_key", "columns")), "object_key")
     # A batch's first record remembers the columns for later calls.
     table.append(records.withColumn("columns", F.when(F.col("record_no") == 1, F.col("columns"))))
 
@@ -45,20 +42,25 @@ def append_matching_batches(objects: DataFrame, table: VersionedTable) -> DataFr
     return _report(batches.join(expected, "species", "left").join(found, "object_key", "left"))
 
 
-def _describe(objects: DataFrame) -> DataFrame:
-    names = F.flatten(F.transform("records", F.map_keys))
-    return objects.withColumn("records", json_records("payload")).select(
-        "object_key",
-        "species",
-        F.array_size("records").alias("record_count"),
-        F.sort_array(F.array_distinct(names)).alias("columns"),
+def _with_species(objects: DataFrame) -> DataFrame:
+    return objects.withColumn("species", F.substring_index("object_key", "/", 1))
+
+
+def _summarize(offered: JsonArrays) -> DataFrame:
+    """Each batch with the sorted ``columns`` of its records, which is null if it has none."""
+    columns = (
+        offered.records.select("object_key", F.explode_outer(F.map_keys("fields")).alias("name"))
+        .distinct()
+        .groupBy("object_key")
+        .agg(F.sort_array(F.collect_list("name")).alias("columns"))
     )
+    return offered.files.join(columns, "object_key", "left")
 
 
 def _report(batches: DataFrame) -> DataFrame:
     status = (
-        F.when(F.col("record_count").isNull(), "unreadable")
-        .when(F.col("record_count") == 0, "empty")
+        F.when(~F.col("is_readable"), "unreadable")
+        .when(F.col("columns").isNull(), "empty")
         .when(F.col("columns") == F.col("expected"), "appended")
         .otherwise("rejected")
     )

@@ -12,7 +12,7 @@ from trackflow.plans.bronze.source import catalog_species, core_columns
 from trackflow.session import materialize, scratch_folder
 from trackflow.sources.archive import RawArchive, restore_archive, with_key_parts
 from trackflow.sources.dataset import load
-from trackflow.sources.json_arrays import explode_records
+from trackflow.sources.json_arrays import parse_json_arrays
 from trackflow.sources.tables import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -58,9 +58,9 @@ def profile_fields(objects: DataFrame) -> DataFrame:
     # Every record also counts under a null name, which yields the day's total in the same pass.
     names = F.array_prepend(F.array_distinct(F.map_keys("fields")), None)
     is_null = F.col("fields")[F.col("field_name")].isNull()
+    records = parse_json_arrays(objects, with_key_parts).records
     counts = materialize(
-        explode_records(objects)
-        .withColumn("field_name", F.explode(names))
+        records.withColumn("field_name", F.explode(names))
         .groupBy(*_LANDING_DAY, "field_name")
         .agg(
             F.count_distinct("object_key").alias("object_count"),
@@ -104,4 +104,4 @@ def bronze_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of each landing day, which shows when a source changed its columns."""
-    return profile_fields(with_key_parts(load(spark, data_dir, "bronze_objects")))
+    return profile_fields(load(spark, data_dir, "bronze_objects"))

@@ -1,11 +1,12 @@
-"""Files that each hold one JSON array of records, however large.
+"""Files or table rows that each hold one JSON array of records, however large.
 
-Spark cannot split such a file, and one of them may hold a species' whole history. So a large file
-is read as lines that end wherever a record appears to end, which any number of tasks can do. If
-each of those lines turns out to be exactly one record, they are the file's records. If not, because
-a text or a nested object holds the separator too, the file is read whole after all.
+Spark cannot split such an array, and one of them may hold a species' whole history. So a large one
+is cut into lines that end wherever a record appears to end, which any number of tasks can parse. If
+each of those lines turns out to be exactly one record, they are the array's records. If not,
+because a text or a nested object holds the separator too, it is parsed whole after all.
 """
 
+import re
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -14,35 +15,26 @@ from pyspark.sql import functions as F
 
 from trackflow.functions.records import holds_json_records, json_records
 from trackflow.operators.joins import lookup
-from trackflow.session import FILE_BYTES
+from trackflow.session import FILE_BYTES, materialize_table
 from trackflow.sources.text_files import line_origin, number_lines
 
 _SEPARATOR = "},"
 
+# Adds the columns that follow from a file's path or key. It runs once per file, not per record.
+Describe = Callable[[DataFrame], DataFrame]
+
 
 class JsonArrays(NamedTuple):
     """What a set of files holds. Both tables also have the columns that describe a file."""
 
-    # One row for each file that is not empty, with ``is_readable``.
+    # One row for each file, with ``is_readable``.
     files: DataFrame
     # One row for each record of a readable file, with ``record_no`` and the map ``fields``.
     records: DataFrame
 
 
-def explode_records(objects: DataFrame) -> DataFrame:
-    """One row per record of each readable ``payload``, with ``record_no`` and ``fields``."""
-    records = F.posexplode(json_records("payload")).alias("record_no", "fields")
-    exploded = objects.select("*", records).drop("payload")
-    return exploded.withColumn("record_no", F.col("record_no").cast("long") + 1)
-
-
-def read_json_arrays(
-    read_text: Callable[..., DataFrame], describe: Callable[[DataFrame], DataFrame]
-) -> JsonArrays:
-    """Read the files that ``read_text`` loads when it is given options of Spark's text source.
-
-    ``describe`` adds columns from ``file_path``. It is applied once per file, not per record.
-    """
+def read_json_arrays(read_text: Callable[..., DataFrame], describe: Describe) -> JsonArrays:
+    """Read the non-empty files that ``read_text`` loads, given options of Spark's text source."""
     whole_files = read_text(wholetext=True)
     path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
     is_large = size > FILE_BYTES.get(whole_files.sparkSession)
@@ -50,40 +42,67 @@ def read_json_arrays(
     def read_whole(is_wanted: Column) -> JsonArrays:
         # Filters on a file's metadata are applied to the listing, before any file is opened.
         wanted = whole_files.where(is_wanted)
-        objects = describe(wanted.select(path, F.col("value").alias("payload")))
-        files = objects.withColumn("is_readable", holds_json_records("payload")).drop("payload")
-        return JsonArrays(files, explode_records(objects))
+        return _parse_whole(describe(wanted.select(path, F.col("value").alias("payload"))))
 
     lines = read_text(lineSep=_SEPARATOR).where(is_large)
     if lines.isEmpty():
         return read_whole(~is_large)
-
     numbered = number_lines(lines.select(path, size, "value", *line_origin()), ["file_path"])
-    split = _read_split(numbered, describe)
-    # These are fewer than the paths that listing the files has just held in memory.
-    undecided = [row.file_path for row in split.files.where("is_readable IS NULL").collect()]
-    whole = read_whole(~is_large | path.isin(undecided))
-    files = whole.files.unionByName(split.files.where("is_readable IS NOT NULL"))
-    return JsonArrays(files, whole.records.unionByName(split.records))
+    split, undecided = _parse_lines(numbered, "file_path", describe)
+    return _union(read_whole(~is_large | path.isin(undecided)), split)
+
+
+def parse_json_arrays(objects: DataFrame, describe: Describe) -> JsonArrays:
+    """The same for files that are rows already, as ``object_key`` and ``payload``."""
+    objects, size = objects.select("object_key", "payload"), F.octet_length("payload")
+    is_large = size > FILE_BYTES.get(objects.sparkSession)
+    if objects.where(is_large).isEmpty():
+        return _parse_whole(describe(objects))
+
+    numbered = (
+        objects.where(is_large)
+        .withColumns({"file_size": size, "lines": F.split("payload", re.escape(_SEPARATOR))})
+        .withColumn("line_count", F.size("lines"))
+        .select("*", F.posexplode_outer("lines").alias("index", "value"))
+        .withColumn("line_no", F.col("index").cast("long") + 1)
+        .drop("payload", "lines", "index")
+        .hint("rebalance")
+    )
+    split, undecided = _parse_lines(materialize_table(numbered), "object_key", describe)
+    others = objects.where(~is_large | F.col("object_key").isin(undecided))
+    return _union(_parse_whole(describe(others)), split)
+
+
+def _parse_whole(objects: DataFrame) -> JsonArrays:
+    files = objects.withColumn("is_readable", holds_json_records("payload"))
+    records = objects.select("*", F.posexplode(json_records("payload")).alias("index", "fields"))
+    numbered = records.withColumn("record_no", F.col("index").cast("long") + 1)
+    return JsonArrays(files.drop("payload"), numbered.drop("payload", "index"))
 
 
-def _read_split(lines: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> JsonArrays:
-    """Here ``is_readable`` is null for a file that only reading it whole can decide on."""
+def _parse_lines(lines: DataFrame, key: str, describe: Describe) -> tuple[JsonArrays, list[str]]:
+    """What the lines settle, and the keys of the few large files that must be parsed whole."""
     is_first, is_last = F.col("line_no") == 1, F.col("line_no") == F.col("line_count")
     opening, closing = F.when(~is_first, "["), F.when(~is_last, "}]")
     own_records = json_records(F.concat_ws("", opening, "value", closing))
 
-    # The reader swallows a separator at the very end, which only the file's size gives away.
+    # A reader swallows a separator at the very end, which only the file's size gives away.
     size = F.sum(F.octet_length("value") + len(_SEPARATOR)) - len(_SEPARATOR)
     is_split_well = F.bool_and(F.array_size(own_records).eqNullSafe(1))
     is_cut_off = F.bool_or(is_last & ~F.col("value").rlike(r"\]\s*\z"))
     verdict = F.when(is_cut_off, False).when(is_split_well & (size == F.max("file_size")), True)
-    files = lookup(describe(lines.groupBy("file_path").agg(verdict.alias("is_readable"))))
+    files = lookup(describe(lines.groupBy(key).agg(verdict.alias("is_readable"))))
 
     readable = files.where("is_readable").drop("is_readable")
-    records = lines.join(readable, "file_path").select(
+    records = lines.join(readable, key).select(
         *readable.columns,
         F.col("line_no").alias("record_no"),
         F.explode(own_records).alias("fields"),
     )
-    return JsonArrays(files, records)
+    undecided = [row[key] for row in files.where("is_readable IS NULL").select(key).collect()]
+    return JsonArrays(files.where("is_readable IS NOT NULL"), records), undecided
+
+
+def _union(some: JsonArrays, others: JsonArrays) -> JsonArrays:
+    files = some.files.unionByName(others.files)
+    return JsonArrays(files, some.records.unionByName(others.records))

@@ -8,9 +8,9 @@ from trackflow.operators.groups import first_per_key
 from trackflow.plans.bronze.source import core_columns
 from trackflow.plans.silver.cleaning import CLEAN_COLUMNS, complete_records
 from trackflow.session import concurrently, local_frame, scratch_folder
-from trackflow.sources.archive import restore_archive, unreadable
+from trackflow.sources.archive import restore_archive, unreadable, with_key_parts
 from trackflow.sources.dataset import SCHEMAS, load
-from trackflow.sources.json_arrays import explode_records
+from trackflow.sources.json_arrays import parse_json_arrays
 from trackflow.sources.tables import UpsertTable, VersionedTable
 from trackflow.streaming.job import StreamingJob
 
@@ -29,7 +29,8 @@ class LiveCleanTable(StreamingJob):
 
     def store(self, batch: DataFrame, token: str) -> None:
         rejected = unreadable(batch).select("object_key", "payload")
-        records = complete_records(explode_records(batch).withColumns(core_columns()))
+        raw = parse_json_arrays(batch, with_key_parts).records
+        records = complete_records(raw.withColumns(core_columns()))
         winners = first_per_key(records, FIX, [F.desc("object_key"), "record_no"])
         stamped = winners.withColumn("ingest_date", F.col("landing_date").cast("string"))
         concurrently(
