@@ -12,7 +12,7 @@ from trackflow.plans.corridor.template import corridor_template
 from trackflow.sources.archive import RawArchive
 from trackflow.sources.folders import Folder
 from trackflow.streaming.cleaning import LiveCleanTable
-from trackflow.streaming.job import read_feed
+from trackflow.streaming.job import read_feed, replay_feed
 from trackflow.streaming.positions import LiveCorridorAlerts, LiveLastPositions
 from trackflow.streaming.quality import LiveFeedQuality
 from trackflow.streaming.tracks import LiveMovements, LiveSessions, LiveWeeklyPositions
@@ -98,7 +98,7 @@ def test_files_may_land_newest_first(spark, awkward_dir, tmp_path, crash_prone):
     assert job.quarantine.read().count() == 6
 
 
-def test_a_late_fix_recalls_one_week_and_rewrites_two_rows(spark, tmp_path):
+def test_a_late_fix_recalls_one_week_and_rewrites_two_rows(spark, tmp_path, capsys):
     def deliver(first_id, fixes):
         rows = [(first_id + n, at("2025-01-01"), *row[:6]) for n, row in enumerate(fixes)]
         return job.transform(table(spark, "fix_feed", rows))
@@ -107,8 +107,20 @@ def test_a_late_fix_recalls_one_week_and_rewrites_two_rows(spark, tmp_path):
     days = [*range(1, 15), *range(400, 414)]
     job.store(deliver(0, made_up.migrant("a", days, per_day=10)), "history")
     late = deliver(1_000, [fix("a", at("2023-01-15 23:59:59"), 5)])
-    assert job.history.around(late, "late").count() == 7 * 10 + 4 * 2
+    recalled = job.history.around(late, "late")
+    assert recalled.count() == 7 * 10 + 4 * 2
+    recalled.explain("formatted")
+    assert "EqualTo(week_no" in capsys.readouterr().out
 
     job.store(late, "late")
     rewritten = tuples(job.result.changes.read().where("_version = 2"), "fix_time")
     assert sorted(str(time.date()) for (time,) in rewritten) == ["2023-01-15", "2024-02-05"]
+
+
+def test_a_job_has_its_own_number_of_state_partitions(spark, awkward_dir, tmp_path):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    job = LiveLastPositions(spark, str(tmp_path), state_partitions=3)
+    query = job.start(replay_feed(spark, awkward_dir))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackflow.operators.windows import SlicedWindow
+from trackflow.session import materialize
 from trackflow.sources.dataset import load_if_present
 
 # An alert needs strictly more than this share of the animals to be flagged.
@@ -40,9 +41,9 @@ def follow_rates(runs: DataFrame, trailing: int = 4, alert_rate: float = ALERT_R
     )
     in_order = SlicedWindow.fit(finished, ["experiment"], F.struct("start_time", "run_id"))
     rate, run_no = F.col("anomaly_rate"), F.col("run_no")
-    numbered = in_order.with_running_maxima(
-        in_order.with_row_number(finished, "run_no"),
-        last_healthy=F.when(rate <= alert_rate, run_no).otherwise(0),
+    numbered = materialize(in_order.with_row_number(finished, "run_no"))
+    with_streaks = in_order.with_running_maxima(
+        numbered, last_healthy=F.when(rate <= alert_rate, run_no).otherwise(0)
     )
 
     # Each run hands its rate to itself and to the next few, so no experiment is held in one place.
@@ -55,7 +56,7 @@ def follow_rates(runs: DataFrame, trailing: int = 4, alert_rate: float = ALERT_R
             F.avg(F.when(age < trailing, rate)).alias("trailing_rate"),
         )
     )
-    return numbered.join(recent, ["experiment", "run_no"]).select(
+    return with_streaks.join(recent, ["experiment", "run_no"]).select(
         "run_id",
         "experiment",
         "start_time",

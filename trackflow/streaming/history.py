@@ -21,10 +21,9 @@ _OUTERMOST = ["extent", "delivery_id"]
 class DeliveryHistory:
     """The deliveries of all batches so far, of which a batch reads back only the weeks it touches.
 
-    Files are sorted by ``week_no`` and the weeks are pushed into the scan, so the work for a batch
-    does not grow with the age of the stream. With ``keep_week_ends``, a second and much smaller
-    table holds each animal's first and last fix of every week. It supplies a fix's neighbours
-    outside its own week, however long the tag was silent.
+    Files are sorted by ``week_no`` and the weeks are pushed into the scan, so that it can skip the
+    rest. With ``keep_week_ends``, a second table holds each animal's first and last fix of every
+    week. It supplies a fix's neighbours outside its own week, however long the tag was silent.
     """
 
     def __init__(self, spark: SparkSession, root: str, keep_week_ends: bool = False) -> None:

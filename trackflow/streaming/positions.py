@@ -1,4 +1,7 @@
-"""The live map: where each animal was last seen, and which fixes are far off the corridor."""
+"""The live map: where each animal was last seen, and which fixes are far off the corridor.
+
+Both jobs use Spark's state store, by default with one partition for each core.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +25,8 @@ class LiveLastPositions(StreamingJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None) -> None:
+        super().__init__(spark, root, state_partitions or spark.sparkContext.defaultParallelism)
         self.positions = UpsertTable(spark, f"{root}/positions", ANIMAL)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -52,9 +55,11 @@ class LiveCorridorAlerts(StreamingJob):
         root: str,
         window: int = DEFAULT_SCORING.window,
         half_width: float = CORRIDOR_HALF_WIDTH,
+        state_partitions: int | None = None,
     ) -> None:
-        super().__init__(corridor.sparkSession, root)
-        self.alerts = VersionedTable(self.spark, f"{root}/alerts")
+        spark = corridor.sparkSession
+        super().__init__(spark, root, state_partitions or spark.sparkContext.defaultParallelism)
+        self.alerts = VersionedTable(spark, f"{root}/alerts")
         self.half_width = half_width
         day = F.col("day_of_year")
         nearby_days = F.sequence(day - window + 1, day + window - 1)
