@@ -12,6 +12,7 @@ from tests import brute_force as slow
 from tests.made_up import migrant
 from tests.support import assert_same_rows, at, clean, fix, records, tuples
 from trackflow.plans.learning import clusters, curves, oddities, taxa
+from trackflow.session import local_frame
 
 
 @pytest.fixture(scope="module")
@@ -176,3 +177,10 @@ def test_a_second_flyway_is_normal_but_the_gap_between_two_is_not(spark):
     }
     members = found.where("NOT is_anomaly").groupBy("flyway_no").count()
     assert dict(tuples(members)) == {1: 20, 2: 10}
+
+
+def test_a_busy_flyway_does_not_hide_a_quieter_one_nearby(spark):
+    offsets = [*np.linspace(-1.4, 1.4, 100), *np.linspace(-4.4, -3.6, 20), 15.0]
+    rows = [("crane", offset) for offset in offsets]
+    animals = local_frame(spark, rows, "species string, east_offset_deg double")
+    assert tuples(oddities.learn_flyways(animals)) == [("crane", pytest.approx([-4, 0], abs=0.1))]

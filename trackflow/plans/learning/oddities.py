@@ -98,13 +98,10 @@ def learn_flyways(animals: DataFrame, min_share: float = 0.1) -> DataFrame:
         F.count("*").alias("animals"), F.sum("east_offset_deg").alias("offsets")
     )
     species = Window.partitionBy("species")
-    band, overlapping_bands = (
-        species.orderBy("bin").rangeBetween(-reach, reach)
-        for reach in (_FLYWAY_HALF_WIDTH, 2 * _FLYWAY_HALF_WIDTH)
-    )
+    band = species.orderBy("bin").rangeBetween(-_FLYWAY_HALF_WIDTH, _FLYWAY_HALF_WIDTH)
     traffic, height = F.col("traffic"), F.struct("traffic", "animals", "bin")
     enough = F.greatest(F.lit(2), min_share * F.sum("animals").over(species))
-    is_flyway = (height == F.max(height).over(overlapping_bands)) & (
+    is_flyway = (height == F.max(height).over(band)) & (
         (traffic >= enough) | (height == F.max(height).over(species))
     )
     return (
