@@ -1,68 +1,64 @@
 """Connected components and PageRank on edge tables with ``source`` and ``target`` columns."""
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackflow.operators.joins import lookup
-from trackflow.session import TASK_ROWS, materialize, materialize_table
+from trackflow.operators.joins import join_hot_keys
+from trackflow.session import materialize, materialize_counted, materialize_table, task_count
 
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_PER_CHECKPOINT = 12
+
+
+def merge_sets(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Union-find on arrays: link ``left`` to ``right``; every set's root is its smallest member."""
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` of an undirected graph with a ``component`` label, which is one of its nodes.
 
-    While the graph is large, each node merges into the neighbour with the smallest pseudo-random
-    priority. That shrinks it by a constant factor per pass, however long its chains are (local
-    contraction, Lacki et al. 2018). What is left once it fits one task is finished there.
+    Each pass deals the edges evenly over tasks, so a hub's edges are spread like any others. A
+    task contracts what its edges connect into one root. A node that several tasks saw links their
+    roots, and those links are the edges of the next pass, until none is left. Roots are chosen by
+    a pseudo-random priority, so long chains shrink by a constant factor per pass.
     """
-    limit = TASK_ROWS.get(edges.sparkSession)
-    edges, merges = materialize(edges.select("source", "target")), []
-    while edges.count() > limit:
-        merges.append(materialize_table(_nearest_leaders(edges, seed=len(merges))))
-        edges = materialize(_merge_nodes(edges, merges[-1]))
-
-    node_type = edges.schema["source"].dataType.simpleString()
-    labels = edges.groupBy().applyInPandas(_label_nodes, f"node {node_type}, component {node_type}")
-    for merged in reversed(merges):
-        labels = merged.join(labels.withColumnRenamed("node", "leader"), "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-    return labels
-
-
-def _nearest_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = ("source", "target")
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("leader")) for end in ends]
-    return (
-        edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*ranked).alias("best"))
-        .groupBy("node")
-        .agg(F.min("best")["leader"].alias("leader"))
-    )
-
-
-def _merge_nodes(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    return (
-        edges.join(leaders.toDF("source", "a"), "source")
-        .join(leaders.toDF("target", "b"), "target")
-        .where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("source"), F.greatest("a", "b").alias("target"))
-        .distinct()
-    )
-
-
-def _label_nodes(edges: pd.DataFrame) -> pd.DataFrame:
-    codes, nodes = pd.factorize(pd.concat([edges["source"], edges["target"]]), sort=True)
-    ends, root = codes.reshape(2, -1), np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})
+    spark, kind = edges.sparkSession, edges.schema["source"].dataType.simpleString()
+    edges, edge_count = materialize_counted(edges.select("source", "target"))
+    passes = []
+    while edge_count or not passes:
+        tasks = task_count(spark, edge_count, min_rows=200)
+        stars = edges.repartition(tasks).mapInPandas(_contract, f"node {kind}, root {kind}")
+        # A node has at most one root per task.
+        roots = stars.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
+        passes.append(materialize_counted(roots))
+        others = F.explode(F.slice("roots", 2, F.size("roots"))).alias("target")
+        edges = passes[-1][0].select(F.col("roots")[0].alias("source"), others).distinct()
+        edges, edge_count = materialize_counted(edges)
+
+    leaders = [(rows.select("node", F.col("roots")[0].alias("leader")), n) for rows, n in passes]
+    labels, label_count = leaders.pop()
+    for nodes, node_count in reversed(leaders):
+        joined = join_hot_keys(nodes, labels.toDF("leader", "label"), "leader", "node", label_count)
+        labels, label_count = joined.select("node", F.coalesce("label", "leader")), node_count
+    return labels.toDF("node", "component")
+
+
+def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    if parts := list(batches):
+        edges = pd.concat(parts)
+        codes, nodes = pd.factorize(pd.concat([edges["source"], edges["target"]]))
+        by_priority = np.argsort(pd.util.hash_array(nodes.to_numpy()))
+        root = merge_sets(np.arange(len(nodes)), *np.argsort(by_priority)[codes].reshape(2, -1))
+        yield pd.DataFrame({"node": nodes[by_priority], "root": nodes[by_priority[root]]})
 
 
 def page_rank(
@@ -71,48 +67,23 @@ def page_rank(
     """The weighted PageRank ``score`` of each ``node``, in every ``graph`` separately.
 
     Jumps, and the score of nodes without outgoing edges, spread evenly. Both only scale the
-    solution of ``x = 1 + damping * (inflow of x)``, so that is solved and then normalised. Every
-    score is within the relative ``tolerance``. A graph that fits one task is iterated there, and
-    larger ones by joins.
+    solution of ``x = 1 + damping * (inflow of x)``, so that is solved and then normalised. Once no
+    node gains more than ``tolerance`` in a step, none lacks more than that share of its score.
+    All graphs are iterated together, and a step shuffles only the flows between nodes.
     """
-    outflow = edges.groupBy("graph", "source").agg(F.sum("weight").alias("outflow"))
+    node = ["graph", "source"]
+    outflow = edges.groupBy(*node).agg(F.sum("weight").alias("outflow"))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
     # A loop that carries nothing keeps every node in the edge list.
     loops = nodes.select("graph", "node", "node", F.lit(0.0))
-    links = edges.join(outflow, ["graph", "source"]).select("graph", "source", "target", share)
-    links = materialize(links.union(loops))
-
-    sizes = links.groupBy("graph").count()
-    large = lookup(sizes.where(F.col("count") > TASK_ROWS.get(edges.sparkSession)))
-
-    def rank_in_task(graph: pd.DataFrame) -> pd.DataFrame:
-        graph = graph.sort_values(["target", "source"])
-        names, target = np.unique(graph["target"], return_inverse=True)
-        source, shares = np.searchsorted(names, graph["source"]), graph["share"].to_numpy()
-        mass, change = np.ones(len(names)), math.inf
-        while change > tolerance:
-            previous, mass = mass, 1 + np.bincount(target, shares * mass[source])
-            change = (mass - previous).max()
-        return pd.DataFrame(
-            {"graph": graph["graph"].iloc[0], "node": names, "score": mass / mass.sum()}
-        )
-
-    schema = nodes.select("graph", "node", F.lit(0.0).alias("score")).schema.toNullable()
-    small = links.join(large, "graph", "left_anti")
-    scores = small.groupBy("graph").applyInPandas(rank_in_task, schema)
-    if large.isEmpty():
-        return scores
-    return scores.unionByName(_rank_by_joins(links.join(large, "graph", "left_semi"), tolerance))
-
-
-def _rank_by_joins(links: DataFrame, tolerance: float) -> DataFrame:
-    """Once no node gains more than ``tolerance`` in a step, none lacks more than that share."""
-    node = ["graph", "source"]
+    links = edges.join(outflow, node).select(*node, "target", share).union(loops)
+    links = materialize(links)
+
     state = links.select(*node).distinct().withColumns({"mass": F.lit(1.0), "gain": F.lit(1.0)})
-    while True:
+    while not state.where(F.col("gain") > tolerance).isEmpty():
         for _ in range(_STEPS_PER_CHECKPOINT):
             state = (
-                links.join(state, node)
+                links.join(state.hint("shuffle_hash"), node)
                 .groupBy("graph", F.col("target").alias("source"))
                 .agg(
                     (1 + F.sum(F.col("share") * F.col("mass"))).alias("mass"),
@@ -120,9 +91,7 @@ def _rank_by_joins(links: DataFrame, tolerance: float) -> DataFrame:
                 )
             )
         state = materialize_table(state)
-        if state.where(F.col("gain") > tolerance).isEmpty():
-            break
-    totals = lookup(state.groupBy("graph").agg(F.sum("mass").alias("total")))
+    totals = state.groupBy("graph").agg(F.sum("mass").alias("total"))
     return state.join(totals, "graph").select(
         "graph", F.col("source").alias("node"), (F.col("mass") / F.col("total")).alias("score")
     )

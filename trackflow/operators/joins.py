@@ -1,4 +1,4 @@
-"""Join helpers: a size-checked broadcast and a join in which null keys match."""
+"""Join helpers: a size-checked broadcast, a join for hot keys and one in which nulls match."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,8 @@ from trackflow.session import BROADCAST_BYTES, materialize
 
 # Allowance for a row of a few names and numbers in a broadcast hash table.
 _ROW_BYTES = 128
+# The number of pieces in which the rows of a hot key are joined.
+_SALTS = 1024
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int, array_values: int = 0) -> DataFrame:
@@ -26,6 +28,21 @@ def lookup(rows: DataFrame, array_values: int = 0) -> DataFrame:
     return broadcast_if_small(stored, stored.count(), array_values)
 
 
+def join_hot_keys(
+    rows: DataFrame, facts: DataFrame, key: str, spread_by: str, fact_count: int
+) -> DataFrame:
+    """Left-join ``facts``, one per key, to ``rows`` of which any share may have the same key.
+
+    Few facts are broadcast. Otherwise the rows are salted by ``spread_by``, and each fact is copied
+    only to the salts that occur with its key, so the facts of rare keys are not multiplied.
+    """
+    if fact_count * _ROW_BYTES <= BROADCAST_BYTES.get(rows.sparkSession):
+        return rows.join(F.broadcast(facts), key, "left")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
+    copies = salted.select(key, "_salt").distinct().join(facts, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -100,6 +100,12 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize_table`` and the number of rows, which is read from the files' footers."""
+    stored = materialize_table(rows)
+    return stored, stored.count()
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once and return their results in order.
 

@@ -51,6 +51,11 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def rename(self, name: str, new_name: str) -> None:
+        source, target = (self._hadoop_path((self / each).path) for each in (name, new_name))
+        if self._file_system.exists(target) or not self._file_system.rename(source, target):
+            raise OSError(f"Cannot rename {name} to {new_name} in {self.path}")
+
     def read_json(self, name: str) -> dict:
         stream = self._file_system.open(self._hadoop_path((self / name).path))
         try:
