@@ -2,12 +2,19 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackflow.llm.decontamination import find_leaks
+from trackflow.llm.licenses import scan_licenses
 from trackflow.llm.packing import pack_documents
+from trackflow.llm.pii import BASE_KINDS, find_personal_data
+from trackflow.llm.secret_scan import BASE_PATTERNS, scan_secrets
 from trackflow.llm.simhash import near_duplicates
+from trackflow.llm.spans import span_report
 from trackflow.llm.token_counts import count_tokens
+from trackflow.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from trackflow.llm.vector_search import nearest_neighbours
 from trackflow.llm.warc import read_archives, write_archives
 from trackflow.session import scratch_folder
 
@@ -18,6 +25,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """The third of the documents whose labels are kept for evaluation. A null id is not in it."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    return fold.eqNullSafe(1)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as web archives, and list the verified records that reading them gives."""
     folder = scratch_folder(spark, "archives")
@@ -28,11 +45,40 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds credentials."""
+    found = scan_secrets(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", *span_report(F.col("spans"), BASE_PATTERNS))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", *span_report(F.col("spans"), BASE_KINDS))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the 4096-token training sequences."""
     return pack_documents(read_table(spark, data_dir, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, with the item and its place."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, items)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings for each one whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document declares."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every document in bytes and tokens, and whether it exceeds the context."""
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
@@ -40,6 +86,14 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_whole_tokens")
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the held-out labels."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and the first document of its group of near copies."""
     groups = near_duplicates(read_table(spark, data_dir, "documents"))

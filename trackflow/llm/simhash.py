@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from trackflow.llm.tasks import per_worker, ranges, text_bytes
+from trackflow.llm.tasks import per_worker, ranges, summed_arrays, text_bytes
 from trackflow.operators.graphs import connected_components, merge_sets
 from trackflow.operators.joins import broadcast_if_small, join_hot_keys, join_null_safe, lookup
 from trackflow.session import materialize_counted, materialize_table, task_count
@@ -192,14 +192,11 @@ def _bit_correlations(prints: DataFrame) -> np.ndarray:
     """The absolute correlation of every two bits, over all distinct fingerprints."""
     size = BITS + 1
 
-    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
-        for batch in batches:
-            bits = np.c_[_bits(batch["fingerprint"].to_numpy()), np.ones(batch.num_rows)]
-            total += bits.T @ bits
-        yield pa.record_batch([np.arange(size * size), total.ravel()], ["place", "total"])
+    def moments(batch: pa.RecordBatch) -> np.ndarray:
+        bits = np.c_[_bits(batch["fingerprint"].to_numpy()), np.ones(batch.num_rows)]
+        return (bits.T @ bits).astype(np.int64).ravel()
 
-    sums = _summed(prints.mapInArrow(moments, "place long, total double"), size * size)
+    sums = summed_arrays(prints, moments, size * size)
     means = sums.reshape(size, size) / max(1, sums[-1])
     covariance = (means - np.outer(means[-1], means[-1]))[:BITS, :BITS]
     spread = np.sqrt(np.maximum(covariance.diagonal(), 1e-12))
@@ -233,23 +230,14 @@ def _histograms(prints: DataFrame, partitions: list[list[int]]) -> np.ndarray:
     """For each block of each partition, how many of all fingerprints have each value there."""
     blocks, size = [block for bits in partitions for block in _blocks(bits)], 1 << _HISTOGRAM_BITS
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(blocks) * size)
-        for batch in batches:
-            for number, block in enumerate(blocks):
-                np.add.at(total, number * size + _project(batch["fingerprint"].to_numpy(), block), 1)
-        yield pa.record_batch([np.flatnonzero(total), total[total > 0]], ["place", "total"])
+    def tally(batch: pa.RecordBatch) -> np.ndarray:
+        values = batch["fingerprint"].to_numpy()
+        return np.ravel([np.bincount(_project(values, block), minlength=size) for block in blocks])
 
-    counts = _summed(prints.mapInArrow(tally, "place long, total double"), len(blocks) * size)
+    counts = summed_arrays(prints, tally, len(blocks) * size)
     return counts.reshape(len(blocks), size).astype(np.float32)
 
 
-def _summed(parts: DataFrame, size: int) -> np.ndarray:
-    sums, dense = parts.groupBy("place").sum("total").toArrow(), np.zeros(size)
-    dense[sums[0].to_numpy()] = sums[1].to_numpy()
-    return dense
-
-
 def allocate_thresholds(costs: np.ndarray) -> np.ndarray:
     """The cheapest thresholds of each fingerprint, by dynamic programming over the partitions.
 

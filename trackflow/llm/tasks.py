@@ -65,6 +65,39 @@ def per_worker(spark: SparkSession, build: Callable[[], object]) -> Callable[[],
     return model
 
 
+def summed_arrays(
+    rows: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], size: int
+) -> np.ndarray:
+    """The sum over all rows of ``size`` counters, which ``count`` gives for a batch of them.
+
+    Each task adds up its own batches. Slices of the tasks' sums then meet in a shuffle and are
+    added one at a time, so nothing holds more than one array, however many tasks there are.
+    """
+    width = max(256, size // 256)
+
+    def emit(total: np.ndarray) -> pa.RecordBatch:
+        starts = [start for start in range(0, size, width) if total[start : start + width].any()]
+        slices = pa.array([total[start : start + width].tobytes() for start in starts], pa.binary())
+        return pa.record_batch([pa.array(starts, pa.int64()), slices], ["start", "counters"])
+
+    def add(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            for start, counters in zip(batch["start"].to_pylist(), batch["counters"]):
+                total[start : start + width] += np.frombuffer(counters.as_buffer(), np.int64)
+        return total
+
+    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield emit(sum(map(count, batches), np.zeros(size, np.int64)))
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield emit(add(batches))
+
+    schema = "start long, counters binary"
+    sums = rows.mapInArrow(count_all, schema).repartition("start").mapInArrow(combine, schema)
+    return add(sums.toArrow().to_batches())
+
+
 def bounded_sample(rows: DataFrame, limit: int, row_count: int | None = None) -> DataFrame:
     """At most ``limit`` rows, chosen by a hash of their values and so the same in every run."""
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 40))
