@@ -18,7 +18,8 @@ from trackflow.llm.tasks import chunks, code_points
 # The language model's symbols: 0 for anything between words, a to z, and all other letters.
 SYMBOLS = 28
 ORDER = 4
-_CONTEXTS = SYMBOLS ** (ORDER - 1)
+GRAMS = SYMBOLS**ORDER
+_CONTEXTS = GRAMS // SYMBOLS
 
 # The letters that signs and digits commonly stand for.
 LEETSPEAK = {
@@ -66,7 +67,7 @@ def symbol_table() -> np.ndarray:
 
 def count_grams(texts: Iterable[str], symbols: np.ndarray) -> np.ndarray:
     """How often each symbol follows each context. A context never reaches into the word before."""
-    counts = np.zeros(SYMBOLS**ORDER, np.int64)
+    counts = np.zeros(GRAMS, np.int64)
     for _, parts in chunks(texts):
         stream = symbols.take(code_points(f" {' '.join(parts)} ".lower()), mode="clip")
         gram, earlier, inside = stream.astype(np.int32), stream, True

@@ -1,10 +1,10 @@
 """Toxicity scores of texts whose disguised words have been restored.
 
-The classifier is a noisy-or over word stems: each stem in a text makes it toxic with its own
-probability. Unlike an average over words, that notices one insult in a very long document.
+The classifier is a noisy-or: each cue in a text makes it toxic with a probability of its own.
+Unlike an average over words, that notices one insult in a very long document.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,19 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.llm.deobfuscation import (
-    ORDER,
-    SYMBOLS,
-    Restorer,
-    count_grams,
-    gram_costs,
-    symbol_table,
-)
+from trackflow.llm.cues import CueFinder, all_cues
+from trackflow.llm.deobfuscation import GRAMS, Restorer, count_grams, gram_costs, symbol_table
 from trackflow.llm.tasks import (
     KeyTable,
     bounded_sample,
     chunks,
-    code_points,
     decoded,
     per_worker,
     summed_arrays,
@@ -35,21 +28,23 @@ from trackflow.operators.joins import broadcast_if_small
 from trackflow.session import materialize_counted
 
 THRESHOLD = 0.7
-# A stem is a word's beginning. The end of the word counts as a character, so short words are stems.
-_STEM_LENGTHS = range(3, 13)
-# Bounds of the model: stems that are counted in clean texts too, and stems that are fitted.
-_CANDIDATE_STEMS = 1 << 18
-_FITTED_STEMS = 1 << 14
-_EM_STEPS = 60
+# Bounds of the model: the cues that are counted in clean texts too, and those that are fitted.
+_CANDIDATE_CUES = 1 << 18
+_FITTED_CUES = 1 << 14
+# About this many cues may pass the test of significance by chance, for the fit to weed out.
+_CHANCE_CUES = 25
+# The gamma prior on a cue's hazard. It leaves 0.1 to a cue that is neither needed nor refuted.
+_PRIOR_HITS, _PRIOR_MISSES = 0.015, 0.15
+_FIT_STEPS = 80
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The language model, the toxic stems with their strengths, and the score of other texts."""
+    """A text's score is ``1 - exp(-h)``, where ``h`` adds its cues' hazards to the baseline."""
 
     gram_costs: np.ndarray
-    stems: np.ndarray
-    strengths: np.ndarray
+    cues: np.ndarray
+    hazards: np.ndarray
     baseline: float
 
 
@@ -86,153 +81,114 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 100_000
     """Count the language model over all documents, and fit the classifier on restored examples.
 
     ``labels`` has ``doc_id`` and ``toxic``; at most ``max_examples`` ids are used. Labels with a
-    null are ignored, and an id that is labelled both ways is toxic. Without toxic examples no stem
-    is toxic.
+    null are ignored, an id that is labelled both ways is toxic, and copies of a toxic text count
+    once. Without toxic examples no cue is toxic.
     """
-    symbols = symbol_table()
-    texts = docs.select("doc_id", text_bytes().alias("text"))
-    counts = summed_arrays(
-        texts.select("text"), lambda batch: count_grams(decoded(batch["text"]), symbols), SYMBOLS**ORDER
-    )
-    costs = gram_costs(counts)
-    restorer = per_worker(docs.sparkSession, partial(Restorer, costs))
+    texts, symbols = docs.select("doc_id", text_bytes().alias("text")), symbol_table()
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        return count_grams(decoded(batch["text"]), symbols)
+
+    costs = gram_costs(summed_arrays(texts.select("text"), count, GRAMS))
 
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
     known = known.agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
     sample = broadcast_if_small(*materialize_counted(bounded_sample(known, max_examples)))
     examples = texts.join(sample, "doc_id")
-    toxic, toxic_count = materialize_counted(_stem_sets(examples.where("toxic"), restorer))
+    toxic, toxic_count = materialize_counted(_cue_sets(examples.where("toxic"), costs))
 
-    common = toxic.select(F.explode("stems").alias("stem")).groupBy("stem").count()
-    common = common.where("count > 1").orderBy(F.desc("count"), "stem").limit(_CANDIDATE_STEMS)
-    stems, in_toxic = (column.to_numpy() for column in common.toArrow().columns)
-    stems = stems.view(np.uint64)
-    in_clean, clean_count = _text_counts(examples.where("not toxic"), stems, restorer)
+    common = toxic.select(F.explode("cues").alias("cue")).groupBy("cue").count()
+    common = common.where("count > 1").orderBy(F.desc("count"), "cue").limit(_CANDIDATE_CUES)
+    cues, in_toxic = (column.to_numpy() for column in common.toArrow().columns)
+    in_clean, clean_count = _text_counts(examples.where("not toxic"), cues.view(np.uint64), costs)
 
-    chosen = _telling_stems(in_toxic, in_clean, toxic_count, clean_count)
-    rows, columns, repeats = _occurrences(toxic, stems[chosen])
-    totals = (in_toxic + in_clean)[chosen]
-    strengths, baseline = fit_noisy_or(rows, columns, repeats, totals, toxic_count + clean_count)
-    useful = strengths > 0.01
-    return ToxicityModel(costs, stems[chosen][useful], strengths[useful], baseline)
+    chosen = _telling_cues(in_toxic, in_clean, toxic_count, clean_count)
+    cues = cues[chosen].view(np.uint64)
+    fitted = fit_noisy_or(*_occurrences(toxic, cues), in_clean[chosen], clean_count)
+    return ToxicityModel(costs, cues, *fitted)
 
 
 def fit_noisy_or(
-    rows: np.ndarray, columns: np.ndarray, repeats: np.ndarray, totals: np.ndarray, text_count: int
+    rows: np.ndarray, columns: np.ndarray, repeats: np.ndarray, in_clean: np.ndarray, clean: int
 ) -> tuple[np.ndarray, float]:
-    """Stem strengths and the baseline, by expectation-maximisation.
+    """The most probable hazards of the cues, and that of the baseline.
 
-    Toxic text ``rows[i]`` holds stem ``columns[i]`` and stands for ``repeats[row]`` texts; a stem
-    is in ``totals[column]`` texts of both classes. The blame for a toxic text is shared among its
-    stems, so a harmless stem that only keeps bad company fades away.
+    Toxic text ``rows[i]`` holds cue ``columns[i]`` and stands for ``repeats[row]`` texts. Each step
+    scales a hazard towards the point where the toxic texts that need it balance the clean ones that
+    refute it. A harmless cue that only keeps bad company, as in near copies, so fades away.
     """
-    in_toxic = np.bincount(columns, repeats[rows], len(totals))
-    strengths, baseline = (in_toxic / (totals + 1)) ** 4, 1 / (text_count + 10)
-    for _ in range(_EM_STEPS):
-        innocence = np.log1p(-baseline) + np.bincount(rows, np.log1p(-strengths)[columns], len(repeats))
-        blame = repeats / -np.expm1(innocence)
-        strengths = strengths * np.bincount(columns, blame[rows], len(totals)) / (totals + 0.1)
-        baseline = (baseline * blame.sum() + 0.1) / (text_count + 10)
-    return strengths, float(baseline)
-
-
-def _telling_stems(in_toxic: np.ndarray, in_clean: np.ndarray, toxic: int, clean: int) -> np.ndarray:
-    """Stems that are mostly in toxic texts, more so than chance explains among so many stems."""
+    hazards, baseline = np.full(len(in_clean), 0.1), 0.01
+    for _ in range(_FIT_STEPS):
+        totals = baseline + np.bincount(rows, hazards[columns], len(repeats))
+        need = repeats / np.expm1(np.minimum(totals, 50))
+        support = np.bincount(columns, need[rows], len(hazards)) + _PRIOR_HITS / hazards
+        hazards *= np.clip(support / (in_clean + _PRIOR_MISSES), 0.2, 5) ** 0.25
+        baseline *= ((need.sum() + 0.1 / baseline) / (clean + 10)) ** 0.25
+    return hazards, float(baseline)
+
+
+def _telling_cues(in_toxic: np.ndarray, in_clean: np.ndarray, toxic: int, clean: int) -> np.ndarray:
+    """The cues that are mostly in toxic texts, more so than chance explains among so many."""
     share, prior = in_toxic / (in_toxic + in_clean), (toxic + 1) / (toxic + clean + 2)
     evidence = in_toxic * np.log(share / prior)
     evidence += in_clean * np.log(np.maximum(1 - share, 1e-12) / (1 - prior))
-    telling = np.flatnonzero((share > max(0.5, prior)) & (evidence > np.log(1 + len(share))))
-    return telling[np.argsort(-evidence[telling], kind="stable")[:_FITTED_STEMS]]
-
-
-def _stems(texts: pa.Array, restorer: Restorer) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Runs of the stems of the restored texts: the number of each one's text, and its hash."""
-    for owners, parts in chunks(decoded(texts)):
-        parts = restorer.restore(parts)
-        codes = code_points(f" {' '.join(parts)} ")
-        letter = restorer.symbols.take(codes, mode="clip") > 0
-        codes, at = codes * letter, np.flatnonzero(letter[1:] & ~letter[:-1]) + 1
-        ends = np.searchsorted(at, np.cumsum([len(part) + 1 for part in parts]))
-        rows, hashes = np.repeat(owners, np.diff(ends, prepend=0)), np.zeros(len(at), np.uint64)
-        for length in range(1, _STEM_LENGTHS.stop):
-            current = codes[at]
-            # A polynomial hash, with the multiplier of Knuth's 64-bit congruential generator.
-            hashes = (hashes + current) * np.uint64(6364136223846793005)
-            if length in _STEM_LENGTHS:
-                yield rows, hashes
-            going = np.flatnonzero(current)
-            rows, hashes, at = rows[going], hashes[going], at[going] + 1
-
-
-def _known_stems(texts: pa.Array, restorer: Restorer, table: KeyTable) -> tuple:
-    """The distinct pairs of a text's number and a position in ``table``."""
-    pairs, width = [np.empty(0, np.int64)], table.absent + 1
-    for rows, hashes in _stems(texts, restorer):
-        places = table.find(hashes)
-        pairs.append(_distinct((rows * width + places)[places != table.absent]))
-    return np.divmod(_distinct(np.concatenate(pairs)), width)
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return np.append(values[:1], values[1:][values[1:] != values[:-1]])
+    is_telling = (share > max(0.5, prior)) & (evidence > np.log1p(len(share) / _CHANCE_CUES))
+    telling = np.flatnonzero(is_telling)
+    return telling[np.argsort(-evidence[telling], kind="stable")[:_FITTED_CUES]]
 
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Stems take many times the memory of their texts, so few texts are expanded at a time."""
+    """Cues take many times the memory of their texts, so few texts are expanded at a time."""
     return (texts.slice(start, 256) for start in range(0, len(texts), 256))
 
 
-def _stem_sets(examples: DataFrame, restorer: Callable[[], Restorer]) -> DataFrame:
+def _cue_sets(examples: DataFrame, costs: np.ndarray) -> DataFrame:
+    restorer = per_worker(examples.sparkSession, partial(Restorer, costs))
+
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in (part for batch in batches for part in _slices(batch["text"])):
-            rows, hashes = map(np.concatenate, zip(*_stems(texts, restorer())))
-            ends = np.cumsum(np.bincount(rows, minlength=len(texts)))
-            by_text = np.split(hashes.view(np.int64)[np.argsort(rows, kind="stable")], ends[:-1])
-            stems = pa.array(map(_distinct, by_text), pa.list_(pa.int64()))
-            yield pa.record_batch([stems], ["stems"])
+            sets = [cues.view(np.int64) for cues in all_cues(texts, restorer())]
+            yield pa.record_batch([pa.array(sets, pa.list_(pa.int64()))], ["cues"])
 
-    return examples.select("text").mapInArrow(expand, "stems array<long>")
+    return examples.select("text").distinct().mapInArrow(expand, "cues array<long>")
 
 
-def _text_counts(
-    examples: DataFrame, stems: np.ndarray, restorer: Callable[[], Restorer]
-) -> tuple[np.ndarray, int]:
-    """In how many of the examples each stem occurs, and how many examples there are."""
-    table, size = per_worker(examples.sparkSession, partial(KeyTable, stems)), len(stems)
+def _text_counts(examples: DataFrame, cues: np.ndarray, costs: np.ndarray) -> tuple:
+    """In how many of the examples each cue occurs, and how many examples there are."""
+    finder, size = per_worker(examples.sparkSession, partial(CueFinder, cues, costs)), len(cues)
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
         counts = np.zeros(size, np.int64)
         for texts in _slices(batch["text"]):
-            counts += np.bincount(_known_stems(texts, restorer(), table())[1], minlength=size)
+            counts += np.bincount(finder().find(texts)[1], minlength=size)
         return np.append(counts, batch.num_rows)
 
     totals = summed_arrays(examples.select("text"), count, size + 1)
     return totals[:-1], int(totals[-1])
 
 
-def _occurrences(toxic: DataFrame, stems: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The arguments of ``fit_noisy_or``: the distinct sets of chosen stems in toxic examples."""
-    table = per_worker(toxic.sparkSession, partial(KeyTable, stems))
+def _occurrences(toxic: DataFrame, cues: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The first arguments of ``fit_noisy_or``: the distinct sets of these cues in toxic texts."""
+    table = per_worker(toxic.sparkSession, partial(KeyTable, cues))
 
     @F.arrow_udf("array<int>")
     def chosen(sets: pa.Array) -> pa.Array:
         places = (table().find(row.values.to_numpy().view(np.uint64)) for row in sets)
         return pa.array([row[row != table().absent] for row in places], pa.list_(pa.int32()))
 
-    sets = toxic.groupBy(chosen("stems").alias("places")).count().toArrow()
+    sets = toxic.groupBy(chosen("cues").alias("places")).count().toArrow()
     places = sets["places"].combine_chunks()
     rows = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
     return rows, places.flatten().to_numpy(), sets["count"].to_numpy()
 
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
-    tools = per_worker(spark, lambda: (Restorer(model.gram_costs), KeyTable(model.stems)))
-    innocence, least = np.log1p(-model.strengths), np.log1p(-model.baseline)
+    finder = per_worker(spark, partial(CueFinder, model.cues, model.gram_costs))
+    hazards, baseline = model.hazards, model.baseline
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        rows, places = _known_stems(texts, *tools())
-        return pa.array(-np.expm1(least + np.bincount(rows, innocence[places], len(texts))))
+        rows, cues = finder().find(texts)
+        return pa.array(-np.expm1(-baseline - np.bincount(rows, hazards[cues], len(texts))))
 
     return score(text_bytes())
