@@ -5,11 +5,14 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force as slow
-from tests.support import at, clean, fix, tuples
+from tests.support import at, clean, fix, settings, tuples
+from trackflow.keys import FIX
 from trackflow.plans.dashboard import overview, paths
 from trackflow.plans.movement.travel import approx_speed_quantiles
+from trackflow.session import GROUP_ROWS
 from trackflow.sources.dataset import load
 
 
@@ -61,9 +64,19 @@ def test_thinning_keeps_what_douglas_peucker_keeps(spark, awkward_dir):
     assert sorted(tuples(paths.simplified_paths(spark, awkward_dir))) == sorted(expected)
 
 
-def test_thinning_in_pieces_stays_within_the_tolerance(spark, data_dir, fixes, split_plans):
-    thinned = paths.simplify_tracks(load(spark, data_dir, "silver_fixes"), piece_size=500)
-    kept = {row[:3] for row in tuples(thinned)}
+def test_a_very_long_straight_track_keeps_only_its_ends(spark):
+    step, name = F.col("id"), F.lit("a")
+    columns = name, name, F.timestamp_seconds(step), step / 1e4, step / 1e5
+    track = spark.range(600_000).select(*columns)
+    kept = paths.simplify_tracks(track.toDF(*FIX, "location_lat", "location_long"))
+    assert sorted(tuples(kept, "lat")) == [(0,), (59.9999,)]
+
+
+def test_long_tracks_are_thinned_like_short_ones(spark, data_dir, fixes):
+    with settings(spark, {GROUP_ROWS.setting: 700}):
+        thinned = sorted(tuples(paths.simplified_paths(spark, data_dir)))
+    assert thinned == sorted(tuples(paths.simplified_paths(spark, data_dir)))
+    kept = {row[:3] for row in thinned}
     assert len(kept) < len(fixes) / 4
     for track in slow.tracks(fixes).values():
         corners = [n for n, f in enumerate(track) if f[:3] in kept]

@@ -61,20 +61,20 @@ def test_the_cost_is_symmetric_and_never_rises_with_the_window(pairs, window):
 
 
 @thorough
-@given(sequences, sequences, windows, st.integers(1, 6), st.integers(1, 14))
-def test_sweeping_in_tiles_gives_the_same_cost(x, y, window, height, width):
-    left = warping.left_edge(0, len(x))
-    for j in range(0, len(y), width):
-        strip = np.array(y[j : j + width])
-        above = warping.closed_top(len(strip))
-        for i in range(0, len(x), height):
-            rows, bounds = slice(i, i + height), warping.band(len(x), len(y), window, i, j)
-            tile = left[rows].copy(), np.array(x[rows]), strip, bounds
-            by_way = warping.sweep(warping.every_way(len(strip)), *tile).below
-            chained = (np.append(0, above)[:, None] + by_way).min(axis=0)
-            above, left[rows] = warping.sweep(above, *tile)
-            assert (above[0] == chained).all()
-    assert math.sqrt(above[0, -1]) == slow.warp(x, y, window)[0]
+@given(sequences, sequences, windows, st.integers(1, 14))
+def test_sweeping_in_blocks_gives_the_same_cost(x, y, window, height):
+    above = None
+    for i in range(0, len(x), height):
+        bounds = warping.band(len(x), len(y), window, i)
+        above = warping.sweep(above, np.array(x[i : i + height]), np.array(y), bounds)
+    assert math.sqrt(above[-1]) == slow.warp(x, y, window)[0]
+
+
+def test_a_long_track_that_hugs_its_template_loses_no_small_cost():
+    template = 40 + 20 * np.sin(np.arange(30) / 5)
+    track = np.repeat(template, 700) + np.random.default_rng(0).normal(0, 1e-5, 21_000)
+    (cost,) = warping.least_costs(ragged([track]), ragged([template]), 30)
+    assert math.sqrt(cost) == pytest.approx(slow.warp(track, template, 30)[0], rel=1e-12)
 
 
 def test_long_and_empty_sequences_in_one_batch():
@@ -88,7 +88,7 @@ def test_long_and_empty_sequences_in_one_batch():
 def test_a_long_zigzag_is_kept_whole_in_reasonable_time():
     zigzag = np.column_stack([np.arange(100_000) / 1e3, np.arange(100_000) % 2 * 5.0]) * 1e3
     lines = Ragged(zigzag, np.array([0]), np.array([len(zigzag)]))
-    assert shapes.douglas_peucker(lines, 0.1).all()
+    assert shapes.douglas_peucker(lines, shapes.FIRST_ALLOWANCE * lines.lengths, 0.1).all()
 
 
 @thorough

@@ -156,8 +156,10 @@ def test_planted_oddities_are_found_with_their_cause(spark):
     rows += migrant("early", days, early=35) + migrant("alone", days, species="kite", north=20)
     for n in range(25):
         rows += migrant(str(n), days, north=n % 5 / 5, east=n % 7 / 5, early=n % 6)
+    rows += migrant("brief", range(10), north=30)
     found = oddities.score_oddity(clean(spark, rows + migrant(None, days, north=-30)))
-    assert found.count() == 29
+    assert found.count() == 30
+    assert tuples(found.where("anomaly_score IS NULL"), "individual_id") == [("brief",)]
     assert dict(tuples(found.where("is_anomaly"), "individual_id", "main_cause")) == {
         "northern": "north_offset_deg",
         "eastern": "east_offset_deg",

@@ -35,7 +35,9 @@ def test_legs_join_stays_and_take_the_short_way_over_the_antimeridian(spark):
     assert tuples(legs, "travel_days", "distance_km", "km_per_day", "bearing_deg") == [
         pytest.approx((5, 10 * KM_PER_DEGREE, 2 * KM_PER_DEGREE, 180)),
         pytest.approx((3, 2 * KM_PER_DEGREE, 2 * KM_PER_DEGREE / 3, 90)),
+        pytest.approx((3, 0.7 * KM_PER_DEGREE, 0.7 * KM_PER_DEGREE / 3, 0)),
     ]
+    assert tuples(legs, "is_journey") == [(True,), (True,), (False,)]
 
 
 def test_every_strategy_is_recognised(spark):

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tests import brute_force as slow
 from tests.support import assert_same_rows, settings, tuples
-from trackflow.operators import long_tracks
 from trackflow.operators.clustering import cluster_points
 from trackflow.operators.graphs import connected_components
+from trackflow.operators.joins import join_hot_keys
+from trackflow.operators.proximity import join_boxes
 from trackflow.operators.quantiles import Quantile, exact_quantiles
 from trackflow.operators.warping import PackedTracks
 from trackflow.operators.windows import SlicedWindow
-from trackflow.session import GROUP_ROWS, SWEEP_ROWS, TASK_ROWS, local_frame
+from trackflow.session import GROUP_ROWS, TASK_ROWS, local_frame
 
 
 @pytest.fixture(scope="module")
@@ -103,30 +104,20 @@ def check_warping(spark, tracks: dict, templates: list, window: int) -> None:
     assert_same_rows(tuples(found, "name", "n_fixes", "width", "dtw_distance"), expected)
 
 
-@pytest.mark.parametrize("cores", [2, 40])
-def test_a_long_track_scores_the_same_in_any_number_of_stretches(spark, monkeypatch, cores):
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+def test_a_long_track_scores_the_same_in_blocks(spark):
     draw = np.random.default_rng(0)
     tracks = {"long": np.cumsum(draw.normal(size=50_000)) / 50, "short": draw.normal(size=12)}
-    with settings(spark, {GROUP_ROWS.setting: 1_000, SWEEP_ROWS.setting: 1_000}):
+    with settings(spark, {GROUP_ROWS.setting: 1_000}):
         check_warping(spark, tracks, [draw.normal(scale=3, size=9)], window=2)
 
 
-@pytest.fixture
-def eager_strips(spark, monkeypatch):
-    """Any track of over 200 points is warped in strips, on whatever cores there are."""
-    monkeypatch.setattr(long_tracks, "MIN_CORES_FOR_STRIPS", 0)
-    with settings(spark, {SWEEP_ROWS.setting: 100}):
-        yield
-
-
-def test_strips_serve_any_template_beside_shorter_tracks(spark, eager_strips, split_plans):
+def test_blocks_serve_any_template_beside_shorter_tracks(spark, split_plans):
     draw = np.random.default_rng(1)
     tracks = {name: draw.normal(size=n) for name, n in [("huge", 301), ("long", 25), ("short", 10)]}
     check_warping(spark, tracks, [draw.normal(size=width) for width in (0, 1, 13, 40)], window=3)
 
 
-def test_strips_get_through_a_whole_year(spark, eager_strips):
+def test_blocks_get_through_a_whole_year(spark):
     draw = np.random.default_rng(2)
     with settings(spark, {GROUP_ROWS.setting: 100}):
         check_warping(spark, {"huge": draw.normal(size=500)}, [draw.normal(size=366)], window=30)
@@ -152,3 +143,17 @@ def test_clusters_survive_a_far_outlier_and_too_few_distinct_points(spark):
         *[("outlier", size) for size in (1, 20, 20)],
         *[("two places", 4)] * 2,
     ]
+
+
+def test_a_hot_key_gets_its_fact_with_or_without_a_broadcast(spark, skewed, any_plan):
+    facts = local_frame(spark, [("hot", 1), ("key 7", 2), ("unused", 3)], "key string, fact long")
+    joined = join_hot_keys(skewed, facts, "key", "time", fact_count=3)
+    assert_same_rows(tuples(joined), tuples(skewed.join(facts, "key", "left")))
+
+
+def test_the_pairs_of_one_roost_are_spread_over_the_tasks(spark):
+    probes = spark.range(10_000).withColumn("cell", F.greatest(F.col("id") - 9_989, F.lit(0)))
+    boxes = spark.range(200).select(F.col("id") % 2, "id", F.lit(100)).toDF("cell", "box", "fixes")
+    pairs = join_boxes(probes.coalesce(1), boxes).groupBy("cell", F.spark_partition_id()).count()
+    by_task = [count for cell, _, count in tuples(pairs) if cell == 0]
+    assert sum(by_task) == 9_990 * 100 and max(by_task) < sum(by_task) / 2

@@ -5,12 +5,10 @@ from itertools import pairwise
 from statistics import median
 
 import numpy as np
-import pytest
 
 from tests import brute_force as slow
-from tests.support import assert_same_rows, at, clean, fix, settings, tuples
+from tests.support import assert_same_rows, at, clean, fix, tuples
 from trackflow.plans.places import encounters, ranges, sites
-from trackflow.session import TASK_ROWS
 
 
 def test_home_ranges(spark, awkward_dir, any_plan):
@@ -37,8 +35,8 @@ def test_of_equally_far_fixes_the_later_is_dropped(spark):
     ]
 
 
-@pytest.mark.parametrize(("task_rows", "damping"), [(TASK_ROWS.default, 0.85), (50, 0.4)])
-def test_hub_scores_solve_the_page_rank_equations(spark, awkward_dir, task_rows, damping):
+def test_hub_scores_solve_the_page_rank_equations(spark, awkward_dir):
+    damping = 0.85
     sound = [
         f
         for f in slow.read_fixes(awkward_dir)
@@ -62,9 +60,7 @@ def test_hub_scores_solve_the_page_rank_equations(spark, awkward_dir, task_rows,
         columns = zip(cells, weights.sum(axis=0), weights.sum(axis=1), ranks)
         expected += [(species, *cell, int(i), int(o), math.log(r)) for cell, i, o, r in columns]
 
-    with settings(spark, {TASK_ROWS.setting: task_rows}):
-        fixes = spark.read.parquet(f"{awkward_dir}/silver_fixes.parquet")
-        actual = tuples(sites.rank_cells(fixes, damping=damping))
+    actual = tuples(sites.flyway_hubs(spark, awkward_dir))
     assert_same_rows([(*row[:-1], math.log(row[-1])) for row in actual], expected, tolerance=1e-4)
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import settings
 from trackflow.operators.joins import lookup
-from trackflow.plans.corridor import periods, routes, similarity, template, unbiased
+from trackflow.plans.corridor import periods, routes, scores, similarity, template, unbiased
 from trackflow.plans.dashboard import overview, paths
 from trackflow.plans.gold import models, quality
 from trackflow.plans.learning import clusters, curves, oddities, taxa
@@ -20,10 +20,12 @@ from trackflow.plans.silver import cleaning
 from trackflow.session import (
     BROADCAST_BYTES,
     CHECKPOINT_SETTING,
+    GROUP_ROWS,
     concurrently,
     scratch_folder,
     shared_folder,
 )
+from trackflow.sources.dataset import load
 
 
 @pytest.fixture
@@ -42,6 +44,27 @@ def test_the_weekly_report_needs_one_shuffle_and_five_columns(spark, data_dir, p
     assert re.search(r"ReadSchema: struct<(.*)>", plan)[1].count(":") == 5
 
 
+@pytest.mark.parametrize(
+    ("job", "most_scans"),
+    [
+        (lambda fixes: models.build_movements(models.stage_sightings(fixes)), 3),
+        (scores.score_animals, 4),
+        (unbiased.peel_anomalies, 1),
+    ],
+)
+def test_split_plans_scan_the_fixes_only_a_few_times(spark, awkward_dir, job, most_scans):
+    fixes, rows_read = load(spark, awkward_dir, "silver_fixes"), spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    with settings(spark, {GROUP_ROWS.setting: 24}):
+        assert job(fixes.mapInArrow(tally, fixes.schema)).collect()
+    assert 0 < rows_read.value <= most_scans * fixes.count()
+
+
 def test_all_checks_share_one_scan(spark, data_dir, plan_of):
     assert plan_of(quality.quality_gate(spark, data_dir)).count("FileScan") == 1
 

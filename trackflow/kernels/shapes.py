@@ -4,7 +4,9 @@ import numpy as np
 
 from trackflow.kernels.ragged import Ragged
 
-_MAX_UNBALANCED_STEPS = 40
+# A segment's allowance of points starts at this multiple of its line's, and halves in 16 splits.
+FIRST_ALLOWANCE = 8.0
+ALLOWANCE_DECAY = 0.5 ** (1 / 16)
 
 
 def convex_hulls(shapes: Ragged) -> tuple[np.ndarray, np.ndarray]:
@@ -34,19 +36,19 @@ def _left_turns(owners: np.ndarray, points: np.ndarray, chain: np.ndarray) -> np
     return chain
 
 
-def douglas_peucker(lines: Ragged, tolerance: float) -> np.ndarray:
+def douglas_peucker(lines: Ragged, allowance: np.ndarray, tolerance: float) -> np.ndarray:
     """Which points to keep so that every other one is within ``tolerance`` of the thinned line.
 
     Each step splits all segments that are still too coarse at their farthest point. A zigzag would
-    lose only one point per step, so late steps look for that point in a segment's middle half.
+    lose only one point per step, so a segment that outgrows its ``allowance`` is cut in the middle.
+    That takes 16 lopsided splits in a row each time, so it adds at most one point for 16 others.
     """
     points = lines.values[:, 0] + 1j * lines.values[:, 1]
     is_kept = np.zeros(len(points), dtype=bool)
     first, last = lines.starts, lines.starts + lines.lengths - 1
     is_kept[first] = is_kept[last] = True
-    depth = 0
     while (has_inner := last - first > 1).any():
-        first, last = first[has_inner], last[has_inner]
+        first, last, allowance = first[has_inner], last[has_inner], allowance[has_inner]
         sizes = last - first - 1
         offsets = np.cumsum(sizes) - sizes
         segment = np.repeat(np.arange(len(sizes)), sizes)
@@ -55,12 +57,11 @@ def douglas_peucker(lines: Ragged, tolerance: float) -> np.ndarray:
         distance = _distance_to_segment(points[inner], points[start], points[end])
         too_coarse = np.maximum.reduceat(distance, offsets) > tolerance
 
-        depth += 1
-        if depth > _MAX_UNBALANCED_STEPS:
-            distance[2 * np.abs(2 * inner - start - end) > end - start] = -1
         is_farthest = distance == np.maximum.reduceat(distance, offsets)[segment]
         farthest = np.where(is_farthest, inner, len(points))
-        split = np.minimum.reduceat(farthest, offsets)[too_coarse]
+        farthest = np.minimum.reduceat(farthest, offsets)
+        split = np.where(last - first > allowance, (first + last) // 2, farthest)[too_coarse]
+        allowance = np.tile(allowance[too_coarse] * ALLOWANCE_DECAY, 2)
         is_kept[split] = True
         first, last = np.append(first[too_coarse], split), np.append(split, last[too_coarse])
     return is_kept

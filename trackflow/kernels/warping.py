@@ -5,14 +5,14 @@ For x of length n, y of length m and a window w:
     D(i, j) = cost(x[i], y[j]) + min(D(i-1, j-1), D(i-1, j), D(i, j-1))
     on the cells with  -max(0, n-m) - w  <  j - i  <  max(0, m-n) + w
 
-Many short pairs advance together, one anti-diagonal at a time. A long x advances alone, one column
-at a time, over any rectangular tile of the table.
+The table is filled one anti-diagonal at a time: for many short pairs together, or for a long x
+alone. Both do the same additions in the same order, so they agree to the last bit.
 """
 
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from trackflow.kernels.ragged import Ragged
 
@@ -22,7 +22,6 @@ Cost = Callable[[np.ndarray, np.ndarray], np.ndarray]
 NO_BAND = 2**30
 # Cells per vector operation, chosen to stay in the processor's cache.
 _CACHED_CELLS = 24_000
-_MIN_SWEEP_ROWS = 256
 # From this length on, a sequence fills the vector operations by itself.
 _LONG_SEQUENCE = 2_048
 
@@ -39,10 +38,9 @@ def squared_degrees(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return squared_difference(x[..., 0], y[..., 0]) + east * east
 
 
-def band(n, m, window, first_i=0, first_j=0):
-    """The exclusive bounds of j - i, with both counted from the cell (first_i, first_j)."""
-    shift = first_i - first_j
-    return shift - np.maximum(0, n - m) - window, shift + np.maximum(0, m - n) + window
+def band(n, m, window, first_i=0):
+    """The exclusive bounds of j - i, with i counted from ``first_i``."""
+    return first_i - np.maximum(0, n - m) - window, first_i + np.maximum(0, m - n) + window
 
 
 def _batches(x: Ragged, y: Ragged, pairs: np.ndarray) -> Iterator[np.ndarray]:
@@ -97,8 +95,7 @@ def least_costs(
     for pair in np.flatnonzero(is_valid & is_long):
         track, template = x.row(pair), y.row(pair)
         bounds = band(len(track), len(template), windows[pair])
-        above, left = closed_top(len(template)), left_edge(0, len(track))
-        totals[pair] = sweep(above, left, track, template, bounds).below[0, -1]
+        totals[pair] = sweep(None, track, template, bounds)[-1]
 
     for pairs in _batches(x, y, np.flatnonzero(is_valid & ~is_long)):
         last_diagonal = x.lengths[pairs] + y.lengths[pairs] - 2
@@ -144,63 +141,33 @@ def _trace_back(x: Ragged, y: Ragged, window: int) -> Iterator[tuple[np.ndarray,
         i, j = np.maximum(0, i - (choice != 2)), np.maximum(0, j - (choice != 1))
 
 
-class Exits(NamedTuple):
-    """The costs of leaving a tile."""
-
-    # D on its last row, for each way into it.
-    below: np.ndarray
-    # For the first way, the cost of stepping into the next column on each row.
-    right: np.ndarray
-
-
-def closed_top(width: int) -> np.ndarray:
-    """The row above a whole table, from which no path comes."""
-    return np.full((1, width), np.inf)
-
-
-def left_edge(first_i: int, height: int) -> np.ndarray:
-    """The costs of stepping into a table's first column, which is possible only on row 0."""
-    return np.where(np.arange(first_i, first_i + height) == 0, 0.0, np.inf)
-
-
-def every_way(width: int) -> np.ndarray:
-    """For a tile whose row above is unknown: way 0 enters from the left, way j + 1 at column j."""
-    return np.where(np.eye(width + 1, width, k=-1, dtype=bool), 0.0, np.inf)
-
-
 def sweep(
-    above: np.ndarray, left: np.ndarray, x: np.ndarray, y: np.ndarray, bounds: tuple[int, int]
-) -> Exits:
-    """Cross the tile of x by y, given D on the row above for each way, and ``left`` for way 0."""
-    height, right = max(_MIN_SWEEP_ROWS, _CACHED_CELLS // len(above)), np.empty(len(x))
-    for start in range(0, len(x), height):
-        rows, shifted = slice(start, start + height), (bounds[0] + start, bounds[1] + start)
-        above, right[rows] = _sweep_columns(above, left[rows], x[rows], y, shifted)
-    return Exits(above, right)
-
-
-def _sweep_columns(
-    above: np.ndarray, left: np.ndarray, x: np.ndarray, y: np.ndarray, bounds: tuple[int, int]
-) -> Exits:
-    """Down a column, D is the running sum of the costs plus a running minimum: two vector scans."""
-    below = np.full(above.shape, np.inf)
-    # The first cell of a column is the one above the tile.
-    columns = np.full((len(above), len(x) + 1), np.inf)
-    steps_in = np.full((len(above), len(x)), np.inf)
-    steps_in[0] = left
-    for j, value in enumerate(y):
-        # Later ways enter to the right of this column.
-        column, step_in = columns[: j + 2], steps_in[: j + 2]
-        start, stop = max(0, j - bounds[1] + 1), min(len(x), j - bounds[0])
-        column[:, 0] = above[: j + 2, j]
-        column[:, 1 : start + 1] = np.inf
-        if start < stop:
-            np.minimum(step_in[:, 0], column[:, 0], out=step_in[:, 0])
-            running = np.cumsum(squared_difference(x[start:stop], value))
-            best = step_in[:, start:stop]
-            best[:, 1:] -= running[:-1]
-            np.minimum.accumulate(best, axis=1, out=best)
-            np.add(best, running, out=column[:, start + 1 : stop + 1])
-        below[: j + 2, j] = column[:, -1]
-        np.minimum(column[:, :-1], column[:, 1:], out=step_in)
-    return Exits(below, steps_in[0])
+    above: np.ndarray | None, x: np.ndarray, y: np.ndarray, bounds: tuple[int, int]
+) -> np.ndarray:
+    """D on the last row of x by y, given D on the row above, or None at the start of a track.
+
+    An anti-diagonal is stored from the last j down to a border cell, so that x runs forwards.
+    """
+    n, m = len(x), len(y)
+    xs = sliding_window_view(np.pad(x, m - 1, constant_values=np.inf), m)
+    js, below, least = np.arange(m)[::-1], np.empty(m), np.empty(m)
+    older, previous, current = ((cells[:-1], cells[1:]) for cells in np.full((3, m + 1), np.inf))
+    if is_start := above is None:
+        above = np.full(m, np.inf)
+
+    height = max(1, _CACHED_CELLS // m)
+    for start in range(0, len(xs), height):
+        costs = squared_difference(xs[start : start + height], y[js])
+        if -(start + height) < bounds[0] or 2 * m - start > bounds[1]:
+            offsets = 2 * js - np.arange(start, start + len(costs))[:, None]
+            costs[(offsets <= bounds[0]) | (offsets >= bounds[1])] = np.inf
+        for k, cost in enumerate(costs, start):
+            if k < m:
+                previous[0][-1 - k] = above[k]
+            np.minimum(*previous, out=least)
+            np.minimum(least, older[1], out=least)
+            np.add(0.0 if is_start and not k else least, cost, out=current[0])
+            if k >= n - 1:
+                below[k - n + 1] = current[0][n - 2 - k]
+            older, previous, current = previous, current, older
+    return below

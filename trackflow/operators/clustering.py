@@ -10,7 +10,6 @@ from trackflow.session import materialize
 
 _GRID_SIZE = 96
 _RESTARTS = 24
-_MAX_STEPS = 100
 
 
 def cluster_points(points: DataFrame, clusters: int, passes: int = 2) -> DataFrame:
@@ -73,11 +72,12 @@ def _lloyd(
         centres.append(points[random.choice(len(points), p=odds / odds.sum())])
         odds = weights * squared_distances(centres).min(axis=0)
 
-    labels = squared_distances(centres).argmin(axis=0)
-    for _ in range(_MAX_STEPS):
+    labels, cost = squared_distances(centres).argmin(axis=0), np.inf
+    while True:
         centres = [np.average(points, 0, weights * (labels == c)) for c in range(len(centres))]
-        moved = squared_distances(centres).argmin(axis=0)
-        if (moved == labels).all() or len(np.unique(moved)) < len(centres):
-            break
+        distances = squared_distances(centres)
+        previous, cost = cost, weights @ np.choose(labels, distances)
+        moved = distances.argmin(axis=0)
+        if not cost < previous or len(np.unique(moved)) < len(centres):
+            return cost, labels
         labels = moved
-    return weights @ np.choose(labels, squared_distances(centres)), labels

@@ -2,18 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trackflow.functions import ColumnOrName, as_column
 from trackflow.operators.joins import broadcast_if_small, join_null_safe
 from trackflow.session import GROUP_ROWS, materialize
 
-# Rows that the size probe expects to see of a group that is just at the limit.
-_PROBES_AT_LIMIT = 16
+# Rows that a size profile expects to see of a group that is just at the limit.
+PROBES_AT_LIMIT = 16
+
+
+@dataclass(frozen=True)
+class SizeProfile:
+    """A stored thin sample, from which several operators can plan their tasks without a scan."""
+
+    probes: DataFrame
+    count: int
+    rate: float
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> SizeProfile:
+        rate, seen = min(1.0, PROBES_AT_LIMIT / GROUP_ROWS.get(rows.sparkSession)), Observation()
+        probes = materialize(rows.sample(rate, seed=0).observe(seen, F.count("*").alias("count")))
+        return cls(probes, seen.get["count"], rate)
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> SizeProfile:
+        """The profile of the rows after a step that filters them or adds columns."""
+        return replace(self, probes=step(self.probes))
+
+    @property
+    def is_small(self) -> bool:
+        return self.count <= PROBES_AT_LIMIT
 
 
 @dataclass(frozen=True)
@@ -29,13 +52,12 @@ class LargeGroups:
     largest_size: float
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> LargeGroups:
-        limit = GROUP_ROWS.get(rows.sparkSession)
-        rate = min(1.0, _PROBES_AT_LIMIT / limit)
-        sizes = rows.sample(rate, seed=0).groupBy(*keys).agg((F.count("*") / rate).alias("_size"))
-        large = materialize(sizes.where(F.col("_size") > limit))
-        count, largest_size = large.agg(F.count("*"), F.max("_size")).first()
-        return cls(tuple(keys), broadcast_if_small(large, count), count, largest_size or 0.0)
+    def find(cls, profile: SizeProfile, keys: Sequence[str]) -> LargeGroups:
+        large = profile.probes.groupBy(*keys).agg(F.count("*").alias("_probes"))
+        large = large.where(F.col("_probes") > PROBES_AT_LIMIT)
+        sizes = large.agg(F.count("*"), F.zeroifnull(F.max("_probes")))
+        count, most = (0, 0) if profile.is_small else sizes.first()
+        return cls(tuple(keys), broadcast_if_small(large, count), count, most / profile.rate)
 
     def rows_in(self, rows: DataFrame) -> DataFrame:
         return join_null_safe(rows, self.found, self.keys, "left_semi")

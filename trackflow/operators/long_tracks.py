@@ -1,46 +1,23 @@
 """Exact time warping of tracks that are too long for one array, and so come in blocks.
 
-The warping table has a row for each point of the track and a column for each template value. Every
-cell depends on those above and to its left, so sharing out the rows takes one of two tricks.
-
-From both ends
-    One task sweeps the first half forwards and another the second half backwards, and the two
-    meet in the middle. No work is wasted, but only two cores are used.
-
-In strips
-    The rows are divided into one stretch per core, and the columns are taken a narrow strip at a
-    time. A stretch does not know yet where paths enter it from above, so it works out its costs for
-    each of the strip's few columns. Chaining these small results tells every stretch its true
-    entry, with which it finishes the strip. That is over ten times the work, but it is divided
-    among any number of cores.
+The warping table has a row for each point of the track, and every row depends on the one before.
+One task sweeps the first half forwards and another the second half backwards, each holding one
+block at a time, and the two meet in the middle.
 """
 
-from __future__ import annotations
-
-import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
 from itertools import groupby
 from operator import attrgetter
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackflow.kernels import warping
 from trackflow.operators.joins import broadcast_if_small
-from trackflow.session import SWEEP_ROWS, materialize, materialize_table
-
-# Wider strips need fewer passes over the track, but repeat more work.
-STRIP_COLUMNS = 12
-# With a smaller share of the cluster than this, a track is done sooner from both ends.
-MIN_CORES_FOR_STRIPS = 32
+from trackflow.session import materialize
 
-_STRETCH = ["pair", "stretch"]
-_TILE_SCHEMA = "pair long, stretch long, first_i long, block array<double>, left array<double>"
-_ENTRY_SCHEMA = "pair long, stretch long, above array<double>, below array<double>"
+_HALF = ["pair", "half"]
 
 
 def warp_long_tracks(blocks: DataFrame, pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,69 +26,37 @@ def warp_long_tracks(blocks: DataFrame, pairs: DataFrame, keys: Sequence[str]) -
     ``blocks`` has the keys, the array ``block`` and its offset ``first_i``. ``pairs`` has the keys,
     ``n_fixes``, ``template`` and ``dtw_window``. An empty template gives a null distance.
     """
-    spark = blocks.sparkSession
-    blocks = blocks.select(*keys, "first_i", "block")
     pairs = materialize(pairs.withColumn("pair", F.monotonically_increasing_id()))
-    everything = _Pairs.of(pairs.where(F.size("template") > 0), keys)
-    needs_strips = (F.col("n_fixes") > 2 * SWEEP_ROWS.get(spark)) & (
-        everything.fair_cores >= MIN_CORES_FOR_STRIPS
+    count, longest = pairs.agg(F.count("*"), F.zeroifnull(F.max(F.size("template")))).first()
+    wanted = pairs.select(*keys, "pair", "n_fixes", "template", "dtw_window")
+    wanted = broadcast_if_small(wanted.where(F.size("template") > 0), count, longest)
+    halves = _halves(blocks.select(*keys, "first_i", "block").join(wanted, list(keys)).drop(*keys))
+
+    # Consecutive task numbers keep the halves of one track apart, which hashing would not.
+    tasks = max(1, 2 * count)
+    task = F.pmod(F.hash("pair") + F.col("half"), tasks).cast("int")
+    middle_rows = (
+        halves.repartitionById(tasks, task)
+        .sortWithinPartitions(*_HALF, "first_i")
+        .mapInPandas(_sweep_halves, "pair long, half long, below array<double>")
+        .groupBy("pair")
+        .agg(
+            F.min_by("below", "half").alias("from_start"),
+            F.reverse(F.max_by("below", "half")).alias("to_end"),
+        )
     )
-    huge = _Pairs.of(everything.rows.where(needs_strips), keys)
-
-    costs = _from_both_ends(everything.with_blocks(blocks).where(~needs_strips), everything)
-    if huge.count:
-        costs = costs.unionByName(_in_strips(huge.with_blocks(blocks), huge))
-    distances = costs.select("pair", F.sqrt("cost").alias("dtw_distance"))
-    return pairs.join(distances, "pair", "left").drop("pair", "template")
-
-
-@dataclass(frozen=True)
-class _Pairs:
-    """Numbered pairs of a track and a template, with the sizes that planning their work needs."""
-
-    rows: DataFrame
-    keys: list[str]
-    count: int
-    point_count: int
-    longest_template: int
-
-    @classmethod
-    def of(cls, pairs: DataFrame, keys: Sequence[str]) -> _Pairs:
-        sizes = pairs.agg(F.count("*"), F.sum("n_fixes"), F.max(F.size("template"))).first()
-        count, point_count, longest = (size or 0 for size in sizes)
-        rows = pairs.select(*keys, "pair", "n_fixes", "template", "dtw_window")
-        rows = broadcast_if_small(rows, count, longest)
-        return cls(rows, list(keys), count, point_count, longest)
-
-    @property
-    def cores(self) -> int:
-        return self.rows.sparkSession.sparkContext.defaultParallelism
-
-    @property
-    def fair_cores(self) -> Column:
-        """A pair's share of the cores, by its share of the points."""
-        return F.col("n_fixes") * (self.cores / max(1, self.point_count))
-
-    def with_blocks(self, blocks: DataFrame) -> DataFrame:
-        return blocks.join(self.rows, self.keys).drop(*self.keys)
-
-
-def _in_stretch_order(tiles: DataFrame, tasks: int) -> DataFrame:
-    # Consecutive task numbers keep the stretches of one track apart, which hashing would not.
-    task = F.pmod(F.hash("pair") + F.col("stretch"), tasks).cast("int")
-    return tiles.repartitionById(tasks, task).sortWithinPartitions(*_STRETCH, "first_i")
 
+    def through(rest: Column, j: Column) -> Column:
+        return F.least(F.get("from_start", j), F.get("from_start", j - 1)) + rest
 
-def _stretches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, Iterator[tuple]]]:
-    """A task's rows by pair and stretch, without holding more than one batch of them."""
-    rows = (row for frame in frames for row in frame.itertuples())
-    return groupby(rows, attrgetter(*_STRETCH))
+    distance = F.sqrt(F.array_min(F.transform("to_end", through))).alias("dtw_distance")
+    return pairs.join(middle_rows.select("pair", distance), "pair", "left").drop("pair", "template")
 
 
-def _from_both_ends(tiles: DataFrame, pairs: _Pairs) -> DataFrame:
-    """Each pair's ``cost``. Stretch 0 is its first half, and stretch 1 the second half mirrored."""
+def _halves(tiles: DataFrame) -> DataFrame:
+    """Half 0 is a track's first half, and half 1 the second one mirrored, with its template."""
     length, middle = F.col("n_fixes"), F.floor(F.col("n_fixes") / 2)
-    is_mirrored = F.col("stretch") == 1
+    is_mirrored = F.col("half") == 1
     start = F.greatest("first_i", F.when(is_mirrored, middle))
     stop = F.least(F.col("first_i") + F.size("block"), F.when(~is_mirrored, middle))
     skipped = (start - F.col("first_i")).cast("int")
@@ -120,8 +65,8 @@ def _from_both_ends(tiles: DataFrame, pairs: _Pairs) -> DataFrame:
     def oriented(values: Column) -> Column:
         return F.when(is_mirrored, F.reverse(values)).otherwise(values)
 
-    halves = (
-        tiles.withColumn("stretch", F.explode(F.lit([0, 1]).cast("array<long>")))
+    return (
+        tiles.withColumn("half", F.explode(F.lit([0, 1]).cast("array<long>")))
         .where(start < stop)
         .withColumns(
             {
@@ -131,93 +76,13 @@ def _from_both_ends(tiles: DataFrame, pairs: _Pairs) -> DataFrame:
             }
         )
     )
-    middle_rows = (
-        _in_stretch_order(halves, tasks=pairs.cores + 2 * pairs.count)
-        .mapInPandas(_sweep_halves, "pair long, stretch long, below array<double>")
-        .groupBy("pair")
-        .agg(
-            F.min_by("below", "stretch").alias("from_start"),
-            F.reverse(F.max_by("below", "stretch")).alias("to_end"),
-        )
-    )
-
-    def through(rest: Column, j: Column) -> Column:
-        return F.least(F.get("from_start", j), F.get("from_start", j - 1)) + rest
-
-    return middle_rows.select("pair", F.array_min(F.transform("to_end", through)).alias("cost"))
 
 
 def _sweep_halves(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for key, tiles in _stretches(frames):
+    rows = (row for frame in frames for row in frame.itertuples())
+    for key, tiles in groupby(rows, attrgetter(*_HALF)):
         costs = None
         for tile in tiles:
-            width = len(tile.template)
-            above = warping.closed_top(width) if costs is None else costs
-            left = warping.left_edge(tile.first_i, len(tile.block))
-            bounds = warping.band(tile.n_fixes, width, tile.dtw_window, tile.first_i)
-            costs = warping.sweep(above, left, tile.block, tile.template, bounds).below
-        yield pd.DataFrame([(*key, costs[0])])
-
-
-def _in_strips(tiles: DataFrame, pairs: _Pairs) -> DataFrame:
-    """Each pair's ``cost``, in one pass over its blocks for every strip of its template."""
-    stretch_count = F.greatest(F.lit(1), F.floor(pairs.fair_cores))
-    progress = F.col("first_i") / F.col("n_fixes")
-    tiles = tiles.withColumn("stretch", F.floor(progress * stretch_count))
-    strip_count, tasks = math.ceil(pairs.longest_template / STRIP_COLUMNS), 2 * pairs.cores
-    for strip in range(strip_count):
-        advance = partial(_advance_to_strip, strip=strip, strip_count=strip_count)
-        advanced = materialize(
-            _in_stretch_order(tiles, tasks).mapInPandas(
-                advance, f"{_TILE_SCHEMA}, by_entry array<double>"
-            )
-        )
-        crossings = advanced.groupBy(*_STRETCH).agg(F.max_by("by_entry", "first_i").alias("costs"))
-        chained = crossings.groupBy("pair").applyInPandas(_chain_stretches, _ENTRY_SCHEMA)
-        entries = materialize_table(chained)
-        tiles = (
-            advanced.drop("by_entry")
-            .join(pairs.rows.drop(*pairs.keys), "pair")
-            .join(broadcast_if_small(entries.drop("below"), tasks, STRIP_COLUMNS), _STRETCH)
-        )
-    last_cell = F.element_at(F.max_by("below", "stretch"), -1)
-    return entries.groupBy("pair").agg(last_cell.alias("cost"))
-
-
-def _advance_to_strip(
-    frames: Iterator[pd.DataFrame], strip: int, strip_count: int
-) -> Iterator[pd.DataFrame]:
-    """Finish the strip before, whose entries are known by now, and cross this one in every way."""
-
-    def columns(tile: tuple, number: int) -> range:
-        width = len(tile.template)
-        return range(width * number // strip_count, width * (number + 1) // strip_count)
-
-    def cross(tile: tuple, number: int, above: np.ndarray, left: np.ndarray) -> warping.Exits:
-        js, width = columns(tile, number), len(tile.template)
-        bounds = warping.band(tile.n_fixes, width, tile.dtw_window, tile.first_i, js.start)
-        return warping.sweep(above, left, tile.block, tile.template[js.start : js.stop], bounds)
-
-    for key, tiles in _stretches(frames):
-        finished = by_entry = None
-        for tile in tiles:
-            if strip == 0:
-                left = warping.left_edge(tile.first_i, len(tile.block))
-            else:
-                above = tile.above[None, :] if finished is None else finished
-                finished, left = cross(tile, strip - 1, above, tile.left)
-            if by_entry is None:
-                by_entry = warping.every_way(len(columns(tile, strip)))
-            by_entry = cross(tile, strip, by_entry, left).below
-            yield pd.DataFrame([(*key, tile.first_i, tile.block, left, by_entry.ravel())])
-
-
-def _chain_stretches(stretches: pd.DataFrame) -> pd.DataFrame:
-    """Carry one strip's costs down a track. There is at most one small row here for each core."""
-    stretches = stretches.sort_values("stretch")
-    width = math.isqrt(len(stretches["costs"].iloc[0]))
-    rows = [warping.closed_top(width)[0]]
-    for costs in stretches["costs"]:
-        price_of_way = np.append(0.0, rows[-1])[:, None]
-        rows.append((price_of_way + costs.reshape(width + 1, width)).min(axis=0))
-    return stretches[_STRETCH].assign(above=rows[:-1], below=rows[1:])
+            bounds = warping.band(tile.n_fixes, len(tile.template), tile.dtw_window, tile.first_i)
+            costs = warping.sweep(costs, tile.block, tile.template, bounds)
+        yield pd.DataFrame([(*key, costs)])

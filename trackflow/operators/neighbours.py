@@ -23,11 +23,12 @@ _PAIR = ["group", "id", "neighbour"]
 
 
 def nearest_sequences(
-    sequences: DataFrame, count: int, max_length: int, settled: float = 0.05, max_passes: int = 12
+    sequences: DataFrame, count: int, max_length: int, settled: float = 0.05
 ) -> DataFrame:
     """For each ``id``, ``count`` neighbours from its ``group`` with ``rank`` and ``distance``.
 
-    The search ends once a pass replaces less than the share ``settled`` of those neighbours.
+    The search ends once a pass replaces at most the share ``settled`` of those neighbours. It
+    always does, because a neighbour is only ever replaced by a nearer one.
     """
     sequences = materialize(sequences.select("group", "id", "sequence"))
     size = sequences.count()
@@ -39,12 +40,12 @@ def nearest_sequences(
         return materialize(top_per_key(edges, _PAIR[:2], ["distance", "neighbour"], kept, "rank"))
 
     graph = keep_nearest(_measure(_first_guesses(sequences), values, tasks))
-    for _ in range(max_passes):
+    while True:
         known = graph.withColumn("is_new", F.lit(False)).drop("rank")
         found = _measure(_second_neighbours(graph), values, tasks).join(known, _PAIR, "left_anti")
         graph = keep_nearest(known.unionByName(found))
         changed = graph.where(F.col("rank") <= count).agg(F.avg(F.col("is_new").cast("int")))
-        if (changed.first()[0] or 0) < settled:
+        if (changed.first()[0] or 0) <= settled:
             break
     return graph.where(F.col("rank") <= count).drop("is_new")
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from trackflow.functions import geo, utc
 from trackflow.keys import ANIMAL
+from trackflow.operators.joins import broadcast_if_small
+from trackflow.session import GROUP_ROWS, materialize, task_count
 
 # Cell edges in units of the search reach. Larger cells copy fewer fixes but compare more.
 _SPACE_CELL = 12
@@ -69,7 +71,7 @@ def find_contacts(
     axes = _grid_axes(max_km, max_micros)
     residents = points.withColumn("cell", F.xxhash64(*same, *[axis.cell() for axis in axes]))
     boxes = residents.groupBy("cell", F.col("animal").alias("other_animal")).agg(
-        *[end for axis in axes for end in axis.extent()]
+        F.count("*").alias("fixes"), *[end for axis in axes for end in axis.extent()]
     )
     others = residents.select("cell", *[F.col(name).alias(f"other_{name}") for name in _POINT])
 
@@ -77,8 +79,7 @@ def find_contacts(
     wait = F.col("other_time") - F.col("time")
     distance = geo.great_circle_km(("lat", "lon"), ("other_lat", "other_lon"))
     return (
-        _in_reachable_cells(points, axes, same)
-        .join(boxes, "cell")
+        join_boxes(_in_reachable_cells(points, axes, same), materialize(boxes))
         .where(reduce(and_, [axis.reaches_extent() for axis in axes]) & (animal != other))
         .join(others, ["cell", "other_animal"])
         .where(wait.between(0, max_micros) & ((wait > 0) | (animal < other)) & (distance <= max_km))
@@ -91,6 +92,31 @@ def find_contacts(
     )
 
 
+def join_boxes(probes: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Each probe with every box of its ``cell``. A box counts the ``fixes`` that it covers.
+
+    A roost has few bytes but very many pairs, so adaptive execution would leave it in one task. Its
+    probes are dealt over as many salts as its pairs call for, and its boxes are copied to each.
+    """
+    spark, limit = probes.sparkSession, GROUP_ROWS.get(probes.sparkSession)
+    fixes = F.sum("fixes")
+    needed = F.ceil(F.least(fixes * (F.count("*") / limit), F.sqrt(fixes)))
+    crowded = materialize(boxes.groupBy("cell").agg(needed.alias("salts")).where("salts > 1"))
+    cell_count, salt_count = crowded.agg(F.count("*"), F.sum("salts")).first()
+    if cell_count == 0:
+        return probes.join(boxes, "cell")
+
+    def dealt(rows: DataFrame, salt: Column) -> DataFrame:
+        rows = rows.join(broadcast_if_small(crowded, cell_count), "cell", "left")
+        return rows.withColumn("salt", salt).drop("salts").repartition(tasks, "cell", "salt")
+
+    usual_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual_tasks, task_count(spark, salt_count * limit))
+    salts = F.coalesce("salts", F.lit(1))
+    probes = dealt(probes, F.pmod(F.xxhash64(*probes.columns), salts))
+    return probes.join(dealt(boxes, F.explode(F.sequence(F.lit(0), salts - 1))), ["cell", "salt"])
+
+
 def _grid_axes(max_km: float, max_micros: int) -> list[_Axis]:
     # A chord is never longer than its arc, so the same reach holds along each axis in space.
     reach = math.ceil(max_km * 1_000) + _SLACK_METRES

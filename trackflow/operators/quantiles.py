@@ -1,7 +1,7 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``median`` holds all distinct values of a group in one task's memory. Here only small groups
-are sorted in memory. For a large group, a sketch with a guaranteed rank error gives a narrow
+Spark's ``median`` holds all distinct values of a group in one task's memory. Here that is true of
+small groups only. For a large group, a sketch with a guaranteed rank error gives a narrow
 bracket around the quantile. Clamping all values into that bracket cannot move the quantile, and it
 leaves so few distinct values that they can be counted before the shuffle.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackflow.functions.numeric import quantile_of_sorted
-from trackflow.operators.groups import LargeGroups, collect_by
+from trackflow.operators.groups import LargeGroups, SizeProfile, collect_by
 from trackflow.operators.joins import broadcast_if_small, join_null_safe
 
 _MIN_SKETCH_ACCURACY = 200
@@ -28,29 +28,37 @@ class Quantile(NamedTuple):
 
 
 def exact_medians(
-    rows: DataFrame, keys: Sequence[str], columns: Mapping[str, str], count_as: str = "fix_count"
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Mapping[str, str],
+    count_as: str = "fix_count",
+    profile: SizeProfile | None = None,
 ) -> DataFrame:
     """One row per group with its size and medians; ``columns`` maps result to source names."""
     medians = {name: Quantile(column, 0.5) for name, column in columns.items()}
-    return exact_quantiles(rows, keys, medians, count_as)
+    return exact_quantiles(rows, keys, medians, count_as, profile)
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], count_as: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    quantiles: Mapping[str, Quantile],
+    count_as: str,
+    profile: SizeProfile | None = None,
 ) -> DataFrame:
     """One row per group with its size and the named quantiles of non-null double columns.
 
     ``rows`` is read more than once, so materialize it first if it is costly.
     """
     rows = rows.select(*keys, *sorted({quantile.column for quantile in quantiles.values()}))
-    large = LargeGroups.find(rows, keys)
-    by_sorting = _by_sorting(large.rows_outside(rows), keys, quantiles, count_as)
+    large = LargeGroups.find(profile or SizeProfile.of(rows.select(*keys)), keys)
     if large.count == 0:
-        return by_sorting
+        return _by_sorting(rows, keys, quantiles, count_as)
 
+    # A small group has no bracket, which leaves its values as they are.
     brackets = _brackets(large.rows_in(rows), keys, quantiles, large.largest_size)
-    bracketed = join_null_safe(rows, broadcast_if_small(brackets, large.count), keys)
-    return by_sorting.unionByName(_by_counting(bracketed, keys, quantiles, count_as))
+    bracketed = join_null_safe(rows, broadcast_if_small(brackets, large.count), keys, "left")
+    return _by_counting(bracketed, keys, quantiles, count_as)
 
 
 def _by_sorting(
@@ -87,11 +95,7 @@ def _by_counting(
 ) -> DataFrame:
     def clamped(name: str) -> Column:
         bracket = F.col(f"_bracket_{name}")
-        return F.least(F.greatest(quantiles[name].column, bracket[0]), bracket[1]).alias(name)
-
-    counts = rows.groupBy(*keys, *map(clamped, quantiles)).agg(F.count("*").alias("_copies"))
-    picks = [
-        F.percentile(name, quantile.fraction, F.col("_copies")).alias(name)
-        for name, quantile in quantiles.items()
-    ]
-    return counts.groupBy(*keys).agg(*picks, F.sum("_copies").alias(count_as))
+        return F.least(F.greatest(quantiles[name].column, bracket[0]), bracket[1])
+
+    picks = [F.percentile(clamped(name), q.fraction).alias(name) for name, q in quantiles.items()]
+    return rows.groupBy(*keys).agg(*picks, F.count("*").alias(count_as))

@@ -32,14 +32,14 @@ def ring_area(ring: ColumnOrName) -> Column:
     return F.abs(F.aggregate(F.sequence(F.lit(1), F.size(ring) - 1), F.lit(0.0), add_triangle))
 
 
-def line_corners(points: ColumnOrName, tolerance: float) -> Column:
+def line_corners(points: ColumnOrName, allowance: ColumnOrName, tolerance: float) -> Column:
     """The zero-based ``index`` of each point that Douglas-Peucker simplification keeps."""
 
     @F.arrow_udf("array<struct<index: int>>")
-    def corners(lists: pa.Array) -> pa.Array:
+    def corners(lists: pa.Array, allowances: pa.Array) -> pa.Array:
         lines = Ragged.from_arrow(lists)
-        kept = np.flatnonzero(shapes.douglas_peucker(lines, tolerance))
+        kept = np.flatnonzero(shapes.douglas_peucker(lines, allowances.to_numpy(), tolerance))
         owners = np.searchsorted(lines.starts, kept, side="right") - 1
         return to_lists(owners, len(lists), index=(kept - lines.starts[owners]).astype(np.int32))
 
-    return corners(points)
+    return corners(points, allowance)

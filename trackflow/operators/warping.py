@@ -1,7 +1,7 @@
 """Dynamic time warping (DTW) of many tracks against their templates.
 
 Ordinary tracks fit into one array each and are scored in batches. A longer track is a series of
-such arrays, which ``long_tracks`` shares out among several tasks.
+such arrays, which ``long_tracks`` sweeps from both ends.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from trackflow.kernels import warping
 from trackflow.kernels.ragged import Ragged, to_lists
 from trackflow.operators.long_tracks import warp_long_tracks
 from trackflow.operators.windows import SlicedWindow
-from trackflow.session import GROUP_ROWS, materialize
 
 
 def dtw_distance(
@@ -64,14 +63,8 @@ class PackedTracks:
         cls, points: DataFrame, window: SlicedWindow, value: str, min_points: int
     ) -> PackedTracks:
         """Pack the window's groups that have at least ``min_points``. No key may be null."""
-        block_size = GROUP_ROWS.get(points.sparkSession)
-        blocks = window.pack(points, value, block_size).select(
-            *window.keys,
-            F.col("group_size").alias("n_fixes"),
-            F.col("piece").alias("block"),
-            ((F.col("piece_no") - 1) * block_size).alias("first_i"),
-        )
-        blocks = materialize(blocks.where(F.col("n_fixes") >= min_points))
+        blocks = window.blocks(points, value).withColumnRenamed("group_size", "n_fixes")
+        blocks = blocks.where(F.col("n_fixes") >= min_points)
         return cls(window.keys, blocks, not blocks.where(F.col("first_i") > 0).isEmpty())
 
     def without(self, unwanted: DataFrame) -> PackedTracks:

@@ -17,14 +17,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trackflow.functions import ColumnOrName, as_column
-from trackflow.operators.groups import collect_by, ordered_list
+from trackflow.operators.groups import PROBES_AT_LIMIT, SizeProfile, collect_by, ordered_list
 from trackflow.operators.joins import join_null_safe
-from trackflow.session import GROUP_ROWS
+from trackflow.session import GROUP_ROWS, materialize
 
 # Bounds everything that is broadcast here. Beyond it, slices grow instead of multiplying.
 MAX_CUTS = 100_000
-# Rows probed for each cut. More give slices of more even size.
-_PROBES_PER_CUT = 16
 # How much of the 64-bit presort key holds the order; the rest holds the hash of the slice.
 _ORDER_BITS = 40
 
@@ -55,22 +53,22 @@ class SlicedWindow:
         keys: Sequence[str],
         order: ColumnOrName,
         rough_order: Column | None = None,
+        profile: SizeProfile | None = None,
     ) -> SlicedWindow:
         """Find the large groups and where to cut them. Reads only the key and order columns."""
         spark, uncut = rows.sparkSession, cls(tuple(keys), as_column(order), rough_order)
-        row_count = rows.count()
-        slice_rows = max(GROUP_ROWS.get(spark), row_count // MAX_CUTS, _PROBES_PER_CUT)
-        if row_count <= slice_rows:
+
+        def narrow(some: DataFrame) -> DataFrame:
+            return some.select(*keys, uncut.order.alias("_order"))
+
+        profile = profile.transform(narrow) if profile else SizeProfile.of(narrow(rows))
+        if profile.is_small:
             return uncut
 
-        probes = F.sort_array(F.collect_set(order))
-        spaced = F.filter(probes, lambda _, index: (index > 0) & (index % _PROBES_PER_CUT == 0))
-        cuts = (
-            rows.sample(_PROBES_PER_CUT / slice_rows, seed=0)
-            .groupBy(*keys)
-            .agg(spaced.alias(_CUTS))
-            .where(F.size(_CUTS) > 0)
-        )
+        step = max(PROBES_AT_LIMIT, profile.count // MAX_CUTS)
+        probes = F.sort_array(F.collect_set("_order"))
+        spaced = F.filter(probes, lambda _, index: (index > 0) & (index % step == 0))
+        cuts = profile.probes.groupBy(*keys).agg(spaced.alias(_CUTS)).where(F.size(_CUTS) > 0)
         found = cuts.limit(MAX_CUTS).toArrow()
         if found.num_rows == 0:
             return uncut
@@ -131,6 +129,42 @@ class SlicedWindow:
             return parts.drop(_HASH)
         return collect_by(parts, piece, F.flatten(ordered_list("piece", _SLICE)).alias("piece"))
 
+    def blocks(self, rows: DataFrame, value: ColumnOrName) -> DataFrame:
+        """Each group's values in order, as stored arrays of bounded length, from a single scan.
+
+        Returns the keys, ``group_size``, the array ``block`` and its offset ``first_i``. Unlike the
+        pieces of ``pack``, blocks end where slices do, so the seams are mended from their sizes.
+        """
+        block_rows, within = GROUP_ROWS.get(rows.sparkSession), self._within_slice
+        place = F.row_number().over(within).cast("long") - 1
+        size = F.count("*").over(within.rowsBetween(*_EVERYTHING))
+        stored = materialize(
+            self._gather(self._with_slice(rows, "left") if self.has_large_groups else rows)
+            .withColumns({"_place": place, "group_size": size})
+            .withColumn("first_i", F.col("_place") - F.col("_place") % block_rows)
+            .groupBy(_HASH, *self._slice_keys, "group_size", "first_i")
+            .agg(ordered_list(value, "_place").alias("block"))
+            .drop(_HASH)
+        )
+        if not self.has_large_groups:
+            return stored
+
+        def slice_sizes(frame: tuple[int, int]) -> Column:
+            return F.zeroifnull(F.sum("group_size").over(self._across_slices.rowsBetween(*frame)))
+
+        slices = join_null_safe(stored.where("first_i = 0"), F.broadcast(self.cuts), self.keys)
+        seams = slices.select(
+            *self._slice_keys,
+            slice_sizes(_EARLIER).alias("_before"),
+            slice_sizes(_EVERYTHING).alias("_total"),
+        )
+        return join_null_safe(stored, F.broadcast(seams), self._slice_keys, "left").select(
+            *self.keys,
+            F.coalesce("_total", "group_size").alias("group_size"),
+            (F.col("first_i") + F.zeroifnull("_before")).alias("first_i"),
+            "block",
+        )
+
     def _number(self, rows: DataFrame, name: str, size_as: str | None) -> DataFrame:
         local = {name: F.row_number().over(self._within_slice).cast("long")}
         seams = {name: F.sum(F.count("*")).over(self._across_slices.rowsBetween(*_EARLIER))}

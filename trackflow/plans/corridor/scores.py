@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.functions import utc
-from trackflow.keys import ANIMAL
-from trackflow.operators.groups import ordered_list
+from trackflow.keys import ANIMAL, FIX
+from trackflow.operators.groups import SizeProfile, ordered_list
 from trackflow.operators.joins import lookup
 from trackflow.operators.warping import PackedTracks
 from trackflow.operators.windows import SlicedWindow
@@ -48,17 +48,22 @@ DEFAULT_SCORING = Scoring()
 
 
 def fold_tracks(
-    fixes: DataFrame, scoring: Scoring = DEFAULT_SCORING, population: Sequence[str] = ("species",)
+    fixes: DataFrame,
+    scoring: Scoring = DEFAULT_SCORING,
+    population: Sequence[str] = ("species",),
+    profile: SizeProfile | None = None,
 ) -> PackedTracks:
     """Tracks ordered by day of year and then by time, so that years fold onto the corridor's."""
     micros_per_day = 24 * utc.MICROS_PER_HOUR
     day_then_year = utc.day_of_year("fix_time") * 10_000 + F.year(utc.date("fix_time"))
     folded = day_then_year * micros_per_day + F.pmod(F.unix_micros("fix_time"), micros_per_day)
-    points = named(fixes).withColumn("folded", folded)
-    window = SlicedWindow.fit(
-        points, [*population, "individual_id"], "folded", rough_order=F.shiftright("folded", 20)
-    )
-    return PackedTracks.of(points, window, scoring.coordinate, scoring.min_fixes)
+
+    def fold(some: DataFrame) -> DataFrame:
+        return named(some).withColumn("folded", folded)
+
+    keys, profile = [*population, "individual_id"], profile and profile.transform(fold)
+    window = SlicedWindow.fit(fold(fixes), keys, "folded", F.shiftright("folded", 20), profile)
+    return PackedTracks.of(fold(fixes), window, scoring.coordinate, scoring.min_fixes)
 
 
 def corridor_templates(
@@ -66,10 +71,11 @@ def corridor_templates(
     scoring: Scoring = DEFAULT_SCORING,
     population: Sequence[str] = ("species",),
     windows: Sequence[int] = (),
+    profile: SizeProfile | None = None,
 ) -> DataFrame:
     """Each population's corridor as one array in day order, once per window to warp it by."""
     templates = (
-        build_corridor(fixes, {"median": scoring.coordinate}, population)
+        build_corridor(fixes, {"median": scoring.coordinate}, population, profile)
         .groupBy(*population)
         .agg(ordered_list("median", "day_of_year").alias("template"))
         .withColumn("dtw_window", F.explode(F.lit(list(windows or [scoring.window]))))
@@ -87,10 +93,11 @@ def score_animals(
 
     With ``windows``, there is a row for each of these in place of the one for ``scoring.window``.
     """
+    profile = SizeProfile.of(fixes.select(*dict.fromkeys([*population, *FIX])))
     tracks, templates = concurrently(
         fixes.sparkSession,
-        lambda: fold_tracks(fixes, scoring, population),
-        lambda: corridor_templates(fixes, scoring, population, windows),
+        lambda: fold_tracks(fixes, scoring, population, profile),
+        lambda: corridor_templates(fixes, scoring, population, windows, profile),
     )
     return tracks.warp(templates)
 
@@ -116,7 +123,7 @@ def flag_anomalies(
 ) -> DataFrame:
     """Add the population's statistics to each score, and whether it lies above the threshold."""
     scores = materialize(scores)
-    statistics = lookup(score_statistics(scores, population, deviations))
+    statistics = score_statistics(scores, population, deviations)
     is_above = F.col("dtw_distance") > F.col("anomaly_threshold") * (1 + _SUMMATION_NOISE)
     return scores.join(statistics, list(population)).withColumn("is_anomaly", is_above)
 

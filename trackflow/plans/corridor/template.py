@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trackflow.functions import utc
 from trackflow.keys import ANIMAL
+from trackflow.operators.groups import SizeProfile
 from trackflow.operators.joins import lookup
 from trackflow.operators.quantiles import Quantile, exact_medians, exact_quantiles
 from trackflow.plans.fixes import LATITUDE, LATITUDE_AND_LONGITUDE, named
@@ -24,12 +25,14 @@ def build_corridor(
     fixes: DataFrame,
     medians: Mapping[str, str] = LATITUDE_AND_LONGITUDE,
     population: Sequence[str] = ("species",),
+    profile: SizeProfile | None = None,
 ) -> DataFrame:
     """The exact median position per population and observed day of year, years pooled.
 
     Every fix counts once, also those of unnamed tags and of animals too short to be scored.
     """
-    return exact_medians(with_day_of_year(fixes), [*population, "day_of_year"], medians)
+    days, profile = [*population, "day_of_year"], profile and profile.transform(with_day_of_year)
+    return exact_medians(with_day_of_year(fixes), days, medians, profile=profile)
 
 
 def corridor_lookup(fixes: DataFrame, medians: Mapping[str, str]) -> DataFrame:

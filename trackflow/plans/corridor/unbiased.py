@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from trackflow.functions import utc
 from trackflow.functions.numeric import millionths
-from trackflow.keys import ANIMAL
-from trackflow.operators.groups import collect_by, first_per_key
+from trackflow.keys import ANIMAL, FIX
+from trackflow.operators.groups import SizeProfile, collect_by, first_per_key
 from trackflow.operators.joins import broadcast_if_small, lookup
 from trackflow.operators.windows import SlicedWindow
 from trackflow.plans.corridor.scores import (
@@ -18,8 +18,9 @@ from trackflow.plans.corridor.scores import (
 )
 from trackflow.plans.corridor.template import CORRIDOR_DAY, with_day_of_year
 from trackflow.plans.fixes import named
-from trackflow.session import concurrently, materialize, materialize_table
+from trackflow.session import concurrently, materialize, materialize_table, scratch_folder
 from trackflow.sources.dataset import load
+from trackflow.sources.tables import VersionedTable
 
 _ANIMAL_DAY = [*ANIMAL, "day_of_year"]
 _VERDICT = ("dtw_distance", "anomaly_threshold", "is_anomaly")
@@ -94,12 +95,17 @@ def peel_anomalies(
 ) -> DataFrame:
     """Score again and again without the animals flagged so far, and keep each one's last verdict.
 
-    A species drops out after a pass that flags none of its animals.
+    A species drops out after a pass that flags none of its animals. The few columns that corridors
+    need are stored by species first, so that later passes read only the species still in question.
     """
-    all_tracks = fold_tracks(fixes, scoring)
-    remaining, tracks, verdicts = fixes, all_tracks, None
+    spark = fixes.sparkSession
+    staged = VersionedTable(spark, scratch_folder(spark, "peeling"), partition_by=["species"])
+    staged.overwrite(fixes.select(*FIX, scoring.coordinate))
+    remaining, verdicts = staged.read(), None
+    profile = SizeProfile.of(remaining.select(*FIX))
+    tracks = all_tracks = fold_tracks(remaining, scoring, profile=profile)
     for pass_no in range(1, max_passes + 1):
-        scores = tracks.warp(corridor_templates(remaining, scoring))
+        scores = tracks.warp(corridor_templates(remaining, scoring, profile=profile))
         judged = flag_anomalies(scores, ["species"], scoring.deviations).select(
             *ANIMAL, F.lit(pass_no).alias("last_round"), *_VERDICT
         )
@@ -109,15 +115,13 @@ def peel_anomalies(
 
         verdicts = materialize(verdicts)
         flagged = verdicts.where("is_anomaly")
-        is_new = F.col("last_round") == pass_no
-        flagged_count, new_count = flagged.agg(F.count("*"), F.count_if(is_new)).first()
-        if new_count == 0:
+        by_species = flagged.groupBy("species").agg(F.count("*"), F.max("last_round")).collect()
+        unsettled = [(species,) for species, _, last_round in by_species if last_round == pass_no]
+        if not unsettled:
             break
-        # Every pass starts from the original fixes, so that its plan is no longer than the last.
-        unsettled = broadcast_if_small(flagged.where(is_new).select("species"), new_count)
-        strays = broadcast_if_small(flagged.select(*ANIMAL), flagged_count)
-        remaining = fixes.join(strays, list(ANIMAL), "left_anti")
-        remaining = remaining.join(unsettled, "species", "left_semi")
+        # Every pass starts from the stored fixes, so that its plan is no longer than the last.
+        strays = broadcast_if_small(flagged.select(*ANIMAL), sum(row[1] for row in by_species))
+        remaining = staged.read(unsettled).join(strays, list(ANIMAL), "left_anti")
         tracks = all_tracks.without(strays)
     return first_per_key(verdicts, ANIMAL, [F.desc("last_round")])
 

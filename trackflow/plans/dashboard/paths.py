@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.keys import ANIMAL, FIX
-from trackflow.operators.shapes import line_corners
+from trackflow.operators.simplification import simplify_lines
 from trackflow.operators.windows import SlicedWindow
 from trackflow.plans.fixes import named, track_window
 from trackflow.sources.dataset import load
@@ -44,16 +44,11 @@ def select_points(fixes: DataFrame, ids: Sequence[str] | None = None, first: int
     )
 
 
-def _pieces(fixes: DataFrame, piece_size: int) -> DataFrame:
-    """Each track cut into consecutive pieces, as arrays of ``points`` in time order."""
-    points = _points(fixes)
-    pieces = track_window(points).pack(points, F.struct("fix_time", "lat", "lon"), piece_size)
-    return pieces.withColumnRenamed("piece", "points")
-
-
 def assemble_paths(fixes: DataFrame, piece_size: int = 2_000) -> DataFrame:
     """Each animal's positions in time order, longitude first, in pieces short enough to draw."""
-    return _pieces(fixes, piece_size).select(
+    points = _points(fixes)
+    pieces = track_window(points).pack(points, F.struct("fix_time", "lat", "lon"), piece_size)
+    return pieces.withColumnRenamed("piece", "points").select(
         *ANIMAL,
         F.col("piece_no").cast("int"),
         F.size("points").alias("point_count"),
@@ -63,19 +58,12 @@ def assemble_paths(fixes: DataFrame, piece_size: int = 2_000) -> DataFrame:
     )
 
 
-def simplify_tracks(
-    fixes: DataFrame, tolerance_deg: float = 0.1, piece_size: int = 200_000
-) -> DataFrame:
-    """The fixes to keep so that no dropped one is over ``tolerance_deg`` from the drawn line.
-
-    Very long tracks are thinned in pieces, at the price of two more points per piece.
-    """
-    corners = line_corners(F.arrays_zip("points.lon", "points.lat"), tolerance_deg)
-    return (
-        _pieces(fixes, piece_size)
-        .withColumn("corners", corners)
-        .select(*ANIMAL, F.inline(F.transform("corners.index", lambda at: F.col("points")[at])))
-    )
+def simplify_tracks(fixes: DataFrame, tolerance_deg: float = 0.1) -> DataFrame:
+    """The fixes to keep so that no dropped one is over ``tolerance_deg`` from the drawn line."""
+    points = _points(fixes)
+    point = F.struct("fix_time", F.col("lat").alias("y"), F.col("lon").alias("x"))
+    kept = simplify_lines(track_window(points).blocks(points, point), ANIMAL, tolerance_deg)
+    return kept.select(*ANIMAL, "point.*").toDF(*points.columns)
 
 
 def individuals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def _seasonal_norms(weeks: DataFrame) -> DataFrame:
     return places.drop("fix_count").join(paces, _SEASON).withColumn("drift", drift)
 
 
-def measure_traits(fixes: DataFrame, min_weeks: int = 4) -> DataFrame:
+def measure_traits(fixes: DataFrame) -> DataFrame:
     """How far north and east of the norm each animal is, how early, and how fast."""
     weeks = materialize_table(_weekly_positions(fixes))
     north, drift = F.col("lat") - F.col("usual_lat"), F.col("drift")
@@ -84,7 +84,6 @@ def measure_traits(fixes: DataFrame, min_weeks: int = 4) -> DataFrame:
             earliness.alias("days_ahead"),
             F.zeroifnull(F.log((F.sum("pace") + 1_000) / (expected_km + 1_000))).alias("log_pace"),
         )
-        .where(F.col("weeks_tracked") >= min_weeks)
     )
 
 
@@ -130,12 +129,17 @@ def _beside_nearest_flyway(animals: DataFrame) -> DataFrame:
     )
 
 
-def score_oddity(fixes: DataFrame, threshold: float = 5.0, min_animals: int = 6) -> DataFrame:
+def score_oddity(
+    fixes: DataFrame, threshold: float = 5.0, min_animals: int = 6, min_weeks: int = 4
+) -> DataFrame:
     """Each animal's distance from its species' typical traits, in robust standard deviations.
 
-    A species needs ``min_animals`` before any of them can be called an anomaly.
+    A species needs ``min_animals`` before any of them can be called an anomaly. An animal seen in
+    fewer than ``min_weeks`` is listed with a null score and shapes no flyway.
     """
-    animals = _beside_nearest_flyway(materialize(measure_traits(fixes)))
+    traits, is_brief = materialize(measure_traits(fixes)), F.col("weeks_tracked") < min_weeks
+    unscored = traits.where(is_brief).select(*ANIMAL, "weeks_tracked")
+    animals = _beside_nearest_flyway(traits.where(~is_brief))
     quartiles = {f"{t}_q{q}": Quantile(t, q / 4) for t in TRAITS for q in (1, 2, 3)}
     usual = lookup(exact_quantiles(animals, ["species"], quartiles, "animals"), len(quartiles))
 
@@ -145,12 +149,13 @@ def score_oddity(fixes: DataFrame, threshold: float = 5.0, min_animals: int = 6)
 
     score = F.sqrt(sum(deviation(trait) ** 2 for trait in TRAITS))
     causes = [F.struct(deviation(t).alias("size"), F.lit(t).alias("trait")) for t in TRAITS]
-    return animals.join(usual, "species").select(
+    scored = animals.join(usual, "species").select(
         *animals.columns,
         score.alias("anomaly_score"),
         F.greatest(*causes)["trait"].alias("main_cause"),
         ((score > threshold) & (F.col("animals") >= min_animals)).alias("is_anomaly"),
     )
+    return scored.unionByName(unscored, allowMissingColumns=True).fillna({"is_anomaly": False})
 
 
 def learned_route_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ _JANUARY, _JULY = 1, 7
 
 
 def find_legs(fixes: DataFrame, min_km: float = MIN_JOURNEY_KM) -> DataFrame:
-    """The journeys of at least ``min_km`` from one stay to the same animal's next."""
+    """Every move from one stay to the same animal's next; from ``min_km`` on it ``is_journey``."""
     by_date = window_by(*ANIMAL).orderBy("arrival_date")
     origin, destination = ("from_lat", "from_lon"), ("to_lat", "to_lon")
     legs = find_stays(plausible(fixes)).select(
@@ -33,9 +33,10 @@ def find_legs(fixes: DataFrame, min_km: float = MIN_JOURNEY_KM) -> DataFrame:
     return (
         legs.withColumn("travel_days", F.datediff("arrived_on", "left_on"))
         .withColumn("distance_km", geo.great_circle_km(origin, destination))
-        .where(F.col("distance_km") >= min_km)
+        .where(F.col("left_on").isNotNull())
         .withColumn("km_per_day", F.col("distance_km") / F.col("travel_days"))
         .withColumn("bearing_deg", geo.bearing_degrees(origin, destination))
+        .withColumn("is_journey", F.col("distance_km") >= min_km)
     )
 
 

@@ -18,6 +18,7 @@ seen AS (
 SELECT * EXCLUDE (a, b, turn, east, north, up), (arrived_on - left_on)::INTEGER AS travel_days,
        6371 * atan2(sqrt(east * east + north * north), up) AS distance_km,
        distance_km / travel_days AS km_per_day,
-       (degrees(atan2(east, north)) + 360) % 360 AS bearing_deg
+       (degrees(atan2(east, north)) + 360) % 360 AS bearing_deg,
+       distance_km >= 100 AS is_journey
 FROM seen
-WHERE distance_km >= 100
+WHERE left_on IS NOT NULL

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trackflow.functions import geo, utc
 from trackflow.functions.numeric import millionths, quantile_of_sorted
 from trackflow.keys import ANIMAL, FIX
-from trackflow.operators.groups import LargeGroups, collect_by
+from trackflow.operators.groups import LargeGroups, SizeProfile, collect_by
 from trackflow.operators.joins import lookup
 from trackflow.operators.quantiles import exact_medians
 from trackflow.operators.shapes import convex_hull, ring_area
@@ -28,7 +28,7 @@ def monthly_ranges(fixes: DataFrame, min_fixes: int = 10, drop_one_in: int = 20)
         F.col("location_long").alias("x"),
         F.col("location_lat").alias("y"),
     )
-    large = LargeGroups.find(points, _ANIMAL_MONTH)
+    large = LargeGroups.find(SizeProfile.of(points.select(*_ANIMAL_MONTH)), _ANIMAL_MONTH)
     months = _trim_whole(large.rows_outside(points), drop_one_in)
     if large.count:
         dense = materialize_table(large.rows_in(points))

@@ -33,8 +33,6 @@ class Limit:
 GROUP_ROWS = Limit("spark.trackflow.groupRows", 50_000)
 # Rows handed to one NumPy task.
 TASK_ROWS = Limit("spark.trackflow.taskRows", 2_000_000)
-# Points of one track that a task warps alone while other cores are idle.
-SWEEP_ROWS = Limit("spark.trackflow.sweepRows", 20_000_000)
 # Size up to which a JSON array file is read by one task.
 FILE_BYTES = Limit("spark.trackflow.fileBytes", 32 * 1024 * 1024)
 # Size up to which the smaller side of a join is broadcast.
