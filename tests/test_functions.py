@@ -129,14 +129,20 @@ def test_only_whole_arrays_of_objects_are_json_records(spark):
     no_json = ["", "[{}", "[{}]]", "[{}] x", "[],[]", "[{'a':1}]"]
     expected = good | dict.fromkeys(other_json + no_json)
     assert apply(spark, records.json_records, expected) == expected
-    readable = {text: found is not None for text, found in expected.items()}
-    assert apply(spark, records.holds_json_records, expected) == readable
 
 
-def test_checking_json_agrees_with_reading_it(spark):
+def test_damaged_json_is_judged_as_a_strict_parser_judges_it(spark):
     # Made-up damage: every cut, and every single character lost or replaced.
     whole = json.dumps([{"a": 'Ø"', "b": -1.5e3, "_unused": [1]}, {"c": {"d": [True, None]}}])
     texts = {whole[:n] for n in range(len(whole))}
     texts |= {whole[:n] + c + whole[n + 1 :] for n in range(len(whole)) for c in ["", *'"\\\n5,]']}
     readable = apply(spark, lambda text: records.json_records(text).isNotNull(), texts)
-    assert apply(spark, records.holds_json_records, texts) == readable
+    assert readable == {text: is_array_of_objects(text) for text in texts}
+
+
+def is_array_of_objects(text: str) -> bool:
+    try:
+        parsed = json.loads(text)
+    except ValueError:
+        return False
+    return isinstance(parsed, list) and all(isinstance(item, dict) for item in parsed)

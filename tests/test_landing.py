@@ -1,9 +1,11 @@
 """The landing stage and its sources. Service answers, addresses and logins are made up."""
 
+import gzip
 import io
 import json
 import urllib.error
 import urllib.request
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -14,13 +16,17 @@ from tests.support import at, records, settings, table, tuples
 from trackflow.plans.bronze.checked_append import append_matching_batches, batch_table
 from trackflow.plans.bronze.ingest import Inputs, run_ingest
 from trackflow.plans.bronze.inventory import read_archive
-from trackflow.session import FILE_BYTES
+from trackflow.plans.silver.refresh import refresh_clean_table
+from trackflow.plans.silver.table import clean_table
+from trackflow.session import FILE_BYTES, GROUP_ROWS
 from trackflow.sources.archive import RawArchive, restore_archive, with_key_parts
-from trackflow.sources.csv_files import read_export_lines
+from trackflow.sources.csv_files import read_export_lines, write_export_files
+from trackflow.sources.dataset import load
 from trackflow.sources.json_arrays import parse_json_arrays
 from trackflow.sources.landing import LandingZone
 from trackflow.sources.tables import VersionedTable
 from trackflow.sources.web_service import HttpTransport
+from trackflow.streaming.cleaning import LiveCleanTable
 
 
 def landed_json(folder) -> list[dict]:
@@ -101,7 +107,7 @@ def test_lines_of_split_files_keep_their_numbers(spark, tmp_path):
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        found = tuples(read_export_lines(spark, {"swan": str(tmp_path)}))
+        found = tuples(read_export_lines(spark, {"swan": str(tmp_path)})[0])
     assert sorted(found) == [
         (export_id, line_no, "swan", line)
         for export_id, lines in enumerate(files.values(), start=1)
@@ -126,7 +132,7 @@ def test_unreadable_archive_files_are_reported(spark, awkward_dir, tmp_path, any
 def test_large_json_arrays_are_parsed_in_lines_with_the_same_result(spark, tmp_path, given_as):
     plain = [{"n": str(n), "name": "Ø" * (n % 5)} for n in range(800)]
     text = json.dumps(plain, separators=(",", ":"), ensure_ascii=False)
-    awkward = [*plain, {"note": '},{"n":"0"},{'}]
+    awkward = [{"note": '\\"},['}, *plain, {"note": '},{"n":"0"},{'}, {"in": [{}, {"a": 1}]}]
     readable = [text, json.dumps(plain, indent=2), text.replace("},", "} ,"), json.dumps(awkward)]
     # Made-up damage at the end, in the middle and at the start.
     damaged = [text[:-1], text + "},", text + "]", text.replace('"400"', "400x"), text[1:]]
@@ -140,21 +146,23 @@ def test_large_json_arrays_are_parsed_in_lines_with_the_same_result(spark, tmp_p
 
     small_tasks = {
         FILE_BYTES.setting: 1_000,
+        GROUP_ROWS.setting: 100,
         "spark.sql.files.maxPartitionBytes": "7001",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(spark, small_tasks):
         if given_as == "files":
-            files, found = RawArchive(spark, str(tmp_path)).contents()
+            contents = RawArchive(spark, str(tmp_path)).contents()
         else:
             objects = table(spark, "bronze_objects", payloads)
-            files, found = parse_json_arrays(objects, with_key_parts)
-        tasks = found.withColumn("task", F.spark_partition_id()).where("chunk_no = 0")
-        assert tasks.select("task").distinct().count() > 1
+            contents = parse_json_arrays(objects, with_key_parts)
+        files, found = contents.files, contents.records
+        tasks = tuples(found.select("chunk_no", F.spark_partition_id()).distinct(), "chunk_no")
+        assert tasks.count((0,)) > 1 and tasks.count((3,)) > 1
     verdicts = [True] * len(readable) + [False] * len(damaged)
     assert sorted(tuples(files, "chunk_no", "is_readable")) == list(enumerate(verdicts))
     assert sorted(tuples(found, "chunk_no", "record_no", "fields")) == [
-        (chunk, number, list(record.items()))
+        (chunk, number, [(k, '[{},{"a":1}]' if k == "in" else v) for k, v in record.items()])
         for chunk, content in enumerate(readable)
         for number, record in enumerate(json.loads(content), start=1)
     ]
@@ -180,3 +188,59 @@ def test_a_table_remembers_its_columns_between_appends(spark, tmp_path):
         ("appended", 1, [], []),
         ("appended", 2, [], []),
     ]
+
+
+def test_a_damaged_export_fails_only_its_own_species(spark, awkward_dir, tmp_path):
+    content = gzip.compress(b"location-lat,location-long\n" + b"1,2\n" * 500)
+    # The second download is cut off on purpose.
+    for name, data in {"swan": content, "tern": content[:-12]}.items():
+        (tmp_path / f"{name}.csv.gz").write_bytes(data)
+    paths = {name: str(tmp_path / f"{name}.csv.gz") for name in ("swan", "tern")}
+    inputs = Inputs(spark, awkward_dir, export_paths=paths)
+    outcomes = run_ingest(inputs, str(tmp_path / "raw"), at(), ["csv"])
+    found = {row["species"]: row for row in records(outcomes)}
+    assert (found["swan"]["record_count"], found["tern"]["error_code"]) == (500, "unreadable")
+    assert "tern.csv.gz" in found["tern"]["error_message"]
+
+
+def test_recorded_exports_become_small_files_and_keep_their_numbers(spark):
+    rows = [(7, n, "gull: north", f"line {n}") for n in (1, 2, 3, 5, 6, 7, 11)]
+    rows += [(9, 2, "_trial", "an export without a header")]
+    paths = write_export_files(table(spark, "export_lines", rows), lines_per_file=3)
+    files = sorted(Path(paths["gull: north"]).rglob("part-*"))
+    assert [len(file.read_text().splitlines()) for file in files] == [3, 4, 2]
+    assert {row for row in tuples(read_export_lines(spark, paths)[0]) if row[3]} == set(rows)
+
+
+@pytest.mark.parametrize("is_foreign", [False, True])
+def test_no_label_hides_files_and_no_bad_file_goes_unreported(spark, tmp_path, is_foreign):
+    labels = ["_trial", ".x", "gull: north", "50%"]
+    record = json.dumps([made_up.raw_record("a", "2024-05-01 12:00:00")])
+    # Made-up damage that a lenient parser would accept, and a file of zero bytes.
+    bad = ['[{"a":NaN}]', '[{"a":1}],null]junk', '[{"a":1}],[{"b":2}]]', ""]
+    rejected = {f"crane/2025/03/30/raw_01000{n}.json": text for n, text in enumerate(bad)}
+    objects = {f"{label}/2025/03/30/raw_010000.json": record for label in labels} | rejected
+    archive = RawArchive(spark, str(tmp_path / "raw"))
+    if is_foreign:
+        for key, text in objects.items():
+            (tmp_path / "raw" / key).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / "raw" / key).write_text(text)
+    else:
+        archive.put(table(spark, "bronze_objects", objects.items()))
+        job = LiveCleanTable(archive, str(tmp_path / "job"))
+        assert set(tuples(job.catch_up(archive.stream_files(9)), "species")) == set(zip(labels))
+        assert set(tuples(job.quarantine.read())) == set(zip(rejected))
+
+    problems = VersionedTable(spark, str(tmp_path / "problems"))
+    assert sorted(tuples(read_archive(archive, problems), "species")) == sorted(zip(labels))
+    assert sorted(tuples(problems.read(), "object_key")) == sorted(zip(rejected))
+    stored = clean_table(spark, str(tmp_path / "silver"))
+    outcomes = refresh_clean_table(archive, stored, [*labels, "crane"], date(2025, 4, 6))
+    written = dict(tuples(outcomes, "species", "records_written"))
+    assert written == dict.fromkeys(labels, 1) | {"crane": 0}
+
+
+def test_the_catalog_may_be_a_file_that_a_person_edits(spark, tmp_path):
+    catalog = [{"species": "crane", "source_kind": "api"}]
+    (tmp_path / "species_catalog.json").write_text(json.dumps(catalog, indent=2))
+    assert tuples(load(spark, str(tmp_path), "species_catalog")) == [("crane", "api")]

@@ -15,7 +15,12 @@ from trackflow.plans.gold.quality import QualityGateError, enforce_gate
 from trackflow.plans.silver.cleaning import clean_records, landing_order
 from trackflow.plans.silver.merge import merge_feed
 from trackflow.plans.silver.refresh import refresh_clean_table
-from trackflow.plans.silver.table import adopt_tables, clean_table, scratch_clean_table
+from trackflow.plans.silver.table import (
+    adopt_tables,
+    clean_table,
+    scratch_clean_table,
+    with_extra_columns,
+)
 from trackflow.sources.archive import RawArchive
 from trackflow.sources.dataset import load
 
@@ -72,7 +77,7 @@ def test_adopted_tables_may_differ_in_their_columns(spark):
     ]
 
 
-def test_a_refresh_reads_only_the_newest_day_and_passes_extra_fields_on(spark, tmp_path):
+def test_a_refresh_reads_only_the_newest_day_and_keeps_extra_fields(spark, tmp_path, monkeypatch):
     record = made_up.raw_record("007", "2024-05-01 12:00:00", tag_id=5, individual_id=1)
     files = {
         "crane/2025/03/23/raw_010000.json": "[{",
@@ -85,7 +90,8 @@ def test_a_refresh_reads_only_the_newest_day_and_passes_extra_fields_on(spark, t
         (tmp_path / "raw" / key).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "raw" / key).write_text(text)
 
-    archive = RawArchive(spark, str(tmp_path / "raw"))
+    archive, opened, read = RawArchive(spark, str(tmp_path / "raw")), [], RawArchive.read
+    monkeypatch.setattr(RawArchive, "read", lambda it, some: opened.extend(some) or read(it, some))
     stored = clean_table(spark, str(tmp_path / "silver"))
     for _ in range(2):
         outcomes = refresh_clean_table(archive, stored, ["crane", "heron", "kite"], TODAY)
@@ -93,15 +99,16 @@ def test_a_refresh_reads_only_the_newest_day_and_passes_extra_fields_on(spark, t
         assert errors == {"crane": None, "heron": "unreadable", "kite": "no_files"}
         rows = tuples(stored.read(), "individual_id", "ingest_date", "extra_fields")
         assert rows == [("007", "2025-04-06", [("tag_id", "5")])]
-    opened = archive.newest_days(["crane"]).records.inputFiles()
-    assert opened and all("/03/30/" in path for path in opened)
+    assert tuples(with_extra_columns(stored.read(), {"tag_id": "long"}), "tag_id") == [(5,)]
+    assert opened and all(path.endswith("/03/30") for path in opened)
 
 
 def test_merging_the_same_feed_again_writes_nothing(spark, awkward_dir):
-    stored = scratch_clean_table(load(spark, awkward_dir, "silver_fixes"))
+    stored = scratch_clean_table(load(spark, awkward_dir, "silver_fixes"), by_month=True)
     feed, before = load(spark, awkward_dir, "fix_feed"), stored.folders()
-    assert merge_feed(stored, feed, TODAY).count() > 0
-    assert stored.folders()["goose",] == before["goose",]
+    changed = set(stored.partition_sizes(merge_feed(stored, feed, TODAY)))
+    assert {key for key, paths in stored.folders().items() if paths != before.get(key)} == changed
+    assert {species for species, _ in changed} & {species for species, _ in before.keys() - changed}
     assert merge_feed(stored, feed, date(2025, 4, 13)).count() == 0
     assert stored.version() == 2
 
@@ -113,8 +120,19 @@ def test_feeds_update_the_report_in_any_order_and_more_than_once(spark, awkward_
     for part in (deliveries[200:], deliveries[:200], deliveries[:100]):
         report.apply(table(spark, "fix_feed", part))
     assert_as_stated(report.read(), awkward_dir, "weekly_report_incremental")
-    rewritten = report.weeks.changes.read().where("_version > 1")
-    assert set(tuples(rewritten, "individual_id")) == {("dense",), ("new",), ("odd",), ("7",)}
+
+
+def test_a_late_fix_revises_its_own_week_and_that_of_the_next_fix(spark, tmp_path):
+    days = [("a", 0), ("a", 100), ("a", 200), ("a", 300), ("b", 0), ("b", 100)]
+    fixes = clean(spark, [fix(name, at(days=day), 0) for name, day in days])
+    report = IncrementalReport(fixes, str(tmp_path))
+    report.build()
+    before = report.weeks.folders()
+    report.apply(table(spark, "fix_feed", [(1, at(), *fix("a", at(days=50), 12)[:6])]))
+    rewritten = {key for key, paths in report.weeks.folders().items() if paths != before.get(key)}
+    assert rewritten == {("2024-02",), ("2024-04",)}
+    speeds = tuples(report.read().orderBy("individual_id", "week_start"), "max_speed_deg_per_hour")
+    assert speeds == [(0.01,), (0.01,), (0,), (0,), (0,)]
 
 
 def test_a_rebuild_replaces_the_models_even_if_a_check_fails(spark, tmp_path):

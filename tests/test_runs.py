@@ -13,7 +13,13 @@ from trackflow.plans.runs.alerts import anomaly_alert, judge_runs, latest_runs
 from trackflow.plans.runs.changes import compare_verdicts
 from trackflow.plans.runs.scoring import run_scoring, sweep_parameters
 from trackflow.plans.runs.storage import Storage
-from trackflow.plans.runs.weekly import STAGES, WeeklyRun, weekly_refresh, weekly_refresh_resume
+from trackflow.plans.runs.weekly import (
+    STAGES,
+    OutdatedRunError,
+    WeeklyRun,
+    weekly_refresh,
+    weekly_refresh_resume,
+)
 from trackflow.session import local_frame
 from trackflow.sources.dataset import load
 from trackflow.sources.folders import Folder
@@ -26,7 +32,8 @@ class Crash(BaseException):
 
 @pytest.fixture
 def new_run(spark, awkward_dir, tmp_path):
-    return lambda day=6: WeeklyRun(Inputs(spark, awkward_dir), str(tmp_path), date(2025, 4, day))
+    inputs, root = Inputs(spark, awkward_dir), str(tmp_path)
+    return lambda day=6: WeeklyRun(inputs, Storage(spark, root), date(2025, 4, day))
 
 
 def test_runs_accumulate_with_their_attachments(spark, awkward_dir, tmp_path):
@@ -123,6 +130,23 @@ def test_the_next_week_replaces_the_tables_and_extends_the_log(awkward_dir, new_
     assert run.storage.log.runs().select("run_id").distinct().count() == 2
 
 
+def test_a_run_is_refused_once_a_later_date_has_landed(new_run):
+    new_run(13).start("ingest")
+    with pytest.raises(OutdatedRunError):
+        new_run(6).start()
+    assert not new_run(6).storage.clean.exists()
+
+
+def test_species_and_individuals_can_be_chosen_on_the_command_line(spark, awkward_dir, tmp_path):
+    common = ["--root", str(tmp_path), "--table-format", "orc", "--database", "default"]
+    assert cli.main(["adopt", f"{awkward_dir}/silver_fixes.parquet", *common]) == 0
+    assert spark.table("clean_fixes").count() == load(spark, awkward_dir, "silver_fixes").count()
+    assert cli.main(["dashboard", "--species", "crane", "--individuals", "far stray", *common]) == 0
+    shown = set(tuples(spark.table("map_opening_view"), "species", "individual_id"))
+    assert shown == {("crane", "far stray")}
+    assert set(tuples(spark.table("map_paths"), "species")) == {("crane",)}
+
+
 def test_the_stages_run_one_by_one_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
     root, data = ["--root", str(tmp_path)], ["--data", awkward_dir]
     for command in (["ingest", *data], ["clean", *data], ["model", *data], ["score"], ["alert"]):

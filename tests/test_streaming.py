@@ -1,7 +1,6 @@
 """Every streaming job ends with the same result after crashes, restarts and reordering."""
 
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +11,7 @@ from trackflow.plans.corridor.template import corridor_template
 from trackflow.sources.archive import RawArchive
 from trackflow.sources.folders import Folder
 from trackflow.streaming.cleaning import LiveCleanTable
-from trackflow.streaming.job import read_feed, replay_feed
+from trackflow.streaming.job import read_feed
 from trackflow.streaming.positions import LiveCorridorAlerts, LiveLastPositions
 from trackflow.streaming.quality import LiveFeedQuality
 from trackflow.streaming.tracks import LiveMovements, LiveSessions, LiveWeeklyPositions
@@ -25,7 +24,7 @@ def crash_prone(monkeypatch):
 
     def write_then_crash(folder, name, content):
         create_json(folder, name, content)
-        if int(Path(name).stem) == 2:
+        if name == "0000000002.json":
             crashes.append(folder.path)
             raise OSError("made-up crash")
 
@@ -89,38 +88,38 @@ def test_bad_deliveries_are_counted_and_quarantined_once(spark, tmp_path, check)
 
 def test_files_may_land_newest_first(spark, awkward_dir, tmp_path, crash_prone):
     archive = RawArchive(spark, str(tmp_path / "raw"))
-    job = LiveCleanTable(spark, str(tmp_path / "job"))
+    job = LiveCleanTable(archive, str(tmp_path / "job"))
     objects = sorted(made_up.bronze_objects(), reverse=True)
     for instalment in (objects[:8], objects[8:10], objects[10:]):
         archive.put(table(spark, "bronze_objects", instalment))
-        result = crash_prone(job, archive.stream_objects(files_per_batch=5))
+        result = crash_prone(job, archive.stream_files(files_per_batch=5))
     assert_as_stated(result, awkward_dir, "stream_bronze_to_silver")
     assert job.quarantine.read().count() == 6
 
 
-def test_a_late_fix_recalls_one_week_and_rewrites_two_rows(spark, tmp_path, capsys):
-    def deliver(first_id, fixes):
-        rows = [(first_id + n, at("2025-01-01"), *row[:6]) for n, row in enumerate(fixes)]
-        return job.transform(table(spark, "fix_feed", rows))
+def deliveries(spark, first_id, fixes):
+    rows = [(first_id + n, at("2025-01-01"), *row[:6]) for n, row in enumerate(fixes)]
+    return table(spark, "fix_feed", rows)
 
-    job = LiveMovements(spark, str(tmp_path))
-    days = [*range(1, 15), *range(400, 414)]
-    job.store(deliver(0, made_up.migrant("a", days, per_day=10)), "history")
-    late = deliver(1_000, [fix("a", at("2023-01-15 23:59:59"), 5)])
-    recalled = job.history.around(late, "late")
-    assert recalled.count() == 7 * 10 + 4 * 2
-    recalled.explain("formatted")
-    assert "EqualTo(week_no" in capsys.readouterr().out
 
+def test_a_late_fix_touches_only_its_own_month_and_that_of_the_next_fix(spark, tmp_path):
+    job = LiveMovements(spark, str(tmp_path))
+    days = [*range(1, 15), *range(400, 414), *range(600, 614)]
+    job.store(job.transform(deliveries(spark, 0, made_up.migrant("a", days))), "history")
+    before = job.result.folders()
+    late = job.transform(deliveries(spark, 1_000, [fix("a", at("2023-01-15 23:59:59"), 5)]))
     job.store(late, "late")
-    rewritten = tuples(job.result.changes.read().where("_version = 2"), "fix_time")
-    assert sorted(str(time.date()) for (time,) in rewritten) == ["2023-01-15", "2024-02-05"]
+
+    rewritten = {key[0] for key, paths in job.result.folders().items() if paths != before[key]}
+    assert rewritten == {"2023-01", "2024-02"}
+    opened = job.history.during(job.calendar.affected_by(late)[1]).inputFiles()
+    assert {path.partition("by_month=")[2][:7] for path in opened} == rewritten
 
 
-def test_a_job_has_its_own_number_of_state_partitions(spark, awkward_dir, tmp_path):
-    usual = spark.conf.get("spark.sql.shuffle.partitions")
-    job = LiveLastPositions(spark, str(tmp_path), state_partitions=3)
-    query = job.start(replay_feed(spark, awkward_dir))
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
-    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+def test_a_fresh_checkpoint_does_not_mistake_new_batches_for_old_ones(spark, tmp_path):
+    job = LiveLastPositions(spark, str(tmp_path / "job"))
+    for day in (1, 2):
+        inbox, job.root = str(tmp_path / f"inbox-{day}"), str(tmp_path / f"start-{day}")
+        deliveries(spark, day, [fix("a", at(days=day), day)]).write.parquet(inbox)
+        result = job.catch_up(read_feed(spark, inbox, files_per_batch=9))
+        assert tuples(result, "location_lat") == [(day,)]

@@ -1,4 +1,6 @@
-"""Stored tables: atomic writes, versions, schema checks and upserts."""
+"""Stored tables: atomic writes, versions, schema checks, merges and views."""
+
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +11,7 @@ from tests.support import at, clean, fix, tuples
 from trackflow.plans.silver.table import clean_table
 from trackflow.session import local_frame
 from trackflow.sources.folders import Folder
-from trackflow.sources.tables import SchemaMismatchError, UpsertTable, VersionedTable
+from trackflow.sources.tables import SchemaMismatchError, VersionedTable
 
 
 @pytest.fixture
@@ -93,40 +95,49 @@ def test_clean_files_are_ordered_by_animal_and_time(spark, tmp_path):
     assert keys == sorted(row[1:3] for row in shuffled)
 
 
-def test_upserts_and_deletes_survive_compaction(spark, tmp_path, rows):
-    table, expected = UpsertTable(spark, str(tmp_path), ["species"], compact_every=3), {}
+def test_merges_leave_only_current_rows_in_the_files(spark, tmp_path, rows, any_plan, capsys):
+    table, expected = VersionedTable(spark, str(tmp_path), partition_by=["species"]), {}
     steps = [({"a": 1, "b": 1, None: 1}, []), ({"a": 2}, ["b"]), ({None: 3}, []), ({"b": 4}, ["a"])]
     for changed, deleted in steps:
-        table.upsert(rows(*changed.items()), rows(*[(key, 0) for key in deleted]))
+        table.merge(rows(*changed.items()), ["species"], removed=rows(*[(k, 0) for k in deleted]))
         expected = {key: value for key, value in (expected | changed).items() if key not in deleted}
         assert sorted(tuples(table.read()), key=str) == sorted(expected.items(), key=str)
-    assert len(table.changes.folders()[()]) == 2
-
-
-def test_precedence_outranks_the_order_of_upserts(spark, tmp_path, rows):
-    table = UpsertTable(spark, str(tmp_path), ["species"], precedence=["value"])
-    table.upsert(rows(("a", 5), ("b", 1)))
-    table.upsert(rows(("a", 4), ("b", 2)))
-    assert sorted(tuples(table.read())) == [("a", 5), ("b", 2)]
-
-
-def test_small_appends_are_merged_without_rewriting_settled_ones(spark, tmp_path, rows):
-    table, folders = VersionedTable(spark, str(tmp_path)), []
-    for value in range(1, 8):
-        for _ in range(2):
-            table.append_batch(rows(("a", value)), token=str(value), compact_every=2)
-        folders.append(table.folders()[()])
-    assert [len(paths) for paths in folders] == [1, 1, 2, 1, 2, 2, 3]
-    assert folders[3][0] == folders[6][0]
-    assert sorted(tuples(table.read())) == [("a", value) for value in range(1, 8)]
-
-
-def test_a_deletion_still_hides_a_settled_row_after_being_merged(spark, tmp_path, rows):
-    table = UpsertTable(spark, str(tmp_path), ["species"], compact_every=2)
-    table.upsert(rows(("old", 1)))
-    for value in range(2, 7):
-        table.upsert(rows(("busy", value)), rows(("old", 0)) if value == 5 else None)
-    assert tuples(table.read()) == [("busy", 6)]
+    table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_precedence_outranks_the_order_of_merges(stored, rows):
+    herons = stored.folders()["heron",]
+    stored.merge(rows(("crane", 5), ("crane", 4), ("Crane", 1)), ["species"], precedence=["value"])
+    assert sorted(tuples(stored.read())) == [("Crane", 2), ("crane", 5), ("heron", 3)]
+    assert stored.folders()["heron",] == herons
+
+
+def test_a_token_is_remembered_outside_the_version_files(spark, tmp_path, rows):
+    table = VersionedTable(spark, str(tmp_path))
+    for value in (1, 2, 3, 1, 3, 2):
+        table.append(rows(("a", value)), token=f"token {value}")
+    assert sorted(tuples(table.read(), "value")) == [(1,), (2,), (3,)]
+    assert table.version_of("token 1") == 1
+    assert "token 1" not in max((tmp_path / "versions").glob("*.json")).read_text()
+
+
+def test_replacing_a_species_replaces_all_its_months(spark, tmp_path):
+    table = clean_table(spark, str(tmp_path))
+    table.overwrite(clean(spark, [fix("a", at(days=40 * n), 1) for n in range(3)]))
+    assert table.replace_partitions(clean(spark, [fix("b", at(), 1)])) == [("crane", "2024-01")]
+    assert tuples(table.read()) == [fix("b", at(), 1)]
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_plain_spark_reads_the_current_version_by_name(spark, stored, rows, file_format):
+    table = replace(stored, file_format=file_format, view="default.published")
+    other_session = spark.newSession()
+    table.overwrite(rows(("crane", 1), ("a*b, {c}", 2)))
+    table.replace_partitions(rows(("crane", 3)))
+    assert sorted(tuples(other_session.table("published"))) == [("a*b, {c}", 2), ("crane", 3)]
+    table.overwrite(rows())
+    assert other_session.table("published").collect() == []
 
 
 def test_only_folders_that_no_kept_version_needs_are_obsolete(stored, rows):

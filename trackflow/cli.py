@@ -14,12 +14,12 @@ from trackflow.plans.corridor.scores import DEFAULT_SCORING, Scoring
 from trackflow.plans.corridor.template import build_corridor
 from trackflow.plans.dashboard.publish import publish_dashboard
 from trackflow.plans.fixes import LATITUDE
-from trackflow.plans.gold.build import build_gold
-from trackflow.plans.gold.quality import QualityGateError, enforce_gate
+from trackflow.plans.gold.models import stage_sightings
+from trackflow.plans.gold.quality import QualityGateError, enforce_gate, run_checks
 from trackflow.plans.runs.alerts import ALERT_RATE, judge_runs, latest_runs
 from trackflow.plans.runs.scoring import WEEKLY_EXPERIMENT, run_scoring
 from trackflow.plans.runs.storage import Storage
-from trackflow.plans.runs.weekly import STAGES, WeeklyRun
+from trackflow.plans.runs.weekly import STAGES, OutdatedRunError, WeeklyRun
 from trackflow.plans.silver.merge import merge_feed
 from trackflow.plans.silver.refresh import refresh_clean_table
 from trackflow.plans.silver.table import adopt_tables
@@ -40,7 +40,6 @@ EXIT_BLOCKED = 3
 
 # The live jobs that need nothing but a folder of their own.
 _PLAIN_LIVE_JOBS = {
-    "clean": LiveCleanTable,
     "movements": LiveMovements,
     "weeks": LiveWeeklyPositions,
     "sessions": LiveSessions,
@@ -53,7 +52,8 @@ def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
     if args.service_url:
         login = os.environ["TRACKFLOW_USERNAME"], os.environ["TRACKFLOW_PASSWORD"]
         transport = HttpTransport(args.service_url, *login)
-    return Inputs(spark, args.data, transport, dict(args.export) if args.export else None)
+    exports = dict(args.export) if args.export else None
+    return Inputs(spark, args.data, transport, exports, args.connections)
 
 
 def _scoring(args: argparse.Namespace) -> Scoring:
@@ -64,9 +64,13 @@ def _species(storage: Storage, args: argparse.Namespace) -> list[str]:
     return catalog_species(load(storage.spark, args.data, "species_catalog"))
 
 
+def _chosen_fixes(storage: Storage, args: argparse.Namespace) -> DataFrame:
+    return storage.clean.read(args.species and zip(args.species))
+
+
 def weekly(storage: Storage, args: argparse.Namespace) -> DataFrame:
     """Run or resume all stages for one date."""
-    run = WeeklyRun(_inputs(storage.spark, args), storage.root, args.date, _scoring(args))
+    run = WeeklyRun(_inputs(storage.spark, args), storage, args.date, _scoring(args))
     run.start(args.last_stage, retry_delay_seconds=args.retry_delay)
     return run.stage_summary()
 
@@ -79,7 +83,8 @@ def ingest(storage: Storage, args: argparse.Namespace) -> DataFrame:
 def clean(storage: Storage, args: argparse.Namespace) -> DataFrame:
     """Replace each species' clean rows with its newest raw day."""
     raw = RawArchive(storage.spark, args.archive) if args.archive else storage.landing
-    return refresh_clean_table(raw, storage.clean, _species(storage, args), args.date)
+    species = args.species or _species(storage, args)
+    return refresh_clean_table(raw, storage.clean, species, args.date)
 
 
 def adopt(storage: Storage, args: argparse.Namespace) -> DataFrame:
@@ -97,14 +102,15 @@ def merge(storage: Storage, args: argparse.Namespace) -> DataFrame:
 
 def model(storage: Storage, args: argparse.Namespace) -> DataFrame:
     """Rebuild the models and check them."""
-    checks = build_gold(storage.clean.read(), _species(storage, args), storage.gold_root)
+    storage.gold.build(storage.clean.read())
+    checks = run_checks(stage_sightings(storage.clean.read()), _species(storage, args))
     enforce_gate(checks)
     return checks
 
 
 def score(storage: Storage, args: argparse.Namespace) -> DataFrame:
     """Score every animal against its corridor, log the run and list the flagged animals."""
-    run_id = run_scoring(storage.clean.read(), storage.log, _scoring(args), args.experiment)
+    run_id = run_scoring(_chosen_fixes(storage, args), storage.log, _scoring(args), args.experiment)
     return storage.log.attachment(run_id, "anomalies").orderBy("dtw_distance", ascending=False)
 
 
@@ -116,11 +122,14 @@ def alert(storage: Storage, args: argparse.Namespace) -> DataFrame:
 
 def dashboard(storage: Storage, args: argparse.Namespace) -> DataFrame:
     """Store the datasets that the map reads."""
-    return publish_dashboard(storage.clean.read(), storage.dashboard_root)
+    fixes = _chosen_fixes(storage, args)
+    return publish_dashboard(fixes, storage.dashboard_root, args.individuals, storage.database)
 
 
 def _live_job(storage: Storage, args: argparse.Namespace) -> StreamingJob:
     root = storage.live_root(args.job)
+    if args.job == "clean":
+        return LiveCleanTable(RawArchive(storage.spark, args.inbox), root)
     if args.job == "alerts":
         return LiveCorridorAlerts(build_corridor(storage.clean.read(), LATITUDE), root)
     if args.job == "quality":
@@ -134,7 +143,7 @@ def stream(storage: Storage, args: argparse.Namespace) -> DataFrame:
     """Keep one live table current from an inbox of feed files or, for clean, of raw files."""
     job = _live_job(storage, args)
     if args.job == "clean":
-        arriving = RawArchive(storage.spark, args.inbox).stream_objects(args.files_per_batch)
+        arriving = job.archive.stream_files(args.files_per_batch)
     else:
         arriving = read_feed(storage.spark, args.inbox, args.files_per_batch)
     trigger = {"processingTime": args.every} if args.every else {}
@@ -167,6 +176,10 @@ def _add_data_option(parser: argparse.ArgumentParser, required: bool = True) ->
     parser.add_argument("--data", required=required, help="dataset folder")
 
 
+def _add_species_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--species", nargs="+", help="only these species (default: all)")
+
+
 def _add_date_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--date",
@@ -178,6 +191,7 @@ def _add_date_option(parser: argparse.ArgumentParser) -> None:
 
 def _add_source_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--service-url", help="fetch from here, not from recorded answers")
+    parser.add_argument("--connections", type=int, default=8, help="requests open at a time")
     parser.add_argument(
         "--export",
         nargs=2,
@@ -201,6 +215,8 @@ def _parser() -> argparse.ArgumentParser:
         parser = subcommands.add_parser(command.__name__, help=command.__doc__)
         parser.set_defaults(command=command)
         parser.add_argument("--root", required=True, help="folder that holds the stored tables")
+        parser.add_argument("--table-format", default="parquet", help="of clean table and models")
+        parser.add_argument("--database", help="keep views of the tables in this catalog database")
         for add_options in shared_options:
             add_options(parser)
         return parser
@@ -212,13 +228,15 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
 
     subcommand(ingest, _add_data_option, _add_source_options)
-    parser = subcommand(clean, _add_data_option, _add_date_option)
+    parser = subcommand(clean, _add_data_option, _add_date_option, _add_species_option)
     parser.add_argument("--archive", help="clean this archive of JSON arrays, not the landing zone")
     subcommand(model, _add_data_option)
-    subcommand(score, _add_scoring_options).add_argument("--experiment", default=WEEKLY_EXPERIMENT)
+    parser = subcommand(score, _add_scoring_options, _add_species_option)
+    parser.add_argument("--experiment", default=WEEKLY_EXPERIMENT)
     subcommand(alert).add_argument("--alert-rate", type=float, default=ALERT_RATE)
     subcommand(merge, _add_data_option, _add_date_option)
-    subcommand(dashboard)
+    parser = subcommand(dashboard, _add_species_option)
+    parser.add_argument("--individuals", nargs="+", help="the names in the opening view")
 
     parser = subcommand(adopt)
     parser.add_argument("tables", nargs="+", metavar="PATH")
@@ -226,7 +244,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = subcommand(stream)
     _add_data_option(parser, required=False)
-    parser.add_argument("job", choices=[*_PLAIN_LIVE_JOBS, "alerts", "quality"])
+    parser.add_argument("job", choices=["clean", *_PLAIN_LIVE_JOBS, "alerts", "quality"])
     parser.add_argument("--inbox", required=True, help="folder in which new files appear")
     parser.add_argument("--files-per-batch", type=int, default=1_000)
     parser.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
@@ -239,14 +257,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one subcommand and print its summary. A failed data check exits with ``EXIT_BLOCKED``."""
+    """Run one subcommand and print its summary. A blocked run exits with ``EXIT_BLOCKED``."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("trackflow").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        summary = args.command(Storage(spark, args.root), args)
-    except QualityGateError as error:
+        summary = args.command(Storage(spark, args.root, args.table_format, args.database), args)
+    except (QualityGateError, OutdatedRunError) as error:
         logger.error("%s", error)
         return EXIT_BLOCKED
     if summary is not None:

@@ -4,6 +4,8 @@ Sources differ in their columns and nobody knows them all beforehand. A map keep
 its exact name, and keeping values as text preserves names such as ``007``.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from trackflow.functions import ColumnOrName, as_column
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CSV_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
 _CSV_RECORD = rf"(?=[^\r\n]){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
+# A field name that no payload can know.
+_SENTINEL = uuid.uuid4().hex
 
 
 def csv_records(text: ColumnOrName) -> Column:
@@ -54,25 +58,16 @@ def csv_fields(header: ColumnOrName, record: ColumnOrName) -> Column:
 
 def json_records(text: ColumnOrName) -> Column:
     """The records of a JSON array of objects, or null if the text is anything else."""
-    return _json_objects(text, "map<string,string>")
-
-
-def holds_json_records(text: ColumnOrName) -> Column:
-    """Whether ``json_records`` can read the text. Skipping the fields takes a third of the time."""
-    return _json_objects(text, "struct<>").isNotNull()
-
-
-def _json_objects(text: ColumnOrName, object_type: str) -> Column:
     # Spark stops reading after one value. Requiring a sentinel next exposes any trailing junk.
     parsed = F.from_json(
-        F.concat(F.lit("["), as_column(text), F.lit(",null]")),
-        f"array<array<{object_type}>>",
-        {"allowSingleQuotes": "false"},
+        F.concat(F.lit("["), as_column(text), F.lit(f',[{{"{_SENTINEL}":1}}]]')),
+        "array<array<map<string,string>>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
 
     def checked(values: Column) -> Column:
-        objects = F.get(values, 0)
-        return F.when((F.size(values) == 2) & F.forall(objects, F.isnotnull), objects)
+        objects, sentinel = F.get(values, 0), F.get(F.get(values, 1), 0)[_SENTINEL]
+        return F.when(sentinel.isNotNull() & F.forall(objects, F.isnotnull), objects)
 
     # Passing the result through a lambda parses the text once, however often it is inspected.
     return F.transform(F.array(parsed), checked)[0]

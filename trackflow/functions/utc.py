@@ -42,11 +42,6 @@ def week_of_year(instant: ColumnOrName) -> Column:
     return F.floor((day_of_year(instant) - 1) / 7)
 
 
-def week_number(instant: ColumnOrName) -> Column:
-    """A serial number of the instant's Monday-based week, which runs on across years."""
-    return F.floor((_epoch_day(instant) + _EPOCH_WEEKDAY) / 7).cast("int")
-
-
 def week_start(instant: ColumnOrName) -> Column:
     """Monday 00:00 UTC of the instant's week."""
     day = _epoch_day(instant)

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.operators.groups import first_per_key
-from trackflow.operators.joins import lookup
 from trackflow.session import materialize, scratch_folder
 from trackflow.sources.dataset import load
 from trackflow.sources.json_arrays import JsonArrays, parse_json_arrays
@@ -22,7 +21,7 @@ def append_matching_batches(objects: DataFrame, table: VersionedTable) -> DataFr
     A species that is not in the table yet takes its columns from its first usable batch by key.
     Batches that the table already holds are not appended again.
     """
-    offered = parse_json_arrays(objects, _with_species)
+    offered = parse_json_arrays(objects, _with_species).staged()
     batches = materialize(_summarize(offered))
     usable = batches.where(F.col("columns").isNotNull()).select("object_key", "species", "columns")
     candidates = usable.withColumn("is_stored", F.lit(False))
@@ -32,9 +31,9 @@ def append_matching_batches(objects: DataFrame, table: VersionedTable) -> DataFr
         usable = usable.join(stored, "object_key", "left_anti")
 
     first = first_per_key(candidates, ["species"], [F.desc("is_stored"), "object_key"])
-    expected = lookup(first.select("species", F.col("columns").alias("expected")))
+    expected = materialize(first.select("species", F.col("columns").alias("expected")))
     accepted = usable.join(expected, "species").where(F.col("columns") == F.col("expected"))
-    records = offered.records.join(lookup(accepted.select("object_key", "columns")), "object_key")
+    records = offered.records.join(accepted.select("object_key", "columns"), "object_key")
     # A batch's first record remembers the columns for later calls.
     table.append(records.withColumn("columns", F.when(F.col("record_no") == 1, F.col("columns"))))
 

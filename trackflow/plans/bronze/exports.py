@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from trackflow.functions.numeric import parse_number
 from trackflow.functions.records import csv_fields, csv_values, unique_names
-from trackflow.operators.joins import lookup
+from trackflow.operators.joins import broadcast_if_small
 from trackflow.plans.bronze.source import Source, catalog_species
 from trackflow.plans.fixes import POSITION
+from trackflow.session import materialize
+from trackflow.sources.failures import Failure
 
 # Export headers, and the names that the web service uses for the same columns.
 HEADER_RENAMES = {
@@ -25,11 +27,10 @@ _EXPORT = ["species", "export_id"]
 def export_headers(lines: DataFrame, renames: Mapping[str, str] = HEADER_RENAMES) -> DataFrame:
     """One row per export with its normalised ``header``, which is null if line 1 is missing."""
     new_names = F.create_map(*map(F.lit, chain(*renames.items()))).cast("map<string,string>")
-    first_line = F.when(F.col("line_no") == 1, F.col("line_text")).alias("line_text")
     names = F.transform(csv_values("line_text"), lambda name: F.coalesce(new_names[name], name))
+    first_lines = lines.where(F.col("line_no") == 1).select(*_EXPORT, "line_text")
     return (
-        lines.select(*_EXPORT, first_line)
-        .distinct()
+        first_lines.unionByName(lines.select(*_EXPORT).distinct(), allowMissingColumns=True)
         .groupBy(*_EXPORT)
         .agg(F.max("line_text").alias("line_text"))
         .withColumn("names", names)
@@ -46,10 +47,15 @@ def export_source(
     Headers travel to the lines, so a huge export stays spread over the tasks that read it.
     """
     lines = lines.where(F.col("species").isin(catalog_species(catalog, "csv")))
-    headers = lookup(export_headers(lines, renames))
-    missing = F.array_except(F.lit(list(POSITION)), "header")
-    unusable = headers.where(F.col("header").isNull() | (F.size(missing) > 0)).select("species")
-    errors = {row.species: "missing_column" for row in unusable.distinct().collect()}
+    headers = materialize(export_headers(lines, renames))
+    is_usable = F.array_size(F.array_except(F.lit(list(POSITION)), "header")).eqNullSafe(0)
+    header_values = F.array_size("header") * 2 + F.octet_length(F.array_join("header", "")) / 8
+    summary = F.bool_and(is_usable), F.count("*"), F.zeroifnull(F.ceil(F.max(header_values)))
+    by_species = headers.groupBy("species").agg(*summary)
+    found = by_species.toDF("species", "usable", "files", "width").collect()
+    errors = {row.species: Failure("missing_column") for row in found if not row.usable}
+    widest = max((row.width for row in found), default=0)
+    headers = broadcast_if_small(headers, sum(row.files for row in found), widest)
 
     def is_located(fields: Column) -> Column:
         lat, lon = (parse_number(fields[name]) for name in POSITION)

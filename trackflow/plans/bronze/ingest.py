@@ -6,15 +6,16 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.plans.bronze.exports import export_source
 from trackflow.plans.bronze.responses import plan_requests, web_service_source
 from trackflow.plans.bronze.source import Source, core_columns
 from trackflow.session import concurrently, local_frame, scratch_folder
-from trackflow.sources.csv_files import is_present, read_export_lines
+from trackflow.sources.csv_files import read_export_lines, write_export_files
 from trackflow.sources.dataset import SOURCES_CAPTURED_AT, load
+from trackflow.sources.failures import Failure
 from trackflow.sources.landing import LandingZone
 from trackflow.sources.web_service import Transport, fetch_responses
 
@@ -22,7 +23,7 @@ logger = logging.getLogger(__name__)
 
 _OUTCOME_SCHEMA = (
     "species string, source_kind string, status string, error_code string, record_count bigint, "
-    "landing_path string"
+    "landing_path string, error_message string"
 )
 
 
@@ -38,6 +39,8 @@ class Inputs:
     data_dir: str
     transport: Transport | None = None
     export_paths: Mapping[str, str] | None = None
+    # How many requests to the live service may be open at a time.
+    connections: int = 8
 
     @property
     def catalog(self) -> DataFrame:
@@ -47,19 +50,15 @@ class Inputs:
         requests = plan_requests(self.catalog, load(self.spark, self.data_dir, "study_rosters"))
         if self.transport is None:
             return web_service_source(requests, load(self.spark, self.data_dir, "api_responses"))
-        return web_service_source(requests, fetch_responses(requests, self.transport))
+        responses = fetch_responses(requests, self.transport, self.connections)
+        return web_service_source(requests, responses)
 
     def exports(self) -> Source:
         if self.export_paths is None:
             return export_source(self.catalog, load(self.spark, self.data_dir, "export_lines"))
-        present = {
-            species: path
-            for species, path in self.export_paths.items()
-            if is_present(self.spark, path)
-        }
-        missing = {species: "missing_file" for species in self.export_paths.keys() - present.keys()}
-        records, errors = export_source(self.catalog, read_export_lines(self.spark, present))
-        return Source(records, errors | missing)
+        lines, unread = read_export_lines(self.spark, self.export_paths)
+        records, failures = export_source(self.catalog, lines)
+        return Source(records, failures | unread)
 
 
 def run_ingest(
@@ -71,40 +70,56 @@ def run_ingest(
     stay, and repeating the call with the same ``run_time`` lands nothing twice.
     """
     readers = {"api": inputs.web_service, "csv": inputs.exports}
-    sources = concurrently(inputs.spark, *[readers[kind] for kind in kinds])
-    zone = LandingZone(inputs.spark, landing_root)
-    paths = zone.land(reduce(DataFrame.unionByName, [s.records for s in sources]), run_time)
-    counts = dict(zone.landed_at(run_time).groupBy("species").count().collect())
-    errors = {species: code for source in sources for species, code in source.errors.items()}
+    is_left_out = F.col("source_kind").isin([kind for kind in readers if kind not in kinds])
+    catalog, *sources = concurrently(
+        inputs.spark, inputs.catalog.where(~is_left_out).collect, *[readers[k] for k in kinds]
+    )
+    records = reduce(DataFrame.unionByName, [source.records for source in sources])
+    zone, labels = LandingZone(inputs.spark, landing_root), [row.species for row in catalog]
+    paths, counts = _land_and_count(zone, records, run_time, labels)
+    failures = {species: it for source in sources for species, it in source.failures.items()}
 
     outcomes = []
-    is_left_out = F.col("source_kind").isin([kind for kind in readers if kind not in kinds])
-    for species, kind in inputs.catalog.where(~is_left_out).collect():
-        if species in counts:
+    for species, kind in catalog:
+        if counts.get(species):
             logger.info("Landed %d records of %s", counts[species], species)
-            outcomes.append((species, kind, "success", None, counts[species], paths[species]))
+            outcomes.append((species, kind, "success", None, counts[species], paths[species], None))
         else:
-            error = errors.get(species, "no_data")
-            logger.warning("Landed nothing for %s: %s", species, error)
-            outcomes.append((species, kind, "failed", error, 0, None))
+            code, message = failures.get(species, Failure("no_data"))
+            logger.warning("Landed nothing for %s: %s", species, message or code)
+            outcomes.append((species, kind, "failed", code, 0, None, message))
     return local_frame(inputs.spark, outcomes, _OUTCOME_SCHEMA)
 
 
-def _land_and_read_back(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    root = scratch_folder(spark, "landing")
-    run_ingest(Inputs(spark, data_dir), root, SOURCES_CAPTURED_AT, [kind])
-    return LandingZone(spark, root).landed_at(SOURCES_CAPTURED_AT).withColumns(core_columns())
+def _land_and_count(
+    zone: LandingZone, records: DataFrame, run_time: datetime, labels: Sequence[str]
+) -> tuple[dict[str, str], dict[str, int]]:
+    """Records are counted as they are written. Only a repeated landing is read back."""
+    if zone.has_landing(run_time) or not labels:
+        paths = zone.land(records, run_time)
+        return paths, dict(zone.landed_at(run_time).groupBy("species").count().collect())
+    seen = Observation()
+    tallies = [F.count_if(F.col("species") == s).alias(str(n)) for n, s in enumerate(labels)]
+    paths = zone.land(records.observe(seen, *tallies), run_time)
+    return paths, {s: seen.get[str(n)] for n, s in enumerate(labels) if s in paths}
+
+
+def _land_and_read_back(inputs: Inputs, kind: str) -> DataFrame:
+    root = scratch_folder(inputs.spark, "landing")
+    run_ingest(inputs, root, SOURCES_CAPTURED_AT, [kind])
+    landed = LandingZone(inputs.spark, root).landed_at(SOURCES_CAPTURED_AT)
+    return landed.withColumns(core_columns())
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every configured source and report each species' record count or error."""
     root = scratch_folder(spark, "landing")
-    return run_ingest(Inputs(spark, data_dir), root, SOURCES_CAPTURED_AT)
+    return run_ingest(Inputs(spark, data_dir), root, SOURCES_CAPTURED_AT).drop("error_message")
 
 
 def ingest_api_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the web service's answers and return the records as stored."""
-    return _land_and_read_back(spark, data_dir, "api").select(
+    return _land_and_read_back(Inputs(spark, data_dir), "api").select(
         "species",
         F.col("source_id").alias("study_id"),
         "individual_local_identifier",
@@ -117,8 +132,9 @@ def ingest_api_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the located lines of the CSV exports and return the records as stored."""
-    return _land_and_read_back(spark, data_dir, "csv").select(
+    """Read the exports as CSV files, land their located lines and return the records as stored."""
+    files = write_export_files(load(spark, data_dir, "export_lines"))
+    return _land_and_read_back(Inputs(spark, data_dir, export_paths=files), "csv").select(
         "species",
         F.col("source_id").alias("export_id"),
         F.col("record_no").alias("line_no"),

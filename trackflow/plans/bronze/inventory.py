@@ -43,14 +43,15 @@ def list_newest_objects(objects: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def read_archive(archive: RawArchive, problems: VersionedTable) -> DataFrame:
     """Every record of the archive with its origin. Unreadable files are listed in ``problems``."""
-    files, records = archive.contents()
-    problems.overwrite(files.where(~F.col("is_readable")).select("object_key", *_LANDING_DAY))
+    contents = archive.contents().staged()
+    problems.overwrite(archive.unreadable(contents).select("object_key", *_LANDING_DAY))
     if skipped := problems.read().count():
         logger.warning("Skipped %d unreadable files; they are listed in %s", skipped, problems.root)
 
     columns = core_columns()
     columns["ground_speed"] = parse_number(columns["ground_speed"])
-    return records.withColumns(columns).select("object_key", "record_no", *_LANDING_DAY, *columns)
+    records = contents.records.withColumns(columns)
+    return records.select("object_key", "record_no", *_LANDING_DAY, *columns)
 
 
 def profile_fields(objects: DataFrame) -> DataFrame:

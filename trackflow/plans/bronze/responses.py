@@ -8,6 +8,7 @@ from trackflow.operators.joins import lookup
 from trackflow.plans.bronze.source import Source, catalog_species
 from trackflow.session import materialize
 from trackflow.sources.dataset import load
+from trackflow.sources.failures import Failure
 from trackflow.sources.web_service import STATUS_NO_DATA, STATUS_OK
 
 _NAME_FIELD = "individual_local_identifier"
@@ -73,7 +74,7 @@ def web_service_source(requests: DataFrame, responses: DataFrame) -> Source:
     """The fetched records. One refused request fails its whole species with ``http_error``."""
     settled = materialize(settle_requests(requests, responses))
     refused = settled.where(F.col("outcome") == "refused").select("species").distinct()
-    errors = {row.species: "http_error" for row in refused.collect()}
+    errors = {row.species: Failure("http_error") for row in refused.collect()}
     fetched = settled.where((F.col("outcome") == "fetched") & ~F.col("species").isin(list(errors)))
     answers = responses.select("request_id", "payload").join(lookup(fetched), "request_id")
     return Source(decode_responses(answers), errors)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackflow.functions.numeric import parse_number
+from trackflow.sources.failures import Failure
 
 # The source fields that have a column of their own in the clean table, or are dropped by cleaning.
 CORE_FIELDS = (
@@ -24,8 +25,7 @@ class Source(NamedTuple):
 
     # ``species``, ``source_id``, ``record_no`` and the map ``fields``; none of a failed species.
     records: DataFrame
-    # An error code for each failed species.
-    errors: dict[str, str]
+    failures: dict[str, Failure]
 
 
 def catalog_species(catalog: DataFrame, source_kind: str | None = None) -> list[str]:

@@ -1,5 +1,6 @@
 """The dashboard stage: store the datasets that a map front end reads, so it needs no Spark."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,20 @@ DATASETS = {
 }
 
 
-def publish_dashboard(fixes: DataFrame, root: str) -> DataFrame:
-    """Replace each dataset's table under ``root``, and return their row counts and folders."""
+def publish_dashboard(
+    fixes: DataFrame, root: str, ids: Sequence[str] | None = None, database: str | None = None
+) -> DataFrame:
+    """Replace each dataset's table under ``root``, and return their row counts and folders.
+
+    ``ids`` chooses the individuals of the opening view. In a ``database``, each dataset is also
+    published as the view ``map_<name>``.
+    """
     spark = fixes.sparkSession
+    datasets = DATASETS | {"opening_view": partial(select_points, ids=ids)}
 
     def publish(name: str) -> tuple[str, int, str]:
-        table = VersionedTable(spark, f"{root}/{name}")
-        table.overwrite(DATASETS[name](fixes))
+        table = VersionedTable(spark, f"{root}/{name}", view=database and f"{database}.map_{name}")
+        table.overwrite(datasets[name](fixes))
         (folder,) = table.folders()[()]
         return name, table.read().count(), folder
 

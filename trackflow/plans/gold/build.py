@@ -22,9 +22,19 @@ from trackflow.sources.tables import VersionedTable
 class GoldModels:
     """The stored models under ``root``. Sightings are only a view of the clean table."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.movements = VersionedTable(spark, f"{root}/movements")
-        self.weekly_report = VersionedTable(spark, f"{root}/weekly_report", order_by=REPORT_ORDER)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        file_format: str = "parquet",
+        database: str | None = None,
+    ) -> None:
+        def model(name: str, order_by: Sequence[str] = ()) -> VersionedTable:
+            view = database and f"{database}.{name}"
+            return VersionedTable(spark, f"{root}/{name}", (), order_by, file_format, view=view)
+
+        self.movements = model("movements")
+        self.weekly_report = model("weekly_report", order_by=REPORT_ORDER)
 
     def build(self, fixes: DataFrame) -> None:
         """Replace the models with ones built from ``fixes``, and publish them."""

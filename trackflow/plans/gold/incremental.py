@@ -1,13 +1,10 @@
-"""Keep a stored weekly report current without rebuilding the animals that did not change."""
+"""Keep a stored weekly report current by recomputing only the weeks that a feed can change."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from trackflow.functions import utc
-from trackflow.keys import ANIMAL, ANIMAL_WEEK, FIX
-from trackflow.operators.groups import first_per_key
-from trackflow.operators.joins import lookup
-from trackflow.plans.fixes import POSITION
+from trackflow.keys import ANIMAL_WEEK, FIX
+from trackflow.plans.fixes import POSITION, named
+from trackflow.plans.gold.history import FixHistory, TrackCalendar, delivered_fixes, with_week
 from trackflow.plans.gold.models import (
     COORDINATES,
     build_movements,
@@ -15,23 +12,10 @@ from trackflow.plans.gold.models import (
     stage_sightings,
     with_motion,
 )
-from trackflow.plans.silver.merge import usable_deliveries
-from trackflow.session import materialize_table, scratch_folder
+from trackflow.plans.silver.merge import latest_deliveries
+from trackflow.session import concurrently, materialize, materialize_table, scratch_folder
 from trackflow.sources.dataset import load
-from trackflow.sources.tables import UpsertTable
-
-
-def current_fixes_since(versions: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each animal's fixes from its instant ``since`` in ``starts`` on, plus the last one before.
-
-    That is all it takes to recompute the speeds that a change from then on can affect. ``versions``
-    may hold a fix several times; the greatest ``delivery_id`` is current. All earlier history
-    shares one slot, so it collapses to one row before the shuffle.
-    """
-    slot = F.greatest(F.unix_micros("since") - 1, F.unix_micros("fix_time"))
-    placed = versions.join(starts, list(ANIMAL)).withColumn("slot", slot)
-    current = first_per_key(placed, [*ANIMAL, "slot"], [F.desc("fix_time"), F.desc("delivery_id")])
-    return current.select(*FIX, *POSITION).withColumnsRenamed(dict(zip(POSITION, COORDINATES)))
+from trackflow.sources.tables import VersionedTable
 
 
 class IncrementalReport:
@@ -41,28 +25,32 @@ class IncrementalReport:
     """
 
     def __init__(self, fixes: DataFrame, root: str) -> None:
-        spark = fixes.sparkSession
+        self.spark = fixes.sparkSession
         self.fixes = fixes
-        self.weeks = UpsertTable(spark, f"{root}/weeks", ANIMAL_WEEK)
-        self.deliveries = UpsertTable(spark, f"{root}/deliveries", FIX, precedence=["delivery_id"])
+        self.weeks = VersionedTable(self.spark, f"{root}/weeks", month_of="week_start")
+        self.deliveries = FixHistory(self.spark, f"{root}/deliveries")
+        self.calendar = TrackCalendar(self.spark, f"{root}/calendar")
 
     def build(self) -> None:
         """Store the report of the fixes alone, unless that has been done."""
         if not self.weeks.exists():
-            self.weeks.upsert(build_weekly_report(build_movements(stage_sightings(self.fixes))))
+            self.calendar.add(with_week(named(self.fixes)).select(*ANIMAL_WEEK).distinct())
+            report = build_weekly_report(build_movements(stage_sightings(self.fixes)))
+            self.weeks.overwrite(report.hint("rebalance", "week_start"))
 
     def apply(self, feed: DataFrame) -> None:
-        """Recompute each touched animal's weeks, from its earliest delivered fix onwards."""
-        delivered = usable_deliveries(feed).select(*FIX, *POSITION, "delivery_id")
-        self.deliveries.upsert(delivered)
-        starts = delivered.groupBy(*ANIMAL).agg(utc.week_start(F.min("fix_time")).alias("since"))
-        versions = self.deliveries.history().unionByName(
-            self.fixes.select(*FIX, *POSITION), allowMissingColumns=True
+        """Recompute the weeks of the delivered fixes, and the week of each following fix."""
+        delivered = delivered_fixes(feed)
+        touched = materialize(delivered.select(*ANIMAL_WEEK).distinct())
+        concurrently(
+            self.spark, lambda: self.deliveries.add(delivered), lambda: self.calendar.add(touched)
         )
-        points = materialize_table(current_fixes_since(versions, lookup(starts)))
-        # The fix before a start is the first of what is left of its track. So it has no speed, and
-        # its incomplete week stays out of the result.
-        self.weeks.upsert(build_weekly_report(with_motion(points)))
+        revised, needed = self.calendar.affected_by(touched)
+        stored = needed.select(with_week(self.fixes.select(*FIX, *POSITION)))
+        versions = self.deliveries.during(needed).unionByName(stored, allowMissingColumns=True)
+        points = latest_deliveries(versions).withColumnsRenamed(dict(zip(POSITION, COORDINATES)))
+        moves = revised.select(with_motion(materialize_table(points)))
+        self.weeks.merge(build_weekly_report(moves), ANIMAL_WEEK)
 
     def read(self) -> DataFrame:
         return self.weeks.read()

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from trackflow.keys import ANIMAL
 from trackflow.plans.corridor.scores import score_and_flag
-from trackflow.plans.silver.merge import merge_feed
-from trackflow.plans.silver.table import scratch_clean_table
+from trackflow.plans.silver.merge import with_feed
 from trackflow.session import concurrently
 from trackflow.sources.dataset import SOURCES_CAPTURED_AT, load
 
@@ -50,8 +49,7 @@ def anomaly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = load(spark, data_dir, "silver_fixes")
 
     def score_merged() -> DataFrame:
-        table = scratch_clean_table(stored)
-        merge_feed(table, load(spark, data_dir, "fix_feed"), SOURCES_CAPTURED_AT.date())
-        return score_and_flag(table.read())
+        feed = load(spark, data_dir, "fix_feed")
+        return score_and_flag(with_feed(stored, feed, SOURCES_CAPTURED_AT.date()))
 
     return compare_verdicts(*concurrently(spark, lambda: score_and_flag(stored), score_merged))

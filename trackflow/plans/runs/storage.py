@@ -10,18 +10,30 @@ from trackflow.sources.tables import VersionedTable
 
 
 class Storage:
-    """The tables that the stages hand to each other."""
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    """The tables that the stages hand to each other.
+
+    The clean table and the models are stored in ``file_format``. Given a ``database`` of Spark's
+    catalog, they are kept readable there as ``clean_fixes``, ``movements`` and ``weekly_report``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        file_format: str = "parquet",
+        database: str | None = None,
+    ) -> None:
         self.spark = spark
         self.root = root
+        self.database = database
         self.landing_root = f"{root}/bronze"
         self.gold_root = f"{root}/gold"
         self.dashboard_root = f"{root}/dashboard"
 
         self.landing = LandingZone(spark, self.landing_root)
-        self.clean = clean_table(spark, f"{root}/silver")
-        self.gold = GoldModels(spark, self.gold_root)
+        view = database and f"{database}.clean_fixes"
+        self.clean = clean_table(spark, f"{root}/silver", file_format, view)
+        self.gold = GoldModels(spark, self.gold_root, file_format, database)
         self.log = RunLog(spark, f"{root}/run_log")
 
     def live_root(self, job: str) -> str:

@@ -26,8 +26,12 @@ logger = logging.getLogger(__name__)
 STAGES = ("ingest", "clean", "model", "check", "score", "alert")
 
 
+class OutdatedRunError(RuntimeError):
+    """A later date has landed, so the run would store that data under its own date."""
+
+
 class WeeklyRun:
-    """The run of one date against the storage under ``root``.
+    """The run of one date against some storage.
 
     Stages hand over through storage alone, and each leaves a marker when it has finished. Starting
     the run again resumes at the first stage without one. Every stage writes all or nothing and can
@@ -35,7 +39,7 @@ class WeeklyRun:
     """
 
     def __init__(
-        self, inputs: Inputs, root: str, run_date: date, scoring: Scoring = DEFAULT_SCORING
+        self, inputs: Inputs, storage: Storage, run_date: date, scoring: Scoring = DEFAULT_SCORING
     ) -> None:
         self.spark = inputs.spark
         self.inputs = inputs
@@ -45,8 +49,8 @@ class WeeklyRun:
         self.run_time = datetime(run_date.year, run_date.month, run_date.day, tzinfo=UTC)
         self.run_id = f"weekly-{run_date}"
 
-        self.storage = Storage(self.spark, root)
-        self.state = Folder(self.spark, f"{root}/runs/{run_date}")
+        self.storage = storage
+        self.state = Folder(self.spark, f"{storage.root}/runs/{run_date}")
         self.checks = VersionedTable(self.spark, f"{self.state.path}/checks")
         self.verdicts = VersionedTable(self.spark, f"{self.state.path}/verdicts")
 
@@ -55,8 +59,12 @@ class WeeklyRun:
     ) -> None:
         """Run the unfinished stages up to ``last_stage``.
 
-        Raises ``QualityGateError`` instead of scoring if a check has failed.
+        Raises ``QualityGateError`` instead of scoring if a check has failed, and refuses with
+        ``OutdatedRunError`` to land or clean once a later date has landed.
         """
+        last_day = self.storage.landing.last_day()
+        if last_day and last_day > self.run_date and not self.finished_in("clean"):
+            raise OutdatedRunError(f"{self.run_id} cannot run after the landing of {last_day}")
         start_no = self.state.count("start-*.json") + 1
         self.state.create_json(f"start-{start_no}.json", {"at": datetime.now(UTC).isoformat()})
         for stage in STAGES[: STAGES.index(last_stage) + 1]:
@@ -148,7 +156,7 @@ class WeeklyRun:
 
 
 def _recorded_run(spark: SparkSession, data_dir: str, root: str) -> WeeklyRun:
-    return WeeklyRun(Inputs(spark, data_dir), root, SOURCES_CAPTURED_AT.date())
+    return WeeklyRun(Inputs(spark, data_dir), Storage(spark, root), SOURCES_CAPTURED_AT.date())
 
 
 def _run_to_verdict(run: WeeklyRun) -> WeeklyRun:

@@ -1,6 +1,5 @@
 """Merge the feed of new, late and corrected fixes into the stored clean table."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from trackflow.plans.silver.table import (
     differs_from_stored,
     scratch_clean_table,
 )
-from trackflow.session import materialize_table
+from trackflow.session import materialize_counted
 from trackflow.sources.dataset import SOURCES_CAPTURED_AT, load
 from trackflow.sources.tables import VersionedTable
 
@@ -34,8 +33,8 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return first_per_key(deliveries, FIX, [F.desc("delivery_id")])
 
 
-def _find_changes(stored: DataFrame, feed: DataFrame, ingest_date: date) -> DataFrame:
-    """The table rows that the feed inserts or updates, each with its ``merge_action``."""
+def _find_changes(stored: DataFrame, feed: DataFrame, ingest_date: date) -> tuple[DataFrame, int]:
+    """The table rows that the feed inserts or updates, with ``merge_action``, and their number."""
     deliveries = usable_deliveries(feed)
     # Most of a feed is newer than the whole table, and only the rest can match a stored fix.
     newest = stored.agg(F.max("fix_time")).scalar()
@@ -44,7 +43,7 @@ def _find_changes(stored: DataFrame, feed: DataFrame, ingest_date: date) -> Data
     matched = as_stored(stored.join(late, list(FIX), "left_semi"), *others)
 
     action = F.when(F.col("stored_location_lat").isNull(), "inserted").otherwise("updated")
-    return (
+    return materialize_counted(
         latest_deliveries(deliveries)
         .join(matched, list(FIX), "left")
         .where(differs_from_stored())
@@ -61,27 +60,23 @@ def _find_changes(stored: DataFrame, feed: DataFrame, ingest_date: date) -> Data
 def merge_feed(table: VersionedTable, feed: DataFrame, ingest_date: date) -> DataFrame:
     """Insert new fixes and update changed ones, all or nothing; returns their ``merge_action``.
 
-    Only species that really change are rewritten, so merging a feed twice writes nothing. While
-    the late deliveries are few enough to broadcast, stored rows go from file to file unshuffled.
+    Only partitions that really change are rewritten, so merging a feed twice writes nothing.
     """
-    changes = materialize_table(_find_changes(table.read(), feed, ingest_date))
-    is_update = F.col("merge_action") == "updated"
-    sizes = F.count("*").alias("changes"), F.count_if(is_update).alias("updates")
-    changed_species = changes.groupBy("species").agg(*sizes).collect()
-    if changed_species:
-        update_count = sum(row.updates for row in changed_species)
-        outdated = broadcast_if_small(changes.where(is_update).select(*FIX), update_count)
-        stored = table.read([(row.species,) for row in changed_species])
-        untouched = stored.join(outdated, list(FIX), "left_anti")
-        merged = untouched.unionByName(changes.drop("merge_action").repartitionByRange(*FIX))
-        replace(table, is_input_clustered=True).replace_partitions(merged)
-    change_count = sum(row.changes for row in changed_species)
-    return broadcast_if_small(changes.select(*FIX, "merge_action"), change_count)
+    changes, count = _find_changes(table.read(), feed, ingest_date)
+    table.merge(changes.drop("merge_action"), FIX)
+    return broadcast_if_small(changes.select(*FIX, "merge_action"), count)
+
+
+def with_feed(stored: DataFrame, feed: DataFrame, ingest_date: date) -> DataFrame:
+    """The rows that ``merge_feed`` would leave, without copying or writing the stored ones."""
+    changes, count = _find_changes(stored, feed, ingest_date)
+    kept = stored.join(broadcast_if_small(changes.select(*FIX), count), list(FIX), "left_anti")
+    return kept.unionByName(changes.drop("merge_action"))
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after merging the feed, with what the merge did to each row."""
-    table = scratch_clean_table(load(spark, data_dir, "silver_fixes"))
+    table = scratch_clean_table(load(spark, data_dir, "silver_fixes"), by_month=True)
     actions = merge_feed(table, load(spark, data_dir, "fix_feed"), SOURCES_CAPTURED_AT.date())
     merged = table.read().join(actions, list(FIX), "left")
     return merged.select(*CLEAN_COLUMNS, "merge_action").fillna({"merge_action": "kept"})

@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from trackflow.plans.bronze.source import catalog_species, core_columns, extra_fields
 from trackflow.plans.silver.cleaning import clean_records
 from trackflow.plans.silver.table import EXTRAS, adopt_tables, scratch_clean_table
-from trackflow.session import concurrently, local_frame
+from trackflow.session import concurrently, local_frame, materialize
 from trackflow.sources.archive import RawArchive, restore_archive
 from trackflow.sources.dataset import ARCHIVE_CAPTURED_ON, load
+from trackflow.sources.failures import Failure
 from trackflow.sources.landing import LandingZone
 from trackflow.sources.tables import VersionedTable
 
 logger = logging.getLogger(__name__)
 
 _OUTCOME_SCHEMA = (
-    "species string, status string, error_code string, landing_date date, is_new boolean"
+    "species string, status string, error_code string, landing_date date, is_new boolean, "
+    "error_message string"
 )
 
 
@@ -34,22 +36,18 @@ def refresh_clean_table(
     newest = raw.newest_days(species)
     records = newest.records.withColumns({**core_columns(), EXTRAS: extra_fields()})
     cleaned = clean_records(records, newest.reading_order, run_date, keep=[EXTRAS])
-    replaced = table.replace_partitions(cleaned)
+    # Ordering samples its input first, which would otherwise deduplicate everything twice.
+    replaced = {partition[0] for partition in table.replace_partitions(materialize(cleaned))}
 
-    errors = {label: "no_files" for label in species if label not in newest.dates}
-    errors |= dict.fromkeys(newest.unreadable, "unreadable")
-    for label, error in errors.items():
-        logger.warning("Kept the stored rows of %s: %s", label, error)
-    outcomes = [
-        (
-            label,
-            "failed" if label in errors else "success",
-            errors.get(label),
-            newest.dates.get(label),
-            (label,) in replaced,
-        )
-        for label in species
-    ]
+    failures = {label: Failure("no_files") for label in species if label not in newest.dates}
+    failures |= newest.failures
+    outcomes = []
+    for label in species:
+        code, message = failures.get(label, (None, None))
+        if code:
+            logger.warning("Kept the stored rows of %s: %s", label, message or code)
+        status = "failed" if code else "success"
+        outcomes.append((label, status, code, newest.dates.get(label), label in replaced, message))
     return _with_table_state(local_frame(table.spark, outcomes, _OUTCOME_SCHEMA), table.read())
 
 
@@ -75,4 +73,4 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     table, archive = concurrently(
         spark, lambda: scratch_clean_table(stored), lambda: restore_archive(spark, data_dir)
     )
-    return refresh_clean_table(archive, table, species, ARCHIVE_CAPTURED_ON)
+    return refresh_clean_table(archive, table, species, ARCHIVE_CAPTURED_ON).drop("error_message")

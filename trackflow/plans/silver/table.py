@@ -1,5 +1,6 @@
 """The stored clean table: replacing species in it and comparing its versions."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import reduce
 from operator import or_
@@ -24,11 +25,26 @@ EXTRAS = "extra_fields"
 _OPTIONAL_COLUMNS = ("ground_speed", "taxon")
 
 
-def clean_table(spark: SparkSession, root: str) -> VersionedTable:
-    """Clean fixes by species, ordered by animal and time so that filters on either skip files."""
-    return VersionedTable(
-        spark, root, partition_by=["species"], order_by=["individual_id", "fix_time"]
-    )
+def clean_table(
+    spark: SparkSession,
+    root: str,
+    file_format: str = "parquet",
+    view: str | None = None,
+    by_month: bool = True,
+) -> VersionedTable:
+    """Clean fixes by species, ordered by animal and time so that filters on either skip files.
+
+    Months keep a merge from rewriting a species' whole history. A table in which species are only
+    ever replaced whole does not need them.
+    """
+    order, month_of = ["individual_id", "fix_time"], "fix_time" if by_month else None
+    table = VersionedTable(spark, root, ["species"], order, file_format)
+    return replace(table, month_of=month_of, view=view)
+
+
+def with_extra_columns(fixes: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Add some of the extra fields as columns of the given types. Other values become null."""
+    return fixes.withColumns({name: F.col(EXTRAS)[name].try_cast(to) for name, to in types.items()})
 
 
 def adopt_tables(*tables: DataFrame) -> DataFrame:
@@ -52,10 +68,12 @@ def adopt_tables(*tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, map(conformed, tables))
 
 
-def scratch_clean_table(fixes: DataFrame) -> VersionedTable:
+def scratch_clean_table(fixes: DataFrame, by_month: bool = False) -> VersionedTable:
     """A clean table in a scratch folder that starts out with ``fixes``, in the order they have."""
-    table = clean_table(fixes.sparkSession, scratch_folder(fixes.sparkSession, "clean"))
-    replace(table, order_by=()).overwrite(fixes)
+    spark = fixes.sparkSession
+    table = clean_table(spark, scratch_folder(spark, "clean"), by_month=by_month)
+    # Months need the shuffle that comes with ordering, or every task would write to all of them.
+    (table if by_month else replace(table, order_by=())).overwrite(fixes)
     return table
 
 
@@ -71,7 +89,7 @@ def differs_from_stored() -> Column:
 def compare_versions(table: VersionedTable, before: int, after: int) -> DataFrame:
     """Per animal, the fixes that were added, removed and changed between two versions.
 
-    A species whose files are the same in both versions is only counted, not joined.
+    A partition whose files are the same in both versions is only counted, not joined.
     """
     old_folders, new_folders = table.folders(before), table.folders(after)
     untouched = {key for key, folders in old_folders.items() if new_folders.get(key) == folders}

@@ -3,28 +3,36 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
-from urllib.parse import quote
+from functools import partial
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.functions.records import holds_json_records
-from trackflow.session import scratch_folder
+from trackflow.session import concurrently, local_frame, scratch_folder
 from trackflow.sources.dataset import load
+from trackflow.sources.failures import Failure
 from trackflow.sources.folders import Folder
 from trackflow.sources.json_arrays import JsonArrays, read_json_arrays
 from trackflow.sources.landing import NewestDays
 
 _OBJECT_KEY = r"\A(?!\.\.?/)([^/]+)/(\d{4}/\d\d/\d\d)/raw_(\d{6})(?:_(\d+))?\.json\z"
-_DAY_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
+# What Spark or Hadoop would hide or misread in a species' folder name is percent-encoded.
+_ESCAPES = {"%": "%25", ":": "%3A", "^_": "%5F", r"^\.": "%2E"}
+_ESCAPED = "25|3A|5F|2E"
 _FILES = "raw_[0-9][0-9][0-9][0-9][0-9][0-9]{,_[0-9]*}.json"
 _READ_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": _FILES}
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_LITERAL_PATHS = {"__globPaths__": False}
 
 
 def _key_part(group: int) -> Column:
@@ -43,11 +51,6 @@ def with_key_parts(objects: DataFrame) -> DataFrame:
     return objects.withColumns(parts).where(F.col("landing_date").isNotNull())
 
 
-def unreadable(objects: DataFrame) -> DataFrame:
-    """The objects that are not a JSON array of objects, such as cut-off uploads."""
-    return objects.where(~holds_json_records("payload"))
-
-
 @dataclass(frozen=True)
 class RawArchive:
     """The archive under ``root``."""
@@ -57,74 +60,122 @@ class RawArchive:
 
     def contents(self) -> JsonArrays:
         """Every file and every record, each with its ``object_key`` and the parts of that key."""
-        return self._read([self._folder])
-
-    def stream_objects(self, files_per_batch: int) -> DataFrame:
-        """Files as they land, each whole in a ``payload`` beside the parts of its key."""
-        reader = self.spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
-        files = reader.load(self._folder.pattern, wholetext=True, **_READ_OPTIONS)
-        return _with_key(files.select("_metadata.file_path", F.col("value").alias("payload")))
+        return self.read(self._year_folders())
+
+    def read(self, paths: Sequence[str]) -> JsonArrays:
+        """The same for some of the archive's files or folders."""
+        return read_json_arrays(partial(self._load, paths, "text"), describe=_with_key)
+
+    def unreadable(self, contents: JsonArrays) -> DataFrame:
+        """The unreadable files among ``contents``, and all empty ones, which Spark never opens."""
+        listed = self._load(self._year_folders(), "binaryFile")
+        names = local_frame(self.spark, zip(listed.inputFiles()), "file_path string")
+        filled = _with_key(listed.select("_metadata.file_path"))
+        empty = _with_key(names).join(filled, "object_key", "left_anti")
+        return contents.files.where("NOT is_readable").select(empty.columns).union(empty)
+
+    def stream_files(self, files_per_batch: int) -> DataFrame:
+        """The ``path`` of each file as it lands. The stream itself opens none of them."""
+        names = self._folder.children()
+        # Only a pattern reaches into hidden folders, and no pattern gets past a colon.
+        has_colon = any(":" in name for name in names)
+        if has_colon and any(name.startswith(("_", ".")) for name in names):
+            raise ValueError(f"Spell the colons in the folder names of {self.root} as %3A")
+        pattern = self._folder.pattern + ("" if has_colon else "/*/[0-9][0-9][0-9][0-9]")
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.load(pattern, "binaryFile", _BINARY_FILE, **_READ_OPTIONS).select("path")
 
     def newest_days(self, species: Sequence[str]) -> NewestDays:
         """Each species' newest day. Folder listings find it, so older files are never opened."""
-        days, folders, file_counts = {}, [], {}
-        for label in species:
-            for day in reversed((self._folder / label).glob(_DAY_FOLDERS)):
-                folder = self._folder / label / day
-                if file_count := folder.count(_FILES):
-                    days[label] = date.fromisoformat(day.replace("/", "-"))
-                    file_counts[label] = file_count
-                    folders.append(folder)
-                    break
-
-        files, records = self._read(folders)
-        # Counting against the listing also catches files of zero bytes, which Spark skips.
-        readable_counts = dict(files.where("is_readable").groupBy("species").count().collect())
-        broken = {label for label in days if readable_counts.get(label) != file_counts[label]}
-        records = records.where(~F.col("species").isin(list(broken)))
-        return NewestDays(records, [F.desc("object_key"), F.asc("record_no")], days, broken)
+        homes = {_label_of(name): self._folder / name for name in self._folder.children()}
+        landed = [label for label in species if label in homes]
+        found = concurrently(self.spark, *[partial(self._newest_day, homes[s]) for s in landed])
+        failures = {label: it for label, it in zip(landed, found) if isinstance(it, Failure)}
+        newest = {label: it for label, it in zip(landed, found) if it and label not in failures}
 
-    def put(self, objects: DataFrame) -> None:
+        contents = self.read([path for _, path, _ in newest.values()]).staged()
+        # Counting against the listing also catches files of zero bytes, which Spark skips.
+        readable = dict(contents.files.where("is_readable").groupBy("species").count().collect())
+        for label, (_, path, file_count) in newest.items():
+            if broken := file_count - readable.get(label, 0):
+                message = f"{broken} of {file_count} files in {path} are not JSON arrays of objects"
+                failures[label] = Failure("unreadable", message)
+        records = contents.records.where(~F.col("species").isin(list(failures)))
+        days = {label: day for label, (day, _, _) in newest.items()}
+        return NewestDays(records, [F.desc("object_key"), F.asc("record_no")], days, failures)
+
+    def put(self, objects: DataFrame, store: FileSystem | None = None) -> None:
         """Write each ``payload`` to the file that its ``object_key`` names.
 
         Spark's writers choose their own file names, so the tasks write these files themselves. A
-        file appears by a rename, which makes a repeated or speculative task harmless.
+        file appears by a rename, which makes a repeated or speculative task harmless. The tasks do
+        not see Spark's Hadoop settings; pass a ``store`` if the root needs credentials.
         """
         root_uri = quote(self._folder.uri.replace("s3a://", "s3://", 1), safe=":/@")
+        root_path = re.sub(r"^\w+:(//)?", "", self._folder.uri)
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, root = FileSystem.from_uri(root_uri)
+            files, root = (store, root_path) if store else FileSystem.from_uri(root_uri)
             for batch in batches:
                 for key, payload in zip(batch["object_key"].to_pylist(), batch["payload"]):
                     folder = posixpath.dirname(f"{root}/{key}")
                     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
                     files.create_dir(folder)
                     with files.open_output_stream(draft) as stream:
-                        stream.write(payload.as_buffer())
-                        stream.write(b"\n")
+                        stream.write(payload.as_buffer() or b"")
                     files.move(draft, f"{root}/{key}")
                 yield batch.select(["object_key"])
 
         self._folder.create()
-        well_named = with_key_parts(objects).select("object_key", "payload")
+        place = F.col("object_key")
+        for pattern, escape in _ESCAPES.items():
+            place = F.regexp_replace(place, pattern, escape)
+        well_named = with_key_parts(objects).select(place.alias("object_key"), "payload")
         well_named.mapInArrow(write_files, "object_key string").count()
 
-    def _read(self, folders: Sequence[Folder]) -> JsonArrays:
-        def read_text(**options) -> DataFrame:
-            paths = [folder.pattern for folder in folders]
-            return self.spark.read.load(paths, format="text", **_READ_OPTIONS, **options)
-
-        return read_json_arrays(read_text, describe=_with_key)
+    def _newest_day(self, home: Folder) -> tuple[date, str, int] | Failure | None:
+        """A species' newest day that has files: its date, its folder and the number of files."""
+        try:
+            for year in _numbered(home, digits=4):
+                for folder in (day for month in _numbered(year) for day in _numbered(month)):
+                    if count := len(self._load([folder.path], "text").inputFiles()):
+                        day = date(*map(int, folder.path.split("/")[-3:]))
+                        return day, folder.path, count
+        except (PySparkException, Py4JJavaError, ValueError) as error:
+            return Failure.of("unreadable", error)
+        return None
+
+    def _year_folders(self) -> list[str]:
+        homes = (self._folder / name for name in self._folder.children())
+        return [year.path for home in homes for year in _numbered(home, digits=4)]
+
+    def _load(self, paths: Sequence[str], source: str, **options) -> DataFrame:
+        options |= _READ_OPTIONS | _LITERAL_PATHS
+        return self.spark.read.load(list(paths), source, **options)
 
     @property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.root)
 
 
+def _numbered(folder: Folder, digits: int = 2) -> list[Folder]:
+    """The subfolders that are named by so many digits, the greatest first."""
+    names = reversed(folder.children())
+    return [folder / name for name in names if re.fullmatch(f"[0-9]{{{digits}}}", name)]
+
+
+def _label_of(folder_name: str) -> str:
+    return re.sub(f"%({_ESCAPED})", lambda escape: unquote(escape[0]), folder_name)
+
+
 def _with_key(rows: DataFrame) -> DataFrame:
-    """Add the key that ``file_path`` ends in, and the parts of that key."""
-    encoded_key = F.substring_index("file_path", "/", -5)
-    key = F.url_decode(F.replace(encoded_key, F.lit("+"), F.lit("%2B")))
+    """Add the key that the URI ``file_path`` ends in, and the parts of that key."""
+
+    def unquoted(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    place = unquoted(F.substring_index("file_path", "/", -5))
+    key = unquoted(F.regexp_replace(place, f"%(?!{_ESCAPED})", "%25"))
     return with_key_parts(rows.withColumn("object_key", key))
 
 

@@ -1,44 +1,89 @@
 """CSV export files as numbered lines, so that each file can be read by its own header."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
+from urllib.parse import unquote, unquote_plus
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.session import local_frame
+from trackflow.operators.groups import window_by
+from trackflow.session import concurrently, local_frame, materialize_table, scratch_folder
 from trackflow.sources.dataset import SCHEMAS
+from trackflow.sources.failures import Failure
+from trackflow.sources.folders import Folder
 from trackflow.sources.text_files import line_origin, number_lines
 
+_EXPORT = ["species", "export_id"]
 
-def is_present(spark: SparkSession, path: str) -> bool:
-    """Whether a file, folder or pattern names anything."""
-    try:
-        spark.read.text(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
-    return True
 
-
-def read_export_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def read_export_lines(
+    spark: SparkSession, paths: Mapping[str, str]
+) -> tuple[DataFrame, dict[str, Failure]]:
     """Read each species' exports, given as a file, folder or pattern, into ``export_lines`` form.
 
-    Spark's CSV reader would bind columns by position even when headers differ. ``export_id``
-    follows the order of the species and file names.
+    Spark's CSV reader would bind columns by position even when headers differ. Each species is
+    staged by itself; one whose files are missing or damaged gives no lines but a failure.
+    ``export_id`` follows the order of the species and file names, unless ``write_export_files``
+    has recorded the original numbers in the path.
+    """
+
+    def stage(species: str) -> DataFrame | Failure:
+        try:
+            text = spark.read.text(paths[species], recursiveFileLookup=True)
+            file = F.lit(species).alias("species"), F.col("_metadata.file_path").alias("file")
+            return materialize_table(text.select(*file, "value", *line_origin()))
+        except (PySparkException, Py4JJavaError) as error:
+            is_missing = "PATH_NOT_FOUND" in str(error)
+            return Failure.of("missing_file" if is_missing else "unreadable", error)
+
+    staged = dict(zip(paths, concurrently(spark, *[partial(stage, species) for species in paths])))
+    failures = {species: it for species, it in staged.items() if isinstance(it, Failure)}
+    sound = [lines for species, lines in staged.items() if species not in failures]
+    if not sound:
+        return local_frame(spark, [], SCHEMAS["export_lines"]), failures
+
+    def recorded(group: int) -> Column:
+        folders = r"/export_id=(-?\d+)/skipped_lines=(\d+)/[^/]+$"
+        return F.regexp_extract("file", folders, group).try_cast("long")
+
+    skipped = F.zeroifnull(F.when(F.col("line_no") > 1, recorded(2)))
+    lines = number_lines(reduce(DataFrame.unionByName, sound), ["species", "file"]).select(
+        F.coalesce(recorded(1), "file_no").alias("export_id"),
+        (F.col("line_no") + skipped).alias("line_no"),
+        "species",
+        F.col("value").alias("line_text"),
+    )
+    return lines, failures
+
+
+def write_export_files(lines: DataFrame, lines_per_file: int = 500_000) -> dict[str, str]:
+    """Lay out recorded ``export_lines`` as CSV files in a scratch folder: a path per species.
+
+    A large export becomes several files that each repeat its header, so no task holds all of it.
+    A line that was not recorded is left blank, which keeps the others at their numbers.
     """
-    if not paths:
-        return local_frame(spark, [], SCHEMAS["export_lines"])
-    files = [
-        spark.read.text(path).select(
-            F.lit(species).alias("species"),
-            F.col("_metadata.file_path").alias("file"),
-            F.col("value").alias("line_text"),
-            *line_origin(),
-        )
-        for species, path in paths.items()
-    ]
-    lines = number_lines(reduce(DataFrame.unionByName, files), ["species", "file"])
-    return lines.select(F.col("file_no").alias("export_id"), "line_no", "species", "line_text")
+    folder = Folder(lines.sparkSession, scratch_folder(lines.sparkSession, "exports"))
+    line_no = F.col("line_no")
+    skipped = F.greatest(line_no - 2 - (line_no - 2) % lines_per_file, F.lit(0))
+    pieces = lines.withColumn("skipped_lines", skipped)
+    files = pieces.select(*_EXPORT, "skipped_lines").distinct()
+    headers = files.join(lines.where(line_no == 1), _EXPORT)
+    body = pieces.where(line_no > 1).withColumn("line_no", line_no - F.col("skipped_lines"))
+
+    file = ["label", "export_id", "skipped_lines"]
+    gap = line_no - 1 - F.lag(line_no, 1, 0).over(window_by(*file).orderBy(line_no))
+    text = F.concat_ws("", F.repeat(F.lit("\n"), gap.cast("int")), "line_text")
+    (
+        body.unionByName(headers)
+        .withColumn("label", F.url_encode(F.concat(F.lit("-"), "species")))
+        .withColumn("text", text)
+        .sortWithinPartitions(*file, line_no)
+        .select(*file, "text")
+        .write.partitionBy(*file)
+        .text(folder.path)
+    )
+    names = folder.glob("label=*")
+    return {unquote_plus(unquote(n.removeprefix("label=-"))): (folder / n).pattern for n in names}

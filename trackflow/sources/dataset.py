@@ -36,6 +36,7 @@ SCHEMAS = {
         "total_individuals bigint, anomaly_count bigint"
     ),
 }
+_EDITABLE = ("species_catalog", "study_rosters")
 
 # The tables were captured in different weeks. Jobs take their clock as an argument; the ready-made
 # queries pass these moments, so that their results do not depend on the day they are run.
@@ -45,8 +46,14 @@ SOURCES_CAPTURED_AT = datetime(2025, 4, 6, tzinfo=UTC)
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    """Read one input table with its declared schema.
+
+    The catalog and the rosters are kept by hand, so they may be a JSON array in ``<table>.json``.
+    """
+    reader = spark.read.schema(SCHEMAS[table])
+    if table in _EDITABLE and (Folder(spark, data_dir) / f"{table}.json").exists():
+        return reader.json(f"{data_dir}/{table}.json", multiLine=True, mode="FAILFAST")
+    return reader.parquet(f"{data_dir}/{table}.parquet")
 
 
 def load_if_present(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -37,6 +37,11 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._hadoop_path(self.path))
 
+    def children(self) -> list[str]:
+        """The sorted names in this folder. Unlike a pattern, this copes with any character."""
+        found = self._file_system.listStatus(self._hadoop_path(self.path)) if self.exists() else []
+        return sorted(status.getPath().getName() for status in found)
+
     def glob(self, pattern: str) -> list[str]:
         """The matching paths below this folder, relative to it and sorted."""
         depth = pattern.count("/") + 1

@@ -2,19 +2,22 @@
 
 Spark cannot split such an array, and one of them may hold a species' whole history. So a large one
 is cut into lines that end wherever a record appears to end, which any number of tasks can parse. If
-each of those lines turns out to be exactly one record, they are the array's records. If not,
-because a text or a nested object holds the separator too, it is parsed whole after all.
+each of those lines turns out to be exactly one record, they are the array's records. If not, some
+cuts fell inside a text or a nested object. Running counts of quotes and brackets tell which ones,
+and the lines on either side of those are joined again.
 """
 
 import re
 from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackflow.functions.records import holds_json_records, json_records
+from trackflow.functions.records import json_records
+from trackflow.operators.groups import collect_by, ordered_list
 from trackflow.operators.joins import lookup
+from trackflow.operators.windows import SlicedWindow
 from trackflow.session import FILE_BYTES, materialize_table
 from trackflow.sources.text_files import line_origin, number_lines
 
@@ -24,32 +27,40 @@ _SEPARATOR = "},"
 Describe = Callable[[DataFrame], DataFrame]
 
 
-class JsonArrays(NamedTuple):
-    """What a set of files holds. Both tables also have the columns that describe a file."""
+@dataclass(frozen=True)
+class JsonArrays:
+    """What a set of files holds: a row per record, or one without a record for a file with none."""
 
-    # One row for each file, with ``is_readable``.
-    files: DataFrame
-    # One row for each record of a readable file, with ``record_no`` and the map ``fields``.
-    records: DataFrame
+    rows: DataFrame
+
+    @property
+    def files(self) -> DataFrame:
+        """The columns that describe each file, and ``is_readable``."""
+        return self.rows.where(F.coalesce("record_no", F.lit(1)) == 1).drop("record_no", "fields")
+
+    @property
+    def records(self) -> DataFrame:
+        """Each record of a readable file: that file's columns, ``record_no`` and ``fields``."""
+        return self.rows.where(F.col("record_no").isNotNull()).drop("is_readable")
+
+    def staged(self) -> "JsonArrays":
+        """Parse now and once, for callers that need both the files and the records."""
+        return JsonArrays(materialize_table(self.rows))
 
 
 def read_json_arrays(read_text: Callable[..., DataFrame], describe: Describe) -> JsonArrays:
     """Read the non-empty files that ``read_text`` loads, given options of Spark's text source."""
     whole_files = read_text(wholetext=True)
     path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    # Filters on a file's metadata are applied to the listing, before any file is opened.
     is_large = size > FILE_BYTES.get(whole_files.sparkSession)
-
-    def read_whole(is_wanted: Column) -> JsonArrays:
-        # Filters on a file's metadata are applied to the listing, before any file is opened.
-        wanted = whole_files.where(is_wanted)
-        return _parse_whole(describe(wanted.select(path, F.col("value").alias("payload"))))
-
-    lines = read_text(lineSep=_SEPARATOR).where(is_large)
+    small = whole_files.where(~is_large).select(path, F.col("value").alias("payload"))
+    rows, lines = _parse_whole(describe(small)), read_text(lineSep=_SEPARATOR).where(is_large)
     if lines.isEmpty():
-        return read_whole(~is_large)
-    numbered = number_lines(lines.select(path, size, "value", *line_origin()), ["file_path"])
-    split, undecided = _parse_lines(numbered, "file_path", describe)
-    return _union(read_whole(~is_large | path.isin(undecided)), split)
+        return JsonArrays(rows)
+    lines = materialize_table(lines.select(path, size, "value", *line_origin()))
+    numbered = number_lines(lines, ["file_path"])
+    return JsonArrays(rows.unionByName(_parse_lines(numbered, "file_path", describe)))
 
 
 def parse_json_arrays(objects: DataFrame, describe: Describe) -> JsonArrays:
@@ -57,7 +68,7 @@ def parse_json_arrays(objects: DataFrame, describe: Describe) -> JsonArrays:
     objects, size = objects.select("object_key", "payload"), F.octet_length("payload")
     is_large = size > FILE_BYTES.get(objects.sparkSession)
     if objects.where(is_large).isEmpty():
-        return _parse_whole(describe(objects))
+        return JsonArrays(_parse_whole(describe(objects)))
 
     numbered = (
         objects.where(is_large)
@@ -68,41 +79,82 @@ def parse_json_arrays(objects: DataFrame, describe: Describe) -> JsonArrays:
         .drop("payload", "lines", "index")
         .hint("rebalance")
     )
-    split, undecided = _parse_lines(materialize_table(numbered), "object_key", describe)
-    others = objects.where(~is_large | F.col("object_key").isin(undecided))
-    return _union(_parse_whole(describe(others)), split)
+    split = _parse_lines(materialize_table(numbered), "object_key", describe)
+    return JsonArrays(_parse_whole(describe(objects.where(~is_large))).unionByName(split))
+
 
+def _parse_whole(objects: DataFrame) -> DataFrame:
+    return (
+        objects.withColumn("records", json_records("payload"))
+        .withColumn("is_readable", F.col("records").isNotNull())
+        .select("*", F.posexplode_outer("records").alias("index", "fields"))
+        .withColumn("record_no", F.col("index").cast("long") + 1)
+        .drop("payload", "records", "index")
+    )
 
-def _parse_whole(objects: DataFrame) -> JsonArrays:
-    files = objects.withColumn("is_readable", holds_json_records("payload"))
-    records = objects.select("*", F.posexplode(json_records("payload")).alias("index", "fields"))
-    numbered = records.withColumn("record_no", F.col("index").cast("long") + 1)
-    return JsonArrays(files.drop("payload"), numbered.drop("payload", "index"))
 
+def _own_records() -> Column:
+    """The records of a line, read as an array of its own."""
+    opening, closing = F.when(~F.col("is_first"), "["), F.when(~F.col("is_last"), "}]")
+    return json_records(F.concat_ws("", opening, "value", closing))
 
-def _parse_lines(lines: DataFrame, key: str, describe: Describe) -> tuple[JsonArrays, list[str]]:
-    """What the lines settle, and the keys of the few large files that must be parsed whole."""
-    is_first, is_last = F.col("line_no") == 1, F.col("line_no") == F.col("line_count")
-    opening, closing = F.when(~is_first, "["), F.when(~is_last, "}]")
-    own_records = json_records(F.concat_ws("", opening, "value", closing))
 
+def _parse_lines(lines: DataFrame, key: str, describe: Describe) -> DataFrame:
+    line_no = F.col("line_no")
+    lines = lines.withColumns({"is_first": line_no == 1, "is_last": line_no == F.col("line_count")})
     # A reader swallows a separator at the very end, which only the file's size gives away.
     size = F.sum(F.octet_length("value") + len(_SEPARATOR)) - len(_SEPARATOR)
-    is_split_well = F.bool_and(F.array_size(own_records).eqNullSafe(1))
-    is_cut_off = F.bool_or(is_last & ~F.col("value").rlike(r"\]\s*\z"))
-    verdict = F.when(is_cut_off, False).when(is_split_well & (size == F.max("file_size")), True)
+    is_cut_off = F.bool_or(F.col("is_last") & ~F.col("value").rlike(r"\]\s*\z"))
+    is_split_well = F.bool_and(F.array_size(_own_records()).eqNullSafe(1))
+    verdict = F.when(is_cut_off | (size != F.max("file_size")), False).when(is_split_well, True)
     files = lookup(describe(lines.groupBy(key).agg(verdict.alias("is_readable"))))
 
-    readable = files.where("is_readable").drop("is_readable")
-    records = lines.join(readable, key).select(
-        *readable.columns,
-        F.col("line_no").alias("record_no"),
-        F.explode(own_records).alias("fields"),
+    parts = lines.withColumns({"earlier": line_no - 1, "own": _own_records()})
+    parts = parts.select(key, "is_first", "earlier", "own")
+    undecided = files.where("is_readable IS NULL").drop("is_readable")
+    parts = parts.join(files.where("is_readable IS NOT NULL"), key)
+    if not undecided.isEmpty():
+        mended = _rejoin(lines.join(undecided, key, "left_semi"), key)
+        verdicts = mended.groupBy(key).agg((F.min("own_count") > 0).alias("is_readable"))
+        mended = mended.join(lookup(undecided.join(verdicts, key)), key)
+        parts = parts.union(mended.select(parts.columns))
+
+    records = F.posexplode_outer(F.when(F.col("is_readable"), F.col("own")))
+    return (
+        parts.where("is_readable OR is_first")
+        .select(*files.columns, "earlier", records.alias("index", "fields"))
+        .withColumn("record_no", F.col("earlier") + F.col("index") + 1)
+        .drop("earlier", "index")
     )
-    undecided = [row[key] for row in files.where("is_readable IS NULL").select(key).collect()]
-    return JsonArrays(files.where("is_readable IS NOT NULL"), records), undecided
 
 
-def _union(some: JsonArrays, others: JsonArrays) -> JsonArrays:
-    files = some.files.unionByName(others.files)
-    return JsonArrays(files, some.records.unionByName(others.records))
+def _rejoin(lines: DataFrame, key: str) -> DataFrame:
+    """The stretches between the true cuts: their ``own`` records, and how many came ``earlier``."""
+    in_order = SlicedWindow.fit(lines, [key], "line_no")
+
+    def with_sum(rows: DataFrame, **term: Column) -> DataFrame:
+        return in_order.with_running_sums(materialize_table(rows), **term)
+
+    marks = F.regexp_replace("value", r'(?s)\\.|[^"\\{}\[\]]+', "")
+    lines = lines.withColumn("marks", F.concat(marks, F.lit("}")))
+    quotes = F.regexp_count("marks", F.lit('"'))
+    lines = with_sum(lines, quotes=quotes)
+
+    begins_in_text = (F.col("quotes") - quotes) % 2 == 1
+    from_outside = F.concat_ws("", F.when(begins_in_text, '"'), "marks")
+    brackets = F.regexp_replace(from_outside, '"[^"]*"?', "")
+    opened = 2 * F.regexp_count(brackets, F.lit(r"[{\[]")) - F.length(brackets)
+    is_true_cut = ((F.col("quotes") % 2 == 0) & (F.col("depth") == 1)).cast("long")
+    lines = with_sum(with_sum(lines, depth=opened), cuts=is_true_cut)
+
+    stretches = collect_by(
+        lines.withColumn("stretch", F.col("cuts") - is_true_cut),
+        [key, "stretch"],
+        F.array_join(ordered_list("value", "line_no"), _SEPARATOR).alias("value"),
+        F.min("line_no").alias("line_no"),
+        *[F.bool_or(end).alias(end) for end in ("is_first", "is_last")],
+    )
+    parsed = stretches.withColumn("own", _own_records()).drop("value")
+    parsed = parsed.withColumn("own_count", F.zeroifnull(F.array_size("own")))
+    counted = with_sum(parsed, so_far=F.col("own_count"))
+    return counted.withColumn("earlier", F.col("so_far") - F.col("own_count"))

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackflow.sources.failures import Failure
 from trackflow.sources.tables import VersionedTable
 
 RECORDS_PER_FILE = 500_000
@@ -15,13 +16,13 @@ RECORDS_PER_FILE = 500_000
 class NewestDays(NamedTuple):
     """What a raw store hands to the cleaning stage: each species' newest landing day."""
 
-    # Has ``species`` and the map ``fields``; holds no record of an unreadable species.
+    # Has ``species`` and the map ``fields``; holds no record of a failed species.
     records: DataFrame
     # Among records of the same fix, the first in this order is kept.
     reading_order: list[Column]
     # Species that never landed are absent.
     dates: dict[str, date]
-    unreadable: set[str]
+    failures: dict[str, Failure]
 
 
 class LandingZone:
@@ -52,8 +53,16 @@ class LandingZone:
             "fields",
         )
         self.table.append(stamped, token=moment)
-        folders = self.table.folders(self.table.version_of(moment)).items()
-        return {species: paths[-1] for (species, landed), paths in folders if landed == day}
+        version = self.table.version_of(moment)
+        before, after = self.table.folders(version - 1), self.table.folders(version)
+        return {key[0]: paths[-1] for key, paths in after.items() if paths != before.get(key)}
+
+    def has_landing(self, run_time: datetime) -> bool:
+        return self.table.version_of(_landing_time(run_time)) is not None
+
+    def last_day(self) -> date | None:
+        """The newest day on which anything has landed."""
+        return max((date.fromisoformat(day) for _, day in self.table.folders()), default=None)
 
     def landed_at(self, run_time: datetime) -> DataFrame:
         """The records of one landing, read back."""
@@ -66,7 +75,7 @@ class LandingZone:
         records = self.table.read(newest.items())
         order = [F.desc("landed_at"), F.asc("source_id"), F.asc("record_no")]
         dates = {label: date.fromisoformat(day) for label, day in newest.items()}
-        return NewestDays(records, order, dates, unreadable=set())
+        return NewestDays(records, order, dates, failures={})
 
 
 def _landing_date(run_time: datetime) -> str:

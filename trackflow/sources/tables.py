@@ -1,32 +1,33 @@
-"""All-or-nothing writes on plain Parquet or JSON.
+"""All-or-nothing writes on plain files.
 
 Spark writes every change into a fresh folder. A small version file, created last, lists the folders
 that make up the table from then on. A write that stops midway is therefore never seen, earlier
-versions stay readable, and no file is ever overwritten. A table has one writer at a time.
+versions stay readable, and no file is ever overwritten. The folders of a version hold exactly its
+rows, so reading is a plain scan. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from urllib.parse import unquote, unquote_plus
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trackflow.functions import utc
 from trackflow.operators.groups import first_per_key
+from trackflow.operators.joins import broadcast_if_small, join_null_safe
+from trackflow.session import materialize
 from trackflow.sources.folders import Folder
 
 # The values of a table's partition columns, as text.
 Partition = tuple[str, ...]
 
-# Small appends that are merged into one folder at a time.
-COMPACT_EVERY = 32
-
-_REMEMBERED_TOKENS = 1_000
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -36,7 +37,7 @@ class SchemaMismatchError(ValueError):
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A stored table. A write with a ``token`` that was committed before does nothing."""
+    """A stored table. A write with a ``token`` that was ever committed before does nothing."""
 
     spark: SparkSession
     root: str
@@ -46,6 +47,10 @@ class VersionedTable:
     rows_per_file: int = 1_000_000
     # Set when the tasks already hold narrow ranges of ``order_by``, so that no shuffle is needed.
     is_input_clustered: bool = False
+    # A time column whose UTC month divides each partition further.
+    month_of: str | None = None
+    # A view in Spark's catalog that every write points at the new version, for other programs.
+    view: str | None = None
 
     def version(self) -> int:
         """The number of completed writes."""
@@ -55,8 +60,11 @@ class VersionedTable:
         return self.version() > 0
 
     def version_of(self, token: str) -> int | None:
-        """The version that a recent write with this token created, if there was one."""
-        return self._snapshot()["tokens"].get(token)
+        """The version that a write with this token created, if there was one."""
+        if (self._tokens / _token_file(token)).exists():
+            return self._tokens.read_json(_token_file(token))["version"]
+        latest = self.version()
+        return latest if self._snapshot(latest).get("token") == token else None
 
     def version_before(self, token: str) -> int:
         """The version that the write with this token builds on, be it done or still to come."""
@@ -77,101 +85,126 @@ class VersionedTable:
         """
         versions = range(self.version(), 0, -1)[: max(1, keep_versions)]
         needed = {path for version in versions for path in self._snapshot(version)["folders"]}
-        layout = "/".join(["data-*", *[f"by_{column}=*" for column in self.partition_by]])
+        layout = "/".join(["data-*", *[f"{level}=*" for level in self._levels]])
         found = Folder(self.spark, self.root).glob(layout)
         return [f"{self.root}/{path}" for path in found if path not in needed]
 
+    def partition_sizes(self, rows: DataFrame) -> dict[Partition, int]:
+        """How many of ``rows`` belong in each partition."""
+        sizes = rows.groupBy(*self._levels.values()).count().collect()
+        return {tuple(value or "" for value in row[:-1]): row[-1] for row in sizes if row[-1]}
+
     def read(
         self, partitions: Iterable[Partition] | None = None, version: int | None = None
     ) -> DataFrame:
-        """Read the latest or the given version, opening only the given partitions if any."""
+        """Read the latest or the given version, opening only the given partitions if any.
+
+        Leading values alone, such as a species without a month, select all that begin with them.
+        """
         snapshot = self._snapshot(version)
         if snapshot["schema"] is None:
             raise FileNotFoundError(f"No table has been written to {self.root}")
-        paths = snapshot["folders"]
-        if partitions is not None:
-            wanted = set(map(tuple, partitions))
-            paths = [path for path in paths if _partition_of(path) in wanted]
-        return self._read_folders(paths, snapshot["schema"])
+        wanted = {()} if partitions is None else set(map(tuple, partitions))
+        paths = [path for path in snapshot["folders"] if _lies_in(path, wanted)]
+        patterns = [Folder(self.spark, f"{self.root}/{path}").pattern for path in paths]
+        reader = self.spark.read.schema(StructType.fromJson(snapshot["schema"]))
+        return reader.load(patterns, format=self.file_format, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, token: str | None = None) -> list[Partition]:
         """Add rows. Like the other writes, this returns the partitions that received some."""
-        return self._write(rows, token, survives=lambda folder, written: True)
+        return self._write(rows, token, replaces=lambda written: set())
 
-    def append_batch(
+    def replace_partitions(self, rows: DataFrame, token: str | None = None) -> list[Partition]:
+        """Replace, in all months, each value of ``partition_by`` that ``rows`` has a row for."""
+        depth = len(self.partition_by)
+        return self._write(rows, token, replaces=lambda written: {key[:depth] for key in written})
+
+    def overwrite(self, rows: DataFrame, token: str | None = None) -> list[Partition]:
+        """Replace the whole table. Only this write may change its columns."""
+        return self._write(rows, token, replaces=None)
+
+    def merge(
         self,
         rows: DataFrame,
+        keys: Sequence[str],
+        precedence: Sequence[str] = (),
+        removed: DataFrame | None = None,
         token: str | None = None,
-        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        compact_every: int = COMPACT_EVERY,
     ) -> list[Partition]:
-        """``append`` for a table that grows by many small writes, as a stream's does.
+        """Keep one row per key, rewriting only the partitions of ``rows`` and of ``removed``.
 
-        Every 32nd write merges the last 32 into one folder, every 1024th the last 1024, and so on.
-        The folders stay few, and yet a row is rewritten only a few times in its life. ``condense``
-        may drop or add up rows on the way.
+        The row that is greatest in ``precedence`` wins, and then the new one. Rows with the same
+        key must belong in the same partition. While the changed keys are few enough to broadcast,
+        the other stored rows go from file to file without a shuffle.
         """
-        version, merged_writes = self.version() + 1, 1
-        while compact_every > 1 and version % (merged_writes * compact_every) == 0:
-            merged_writes *= compact_every
-        if merged_writes == 1:
+        best_first = [F.desc(column) for column in precedence]
+        rows = materialize(first_per_key(rows, keys, best_first) if precedence else rows)
+        if not self.exists():
             return self.append(rows, token)
+        changed = rows if removed is None else rows.unionByName(removed)
+        touched = self.partition_sizes(changed)
+        if not touched:
+            return []
 
-        snapshot, settled = self._snapshot(), self._snapshot(version - merged_writes)["folders"]
-        recent = [folder for folder in snapshot["folders"] if folder not in settled]
-        merged = condense(self._read_folders(recent, snapshot["schema"]).unionByName(rows))
-        return self._write(merged, token, survives=lambda folder, written: folder in settled)
-
-    def replace_partitions(self, rows: DataFrame, token: str | None = None) -> list[Partition]:
-        """Replace every partition that ``rows`` has a row for, and leave the others alone."""
-        return self._write(
-            rows, token, survives=lambda folder, written: _partition_of(folder) not in written
-        )
-
-    def overwrite(self, rows: DataFrame, token: str | None = None) -> list[Partition]:
-        """Replace the whole table. Only this write may change its columns."""
-        return self._write(rows, token, survives=None)
-
-    def _read_folders(self, paths: Sequence[str], schema: dict) -> DataFrame:
-        patterns = [Folder(self.spark, f"{self.root}/{path}").pattern for path in paths]
-        reader = self.spark.read.schema(StructType.fromJson(schema))
-        return reader.load(patterns, format=self.file_format, recursiveFileLookup=True)
+        stored = self.read(touched)
+        changed_keys = broadcast_if_small(changed.select(*keys), sum(touched.values()))
+        if precedence:
+            rivals = join_null_safe(stored, changed_keys, keys, "left_semi")
+            both = rows.withColumn("_new", F.lit(1)).unionByName(rivals, allowMissingColumns=True)
+            rows = first_per_key(both, keys, [*best_first, F.desc("_new")]).drop("_new")
+        rows = rows.withColumns(self._levels).hint("rebalance", *self._levels).drop(*self._levels)
+        merged = join_null_safe(stored, changed_keys, keys, "left_anti").unionByName(rows)
+        return replace(self, is_input_clustered=True)._write(merged, token, lambda _: set(touched))
+
+    def publish(self, view: str) -> None:
+        """Create or replace a view of the latest version, which needs nothing but Spark to read."""
+        snapshot = self._snapshot()
+        columns = [
+            f"CAST({name if snapshot['folders'] else 'NULL'} AS {kind}) AS {name}"
+            for field in StructType.fromJson(snapshot["schema"])
+            for name, kind in [(_quoted(field.name), field.dataType.simpleString())]
+        ]
+        root = Folder(self.spark, Folder(self.spark, self.root).uri).pattern
+        folders = ",".join(Folder(self.spark, path).pattern for path in snapshot["folders"])
+        source = f"FROM {self.file_format}.{_quoted(f'{root}/{{{folders}}}')}"
+        statement = f"SELECT {', '.join(columns)} {source if folders else 'WHERE false'}"
+        name = ".".join(map(_quoted, view.split(".")))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
 
     def _write(
         self,
         rows: DataFrame,
         token: str | None,
-        survives: Callable[[str, set[Partition]], bool] | None,
+        replaces: Callable[[set[Partition]], set[Partition]] | None,
     ) -> list[Partition]:
-        """Commit ``rows`` beside each old folder that ``survives`` the partitions written."""
+        """Commit ``rows`` in place of the partitions that ``replaces`` names for those written."""
+        if token and self.version_of(token):
+            return []
         version = self.version()
         snapshot = self._snapshot(version)
-        if token in snapshot["tokens"]:
-            return []
-        if survives and snapshot["schema"]:
+        if replaces and snapshot["schema"]:
             rows = _conform(rows, StructType.fromJson(snapshot["schema"]))
 
         added = self._write_files(rows)
         written = set(map(_partition_of, added))
-        kept = [folder for folder in snapshot["folders"] if survives and survives(folder, written)]
-        tokens = snapshot["tokens"] | ({token: version + 1} if token else {})
-        self._versions.create_json(
-            _version_file(version + 1),
-            {
-                "schema": rows.schema.jsonValue(),
-                "folders": kept + added,
-                "tokens": dict(list(tokens.items())[-_REMEMBERED_TOKENS:]),
-            },
-        )
+        replaced = replaces(written) if replaces else {()}
+        kept = [folder for folder in snapshot["folders"] if not _lies_in(folder, replaced)]
+        # A token is committed inside its version file, and gets a marker before the next version.
+        if (last := snapshot.get("token")) and not (self._tokens / _token_file(last)).exists():
+            self._tokens.create_json(_token_file(last), {"version": version})
+        content = {"schema": rows.schema.jsonValue(), "folders": kept + added, "token": token}
+        self._versions.create_json(_version_file(version + 1), content)
+        if self.view:
+            self.publish(self.view)
         return sorted(written)
 
     def _write_files(self, rows: DataFrame) -> list[str]:
         # Folder names hold an encoded copy of each partition column. The column itself stays in the
         # files, so labels such as "" or "007" come back exactly as written.
-        levels = {f"by_{c}": F.url_encode(F.col(c).cast("string")) for c in self.partition_by}
+        levels = {level: F.url_encode(value) for level, value in self._levels.items()}
         if self.order_by and not self.is_input_clustered:
             # Ranges spread a dominant partition, or a dominant animal, over many tasks.
-            rows = rows.repartitionByRange(*self.partition_by, *self.order_by)
+            rows = rows.repartitionByRange(*self._levels.values(), *self.order_by)
         rows = rows.withColumns(levels)
         if self.order_by:
             rows = rows.sortWithinPartitions(*levels, *self.order_by)
@@ -187,23 +220,45 @@ class VersionedTable:
     def _snapshot(self, version: int | None = None) -> dict:
         version = self.version() if version is None else version
         if version == 0:
-            return {"schema": None, "folders": [], "tokens": {}}
+            return {"schema": None, "folders": []}
         return self._versions.read_json(_version_file(version))
 
+    @cached_property
+    def _levels(self) -> dict[str, Column]:
+        levels = {f"by_{column}": F.col(column).cast("string") for column in self.partition_by}
+        return levels | ({"by_month": utc.month_label(self.month_of)} if self.month_of else {})
+
     @cached_property
     def _versions(self) -> Folder:
         return Folder(self.spark, self.root) / "versions"
 
+    @cached_property
+    def _tokens(self) -> Folder:
+        return Folder(self.spark, self.root) / "tokens"
+
 
 def _version_file(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _token_file(token: str) -> str:
+    return f"{hashlib.sha256(token.encode()).hexdigest()}.json"
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def _partition_of(path: str) -> Partition:
     values = (level.partition("=")[2] for level in path.split("/")[1:])
     return tuple("" if v == _EMPTY_PARTITION_VALUE else unquote_plus(unquote(v)) for v in values)
 
 
+def _lies_in(path: str, partitions: set[Partition]) -> bool:
+    values = _partition_of(path)
+    return any(values[:depth] in partitions for depth in range(len(values) + 1))
+
+
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Put the columns in the table's order, provided that names and types are the table's."""
     expected, offered = ({field.simpleString() for field in s} for s in (schema, rows.schema))
@@ -211,62 +266,4 @@ def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
         raise SchemaMismatchError(
             f"missing columns {sorted(expected - offered)}, extra {sorted(offered - expected)}"
         )
-    return rows.select(*[f"`{name}`" for name in schema.names])
-
-
-class UpsertTable:
-    """A table with one current row per key, for frequent changes that are small beside it.
-
-    An upsert appends only the changed rows, and reading keeps the winner of each key: the row that
-    is greatest in ``precedence``, then the one written last. Superseded rows are dropped when small
-    writes are merged. Each file is sorted by ``order_by``, so that filters on it can skip rows.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        keys: Sequence[str],
-        precedence: Sequence[str] = (),
-        order_by: Sequence[str] = (),
-        compact_every: int = COMPACT_EVERY,
-    ) -> None:
-        self.keys = tuple(keys)
-        self.changes = VersionedTable(spark, root, order_by=order_by, is_input_clustered=True)
-        self._winner_first = [F.desc(column) for column in (*precedence, "_version")]
-        self._compact_every = compact_every
-
-    def exists(self) -> bool:
-        return self.changes.exists()
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that agree with a row of ``matching``.
-
-        ``matching`` holds some of the key columns. It is applied before the shuffle.
-        """
-        changes = self.changes.read()
-        if matching is not None:
-            changes = changes.join(matching, matching.columns, "left_semi").select(changes.columns)
-        return _live_rows(self._winners(changes))
-
-    def history(self, version: int | None = None) -> DataFrame:
-        """Current and superseded rows alike, for callers that pick the winners themselves."""
-        return _live_rows(self.changes.read(version=version))
-
-    def upsert(
-        self, rows: DataFrame, deleted_keys: DataFrame | None = None, token: str | None = None
-    ) -> None:
-        """Insert or replace ``rows`` and remove ``deleted_keys``, all or nothing."""
-        changed = rows.withColumn("_deleted", F.lit(False))
-        if deleted_keys is not None:
-            tombstones = deleted_keys.select(*self.keys, F.lit(True).alias("_deleted"))
-            changed = changed.unionByName(tombstones, allowMissingColumns=True)
-        changed = changed.withColumn("_version", F.lit(self.changes.version() + 1).cast("long"))
-        self.changes.append_batch(changed, token, self._winners, self._compact_every)
-
-    def _winners(self, changes: DataFrame) -> DataFrame:
-        return first_per_key(changes, self.keys, self._winner_first)
-
-
-def _live_rows(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col("_deleted")).drop("_version", "_deleted")
+    return rows.select(*map(_quoted, schema.names))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackflow.operators.joins import lookup
 from trackflow.operators.windows import SlicedWindow
-from trackflow.session import materialize, materialize_table
+from trackflow.session import materialize
 
 
 def line_origin() -> list[Column]:
@@ -22,11 +22,10 @@ def number_lines(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """Add ``file_no`` in key order and ``line_no``, both from 1, and the file's ``line_count``.
 
     A large file is read by many tasks. Its lines are numbered from the sizes of its splits, so they
-    need no shuffle.
+    need no shuffle. They must be stored already, because a position depends on how the splits were
+    packed into tasks.
     """
     file_key = list(file_key)
-    # Positions depend on how splits are packed into tasks, so they are fixed before being reused.
-    lines = materialize_table(lines)
     extent = F.min("_position").alias("_start"), F.count("*").alias("_lines")
     splits = materialize(lines.groupBy(*file_key, "_split").agg(*extent))
 

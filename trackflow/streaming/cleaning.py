@@ -5,48 +5,53 @@ from pyspark.sql import functions as F
 
 from trackflow.keys import FIX
 from trackflow.operators.groups import first_per_key
-from trackflow.plans.bronze.source import core_columns
+from trackflow.plans.bronze.source import core_columns, extra_fields
 from trackflow.plans.silver.cleaning import CLEAN_COLUMNS, complete_records
+from trackflow.plans.silver.table import EXTRAS, adopt_tables
 from trackflow.session import concurrently, local_frame, scratch_folder
-from trackflow.sources.archive import restore_archive, unreadable, with_key_parts
+from trackflow.sources.archive import RawArchive, restore_archive
 from trackflow.sources.dataset import SCHEMAS, load
-from trackflow.sources.json_arrays import parse_json_arrays
-from trackflow.sources.tables import UpsertTable, VersionedTable
+from trackflow.sources.tables import VersionedTable
 from trackflow.streaming.job import StreamingJob
 
 
 class LiveCleanTable(StreamingJob):
     """One row per fix over all files: from the greatest object key, then its earliest record.
 
-    Rows remember their file, so an older file that is picked up late cannot displace a newer one.
-    Unreadable files go to ``quarantine`` and do not stop the stream.
+    The stream is the ``archive``'s ``stream_files``. Rows remember their file, so an older file
+    that is picked up late cannot displace a newer one. The keys of unreadable and empty files go
+    to ``quarantine``, and such files do not stop the stream.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        self.fixes = UpsertTable(spark, f"{root}/fixes", FIX, precedence=["object_key"])
-        self.quarantine = VersionedTable(spark, f"{root}/quarantine")
+    def __init__(self, archive: RawArchive, root: str) -> None:
+        super().__init__(archive.spark, root)
+        self.archive = archive
+        self.fixes = VersionedTable(self.spark, f"{root}/fixes", order_by=FIX, month_of="fix_time")
+        self.quarantine = VersionedTable(self.spark, f"{root}/quarantine")
 
     def store(self, batch: DataFrame, token: str) -> None:
-        rejected = unreadable(batch).select("object_key", "payload")
-        raw = parse_json_arrays(batch, with_key_parts).records
-        records = complete_records(raw.withColumns(core_columns()))
-        winners = first_per_key(records, FIX, [F.desc("object_key"), "record_no"])
+        # A batch is a bounded number of file names.
+        landed = self.archive.read([row.path for row in batch.collect()]).staged()
+        records = landed.records.withColumns({**core_columns(), EXTRAS: extra_fields()})
+        winners = first_per_key(complete_records(records), FIX, [F.desc("object_key"), "record_no"])
         stamped = winners.withColumn("ingest_date", F.col("landing_date").cast("string"))
+        cleaned = stamped.select(*CLEAN_COLUMNS, EXTRAS, "object_key")
+        rejected = self.archive.unreadable(landed).select("object_key")
         concurrently(
             self.spark,
-            lambda: self.fixes.upsert(stamped.select(*CLEAN_COLUMNS, "object_key"), token=token),
-            lambda: self.quarantine.append_batch(rejected, token),
+            lambda: self.fixes.merge(cleaned, FIX, precedence=["object_key"], token=token),
+            lambda: self.quarantine.merge(rejected, ["object_key"], token=token),
         )
 
     def read(self) -> DataFrame:
         if not self.fixes.exists():
-            return local_frame(self.spark, [], SCHEMAS["silver_fixes"])
+            return adopt_tables(local_frame(self.spark, [], SCHEMAS["silver_fixes"]))
         return self.fixes.read().drop("object_key")
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table that results from streaming the whole raw archive in three batches."""
     files_per_batch = load(spark, data_dir, "bronze_objects").count() // 3 + 1
-    files = restore_archive(spark, data_dir).stream_objects(files_per_batch)
-    return LiveCleanTable(spark, scratch_folder(spark, "live-clean")).catch_up(files)
+    archive = restore_archive(spark, data_dir)
+    job = LiveCleanTable(archive, scratch_folder(spark, "live-clean"))
+    return job.catch_up(archive.stream_files(files_per_batch)).drop(EXTRAS)

@@ -9,25 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 from trackflow.session import scratch_folder, task_count
 from trackflow.sources.dataset import SCHEMAS, load
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_QUERY_ID = "sql.streaming.queryId"
 
 
 class StreamingJob(ABC):
     """A job that keeps its tables and its checkpoint under ``root``.
 
     After a crash Spark delivers the last batch again. Every write therefore carries the batch's
-    token, and a table ignores a token that it has already committed.
-
-    Spark fixes the number of a job's state partitions at its first start, and saves each of them in
-    every batch. ``state_partitions`` overrides the session's number, which is meant for batch jobs.
+    token, and a table ignores a token that it has already committed. The token names the query too,
+    because batch numbers start again with a fresh checkpoint.
     """
 
-    output_mode = "append"
-
-    def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        self.state_partitions = state_partitions
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the work that Spark runs as a streaming plan."""
@@ -43,23 +38,17 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume. Without a ``trigger``, the job stops once it has caught up."""
-        writer = (
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            self.store(batch, f"{self.spark.sparkContext.getLocalProperty(_QUERY_ID)}-{batch_id}")
+
+        return (
             self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, batch_id: self.store(batch, f"batch-{batch_id}"))
+            .writeStream.foreachBatch(store)
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
+            .start()
         )
-        if self.state_partitions is None:
-            return writer.start()
-
-        # A query takes its own copy of the session's settings as it starts.
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the result."""

@@ -1,13 +1,11 @@
-"""The live map: where each animal was last seen, and which fixes are far off the corridor.
-
-Both jobs use Spark's state store, by default with one partition for each core.
-"""
+"""The live map: where each animal was last seen, and which fixes are far off the corridor."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.functions import utc
 from trackflow.keys import ANIMAL, FIX
+from trackflow.operators.groups import first_per_key
 from trackflow.operators.joins import lookup
 from trackflow.plans.corridor.offsets import CORRIDOR_HALF_WIDTH
 from trackflow.plans.corridor.scores import DEFAULT_SCORING
@@ -16,27 +14,23 @@ from trackflow.plans.fixes import LATITUDE, POSITION
 from trackflow.plans.silver.merge import usable_deliveries
 from trackflow.session import materialize, scratch_folder
 from trackflow.sources.dataset import load
-from trackflow.sources.tables import UpsertTable, VersionedTable
+from trackflow.sources.tables import VersionedTable
 from trackflow.streaming.job import StreamingJob, replay_feed
 
 
 class LiveLastPositions(StreamingJob):
     """Each animal's latest fix. A late fix never displaces it, whereas a correction of it does."""
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None) -> None:
-        super().__init__(spark, root, state_partitions or spark.sparkContext.defaultParallelism)
-        self.positions = UpsertTable(spark, f"{root}/positions", ANIMAL)
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self.positions = VersionedTable(spark, f"{root}/positions", partition_by=["species"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        shown = ("fix_time", *POSITION, "ground_speed", "delivery_id", "received_at")
-        latest = F.max_by(F.struct(*shown), F.struct("fix_time", "delivery_id")).alias("latest")
-        return usable_deliveries(stream).groupBy(*ANIMAL).agg(latest).select(*ANIMAL, "latest.*")
+        shown = (*FIX, *POSITION, "ground_speed", "delivery_id", "received_at")
+        return usable_deliveries(stream).select(*shown)
 
     def store(self, batch: DataFrame, token: str) -> None:
-        # Spark saves its state only when the batch is read, and a repeated write reads nothing.
-        self.positions.upsert(materialize(batch), token=token)
+        self.positions.merge(batch, ANIMAL, precedence=["fix_time", "delivery_id"], token=token)
 
     def read(self) -> DataFrame:
         return self.positions.read()
@@ -45,8 +39,8 @@ class LiveLastPositions(StreamingJob):
 class LiveCorridorAlerts(StreamingJob):
     """One alert per delivery that is too far from ``corridor`` to be merely early or late.
 
-    A fix is compared with the corridor's range over all days less than ``window`` away. Only the
-    alerts are remembered for deduplication, not the whole feed.
+    A fix is compared with the corridor's range over all days less than ``window`` away. The
+    stored alerts themselves tell which deliveries are repeats, so the job keeps no other state.
     """
 
     def __init__(
@@ -55,10 +49,9 @@ class LiveCorridorAlerts(StreamingJob):
         root: str,
         window: int = DEFAULT_SCORING.window,
         half_width: float = CORRIDOR_HALF_WIDTH,
-        state_partitions: int | None = None,
     ) -> None:
         spark = corridor.sparkSession
-        super().__init__(spark, root, state_partitions or spark.sparkContext.defaultParallelism)
+        super().__init__(spark, root)
         self.alerts = VersionedTable(spark, f"{root}/alerts")
         self.half_width = half_width
         day = F.col("day_of_year")
@@ -78,11 +71,18 @@ class LiveCorridorAlerts(StreamingJob):
             .join(self.ranges, CORRIDOR_DAY)
             .where(excess > self.half_width)
             .select("delivery_id", *FIX, "location_lat", "corridor_low", "corridor_high")
-            .dropDuplicates(["delivery_id"])
         )
 
     def store(self, batch: DataFrame, token: str) -> None:
-        self.alerts.append_batch(materialize(batch), token)
+        raised = materialize(first_per_key(batch, ["delivery_id"], batch.columns))
+        if self.alerts.exists():
+            # Ids rise with time, so their range lets Parquet skip nearly all of the history.
+            lowest, highest = raised.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+            if lowest is None:
+                return
+            known = self.alerts.read().where(F.col("delivery_id").between(lowest, highest))
+            raised = raised.join(known, "delivery_id", "left_anti")
+        self.alerts.append(raised, token)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

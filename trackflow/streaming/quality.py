@@ -32,8 +32,7 @@ def _add_up(counts: DataFrame) -> DataFrame:
 class LiveFeedQuality(StreamingJob):
     """Counts of bad, repeated and late deliveries per species and day of receipt.
 
-    Each batch appends its own counts, which add up. A delivery that fails a check goes to
-    ``quarantine`` once, with its ``reasons``.
+    A delivery that fails a check goes to ``quarantine`` once, with its ``reasons``.
     """
 
     def __init__(
@@ -65,11 +64,13 @@ class LiveFeedQuality(StreamingJob):
             (F.sum("count") - F.count_if("is_new")).alias("redeliveries"),
             *[F.count_if(F.col("is_new") & test).alias(name) for name, test in counted.items()],
         )
+        if self.counts.exists():
+            counts = _add_up(counts.unionByName(self.counts.read()))
         concurrently(
             self.spark,
-            lambda: self.quarantine.append_batch(rejected, token),
-            lambda: self.counts.append_batch(counts, token, condense=_add_up),
-            lambda: self.seen.append_batch(new.select("delivery_id"), token),
+            lambda: self.quarantine.append(rejected, token),
+            lambda: self.counts.overwrite(counts, token),
+            lambda: self.seen.append(new.select("delivery_id"), token),
         )
 
     def _mark_new(self, batch: DataFrame, token: str) -> DataFrame:
@@ -88,7 +89,7 @@ class LiveFeedQuality(StreamingJob):
     def read(self) -> DataFrame:
         is_flawless = sum(map(F.col, _defects())) == 0
         return (
-            _add_up(self.counts.read())
+            self.counts.read()
             .withColumn("species_accepted", self.is_accepted)
             .withColumn("passed", self.is_accepted & is_flawless)
         )

@@ -1,70 +1,57 @@
 """Per-track results that a late or corrected fix forces to be revised."""
 
-from abc import abstractmethod
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackflow.functions import utc
 from trackflow.keys import ANIMAL, ANIMAL_WEEK, FIX
-from trackflow.operators.joins import lookup
 from trackflow.plans.fixes import POSITION
+from trackflow.plans.gold.history import FixHistory, TrackCalendar, Weeks, delivered_fixes
 from trackflow.plans.gold.models import COORDINATES, with_motion
-from trackflow.plans.silver.merge import latest_deliveries, usable_deliveries
 from trackflow.session import concurrently, materialize, scratch_folder
-from trackflow.sources.tables import UpsertTable
-from trackflow.streaming.history import DeliveryHistory
+from trackflow.sources.tables import VersionedTable
 from trackflow.streaming.job import StreamingJob, replay_feed
 
 
 class TrackJob(StreamingJob):
-    """A job that revises its ``result`` from each batch and the earlier deliveries around it."""
+    """A job that keeps the fixes so far, and a ``result`` that is divided by month."""
 
+    # The animal, and the time whose month divides the result.
     result_key: tuple[str, ...]
-    # Whether revising needs the nearest fixes beyond the weeks that a batch touches.
-    needs_neighbours = False
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.history = DeliveryHistory(spark, root, keep_week_ends=self.needs_neighbours)
-        self.result = UpsertTable(spark, f"{root}/result", self.result_key)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        week_no = utc.week_number("fix_time").alias("week_no")
-        return usable_deliveries(stream).select(*FIX, *POSITION, "delivery_id", week_no)
-
-    def store(self, batch: DataFrame, token: str) -> None:
-        earlier = self.history.around(batch, token)
-        concurrently(
-            self.spark,
-            lambda: self.revise(batch, earlier, token),
-            lambda: self.history.add(batch, token),
+        self.history = FixHistory(spark, f"{root}/fixes")
+        self.result = VersionedTable(
+            spark, f"{root}/result", order_by=self.result_key, month_of=self.result_key[-1]
         )
 
-    @abstractmethod
-    def revise(self, batch: DataFrame, earlier: DataFrame, token: str) -> None:
-        """Upsert the result rows that the batch affects."""
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return delivered_fixes(stream)
 
     def read(self) -> DataFrame:
         return self.result.read()
 
 
 class LiveMovements(TrackJob):
-    """Displacement and speed of every fix.
-
-    A delivery rewrites at most two rows, however late it is: its own and the one that follows it.
-    """
+    """Displacement and speed of every fix. A delivery changes its own row and the following one."""
 
     result_key = FIX
-    needs_neighbours = True
 
-    def revise(self, batch: DataFrame, earlier: DataFrame, token: str) -> None:
-        arrived = batch.withColumn("is_new", F.lit(True))
-        current = latest_deliveries(arrived.unionByName(earlier.withColumn("is_new", F.lit(False))))
-        points = materialize(current.withColumnsRenamed(dict(zip(POSITION, COORDINATES))))
-        revised = with_motion(points, carry=["is_new"]).where("is_new OR prev_is_new")
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self.calendar = TrackCalendar(spark, f"{root}/calendar")
+
+    def store(self, batch: DataFrame, token: str) -> None:
+        touched = materialize(batch.select(*ANIMAL_WEEK).distinct())
+        concurrently(
+            self.spark, lambda: self.history.add(batch, token), lambda: self.calendar.add(touched)
+        )
+        revised, needed = self.calendar.affected_by(touched)
+        points = self.history.during(needed).withColumnsRenamed(dict(zip(POSITION, COORDINATES)))
+        moves = revised.select(with_motion(materialize(points)))
         columns = (*FIX, *COORDINATES, "displacement", "speed_deg_per_hour")
-        self.result.upsert(revised.select(*columns), token=token)
+        self.result.merge(moves.select(*columns), FIX, token=token)
 
 
 class LiveWeeklyPositions(TrackJob):
@@ -75,9 +62,10 @@ class LiveWeeklyPositions(TrackJob):
 
     result_key = ANIMAL_WEEK
 
-    def revise(self, batch: DataFrame, earlier: DataFrame, token: str) -> None:
-        fixes = latest_deliveries(batch.unionByName(earlier))
-        weeks = fixes.groupBy(*ANIMAL, utc.week_start("fix_time").alias("week_start")).agg(
+    def store(self, batch: DataFrame, token: str) -> None:
+        self.history.add(batch, token)
+        fixes = self.history.during(Weeks.of(batch))
+        weeks = fixes.groupBy(*ANIMAL_WEEK).agg(
             F.count("*").alias("fix_count"),
             F.avg("location_lat").alias("avg_latitude"),
             F.avg("location_long").alias("avg_longitude"),
@@ -86,45 +74,52 @@ class LiveWeeklyPositions(TrackJob):
             F.min("location_long").alias("min_longitude"),
             F.max("location_long").alias("max_longitude"),
         )
-        self.result.upsert(weeks, token=token)
+        self.result.merge(weeks, ANIMAL_WEEK, token=token)
 
 
 class LiveSessions(TrackJob):
     """Each animal's unbroken spells of reporting. A late fix can join two spells into one."""
 
-    result_key = (*ANIMAL, "session_start")
+    result_key = (*ANIMAL, "session_end")
 
     def __init__(self, spark: SparkSession, root: str, max_gap_hours: int = 30) -> None:
         super().__init__(spark, root)
         self.max_gap_micros = max_gap_hours * utc.MICROS_PER_HOUR
 
-    def revise(self, batch: DataFrame, earlier: DataFrame, token: str) -> None:
-        arrived, seen = (deliveries.select(*FIX).distinct() for deliveries in (batch, earlier))
-        unseen = arrived.join(seen, list(FIX), "left_anti")
-        spells = self._spells(unseen).withColumn("is_stored", F.lit(False))
+    def store(self, batch: DataFrame, token: str) -> None:
+        unseen = batch.select(*FIX).distinct()
+        # A batch that is repeated after a crash must not find its own fixes among the seen ones.
+        if version := self.history.table.version_before(token):
+            seen = self.history.during(Weeks.of(batch), version)
+            unseen = unseen.join(seen, list(FIX), "left_anti")
+        concurrently(
+            self.spark, lambda: self._revise(unseen, token), lambda: self.history.add(batch, token)
+        )
+
+    def _revise(self, unseen: DataFrame, token: str) -> None:
+        new = materialize(self._spells(unseen))
+        spells = new.withColumn("is_stored", F.lit(False))
         if self.result.exists():
-            stored = self.result.read(lookup(batch.select(*ANIMAL).distinct()))
+            stored = self._within_reach(new)
             spells = spells.unionByName(stored.withColumn("is_stored", F.lit(True)))
 
-        stored_start = F.when(F.col("is_stored"), F.col("session_start"))
-        sessions = materialize(
-            self._number_sessions(spells)
-            .groupBy(*ANIMAL, "session_no")
-            .agg(
-                F.min("session_start").alias("session_start"),
-                F.max("session_end").alias("session_end"),
-                F.sum("fix_count").alias("fix_count"),
-                F.collect_list(stored_start).alias("replaces"),
-                F.bool_and("is_stored").alias("is_unchanged"),
-            )
-            .where(~F.col("is_unchanged"))
-        )
-        absorbed = F.explode(F.array_remove("replaces", F.col("session_start")))
-        self.result.upsert(
-            sessions.select(*ANIMAL, "session_start", "session_end", "fix_count"),
-            deleted_keys=sessions.select(*ANIMAL, absorbed.alias("session_start")),
-            token=token,
+        is_untouched = F.bool_and("is_stored").over(Window.partitionBy(*ANIMAL, "session_no"))
+        parts = self._number_sessions(spells).withColumn("is_untouched", is_untouched)
+        parts = materialize(parts.where("NOT is_untouched"))
+        sessions = parts.groupBy(*ANIMAL, "session_no").agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("fix_count").alias("fix_count"),
         )
+        absorbed = parts.where("is_stored").select(new.columns)
+        self.result.merge(sessions.drop("session_no"), self.result_key, (), absorbed, token)
+
+    def _within_reach(self, spells: DataFrame) -> DataFrame:
+        """The same animals' stored sessions, from the first month that can touch a spell."""
+        reach = F.timestamp_micros(F.unix_micros(F.min("session_start")) - self.max_gap_micros)
+        since = spells.agg(utc.month_label(reach)).first()[0]
+        months = [month for month in self.result.folders() if since and month >= (since,)]
+        return self.result.read(months).join(spells.select(*ANIMAL), list(ANIMAL), "left_semi")
 
     def _spells(self, fixes: DataFrame) -> DataFrame:
         """Fixes within one gap-long slot of the clock always share a session: one row per slot."""
