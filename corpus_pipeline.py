@@ -8,6 +8,7 @@ from trackflow.llm.packing import pack_documents
 from trackflow.llm.pii import redact_personal_data
 from trackflow.llm.queries import read_table, training_labels
 from trackflow.llm.simhash import drop_near_duplicates
+from trackflow.llm.tasks import text_or_empty
 from trackflow.llm.toxicity import drop_toxic, fit_toxicity
 from trackflow.session import materialize_table
 
@@ -28,8 +29,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with tags for personal data and ``n_chars`` to match. Null texts stay null."""
-    return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every row, with tags for personal data. ``n_chars`` follows, and nulls stay null."""
+    length = F.length(text_or_empty())
+    masked = redact_personal_data(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 
 def prose(seed: int, words: int) -> str:
-    draw, syllables = random.Random(seed), "ba den fo gu ka lem mi nor pa ru sen ti va wo zu".split()
+    draw = random.Random(seed)
+    syllables = "ba den fo gu ka lem mi nor pa ru sen ti va wo zu".split()
     return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 3))) for _ in range(words))
 
 

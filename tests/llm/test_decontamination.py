@@ -58,7 +58,8 @@ def every_window(radius: int) -> list[tuple]:
     frequency = Counter(shingle for text in texts for shingle in set(text))
 
     def weight(bag: Counter) -> int:
-        return sum(math.ceil(100 * math.log1p(len(texts) / (frequency[s] or 1))) * bag[s] for s in bag)
+        rarities = (len(texts) / (frequency[shingle] or 1) for shingle in bag.elements())
+        return sum(math.ceil(100 * math.log1p(rarity)) for rarity in rarities)
 
     def fingerprint(bag: Counter) -> np.ndarray:
         votes = np.zeros(64)

@@ -16,14 +16,14 @@ BSD = """ * Copyright (c) 2020 Ann Example. All rights reserved.
 """
 ENDORSEMENT = "3. Neither the name of Example may be used to endorse or promote products."
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this. "
-MIT_TERMS = "The above copyright notice and this permission notice shall be included in all copies. "
+MIT_TERMS = "The copyright notice and this permission notice shall be included in all copies. "
 GPL = """You can redistribute it and/or modify it under the terms of the GNU General Public License
 as published by the Free Software Foundation; either version 2 of the License, or (at your option)
 any later version."""
 
 NOTICES = {
     "Released under the MIT License.": (["MIT"], "permissive"),
-    "LICENSED  under the Apache\nLicence, Version 2.0 (the 'License').": (["Apache-2.0"], "permissive"),
+    "LICENSED  under the Apache\nLicence, Version 2.0 (see it).": (["Apache-2.0"], "permissive"),
     "This work is licensed under the GNU General Public License, version 3.": (
         ["GPL-3.0-only"],
         "copyleft",

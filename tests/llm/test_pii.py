@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents, odd_rows, prose, unordered
 from tests.support import tuples
-from trackflow.llm.pii import BASE_KINDS, find_personal_data, fit_span_classifier, redact_personal_data
+from trackflow.llm.pii import (
+    BASE_KINDS,
+    find_personal_data,
+    fit_span_classifier,
+    redact_personal_data,
+)
 from trackflow.llm.spans import span_report
 from trackflow.llm.weak_labels import estimate_reliabilities, fit_logistic
 
 REDACTIONS = {
-    "😀 write to a.b@mail.example.com﻿!": "😀 write to [EMAIL]﻿!",
+    "😀 write to a.b@mail.example.com\ufeff!": "😀 write to [EMAIL]\ufeff!",
     "from 203.0.113.9 and 4111 1111 1111 1111.": "from [IP] and [CARD].",
     "+1 (202) 555-0143 or call 202-555-0144": "[PHONE] or call [LOCALPHONE]",
     "4111111111111111@203.0.113.9 overlaps": "[EMAIL] overlaps",
@@ -58,7 +63,8 @@ def test_reliabilities_are_recovered_without_any_label():
     draw, accuracies = np.random.default_rng(0), np.array([0.95, 0.8, 0.65])
     truth = np.where(draw.random(40_000) < 0.4, 1, -1)[:, None]
     votes = np.where(draw.random((40_000, 3)) < accuracies, truth, -truth)
-    patterns, counts = np.unique(votes * (draw.random(votes.shape) < 0.8), axis=0, return_counts=True)
+    votes *= draw.random(votes.shape) < 0.8
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
     model = estimate_reliabilities(np.zeros(len(counts), int), patterns, counts, 1)
     assert np.allclose(model.reliability[0], accuracies[:, None], atol=0.04)
     weights = fit_logistic(np.c_[patterns, np.ones(len(counts))], model.posterior, counts)

@@ -18,7 +18,7 @@ ITEM = prose(500, 25)
 
 def write_corpus(spark, folder, rows, toxic) -> str:
     tables = {
-        "documents": documents(spark, rows).withColumn("n_chars", F.lit(None).cast("long")),
+        "documents": documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")),
         "labels": local_frame(spark, toxic, "doc_id long, toxic int"),
         "benchmark": local_frame(spark, [(0, ITEM)] * bool(rows), "item_id long, text string"),
     }
@@ -41,7 +41,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         docs = materialize_table(stage(spark, docs, folder))
         for doc_id in removed:
             ids.remove(doc_id)
-        assert docs.dtypes == first.dtypes and unordered(tuples(docs, "doc_id")) == unordered(zip(ids))
+        assert docs.dtypes == first.dtypes
+        assert unordered(tuples(docs, "doc_id")) == unordered(zip(ids))
     assert tuples(docs.where("doc_id = 63"), "text", "n_chars") == [("mail [EMAIL] now", 16)]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert unordered(tuples(packed.where("piece = 0"), "doc_id")) == unordered(zip(ids))

@@ -45,7 +45,8 @@ def test_merging_keeps_a_fixed_prefix_and_folds_the_random_rest():
 
 
 def test_base_spans_equal_the_plain_patterns(spark):
-    pieces = ["Token", "api_key", "ſecret", "=", " : ", '"', "abcde", "f", "😀", " ", "AKIA", "Q" * 15]
+    pieces = ["Token", "api_key", "ſecret", "=", " : ", '"', "abcde", "f", "😀", " "]
+    pieces += ["AKIA", "Q" * 15]
     draw = random.Random(0)
     rows = [(n, "".join(draw.choices([*pieces, "0" * 23], k=40))) for n in range(300)]
     rows += odd_rows("😀" * 300_000 + " PASSWD='hunter22' " + "a" * 20_000)
@@ -56,7 +57,7 @@ def test_base_spans_equal_the_plain_patterns(spark):
 
 def test_a_format_seen_in_assignments_is_found_without_one(spark):
     rows = [(n, f"{prose(n, 9)} token={made_up(n)}") for n in range(80)]
-    harmless = "internationalisation 4000123412341234 some/long/path/to/a/file THE_QUICK_BROWN_FOXES"
+    harmless = "internationalisation 4000123412341234 some/long/path/to/a/file THE_QUICK_BROWN_FOX"
     rows += [(100, f"é {made_up(100)}."), (101, harmless)]
     found = dict(tuples(scan_secrets(documents(spark, rows))))
     assert [tuple(span.values())[:4] for span in found[100]] == [("inferred", 2, 34, "assign")]
@@ -67,7 +68,8 @@ def test_given_credentials_name_the_format(spark):
     labelled = [("live", made_up(n)) for n in range(50)] + [(None, "x"), ("live", None)]
     labelled += [("pin", made_up(n, "pin-", "qxz")) for n in range(50)]
     docs = documents(spark, [(1, f"{made_up(99, 'pin-', 'qxz')} and {made_up(99)}")])
-    (row,) = records(scan_secrets(docs, local_frame(spark, labelled, "format string, value string")))
+    credentials = local_frame(spark, labelled, "format string, value string")
+    (row,) = records(scan_secrets(docs, credentials))
     assert [span["format"] for span in row["spans"]] == ["pin", "live"]
 
 

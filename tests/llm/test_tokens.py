@@ -24,6 +24,7 @@ from trackflow.llm.word_bpe import DEFAULT_FILE, Encoder, prove_whole_tokens
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 DEFINITION = (FOLDER / DEFAULT_FILE).read_text("utf-8")
 LIBRARY = Tokenizer.from_str(DEFINITION)
+SPECIALS = ["<|endoftext|>", "<|ENDOFTEXT|>"]
 TRICKY = ["'s", "'LL", "'", "re", "!", " ", "\n", "\x85", "\x1c", "Σ", "İ", "é", "½", "7", "中"]
 
 
@@ -39,7 +40,7 @@ def encoder():
 @settings(max_examples=300, deadline=None)
 @given(
     st.lists(
-        st.lists(st.sampled_from([*TRICKY, "<|endoftext|>", "<|ENDOFTEXT|>"]) | st.text()).map("".join),
+        st.lists(st.sampled_from([*TRICKY, *SPECIALS]) | st.text()).map("".join),
         max_size=4,
     )
 )

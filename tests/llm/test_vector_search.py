@@ -5,7 +5,13 @@ import pytest
 
 from tests.llm.support import with_clashes
 from tests.support import tuples
-from trackflow.llm.centroids import CentroidGraph, balanced_centroids, closure, squared_distances, unit
+from trackflow.llm.centroids import (
+    CentroidGraph,
+    balanced_centroids,
+    closure,
+    squared_distances,
+    unit,
+)
 from trackflow.llm.vector_search import nearest_neighbours
 from trackflow.session import local_frame
 
@@ -16,7 +22,8 @@ def table(spark, rows):
 
 def clustered(count: int) -> np.ndarray:
     draw = np.random.default_rng(0)
-    return draw.normal(size=(20, 16))[draw.integers(0, 20, count)] + draw.normal(0, 0.3, (count, 16))
+    centres = draw.normal(size=(20, 16))
+    return centres[draw.integers(0, 20, count)] + draw.normal(0, 0.3, (count, 16))
 
 
 def search(spark, vectors: np.ndarray, k: int, **layout) -> list[tuple]:
@@ -61,7 +68,8 @@ def test_odd_rows_take_no_part(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     some, none = table(spark, [(1, [1.0])]), table(spark, [])
-    assert nearest_neighbours(none, some).collect() == nearest_neighbours(some, none).collect() == []
+    assert nearest_neighbours(none, some).collect() == []
+    assert nearest_neighbours(some, none).collect() == []
 
 
 def test_lists_are_balanced_and_only_boundary_vectors_are_copied():
@@ -69,7 +77,8 @@ def test_lists_are_balanced_and_only_boundary_vectors_are_copied():
     sizes = np.bincount((points @ balanced_centroids(points, 100).T).argmax(axis=1))
     assert sizes.max() < 3 * 40
     between_and_inside = unit(np.array([[1.0, 0.95, 0], [1, 0.1, 0]]))
-    assert [lists.tolist() for lists in closure(between_and_inside, np.eye(3), 4, 0.1)] == [[0, 1], [0]]
+    chosen = closure(between_and_inside, np.eye(3), replicas=4, slack=0.1)
+    assert [lists.tolist() for lists in chosen] == [[0, 1], [0]]
 
 
 def test_the_graph_finds_the_centroids_within_the_ratio():

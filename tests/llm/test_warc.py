@@ -4,13 +4,19 @@ import gzip
 import hashlib
 import io
 from base64 import b32encode
-from urllib.parse import unquote, urlparse
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.llm.support import prose, unordered, with_clashes
 from tests.support import at, tuples
-from trackflow.llm.warc import format_record, gzip_members, parse_record, read_archives, write_archives
+from trackflow.llm.warc import (
+    format_record,
+    gzip_members,
+    parse_record,
+    read_archives,
+    write_archives,
+)
 from trackflow.session import local_frame
 
 LOOKS_LIKE_A_RECORD = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n\0"
@@ -38,12 +44,13 @@ def test_round_trip_of_odd_pages(spark, tmp_path, any_plan):
     write_archives(pages(spark, rows), folder, at())
     columns = "page_id", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest"
     expected = [
-        (page_id, "revisit" if to else "response", to, None if to else data, len(data), digest, None)
+        (page_id, "revisit" if to else "response", to, None if to else data, len(data), digest)
         for (page_id, _, html), to in zip(rows, [3, None, 3, None, 8, None, None, None])
         for data in [(html or "").encode()]
         for digest in ["sha1:" + b32encode(hashlib.sha1(data).digest()).decode()]
     ]
-    assert unordered(tuples(read_archives(spark, folder), *columns, "problem")) == unordered(expected)
+    sound = read_archives(spark, folder).where("problem IS NULL")
+    assert unordered(tuples(sound, *columns)) == unordered(expected)
 
 
 def test_small_payloads_can_be_left_unshared(spark, tmp_path):
@@ -58,7 +65,7 @@ def test_archives_are_plain_gzip_even_after_a_huge_record(spark, tmp_path):
     write_archives(pages(spark, rows).coalesce(1), str(tmp_path / "out"), at())
     (archive,) = tmp_path.glob("out/*.warc.gz")
     assert gzip.decompress(archive.read_bytes()).count(b"WARC/1.1\r\n") == 2
-    streamed = read_archives(spark, str(tmp_path), lambda uri: open(unquote(urlparse(uri).path), "rb"))
+    streamed = read_archives(spark, str(tmp_path), lambda uri: open(urlparse(uri).path, "rb"))
     assert tuples(streamed, "page_id", "payload_bytes") == [(n, len(html)) for n, _, html in rows]
 
 

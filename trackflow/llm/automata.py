@@ -117,7 +117,7 @@ def _fold(kept: _State, new: _State) -> None:
 
 
 def _tabulate(states: list[_State]) -> Automaton:
-    """A symbol that a state never saw leaves the format for an extra state that expects anything."""
+    """A symbol that a state never saw leaves the format, for a state that expects anything."""
     counts = np.full((len(states) + 1, SYMBOLS), 0.01)
     next_state = np.full(counts.shape, len(states))
     for number, state in enumerate(states):

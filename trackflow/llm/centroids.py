@@ -106,4 +106,5 @@ class CentroidGraph(NamedTuple):
             reached[rows[:, None], self.links[nodes]] = True
             reached &= np.isinf(distances)
             for row in np.flatnonzero(reached.any(axis=1)):
-                distances[row, reached[row]] = squared_distances(points[row], self.centres[reached[row]])
+                new = reached[row]
+                distances[row, new] = squared_distances(points[row], self.centres[new])

@@ -7,9 +7,9 @@ count, with the greatest weight, in the exact similarity that decides.
 """
 
 import math
-from itertools import combinations
+from itertools import combinations, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackflow.llm.tasks import text_or_empty
@@ -67,9 +67,12 @@ def drop_contaminated(
 def _leaks(
     docs: DataFrame, benchmark: DataFrame, width: int, least: float, radius: int, blocks: int
 ) -> DataFrame:
-    items = benchmark.select("item_id", _words().alias("words")).withColumn("item", F.xxhash64("words"))
+    items = benchmark.select("item_id", _words().alias("words"))
+    items = items.withColumn("item", F.xxhash64("words"))
     texts = items.select("item", "words").where(F.size("words") >= width).distinct()
-    features, feature_count, top_weight = _item_features(texts, width)
+    item_count = texts.count()
+    top_weight = math.ceil(_WEIGHT_SCALE * math.log1p(item_count))
+    features, feature_count = materialize_counted(_item_features(texts, width, item_count))
     vocabulary = features.select("shingle", "size", "weight").distinct()
 
     words = docs.select("doc_id", _doc_key().alias("doc_key"), _words().alias("words"))
@@ -78,10 +81,10 @@ def _leaks(
         .join(broadcast_if_small(vocabulary, feature_count), "shingle")
         .distinct()
     )
-    index = _block_index(features, radius, blocks)
+    index = _block_index(features, item_count, radius, blocks)
     candidates, _ = materialize_counted(
         _windows(hits, top_weight, least)
-        .select("*", F.posexplode(_block_values(F.col("fingerprint"), blocks)).alias("block", "value"))
+        .select("*", _block_values("fingerprint", blocks))
         .join(index, ["size", "block", "value"])
         .withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))))
         .where(F.col("distance") <= radius)
@@ -92,7 +95,8 @@ def _leaks(
     best = verified.groupBy(*_DOC, "item", "size").agg(
         F.min(F.struct(-F.col("similarity"), "start", "distance", "similarity")).alias("best")
     )
-    return best.join(items.select("item", "item_id").distinct(), "item").select(
+    names = broadcast_if_small(items.select("item", "item_id").distinct(), benchmark.count())
+    return best.join(names, "item").select(
         *_DOC,
         "item_id",
         F.col("best.start").alias("start_word"),
@@ -111,7 +115,7 @@ def _words() -> Column:
 
 
 def _shingles(rows: DataFrame, width: int) -> DataFrame:
-    """In place of ``words``: a row per ``position`` with its ``shingle``, and how many there are."""
+    """In place of ``words``: a row per ``position`` with its ``shingle``, and their number."""
     count = F.size("words") - (width - 1)
     positions = F.when(count > 0, F.sequence(F.lit(0), count - 1))
     shingle = F.xxhash64(*(F.col("words")[F.col("position") + step] for step in range(width)))
@@ -119,63 +123,52 @@ def _shingles(rows: DataFrame, width: int) -> DataFrame:
     return exploded.withColumns({"shingle": shingle, "shingles": count}).drop("words")
 
 
-def _item_features(texts: DataFrame, width: int) -> tuple[DataFrame, int, int]:
-    """Each item's distinct shingles with ``times`` and ``weight``, their number and the top weight."""
-    item_count = texts.count()
-    bags = _shingles(texts, width).groupBy("item", F.col("shingles").alias("size"), "shingle").count()
-    bags = bags.withColumnRenamed("count", "times")
+def _item_features(texts: DataFrame, width: int, item_count: int) -> DataFrame:
+    """Each item's distinct shingles, with their ``weight`` and how many ``times`` they occur."""
+    shingles = _shingles(texts, width).withColumnRenamed("shingles", "size")
+    bags = shingles.groupBy("item", "size", "shingle").agg(F.count("*").alias("times"))
     weight = F.ceil(_WEIGHT_SCALE * F.log1p(item_count / F.count("*")))
-    weighted = bags.join(bags.groupBy("shingle").agg(weight.alias("weight")), "shingle")
-    return *materialize_counted(weighted), math.ceil(_WEIGHT_SCALE * math.log1p(item_count))
+    return bags.join(bags.groupBy("shingle").agg(weight.alias("weight")), "shingle")
 
 
 def _maybe_known(shingles: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Pass all known shingles and few others, by a filter whose size is bounded for any benchmark."""
+    """Pass all known shingles and few others, by a filter of bounded size for any benchmark."""
     word = F.col("shingle").bitwiseAND(_FILTER_WORDS - 1)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(shingle, {s}) & 63))" for s in (40, 46, 52)))
+    places = (f"shiftleft(1L, int(shiftright(shingle, {low}) & 63))" for low in (40, 46, 52))
+    bits = F.expr(" | ".join(places))
     words = vocabulary.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))
     present = (word == F.col("word")) & (bits.bitwiseAND(F.col("set_bits")) == bits)
     return shingles.join(F.broadcast(words), present, "left_semi")
 
 
-def _votes(weight: str) -> list[Column]:
-    return [F.expr(f"{weight} * (2 * getbit(shingle, {bit}) - 1)") for bit in range(BITS)]
-
-
-def _fingerprint(tallies: list[Column]) -> Column:
-    bits = (F.shiftleft((tally > 0).cast("long"), bit) for bit, tally in enumerate(tallies))
-    return F.aggregate(F.array(*bits), F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
-
-
-def _block_bounds(blocks: int) -> list[tuple[int, int]]:
-    edges = [BITS * block // blocks for block in range(blocks + 1)]
-    return [(low, high - low) for low, high in zip(edges, edges[1:])]
+def _fingerprint(over: str = "") -> Column:
+    """The bits for which the shingles' votes, each of weight ``mass``, sum to more than zero."""
+    tallies = (f"sum(mass * (2 * getbit(shingle, {bit}) - 1)) {over}" for bit in range(BITS))
+    bits = ", ".join(f"shiftleft(bigint({tally} > 0), {bit})" for bit, tally in enumerate(tallies))
+    return F.expr(f"aggregate(array({bits}), 0L, (a, b) -> a | b)")
 
 
-def _block_values(fingerprint: Column, blocks: int) -> Column:
-    bounds = _block_bounds(blocks)
-    return F.array(*(F.shiftright(fingerprint, low).bitwiseAND(2**bits - 1) for low, bits in bounds))
+def _block_values(fingerprint: str, blocks: int) -> Column:
+    """A row for each ``block`` of the fingerprint, with its ``value``."""
+    edges = pairwise(BITS * block // blocks for block in range(blocks + 1))
+    values = (F.shiftright(fingerprint, a).bitwiseAND(2 ** (b - a) - 1) for a, b in edges)
+    return F.posexplode(F.array(*values)).alias("block", "value")
 
 
-def _block_index(features: DataFrame, radius: int, blocks: int) -> DataFrame:
+def _block_index(features: DataFrame, item_count: int, radius: int, blocks: int) -> DataFrame:
     """Each item under every block value that is close enough to its own."""
-    prints = (
+    widest = range(math.ceil(BITS / blocks))
+    flips = [bits for count in range(radius // blocks + 1) for bits in combinations(widest, count)]
+    index = (
         features.withColumn("mass", F.col("times") * F.col("weight"))
         .groupBy("item", "size")
-        .agg(
-            _fingerprint([F.sum(vote) for vote in _votes("mass")]).alias("item_print"),
-            F.sum("mass").alias("item_weight"),
-        )
-    )
-    widest = range(max(bits for _, bits in _block_bounds(blocks)))
-    flips = [bits for count in range(radius // blocks + 1) for bits in combinations(widest, count)]
-    masks = F.lit([sum(1 << bit for bit in bits) for bits in flips])
-    return (
-        prints.select("*", F.posexplode(_block_values(F.col("item_print"), blocks)).alias("block", "own"))
-        .withColumn("mask", F.explode(masks))
-        .withColumn("value", F.col("own").bitwiseXOR(F.col("mask")))
-        .drop("own", "mask")
+        .agg(_fingerprint().alias("item_print"), F.sum("mass").alias("item_weight"))
+        .select("*", _block_values("item_print", blocks))
+        .withColumn("mask", F.explode(F.lit([sum(1 << bit for bit in bits) for bits in flips])))
+        .withColumn("value", F.col("value").bitwiseXOR(F.col("mask")))
+        .drop("mask")
     )
+    return broadcast_if_small(index, item_count * blocks * len(flips))
 
 
 def _windows(hits: DataFrame, top_weight: int, least: float) -> DataFrame:
@@ -189,10 +182,11 @@ def _windows(hits: DataFrame, top_weight: int, least: float) -> DataFrame:
         F.struct(enters.alias("start"), F.lit(1).alias("change")),
         F.struct((F.col("position") + 1).alias("start"), F.lit(-1).alias("change")),
     )
-    so_far = Window.partitionBy("doc_key", "size").orderBy("start")
+    so_far = "OVER (PARTITION BY doc_key, size ORDER BY start)"
     length = F.least("size", "shingles")
     windows = (
-        hits.select("*", F.inline(events))
+        hits.repartition("doc_key", "size")
+        .select("*", F.inline(events))
         .where(F.col("start") <= F.col("shingles") - length)
         .withColumn("mass", F.col("change") * F.col("weight"))
         .select(
@@ -200,10 +194,10 @@ def _windows(hits: DataFrame, top_weight: int, least: float) -> DataFrame:
             "size",
             "start",
             length.alias("length"),
-            F.count_if(F.col("change") < 0).over(so_far).alias("passed"),
-            F.sum("change").over(so_far).alias("held"),
-            F.sum("mass").over(so_far).alias("known_weight"),
-            _fingerprint([F.sum(vote).over(so_far) for vote in _votes("mass")]).alias("fingerprint"),
+            F.expr(f"count_if(change < 0) {so_far}").alias("passed"),
+            F.expr(f"sum(change) {so_far}").alias("held"),
+            F.expr(f"sum(mass) {so_far}").alias("known_weight"),
+            _fingerprint(so_far).alias("fingerprint"),
         )
     )
     total = F.col("known_weight") + (F.col("length") - F.col("held")) * top_weight

@@ -104,9 +104,10 @@ class Restorer:
         self._readings = lru_cache(1 << 14)(self.readings)
 
     def restore(self, texts: list[str]) -> list[str]:
-        """The texts in lower case, with every word that may be disguised replaced by its reading."""
+        """The texts in lower case, with its best reading for every word that looks disguised."""
         joined = "\n\0\n".join(text.replace("\0", " ") for text in texts)
-        text = _SPACED_OUT.sub(lambda run: run[0][0] + "_".join(run[0][1::2]), f"\n{joined.lower()}\n")
+        text = f"\n{joined.lower()}\n"
+        text = _SPACED_OUT.sub(lambda run: run[0][0] + "_".join(run[0][1::2]), text)
         pieces, done = [], 1
         for start, end in self._suspect_words(code_points(text)):
             decode = self._decode if end - start < 64 else self.decode
@@ -127,7 +128,8 @@ class Restorer:
         odd = (surprise > _PLAUSIBLE_DOUBLE) | (codes[doubles + 1] == codes[doubles])
 
         blanks = np.flatnonzero(self._is_blank.take(codes, mode="clip"))
-        words = np.unique(np.searchsorted(blanks, np.append(np.flatnonzero(suspect) + 1, doubles[odd])))
+        places = np.append(np.flatnonzero(suspect) + 1, doubles[odd])
+        words = np.unique(np.searchsorted(blanks, places))
         return zip((blanks[words - 1] + 1).tolist(), blanks[words].tolist())
 
     def _cost_at(self, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -155,7 +157,7 @@ class Restorer:
                         extended[state] = cost, (trail, text)
             paths = extended
 
-        last = min(paths, key=lambda state: paths[state][0] + (costs[state * SYMBOLS] if state else 0))
+        last = min(paths, key=lambda state: paths[state][0] + bool(state) * costs[state * SYMBOLS])
         trail, pieces = paths[last][1], []
         while trail:
             trail, text = trail
@@ -170,7 +172,8 @@ class Restorer:
         elif inside and char in SPACERS:
             options = {char * times: _SPACER_MEANT, "": _SPACER_ADDED}
         elif char in LEETSPEAK:
-            options = {char * times: _SIGN_INSIDE_WORD if inside else _DIGIT_AT_EDGE * char.isdigit()}
+            meant = _SIGN_INSIDE_WORD if inside else _DIGIT_AT_EDGE * char.isdigit()
+            options = {char * times: meant}
         else:
             options = {char * times: 0.0}
         for letter in LEETSPEAK.get(char, ""):

@@ -8,8 +8,8 @@ from typing import NamedTuple
 
 # Every known sentence holds one of these, so texts and sentences without any are skipped.
 KEYWORDS = """
-    agpl apache attribution bsd cc-by cc0 copyright endorse gpl licen mpl permission permitted public
-    redistribut released reserved warrant acknowledgement commons
+    acknowledgement apache attribution bsd cc-by cc0 commons copyright endorse gpl licen mpl
+    permission permitted public redistribut released reserved warrant
 """.split() + ["cc by"]
 
 _GRANT = (
@@ -39,7 +39,7 @@ SENTENCES = {
     "MitPermission": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitCondition": "copyright notice and this permission notice shall be included in all copies",
     "IscName": _names("isc"),
-    "IscPermission": "permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "IscPermission": "permission to use copy modify and (?:or )?distribute this software for any",
     "AsIs": "is provided (?:by .{1,80} )?as is",
     "Bsd2Name": _names("bsd 2 clause|2 clause bsd|simplified bsd"),
     "Bsd3Name": _names("bsd 3 clause|3 clause bsd|new bsd"),

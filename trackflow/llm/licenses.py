@@ -28,7 +28,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     category. Several licences are listed once each, in the order of the rules. Null and repeated
     ids pass through, one result per row. Other columns are ignored; no documents give no rows.
     """
-    identified = docs.select("doc_id", let(F.lower(text_or_empty()), _identify).alias("sentence_ids"))
+    ids = let(F.lower(text_or_empty()), _identify)
+    identified = docs.select("doc_id", ids.alias("sentence_ids"))
     matched = identified.withColumn("rules", _match_rules(F.col("sentence_ids")))
     categories = F.array_intersect(F.lit(list(CATEGORIES)), "rules.category")
     return matched.select(

@@ -71,7 +71,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
         .agg(in_order.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
@@ -186,4 +186,5 @@ def _ranked_within_length(pieces: DataFrame) -> DataFrame:
     up_to = F.sum("count").over(Window.partitionBy("length").orderBy("bucket"))
     earlier = dealt.groupBy("length", "bucket").count().withColumn("before", up_to - F.col("count"))
     number = F.row_number().over(Window.partitionBy("length", "bucket").orderBy(*identity))
-    return dealt.join(earlier, ["length", "bucket"]).withColumn("rank", F.col("before") + number - 1)
+    rank = F.col("before") + number - 1
+    return dealt.join(earlier, ["length", "bucket"]).withColumn("rank", rank)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackflow.llm.pii_labelers import KINDS, LABELERS, Kind
-from trackflow.llm.spans import let, mask_spans, regex_matches
+from trackflow.llm.spans import mask_spans, regex_matches
 from trackflow.llm.tasks import text_or_empty
 from trackflow.llm.weak_labels import estimate_reliabilities, fit_logistic
 
@@ -50,19 +50,22 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
     Texts are scanned whole, and a null or empty one has no spans. Null and repeated ids pass
     through, one result per row. Other columns are ignored, and no documents give no rows.
     """
-    spans = _spans(text_or_empty(), classifier or fit_span_classifier(docs))
+    spans = _spans(docs, classifier)
     return docs.select("doc_id", spans.alias("spans"))
 
 
 def redact_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:
     """All rows and columns, with a tag such as ``[EMAIL]`` for each span. Null texts stay null."""
-    spans = _spans(text_or_empty(), classifier or fit_span_classifier(docs))
+    spans = _spans(docs, classifier)
     return docs.withColumn("text", mask_spans(F.col("text").cast("string"), spans))
 
 
 def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
     """Learn from the votes on every proposed span of all documents."""
-    proposals = docs.select(F.inline(_proposals(text_or_empty())))
+    return _fit(docs.select(F.inline(_proposals(text_or_empty()))))
+
+
+def _fit(proposals: DataFrame) -> SpanClassifier:
     patterns = sorted(proposals.groupBy("kind", "features").count().collect())
     kinds = np.array([row[0] for row in patterns], int)
     counts = np.array([row[2] for row in patterns], float)
@@ -97,7 +100,9 @@ def _proposals(text: Column) -> Column:
     return F.concat(*groups)
 
 
-def _spans(text: Column, classifier: SpanClassifier) -> Column:
+def _spans(docs: DataFrame, classifier: SpanClassifier | None) -> Column:
+    proposals = _proposals(text_or_empty())
+    classifier = classifier or _fit(docs.select(F.inline(proposals)))
     weights = F.array(*(F.lit(row) for row in classifier.weights.tolist()))
     names, bases = F.lit([kind.name for kind in KINDS]), F.lit([kind.base for kind in KINDS])
 
@@ -112,5 +117,5 @@ def _spans(text: Column, classifier: SpanClassifier) -> Column:
             (1 / (1 + F.exp(-margin))).alias("probability"),
         )
 
-    decided = F.transform(F.sort_array(_proposals(text)), decide)
+    decided = F.transform(F.sort_array(proposals), decide)
     return F.filter(decided, lambda span: span["kind"].isNotNull())

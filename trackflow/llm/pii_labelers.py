@@ -63,7 +63,8 @@ def _is_card(value: Column) -> Column:
             doubled = F.translate(digit, "0123456789", "0246813579")
             return F.when(place % 2 == 1, doubled).otherwise(digit).cast("int")
 
-        total = F.aggregate(F.transform(F.split(backwards, ""), weigh), F.lit(0), lambda a, b: a + b)
+        weighed = F.transform(F.split(backwards, ""), weigh)
+        total = F.aggregate(weighed, F.lit(0), lambda a, b: a + b)
         return F.when(F.length(backwards).between(12, 19), total % 10 == 0).otherwise(False)
 
     return let(F.reverse(_digits(value)), passes_luhn)
@@ -108,7 +109,8 @@ KINDS = (
         name="email",
         base="email",
         hint="@",
-        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
+        r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         well_formed=_always(True),
         listed=_like(rf"(?i)\.{_any_of(TOP_LEVEL_DOMAINS)}$"),
         cues="contact email mail write",

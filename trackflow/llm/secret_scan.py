@@ -17,7 +17,8 @@ from trackflow.session import materialize_table
 # For each kind: its pattern, the group that holds the credential, and that group's least length.
 BASE_PATTERNS = {
     "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?ai)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         2,
         6,
     ),

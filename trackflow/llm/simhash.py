@@ -101,7 +101,8 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: in
         .mapInArrow(sign, "doc_id long, text_hash long, fingerprint long")
     )
     order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
-    distinct, count = materialize_counted(signed.groupBy("fingerprint").agg(F.min(order).alias("own")))
+    copies = signed.groupBy("fingerprint")
+    distinct, count = materialize_counted(copies.agg(F.min(order).alias("own")))
     links = hamming_links(distinct.select("fingerprint"), count, max_distance, tile_rows)
     members, member_count = materialize_counted(
         connected_components(links).toDF("fingerprint", "component").join(distinct, "fingerprint")
@@ -284,7 +285,8 @@ class Prober:
 
     def _shares_by_distance(self, shares: np.ndarray) -> np.ndarray:
         """For each distance and value, the share of fingerprints exactly that far from it."""
-        rings, values = np.zeros((self._radius + 1, len(shares)), np.float32), np.arange(len(shares))
+        values = np.arange(len(shares))
+        rings = np.zeros((self._radius + 1, len(shares)), np.float32)
         rings[0] = shares
         for bit in range(len(shares).bit_length() - 1):
             rings[1:] += rings[:-1, values ^ (1 << bit)]

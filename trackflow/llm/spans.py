@@ -18,9 +18,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def widen(partial: Column, level: Column) -> Column:
         reach = F.pow(2, level).cast("int")
-        return F.transform(
-            partial, lambda x, i: F.when(i >= reach, combine(F.get(partial, i - reach), x)).otherwise(x)
-        )
+
+        def step(value: Column, i: Column) -> Column:
+            return F.when(i >= reach, combine(F.get(partial, i - reach), value)).otherwise(value)
+
+        return F.transform(partial, step)
 
     def levels(array: Column) -> Column:
         return F.sequence(F.lit(0), F.length(F.bin(F.size(array))) - 1)

@@ -101,7 +101,7 @@ def build_index(
             points, lists = _on_sphere(_matrix(batch), radius), []
             for part in in_parts(len(points)):
                 lists += closure(points[part], shipped(), replicas, slack)
-            yield batch.append_column("lists", pa.array([x.astype(np.int32) for x in lists], _LISTS))
+            yield batch.append_column("lists", pa.array(lists).cast(_LISTS))
 
     schema = vectors.withColumn("lists", F.lit(None).cast("array<int>")).schema
     members = materialize_table(vectors.mapInArrow(assign, schema))
@@ -159,18 +159,19 @@ def search(
     asked = visits.join(turns, "block").withColumn("turn", F.pmod(F.xxhash64("vec_id"), "turns"))
 
     def block_of(number: Column) -> Column:
-        first, blocks = (_int_array(values)[number] for values in (first_blocks, block_counts))
-        return first + F.pmod(F.hash("vec_id"), blocks)
+        first, shards = (_int_array(values)[number] for values in (first_blocks, block_counts))
+        return first + F.pmod(F.hash("vec_id"), shards)
 
+    blocks = F.array_distinct(F.transform("lists", block_of))
     stored = (
-        index.members.withColumn("block", F.explode(F.array_distinct(F.transform("lists", block_of))))
+        index.members.withColumn("block", F.explode(blocks))
         .withColumn("lists", F.filter("lists", lambda number: block_of(number) == F.col("block")))
         .join(turns, "block")
         .withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))
     )
     columns = ["block", "turn", "vec_id", "embedding", "lists"]
-    sides = (side.select(*columns).toDF(*columns).groupBy("block", "turn") for side in (asked, stored))
-    return _top(next(sides).cogroup(next(sides)).applyInArrow(lambda a, b: _scan(a, b, k), _HITS), k)
+    asked, stored = (side.select(*columns).groupBy("block", "turn") for side in (asked, stored))
+    return _top(asked.cogroup(stored).applyInArrow(lambda a, b: _scan(a, b, k), _HITS), k)
 
 
 def _int_array(values: np.ndarray) -> Column:

@@ -41,6 +41,7 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 1 << 14
 _MEGABYTE = 1 << 20
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -62,7 +63,7 @@ def write_archives(
     Spark's own writer makes the files, so its credentials apply and a retried task leaves nothing.
     """
     rows = pages.select(
-        F.col("page_id").cast("long"), text_bytes("url").alias("url"), text_bytes("html").alias("html")
+        F.col("page_id").cast("long"), *(text_bytes(name).alias(name) for name in ("url", "html"))
     ).withColumn("content", F.unhex(F.sha2("html", 256)))
     originals, original_count = materialize_counted(
         rows.where(F.length("html") >= min_revisit_bytes)
@@ -216,7 +217,7 @@ def format_record(
 ) -> bytes:
     """A response, or a revisit if ``original`` names another page."""
     digest, revisits = _digest(html), original not in (None, page_id)
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(html)}"
+    http = f"{_HTTP_HEAD}Content-Length: {len(html)}"
     block = http.encode() + _BLANK_LINE + (b"" if revisits else html)
 
     def record_id(page: int | None) -> str:

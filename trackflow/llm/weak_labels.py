@@ -33,7 +33,8 @@ def estimate_reliabilities(
         for sign, chance, prior in ((-1, 1 - posterior, _PRIOR_FALSE), (1, posterior, _PRIOR_REAL)):
             mass = (member * chance[:, None]).T
             right, wrong = votes == sign, votes == -sign
-            accuracy = (mass @ right + _PRIOR_RIGHT) / (mass @ (votes != 0) + _PRIOR_RIGHT + _PRIOR_WRONG)
+            hits, misses = mass @ right + _PRIOR_RIGHT, mass @ wrong + _PRIOR_WRONG
+            accuracy = hits / (hits + misses)
             reliability.append(np.maximum(accuracy, 0.55))
             own = reliability[-1][groups]
             likelihood = (right * np.log(own) + wrong * np.log1p(-own)).sum(axis=1)
@@ -44,11 +45,12 @@ def estimate_reliabilities(
 
 
 def fit_logistic(features: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression on soft targets, by Newton steps that are halved until they help."""
+    """Ridge logistic regression on soft targets, by Newton steps halved until they help."""
 
     def loss(weights: np.ndarray) -> float:
         margins = features @ weights
-        return counts @ (np.logaddexp(0, margins) - targets * margins) + _RIDGE * weights @ weights / 2
+        errors = np.logaddexp(0, margins) - targets * margins
+        return counts @ errors + _RIDGE * weights @ weights / 2
 
     weights = np.zeros(features.shape[1])
     while True:

@@ -29,7 +29,7 @@ _CONTRACTIONS = ["'s", "'t", "'re", "'ve", "'m", "'ll", "'d"]
 _SPLIT_PATTERN = "|".join([*_CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"])
 _UNSEEN, _SPACE, _LETTER, _DIGIT, _SIGN = range(5)
 # Outside Latin-1, dashes and quotes, Python and the library may normalise differently.
-_NEEDS_LIBRARY = re.compile("[^\x00-\xff‐-‧]")
+_NEEDS_LIBRARY = re.compile(r"[^\x00-\xff\u2010-\u2027]")
 # Longer pre-tokens are merged by the library, whose cost is not quadratic in their length.
 _MATRIX_WIDTH = 32
 
@@ -139,12 +139,13 @@ class Encoder:
         return Encoded(bounds, words, places >= 0, starts, lengths, np.concatenate(ids))
 
     def _normalize(self, text: str) -> str:
-        normalize = self._library.normalizer.normalize_str
+        def normalize(piece: str) -> str:
+            if piece.isascii() or not _NEEDS_LIBRARY.search(piece):
+                return piece.lower()
+            return self._library.normalizer.normalize_str(piece)
+
         pieces = self._specials.split(text)
-        pieces[::2] = [
-            normalize(piece) if not piece.isascii() and _NEEDS_LIBRARY.search(piece) else piece.lower()
-            for piece in pieces[::2]
-        ]
+        pieces[::2] = map(normalize, pieces[::2])
         pieces[1::2] = [self._stand_ins[piece] for piece in pieces[1::2]]
         return " ".join(pieces)
 
