@@ -69,7 +69,7 @@ def page_rank(
     Jumps, and the score of nodes without outgoing edges, spread evenly. Both only scale the
     solution of ``x = 1 + damping * (inflow of x)``, so that is solved and then normalised. Once no
     node gains more than ``tolerance`` in a step, none lacks more than that share of its score.
-    All graphs are iterated together, and a step shuffles only the flows between nodes.
+    All graphs are iterated together, and the steps up to a checkpoint share one shuffle of links.
     """
     node = ["graph", "source"]
     outflow = edges.groupBy(*node).agg(F.sum("weight").alias("outflow"))
