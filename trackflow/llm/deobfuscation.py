@@ -100,8 +100,8 @@ class Restorer:
             np.isin(np.arange(0x10000), code_points(chars))
             for chars in ("".join(LEETSPEAK), SPACERS, "\0\t\n\v\f\r ")
         )
-        self._decode = lru_cache(1 << 17)(self.decode)
-        self._readings = lru_cache(1 << 14)(self.readings)
+        self._decode = lru_cache(1 << 15)(self.decode)
+        self._readings = lru_cache(1 << 11)(self.readings)
 
     def restore(self, texts: list[str]) -> list[str]:
         """The texts in lower case, with its best reading for every word that looks disguised."""

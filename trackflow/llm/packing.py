@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackflow.llm.tasks import decoded, text_bytes
+from trackflow.llm.tasks import decoded, texts_for_tasks
 from trackflow.llm.word_bpe import ship_encoder
 from trackflow.operators.joins import broadcast_if_small
 from trackflow.session import local_frame, materialize_table
@@ -94,7 +94,7 @@ def cut_into_pieces(
                     rows.append(dict(zip(_PIECE.names, row)))
             yield pa.RecordBatch.from_pylist(rows, _PIECE)
 
-    pieces = docs.select(docs["doc_id"].cast("long"), text_bytes().alias("text")).mapInArrow(
+    pieces = texts_for_tasks(docs).mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
     )
     return pieces if with_ids else pieces.drop("ids")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from trackflow.llm.automata import END, SYMBOLS, Automaton, bigram_automaton, infer_automaton
-from trackflow.llm.tasks import decoded, summed_arrays, text_bytes
+from trackflow.llm.tasks import decoded, summed_arrays, texts_for_tasks
 from trackflow.session import materialize_table
 
 # For each kind: its pattern, the group that holds the credential, and that group's least length.
@@ -55,7 +55,7 @@ def scan_secrets(
     and other columns are ignored. Without credentials nothing is inferred. The intermediate table
     in the shared folder holds the values that were found; the result holds only their positions.
     """
-    texts = docs.select(docs["doc_id"].cast("long"), text_bytes().alias("text"))
+    texts = texts_for_tasks(docs)
     scanned = materialize_table(texts.mapInArrow(_scan, from_arrow_schema(_SCANNED)))
     if credentials is None:
         credentials = scanned.select(F.inline("base")).withColumnRenamed("kind", "format")

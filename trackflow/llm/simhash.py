@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from trackflow.llm.tasks import per_worker, ranges, summed_arrays, text_bytes
+from trackflow.llm.tasks import per_worker, ranges, summed_arrays, text_bytes, texts_for_tasks
 from trackflow.operators.graphs import connected_components, merge_sets
 from trackflow.operators.joins import broadcast_if_small, join_hot_keys, join_null_safe, lookup
 from trackflow.session import materialize_counted, materialize_table, task_count
@@ -96,8 +96,8 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: in
             yield batch.set_column(2, "fingerprint", pa.array(prints, pa.int64()))
 
     signed = materialize_table(
-        docs.select(F.col("doc_id").cast("long"), F.xxhash64(text_bytes()), text_bytes())
-        .toDF("doc_id", "text_hash", "text")
+        texts_for_tasks(docs)
+        .select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
         .mapInArrow(sign, "doc_id long, text_hash long, fingerprint long")
     )
     order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")

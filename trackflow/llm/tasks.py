@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Characters that a task turns into arrays at a time.
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 18
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -22,6 +23,22 @@ def text_bytes(name: str = "text") -> Column:
     return text_or_empty(name).cast("binary")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound Arrow batches by bytes, unless the session has its own limit.
+
+    Spark's default suits short rows. With whole documents, several copies of a batch are large
+    enough to crowd a small executor, both outside the JVM's heap and in the Python workers.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def texts_for_tasks(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the ``text`` in bytes, ready to be sent to Python workers."""
+    use_small_batches(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+
+
 def decoded(column: pa.Array) -> Iterator[str]:
     """The values of a ``text_bytes`` column, one at a time. Invalid bytes become U+FFFD."""
     return (value.as_py().decode(errors="replace") for value in column)
@@ -119,7 +136,7 @@ class KeyTable:
         self._keys = np.append(keys.astype(np.uint64), np.uint64(2**64 - 1))
         self._order = np.argsort(self._keys, kind="stable").astype(np.int32)
         self._sorted = self._keys[self._order]
-        self._bits = max(12, self.absent.bit_length() + 4)
+        self._bits = max(12, self.absent.bit_length() + 3)
         self._slots = np.full(1 << self._bits, self.absent, np.int32)
         self._slots[self._slot(self._keys[:-1])] = np.arange(self.absent)
 

@@ -7,8 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from trackflow.llm.tasks import chunks, decoded, text_bytes
-from trackflow.llm.word_bpe import ship_encoder
+from trackflow.llm.tasks import chunks, decoded, texts_for_tasks
+from trackflow.llm.word_bpe import ENCODED_CHARS, ship_encoder
 
 _COUNTS = ["n_bytes", "n_tokens", "n_whole_tokens"]
 
@@ -28,12 +28,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens, whole = np.zeros((2, batch.num_rows), np.int64)
-            for owners, parts in chunks(decoded(batch["text"])):
+            for owners, parts in chunks(decoded(batch["text"]), ENCODED_CHARS):
                 found = encoder().encode(parts)
                 np.add.at(tokens, owners, found.per_text(found.lengths))
                 np.add.at(whole, owners, found.per_text(found.is_whole))
             size = pc.binary_length(batch["text"]).cast(pa.int64())
             yield pa.record_batch([batch["doc_id"], size, tokens, whole], ["doc_id", *_COUNTS])
 
-    texts = docs.select(docs["doc_id"].cast("long"), text_bytes().alias("text"))
+    texts = texts_for_tasks(docs)
     return texts.mapInArrow(count, ", ".join(f"{name} long" for name in ["doc_id", *_COUNTS]))

@@ -23,6 +23,8 @@ from trackflow.llm.tasks import (
     per_worker,
     summed_arrays,
     text_bytes,
+    texts_for_tasks,
+    use_small_batches,
 )
 from trackflow.operators.joins import broadcast_if_small
 from trackflow.session import materialize_counted
@@ -74,7 +76,7 @@ def restore_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 restored[owner] += part
         return pa.array(restored, pa.string())
 
-    return docs.select("doc_id", restore(text_bytes()).alias("restored"))
+    return texts_for_tasks(docs).select("doc_id", restore("text").alias("restored"))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 100_000) -> ToxicityModel:
@@ -84,7 +86,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 100_000
     null are ignored, an id that is labelled both ways is toxic, and copies of a toxic text count
     once. Without toxic examples no cue is toxic.
     """
-    texts, symbols = docs.select("doc_id", text_bytes().alias("text")), symbol_table()
+    texts, symbols = texts_for_tasks(docs), symbol_table()
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
         return count_grams(decoded(batch["text"]), symbols)
@@ -183,6 +185,7 @@ def _occurrences(toxic: DataFrame, cues: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
+    use_small_batches(spark)
     finder = per_worker(spark, partial(CueFinder, model.cues, model.gram_costs))
     hazards, baseline = model.hazards, model.baseline
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from trackflow.llm.tasks import text_bytes
+from trackflow.llm.tasks import text_bytes, use_small_batches
 from trackflow.operators.joins import join_hot_keys
 from trackflow.session import materialize_counted
 from trackflow.sources.folders import Folder
@@ -62,6 +62,7 @@ def write_archives(
 
     Spark's own writer makes the files, so its credentials apply and a retried task leaves nothing.
     """
+    use_small_batches(pages.sparkSession)
     rows = pages.select(
         F.col("page_id").cast("long"), *(text_bytes(name).alias(name) for name in ("url", "html"))
     ).withColumn("content", F.unhex(F.sha2("html", 256)))
@@ -98,6 +99,7 @@ def read_archives(
     Spark fetches each file whole. For archives too large for that, ``opener`` turns a file's URI
     into a stream inside the task.
     """
+    use_small_batches(spark)
     options = {"pathGlobFilter": "*.warc.gz", "recursiveFileLookup": True}
     files = spark.read.load(Folder(spark, folder).pattern, "binaryFile", **options)
 

@@ -24,6 +24,8 @@ from tokenizers import Tokenizer
 from trackflow.llm.tasks import KeyTable, chunks, code_points, per_worker, ranges
 
 DEFAULT_FILE = "word_bpe_49k.json"
+# The more text is encoded at a time, the more of its words are repeats.
+ENCODED_CHARS = 1 << 19
 
 _CONTRACTIONS = ["'s", "'t", "'re", "'ve", "'m", "'ll", "'d"]
 _SPLIT_PATTERN = "|".join([*_CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"])
@@ -116,7 +118,7 @@ class Encoder:
         """The ids of each text, without added special tokens."""
 
         def by_part() -> Iterator[tuple[int, np.ndarray]]:
-            for owners, parts in chunks(texts):
+            for owners, parts in chunks(texts, ENCODED_CHARS):
                 found = self.encode(parts)
                 ids = found.ids[ranges(found.starts[found.words], found.lengths[found.words])]
                 yield from zip(owners, np.split(ids, np.cumsum(found.per_text(found.lengths))))
