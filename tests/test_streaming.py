@@ -93,7 +93,8 @@ def test_files_may_land_newest_first(spark, awkward_dir, tmp_path, crash_prone):
     for instalment in (objects[:8], objects[8:10], objects[10:]):
         archive.put(table(spark, "bronze_objects", instalment))
         result = crash_prone(job, archive.stream_files(files_per_batch=5))
-    assert_as_stated(result, awkward_dir, "stream_bronze_to_silver")
+    assert result.columns[-1] == "extra_fields"
+    assert_as_stated(result.drop("extra_fields"), awkward_dir, "stream_bronze_to_silver")
     assert job.quarantine.read().count() == 6
 
 
