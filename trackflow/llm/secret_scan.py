@@ -6,12 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from trackflow.llm.automata import END, SYMBOLS, Automaton, bigram_automaton, infer_automaton
 from trackflow.llm.tasks import decoded, summed_arrays, texts_for_tasks
+from trackflow.operators.joins import lookup
 from trackflow.session import materialize_table
 
 # For each kind: its pattern, the group that holds the credential, and that group's least length.
@@ -75,18 +76,19 @@ def scan_secrets(
 
 def infer_formats(credentials: DataFrame, examples: int, max_chars: int) -> dict[str, Automaton]:
     """An automaton per format. Values that are null, too long or not printable ASCII are unused."""
-    draw = Window.partitionBy("format").orderBy(F.xxhash64("value"), "value")
-    sample = (
+    usable = (
         credentials.select("format", F.col("value").cast("string"))
-        .where(F.col("format").isNotNull() & F.col("value").rlike(rf"\A[!-~]{{1,{max_chars}}}\z"))
+        .where(F.col("value").rlike(rf"\A[!-~]{{1,{max_chars}}}\z"))
         .distinct()
-        .withColumn("draw", F.row_number().over(draw))
-        .where(F.col("draw") <= examples)
+        .withColumn("draw", F.pmod(F.xxhash64("value"), F.lit(1 << 40)) / (1 << 40))
     )
+    # Each task keeps its share of a few more values than needed, so no format meets in one task.
+    shares = usable.groupBy("format").agg(((2 * examples + 100) / F.count("*")).alias("share"))
+    sample = usable.join(lookup(shares), "format").where(F.col("draw") < F.col("share"))
     values = defaultdict(list)
-    for name, value, _ in sorted(sample.collect()):
+    for name, _, value in sorted(sample.select("format", "draw", "value").collect()):
         values[name].append(value.encode())
-    return {name: infer_automaton(strings) for name, strings in values.items()}
+    return {name: infer_automaton(strings[:examples]) for name, strings in values.items()}
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
