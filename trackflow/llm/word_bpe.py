@@ -56,7 +56,7 @@ def prove_whole_tokens(definition: str) -> dict[bytes, int]:
 
 
 def ship_encoder(spark: SparkSession, path: str | None) -> Callable[[], "Encoder"]:
-    """Read a tokenizer file on the driver, prove its whole tokens once and send both to the tasks.
+    """Read a tokenizer file, prove its whole tokens once and send both to the tasks.
 
     The file must describe a lower-casing byte-level BPE with word ends, like the default:
     ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
