@@ -42,6 +42,14 @@ def write_dataset(spark, folder: Path, **tables) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, texts: dict[str, str]) -> str:
+    """A folder with each text at its relative path."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+    return str(folder)
+
+
 @contextmanager
 def settings(spark, values: dict):
     for key, value in values.items():

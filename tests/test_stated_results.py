@@ -10,7 +10,7 @@ from trackflow.plans.gold import build, incremental, models, quality
 from trackflow.plans.movement import health, journeys, seasons, travel
 from trackflow.plans.places import encounters, sites
 from trackflow.plans.runs import alerts, changes, scoring, weekly
-from trackflow.plans.silver import audit, cleaning, latency, merge, refresh, table
+from trackflow.plans.silver import audit, cleaning, latency, merge, publishing, refresh, table
 from trackflow.streaming import positions, tracks
 from trackflow.streaming.cleaning import stream_bronze_to_silver
 from trackflow.streaming.quality import stream_feed_quality
@@ -31,6 +31,7 @@ FULLY_STATED = [
     table.silver_replace_species,
     table.silver_version_diff,
     merge.silver_upsert,
+    publishing.silver_publish,
     latency.feed_latency,
     models.sightings,
     models.movements,

@@ -17,16 +17,22 @@ from trackflow.plans.fixes import LATITUDE
 from trackflow.plans.gold.models import stage_sightings
 from trackflow.plans.gold.quality import QualityGateError, enforce_gate, run_checks
 from trackflow.plans.runs.alerts import ALERT_RATE, judge_runs, latest_runs
+from trackflow.plans.runs.onboarding import onboard_species
 from trackflow.plans.runs.scoring import WEEKLY_EXPERIMENT, run_scoring
 from trackflow.plans.runs.storage import Storage
 from trackflow.plans.runs.weekly import STAGES, OutdatedRunError, WeeklyRun
+from trackflow.plans.silver.extras import refresh_species_tables
 from trackflow.plans.silver.merge import merge_feed
+from trackflow.plans.silver.publishing import FORMATS, publish_fixes
 from trackflow.plans.silver.refresh import refresh_clean_table
+from trackflow.plans.silver.retry import retry_failed_species
 from trackflow.plans.silver.table import adopt_tables
 from trackflow.queries import ready_made_queries
-from trackflow.session import build_session
+from trackflow.session import build_session, local_frame
 from trackflow.sources.archive import RawArchive
+from trackflow.sources.catalog import CatalogError, SourceCatalog
 from trackflow.sources.dataset import load
+from trackflow.sources.landing import LandingZone
 from trackflow.sources.web_service import HttpTransport
 from trackflow.streaming.cleaning import LiveCleanTable
 from trackflow.streaming.job import StreamingJob, read_feed
@@ -53,7 +59,8 @@ def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
         login = os.environ["TRACKFLOW_USERNAME"], os.environ["TRACKFLOW_PASSWORD"]
         transport = HttpTransport(args.service_url, *login)
     exports = dict(args.export) if args.export else None
-    return Inputs(spark, args.data, transport, exports, args.connections)
+    edited = SourceCatalog.read(spark, args.catalog) if args.catalog else None
+    return Inputs(spark, args.data, transport, exports, args.connections, edited)
 
 
 def _scoring(args: argparse.Namespace) -> Scoring:
@@ -61,9 +68,15 @@ def _scoring(args: argparse.Namespace) -> Scoring:
 
 
 def _species(storage: Storage, args: argparse.Namespace) -> list[str]:
+    if args.catalog:
+        return catalog_species(SourceCatalog.read(storage.spark, args.catalog).species)
     return catalog_species(load(storage.spark, args.data, "species_catalog"))
 
 
+def _raw(storage: Storage, args: argparse.Namespace) -> LandingZone | RawArchive:
+    return RawArchive(storage.spark, args.archive) if args.archive else storage.landing
+
+
 def _chosen_fixes(storage: Storage, args: argparse.Namespace) -> DataFrame:
     return storage.clean.read(args.species and zip(args.species))
 
@@ -81,10 +94,47 @@ def ingest(storage: Storage, args: argparse.Namespace) -> DataFrame:
 
 
 def clean(storage: Storage, args: argparse.Namespace) -> DataFrame:
-    """Replace each species' clean rows with its newest raw day."""
-    raw = RawArchive(storage.spark, args.archive) if args.archive else storage.landing
+    """Replace each species' clean rows with its newest raw day, and log the outcomes."""
+    species = args.species or _species(storage, args)
+    outcomes = refresh_clean_table(_raw(storage, args), storage.clean, species, args.date)
+    return storage.cleaning_log.append(outcomes)
+
+
+def retry(storage: Storage, args: argparse.Namespace) -> DataFrame:
+    """Clean the species that are logged as failed again, from their newest readable day."""
+    raw = _raw(storage, args)
+    return retry_failed_species(raw, storage.clean, storage.cleaning_log, args.date, args.species)
+
+
+def widen(storage: Storage, args: argparse.Namespace) -> DataFrame:
+    """Clean an archive into a table per species, with a typed column for every further field."""
+    archive, tables = RawArchive(storage.spark, args.archive), storage.species_tables
     species = args.species or _species(storage, args)
-    return refresh_clean_table(raw, storage.clean, species, args.date)
+    failures = refresh_species_tables(archive, tables, species, args.date)
+    rows = [(s, tables.table(s).root, *failures.get(s, (None, None))) for s in species]
+    schema = "species string, table_root string, error_code string, error_message string"
+    return local_frame(storage.spark, rows, schema)
+
+
+def publish(storage: Storage, args: argparse.Namespace) -> None:
+    """Publish the clean table as plain files at a fixed path and under a fixed SQL name."""
+    fixes = _chosen_fixes(storage, args)
+    edition = publish_fixes(fixes, args.name, args.path, args.format, individuals=args.individuals)
+    logger.info("Published edition %d of %s in %s", edition, args.name, args.path)
+
+
+def catalog(storage: Storage, args: argparse.Namespace) -> None:
+    """Write the catalog and the rosters as text, to be edited and passed as --catalog."""
+    if args.catalog:
+        SourceCatalog.read(storage.spark, args.catalog).write(args.folder)
+    else:
+        SourceCatalog.of_dataset(storage.spark, args.data).write(args.folder)
+
+
+def onboard(storage: Storage, args: argparse.Namespace) -> DataFrame:
+    """Fetch, land and clean only the given species, leaving all others alone."""
+    inputs, now = _inputs(storage.spark, args), datetime.now(UTC)
+    return onboard_species(inputs, args.species, storage.landing_root, storage.clean, now)
 
 
 def adopt(storage: Storage, args: argparse.Namespace) -> DataFrame:
@@ -174,6 +224,11 @@ def obsolete(storage: Storage, args: argparse.Namespace) -> None:
 
 def _add_data_option(parser: argparse.ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--data", required=required, help="dataset folder")
+    parser.add_argument("--catalog", help="folder of a text catalog, in place of the dataset's")
+
+
+def _add_archive_option(parser: argparse.ArgumentParser, required: bool = False) -> None:
+    parser.add_argument("--archive", required=required, help="read this archive of JSON arrays")
 
 
 def _add_species_option(parser: argparse.ArgumentParser) -> None:
@@ -228,8 +283,21 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
 
     subcommand(ingest, _add_data_option, _add_source_options)
-    parser = subcommand(clean, _add_data_option, _add_date_option, _add_species_option)
-    parser.add_argument("--archive", help="clean this archive of JSON arrays, not the landing zone")
+    subcommand(clean, _add_data_option, _add_date_option, _add_species_option, _add_archive_option)
+    subcommand(retry, _add_date_option, _add_species_option, _add_archive_option)
+    parser = subcommand(widen, _add_data_option, _add_date_option, _add_species_option)
+    _add_archive_option(parser, required=True)
+
+    parser = subcommand(publish, _add_species_option)
+    parser.add_argument("name", help="the SQL name")
+    parser.add_argument("path", help="the folder that readers open")
+    parser.add_argument("--format", choices=FORMATS, default=FORMATS[0])
+    parser.add_argument("--individuals", nargs="+", help="only these names (default: all)")
+
+    subcommand(catalog, _add_data_option).add_argument("folder", help="where to write the text")
+    parser = subcommand(onboard, _add_data_option, _add_source_options)
+    parser.add_argument("--species", nargs="+", required=True, help="the species to bring in")
+
     subcommand(model, _add_data_option)
     parser = subcommand(score, _add_scoring_options, _add_species_option)
     parser.add_argument("--experiment", default=WEEKLY_EXPERIMENT)
@@ -264,7 +332,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         summary = args.command(Storage(spark, args.root, args.table_format, args.database), args)
-    except (QualityGateError, OutdatedRunError) as error:
+    except (QualityGateError, OutdatedRunError, CatalogError) as error:
         logger.error("%s", error)
         return EXIT_BLOCKED
     if summary is not None:

@@ -15,6 +15,10 @@ from trackflow.functions import ColumnOrName, as_column
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CSV_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
 _CSV_RECORD = rf"(?=[^\r\n]){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
+# What stands between the quotes of a JSON text, and a JSON number (RFC 8259).
+_JSON_TEXT = r'(?:[^"\\]++|\\.)*+'
+_JSON_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_JSON_NAME = rf'"{_JSON_TEXT}"(?=\s*:)'
 # A field name that no payload can know.
 _SENTINEL = uuid.uuid4().hex
 
@@ -71,3 +75,28 @@ def json_records(text: ColumnOrName) -> Column:
 
     # Passing the result through a lambda parses the text once, however often it is inspected.
     return F.transform(F.array(parsed), checked)[0]
+
+
+def marked_json_records(text: ColumnOrName) -> Column:
+    """Like ``json_records``, but values keep their kind: ``7|`` is a number and ``|7`` a text.
+
+    The parser itself would give the same for both, and would respell a number such as ``1.50``.
+    """
+    value = rf'"({_JSON_TEXT})"|({_JSON_NUMBER})(?!\s*:)'
+    next_value = rf'\G((?:[^"\d-]++|{_JSON_NAME})*+)(?:{value})'
+    return json_records(F.regexp_replace(text, next_value, '$1"$3|$2"'))
+
+
+def is_marked_number(value: Column) -> Column:
+    return value.endswith("|") & ~value.startswith("|")
+
+
+def unmarked(value: Column) -> Column:
+    """A value of ``marked_json_records`` as its text or, if it was not quoted, as its JSON."""
+    inner_value = rf'(")\|({_JSON_TEXT}")|"({_JSON_NUMBER})\|"'
+    nested = F.regexp_replace(value, rf'\G((?:[^"]++|{_JSON_NAME})*+)(?:{inner_value})', "$1$2$3$4")
+    return (
+        F.when(value.startswith("|"), F.substr(value, F.lit(2)))
+        .when(value.endswith("|"), F.rtrim(value, F.lit("|")))
+        .otherwise(nested)
+    )

@@ -53,7 +53,8 @@ def export_source(
     summary = F.bool_and(is_usable), F.count("*"), F.zeroifnull(F.ceil(F.max(header_values)))
     by_species = headers.groupBy("species").agg(*summary)
     found = by_species.toDF("species", "usable", "files", "width").collect()
-    errors = {row.species: Failure("missing_column") for row in found if not row.usable}
+    unusable = Failure("missing_column", "An export has no header with both coordinates")
+    errors = {row.species: unusable for row in found if not row.usable}
     widest = max((row.width for row in found), default=0)
     headers = broadcast_if_small(headers, sum(row.files for row in found), widest)
 

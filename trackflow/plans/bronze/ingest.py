@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
 
@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from trackflow.plans.bronze.exports import export_source
 from trackflow.plans.bronze.responses import plan_requests, web_service_source
-from trackflow.plans.bronze.source import Source, core_columns
-from trackflow.session import concurrently, local_frame, scratch_folder
+from trackflow.plans.bronze.source import Source, catalog_species, core_columns
+from trackflow.session import concurrently, local_frame, materialize_table, scratch_folder
+from trackflow.sources.catalog import SOURCE_KINDS, SourceCatalog
 from trackflow.sources.csv_files import read_export_lines, write_export_files
 from trackflow.sources.dataset import SOURCES_CAPTURED_AT, load
-from trackflow.sources.failures import Failure
+from trackflow.sources.failures import Failure, one_by_one
 from trackflow.sources.landing import LandingZone
 from trackflow.sources.web_service import Transport, fetch_responses
 
@@ -41,13 +42,29 @@ class Inputs:
     export_paths: Mapping[str, str] | None = None
     # How many requests to the live service may be open at a time.
     connections: int = 8
+    # Takes the place of the dataset's own catalog and rosters.
+    source_catalog: SourceCatalog | None = None
+
+    @property
+    def configured(self) -> SourceCatalog:
+        return self.source_catalog or SourceCatalog.of_dataset(self.spark, self.data_dir)
 
     @property
     def catalog(self) -> DataFrame:
-        return load(self.spark, self.data_dir, "species_catalog")
+        return self.configured.species
+
+    def only(self, species: Sequence[str]) -> "Inputs":
+        return replace(self, source_catalog=self.configured.only(species))
+
+    def read(self, kinds: Sequence[str]) -> Source:
+        """What all sources of these kinds deliver."""
+        readers = {"api": self.web_service, "csv": self.exports}
+        sources = concurrently(self.spark, *[readers[kind] for kind in kinds])
+        failures = {label: it for source in sources for label, it in source.failures.items()}
+        return Source(reduce(DataFrame.unionByName, [it.records for it in sources]), failures)
 
     def web_service(self) -> Source:
-        requests = plan_requests(self.catalog, load(self.spark, self.data_dir, "study_rosters"))
+        requests = plan_requests(self.catalog, self.configured.rosters)
         if self.transport is None:
             return web_service_source(requests, load(self.spark, self.data_dir, "api_responses"))
         responses = fetch_responses(requests, self.transport, self.connections)
@@ -56,28 +73,36 @@ class Inputs:
     def exports(self) -> Source:
         if self.export_paths is None:
             return export_source(self.catalog, load(self.spark, self.data_dir, "export_lines"))
-        lines, unread = read_export_lines(self.spark, self.export_paths)
+        listed = catalog_species(self.catalog, "csv")
+        paths = {label: path for label, path in self.export_paths.items() if label in listed}
+        lines, unread = read_export_lines(self.spark, paths)
         records, failures = export_source(self.catalog, lines)
         return Source(records, failures | unread)
 
 
 def run_ingest(
-    inputs: Inputs, landing_root: str, run_time: datetime, kinds: Sequence[str] = ("api", "csv")
+    inputs: Inputs, landing_root: str, run_time: datetime, kinds: Sequence[str] = SOURCE_KINDS
 ) -> DataFrame:
     """Land the sources of the given kinds in one write, and return one outcome per species.
 
     A species with an error or without records lands nothing and holds up no other. Earlier landings
     stay, and repeating the call with the same ``run_time`` lands nothing twice.
     """
-    readers = {"api": inputs.web_service, "csv": inputs.exports}
-    is_left_out = F.col("source_kind").isin([kind for kind in readers if kind not in kinds])
-    catalog, *sources = concurrently(
-        inputs.spark, inputs.catalog.where(~is_left_out).collect, *[readers[k] for k in kinds]
-    )
-    records = reduce(DataFrame.unionByName, [source.records for source in sources])
+    is_left_out = F.col("source_kind").isin([kind for kind in SOURCE_KINDS if kind not in kinds])
+    catalog = inputs.catalog.where(~is_left_out).collect()
     zone, labels = LandingZone(inputs.spark, landing_root), [row.species for row in catalog]
-    paths, counts = _land_and_count(zone, records, run_time, labels)
-    failures = {species: it for source in sources for species, it in source.failures.items()}
+    try:
+        records, failures = inputs.read(kinds)
+        paths, counts = _land_and_count(zone, records, run_time, labels)
+    except Exception:
+        sound, failures = _read_one_by_one(inputs, dict(catalog))
+        if not failures:
+            raise
+        paths, counts = {}, {}
+        if sound:
+            failures |= {label: it for source in sound for label, it in source.failures.items()}
+            records = reduce(DataFrame.unionByName, [source.records for source in sound])
+            paths, counts = _land_and_count(zone, records, run_time, labels)
 
     outcomes = []
     for species, kind in catalog:
@@ -85,12 +110,25 @@ def run_ingest(
             logger.info("Landed %d records of %s", counts[species], species)
             outcomes.append((species, kind, "success", None, counts[species], paths[species], None))
         else:
-            code, message = failures.get(species, Failure("no_data"))
+            code, message = failures.get(species, Failure("no_data", "Its sources have no records"))
             logger.warning("Landed nothing for %s: %s", species, message or code)
             outcomes.append((species, kind, "failed", code, 0, None, message))
     return local_frame(inputs.spark, outcomes, _OUTCOME_SCHEMA)
 
 
+def _read_one_by_one(
+    inputs: Inputs, kinds: Mapping[str, str]
+) -> tuple[list[Source], dict[str, Failure]]:
+    """Find the species behind an unforeseen error, and stage the records of all the others."""
+    sound = []
+
+    def stage(labels: list[str]) -> None:
+        records, failures = inputs.only(labels).read([kinds[label] for label in labels])
+        sound.append(Source(materialize_table(records), failures))
+
+    return sound, one_by_one(stage, list(kinds))
+
+
 def _land_and_count(
     zone: LandingZone, records: DataFrame, run_time: datetime, labels: Sequence[str]
 ) -> tuple[dict[str, str], dict[str, int]]:

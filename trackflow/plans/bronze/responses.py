@@ -12,6 +12,7 @@ from trackflow.sources.failures import Failure
 from trackflow.sources.web_service import STATUS_NO_DATA, STATUS_OK
 
 _NAME_FIELD = "individual_local_identifier"
+_REQUEST = ("individual_id", "study_id")
 
 
 def plan_requests(catalog: DataFrame, rosters: DataFrame) -> DataFrame:
@@ -73,8 +74,9 @@ def decode_responses(answers: DataFrame) -> DataFrame:
 def web_service_source(requests: DataFrame, responses: DataFrame) -> Source:
     """The fetched records. One refused request fails its whole species with ``http_error``."""
     settled = materialize(settle_requests(requests, responses))
-    refused = settled.where(F.col("outcome") == "refused").select("species").distinct()
-    errors = {row.species: Failure("http_error") for row in refused.collect()}
+    reason = F.format_string("Status %d for '%s' of study %d", "last_status", *_REQUEST)
+    refused = settled.where(F.col("outcome") == "refused").groupBy("species").agg(F.min(reason))
+    errors = {label: Failure("http_error", message) for label, message in refused.collect()}
     fetched = settled.where((F.col("outcome") == "fetched") & ~F.col("species").isin(list(errors)))
     answers = responses.select("request_id", "payload").join(lookup(fetched), "request_id")
     return Source(decode_responses(answers), errors)

@@ -118,14 +118,17 @@ def score_statistics(
     )
 
 
+def is_above_threshold(distance: str = "dtw_distance") -> Column:
+    return F.col(distance) > F.col("anomaly_threshold") * (1 + _SUMMATION_NOISE)
+
+
 def flag_anomalies(
     scores: DataFrame, population: Sequence[str], deviations: float | Column
 ) -> DataFrame:
     """Add the population's statistics to each score, and whether it lies above the threshold."""
     scores = materialize(scores)
     statistics = lookup(score_statistics(scores, population, deviations))
-    is_above = F.col("dtw_distance") > F.col("anomaly_threshold") * (1 + _SUMMATION_NOISE)
-    return scores.join(statistics, list(population)).withColumn("is_anomaly", is_above)
+    return scores.join(statistics, list(population)).withColumn("is_anomaly", is_above_threshold())
 
 
 def score_and_flag(fixes: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:

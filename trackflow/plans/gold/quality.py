@@ -17,7 +17,7 @@ class QualityGateError(RuntimeError):
     """At least one check failed, so scoring must not start."""
 
 
-def _is_unaccepted(accepted_species: Sequence[str]) -> Column:
+def is_unaccepted(accepted_species: Sequence[str]) -> Column:
     """A null label is left to its not-null check."""
     return F.col("species").isNotNull() & ~F.col("species").isin(list(accepted_species))
 
@@ -42,7 +42,7 @@ def run_checks(
         F.count("*").alias("rows"),
         *[F.count_if(F.col(column).isNull()).alias(f"null_{column}") for column in required],
     )
-    unaccepted_rows = F.when(_is_unaccepted(accepted_species), F.col("rows"))
+    unaccepted_rows = F.when(is_unaccepted(accepted_species), F.col("rows"))
     checks = F.array(
         *[_check("not_null", c, F.sum(f"null_{c}"), F.sum(f"null_{c}")) for c in required],
         _check("accepted_values", "species", F.count(unaccepted_rows), F.sum(unaccepted_rows)),
@@ -73,7 +73,7 @@ def list_unaccepted_labels(tables: Mapping[str, DataFrame], catalog: DataFrame)
     ]
     return (
         reduce(DataFrame.unionByName, labelled)
-        .where(_is_unaccepted(catalog_species(catalog)))
+        .where(is_unaccepted(catalog_species(catalog)))
         .groupBy("table_name", "species")
         .agg(
             F.count("*").alias("row_count"),

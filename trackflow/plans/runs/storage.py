@@ -3,6 +3,8 @@
 from pyspark.sql import SparkSession
 
 from trackflow.plans.gold.build import GoldModels
+from trackflow.plans.silver.extras import SpeciesTables
+from trackflow.plans.silver.retry import CleaningLog
 from trackflow.plans.silver.table import clean_table
 from trackflow.sources.landing import LandingZone
 from trackflow.sources.run_log import RunLog
@@ -33,6 +35,8 @@ class Storage:
         self.landing = LandingZone(spark, self.landing_root)
         view = database and f"{database}.clean_fixes"
         self.clean = clean_table(spark, f"{root}/silver", file_format, view)
+        self.cleaning_log = CleaningLog(spark, f"{root}/cleaning_log")
+        self.species_tables = SpeciesTables(spark, f"{root}/silver_by_species", file_format)
         self.gold = GoldModels(spark, self.gold_root, file_format, database)
         self.log = RunLog(spark, f"{root}/run_log")
 

@@ -18,6 +18,7 @@ from trackflow.plans.runs.storage import Storage
 from trackflow.plans.silver.refresh import refresh_clean_table
 from trackflow.session import local_frame, scratch_folder
 from trackflow.sources.dataset import SOURCES_CAPTURED_AT
+from trackflow.sources.failures import UNFORESEEN
 from trackflow.sources.folders import Folder
 from trackflow.sources.tables import VersionedTable
 
@@ -92,10 +93,12 @@ class WeeklyRun:
         return work()
 
     def ingest_stage(self) -> None:
-        run_ingest(self.inputs, self.storage.landing_root, self.run_time)
+        _stop_on_outage(run_ingest(self.inputs, self.storage.landing_root, self.run_time))
 
     def clean_stage(self) -> None:
-        refresh_clean_table(self.storage.landing, self.storage.clean, self.species, self.run_date)
+        storage = self.storage
+        outcomes = refresh_clean_table(storage.landing, storage.clean, self.species, self.run_date)
+        _stop_on_outage(storage.cleaning_log.append(outcomes))
 
     def model_stage(self) -> None:
         self.storage.gold.build(self.storage.clean.read())
@@ -155,6 +158,14 @@ class WeeklyRun:
         return local_frame(self.spark, rows, schema)
 
 
+def _stop_on_outage(outcomes: DataFrame) -> None:
+    """An unforeseen error that spares no species is the stage's own, which must be run again."""
+    rows = outcomes.collect()
+    messages = [row.error_message for row in rows if row.error_code == UNFORESEEN]
+    if messages and all(row.status == "failed" for row in rows):
+        raise RuntimeError(f"Every species failed: {messages[0]}")
+
+
 def _recorded_run(spark: SparkSession, data_dir: str, root: str) -> WeeklyRun:
     return WeeklyRun(Inputs(spark, data_dir), Storage(spark, root), SOURCES_CAPTURED_AT.date())
 

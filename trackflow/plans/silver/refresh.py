@@ -12,8 +12,8 @@ from trackflow.plans.silver.cleaning import clean_records
 from trackflow.plans.silver.table import EXTRAS, adopt_tables, scratch_clean_table
 from trackflow.session import concurrently, local_frame, materialize
 from trackflow.sources.archive import RawArchive, restore_archive
-from trackflow.sources.dataset import ARCHIVE_CAPTURED_ON, load
-from trackflow.sources.failures import Failure
+from trackflow.sources.dataset import ARCHIVE_CAPTURED_ON, SCHEMAS, load
+from trackflow.sources.failures import isolated
 from trackflow.sources.landing import LandingZone
 from trackflow.sources.tables import VersionedTable
 
@@ -26,29 +26,43 @@ _OUTCOME_SCHEMA = (
 
 
 def refresh_clean_table(
-    raw: LandingZone | RawArchive, table: VersionedTable, species: Sequence[str], run_date: date
+    raw: LandingZone | RawArchive,
+    table: VersionedTable,
+    species: Sequence[str],
+    run_date: date,
+    fall_back: bool = False,
 ) -> DataFrame:
-    """Refresh the given species in one all-or-nothing write, and return one outcome for each.
+    """Refresh the given species, each all or nothing, and return one outcome for each.
 
     A species keeps its stored rows if it has no files, if a file of its newest day is unreadable,
-    or if that day cleans to nothing. None of these holds up another species.
+    if that day cleans to nothing, or on any other error. None of these holds up another species.
+    With ``fall_back``, the newest readable day is used. Other species are not even read.
     """
-    newest = raw.newest_days(species)
-    records = newest.records.withColumns({**core_columns(), EXTRAS: extra_fields()})
-    cleaned = clean_records(records, newest.reading_order, run_date, keep=[EXTRAS])
-    # Ordering samples its input first, which would otherwise deduplicate everything twice.
-    replaced = {partition[0] for partition in table.replace_partitions(materialize(cleaned))}
+    spark, species = table.spark, list(dict.fromkeys(species))
+    dates, failures, replaced = {}, {}, set()
 
-    failures = {label: Failure("no_files") for label in species if label not in newest.dates}
-    failures |= newest.failures
+    def refresh(labels: list[str]) -> None:
+        if labels and failures.keys() >= set(labels):
+            return
+        newest = raw.newest_days(labels, fall_back)
+        dates.update(newest.dates)
+        failures.update(newest.failures_among(labels))
+        records = newest.records.withColumns({**core_columns(), EXTRAS: extra_fields()})
+        cleaned = clean_records(records, newest.reading_order, run_date, keep=[EXTRAS])
+        # Ordering samples its input first, which would otherwise deduplicate everything twice.
+        replaced.update(label for label, *_ in table.replace_partitions(materialize(cleaned)))
+
+    failures.update(isolated(refresh, species))
     outcomes = []
     for label in species:
         code, message = failures.get(label, (None, None))
         if code:
-            logger.warning("Kept the stored rows of %s: %s", label, message or code)
+            logger.warning("Kept the stored rows of %s: %s", label, message)
         status = "failed" if code else "success"
-        outcomes.append((label, status, code, newest.dates.get(label), label in replaced, message))
-    return _with_table_state(local_frame(table.spark, outcomes, _OUTCOME_SCHEMA), table.read())
+        outcomes.append((label, status, code, dates.get(label), label in replaced, message))
+    nothing = local_frame(spark, [], SCHEMAS["silver_fixes"])
+    stored = table.read(zip(species)) if table.exists() else nothing
+    return _with_table_state(local_frame(spark, outcomes, _OUTCOME_SCHEMA), stored)
 
 
 def _with_table_state(outcomes: DataFrame, stored: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -18,11 +19,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackflow.functions.records import json_records
 from trackflow.session import concurrently, local_frame, scratch_folder
 from trackflow.sources.dataset import load
 from trackflow.sources.failures import Failure
 from trackflow.sources.folders import Folder
-from trackflow.sources.json_arrays import JsonArrays, read_json_arrays
+from trackflow.sources.json_arrays import JsonArrays, Parse, read_json_arrays
 from trackflow.sources.landing import NewestDays
 
 _OBJECT_KEY = r"\A(?!\.\.?/)([^/]+)/(\d{4}/\d\d/\d\d)/raw_(\d{6})(?:_(\d+))?\.json\z"
@@ -51,12 +53,21 @@ def with_key_parts(objects: DataFrame) -> DataFrame:
     return objects.withColumns(parts).where(F.col("landing_date").isNotNull())
 
 
+class _Day(NamedTuple):
+    """A species' folder of one date."""
+
+    date: date
+    path: str
+    file_count: int
+
+
 @dataclass(frozen=True)
 class RawArchive:
     """The archive under ``root``."""
 
     spark: SparkSession
     root: str
+    parse: Parse = json_records
 
     def contents(self) -> JsonArrays:
         """Every file and every record, each with its ``object_key`` and the parts of that key."""
@@ -64,11 +75,11 @@ class RawArchive:
 
     def read(self, paths: Sequence[str]) -> JsonArrays:
         """The same for some of the archive's files or folders."""
-        return read_json_arrays(partial(self._load, paths, "text"), describe=_with_key)
+        return read_json_arrays(partial(self._load, paths, "text"), _with_key, self.parse)
 
-    def unreadable(self, contents: JsonArrays) -> DataFrame:
+    def unreadable(self, contents: JsonArrays, paths: Sequence[str] | None = None) -> DataFrame:
         """The unreadable files among ``contents``, and all empty ones, which Spark never opens."""
-        listed = self._load(self._year_folders(), "binaryFile")
+        listed = self._load(paths or self._year_folders(), "binaryFile")
         names = local_frame(self.spark, zip(listed.inputFiles()), "file_path string")
         filled = _with_key(listed.select("_metadata.file_path"))
         empty = _with_key(names).join(filled, "object_key", "left_anti")
@@ -85,24 +96,27 @@ class RawArchive:
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         return reader.load(pattern, "binaryFile", _BINARY_FILE, **_READ_OPTIONS).select("path")
 
-    def newest_days(self, species: Sequence[str]) -> NewestDays:
-        """Each species' newest day. Folder listings find it, so older files are never opened."""
-        homes = {_label_of(name): self._folder / name for name in self._folder.children()}
-        landed = [label for label in species if label in homes]
-        found = concurrently(self.spark, *[partial(self._newest_day, homes[s]) for s in landed])
-        failures = {label: it for label, it in zip(landed, found) if isinstance(it, Failure)}
-        newest = {label: it for label, it in zip(landed, found) if it and label not in failures}
+    def newest_days(self, species: Sequence[str], fall_back: bool = False) -> NewestDays:
+        """Each species' newest day. Folder listings find it, so older files are never opened.
 
-        contents = self.read([path for _, path, _ in newest.values()]).staged()
-        # Counting against the listing also catches files of zero bytes, which Spark skips.
-        readable = dict(contents.files.where("is_readable").groupBy("species").count().collect())
-        for label, (_, path, file_count) in newest.items():
-            if broken := file_count - readable.get(label, 0):
-                message = f"{broken} of {file_count} files in {path} are not JSON arrays of objects"
-                failures[label] = Failure("unreadable", message)
-        records = contents.records.where(~F.col("species").isin(list(failures)))
-        days = {label: day for label, (day, _, _) in newest.items()}
-        return NewestDays(records, [F.desc("object_key"), F.asc("record_no")], days, failures)
+        With ``fall_back``, a species goes back day by day until all files of one are readable. If
+        there is no such day, it fails for its newest.
+        """
+        days, failures = self._find_days(dict.fromkeys(species, date.max))
+        dates = {label: day.date for label, day in days.items()}
+        records, broken = self._read_days(days)
+        parts, failures = [records], failures | broken
+        while fall_back and broken:
+            days, _ = self._find_days({label: days[label].date for label in broken})
+            if not days:
+                break
+            records, broken = self._read_days(days)
+            parts.append(records)
+            for label in days.keys() - broken.keys():
+                dates[label] = days[label].date
+                del failures[label]
+        order = [F.desc("object_key"), F.asc("record_no")]
+        return NewestDays(reduce(DataFrame.unionByName, parts), order, dates, failures)
 
     def put(self, objects: DataFrame, store: FileSystem | None = None) -> None:
         """Write each ``payload`` to the file that its ``object_key`` names.
@@ -133,18 +147,47 @@ class RawArchive:
         well_named = with_key_parts(objects).select(place.alias("object_key"), "payload")
         well_named.mapInArrow(write_files, "object_key string").count()
 
-    def _newest_day(self, home: Folder) -> tuple[date, str, int] | Failure | None:
-        """A species' newest day that has files: its date, its folder and the number of files."""
+    def _find_days(self, before: dict[str, date]) -> tuple[dict[str, _Day], dict[str, Failure]]:
+        """Each species' newest day before its given date, and those whose listing failed."""
+        homes = {_label_of(name): self._folder / name for name in self._folder.children()}
+        steps = {s: partial(self._newest_day, homes[s], before[s]) for s in before if s in homes}
+        found = dict(zip(steps, concurrently(self.spark, *steps.values())))
+        days = {label: it for label, it in found.items() if isinstance(it, _Day)}
+        return days, {label: it for label, it in found.items() if isinstance(it, Failure)}
+
+    def _newest_day(self, home: Folder, before: date) -> _Day | Failure | None:
         try:
             for year in _numbered(home, digits=4):
                 for folder in (day for month in _numbered(year) for day in _numbered(month)):
+                    day = "-".join(folder.path.split("/")[-3:])
+                    if day >= before.isoformat():
+                        continue
                     if count := len(self._load([folder.path], "text").inputFiles()):
-                        day = date(*map(int, folder.path.split("/")[-3:]))
-                        return day, folder.path, count
+                        return _Day(date.fromisoformat(day), folder.path, count)
         except (PySparkException, Py4JJavaError, ValueError) as error:
             return Failure.of("unreadable", error)
         return None
 
+    def _read_days(self, days: dict[str, _Day]) -> tuple[DataFrame, dict[str, Failure]]:
+        """The records of the days that are wholly readable, and what is wrong with the others."""
+        contents = self.read([day.path for day in days.values()]).staged()
+        # Counting against the listing also catches files of zero bytes, which Spark skips.
+        readable = dict(contents.files.where("is_readable").groupBy("species").count().collect())
+        broken = {s: day for s, day in days.items() if day.file_count != readable.get(s, 0)}
+        if not broken:
+            return contents.records, {}
+        files = self.unreadable(contents, [day.path for day in broken.values()])
+        examples = dict(files.groupBy("species").agg(F.min("object_key")).collect())
+        failures = {
+            label: Failure(
+                "unreadable",
+                f"{day.file_count - readable.get(label, 0)} of {day.file_count} files are not "
+                f"JSON arrays of objects; see {examples.get(label, day.path)}",
+            )
+            for label, day in broken.items()
+        }
+        return contents.records.where(~F.col("species").isin(list(broken))), failures
+
     def _year_folders(self) -> list[str]:
         homes = (self._folder / name for name in self._folder.children())
         return [year.path for home in homes for year in _numbered(home, digits=4)]

@@ -1,7 +1,14 @@
 """Why a stage could do nothing for one species."""
 
+import logging
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+logger = logging.getLogger(__name__)
+
+# The code of an error that no stage has a rule for.
+UNFORESEEN = "other"
+
 
 class Failure(NamedTuple):
     """A short code for programs, and the underlying error's own words where there is one."""
@@ -12,4 +19,25 @@ class Failure(NamedTuple):
     @classmethod
     def of(cls, code: str, error: Exception) -> "Failure":
         """The message ends where a Java stack trace begins."""
-        return cls(code, " ".join(str(error).partition("\n\tat ")[0].split()))
+        return cls(code, " ".join(str(error).partition("\n\tat ")[0].split()) or repr(error))
+
+
+def one_by_one(work: Callable[[list[str]], object], species: Sequence[str]) -> dict[str, Failure]:
+    """Do the work for each species alone, and return the errors that it raised."""
+    failures = {}
+    for label in species:
+        try:
+            work([label])
+        except Exception as error:
+            failures[label] = Failure.of(UNFORESEEN, error)
+    return failures
+
+
+def isolated(work: Callable[[list[str]], object], species: Sequence[str]) -> dict[str, Failure]:
+    """Do all-or-nothing work for all species together, and ``one_by_one`` only if that fails."""
+    try:
+        work(list(species))
+    except Exception as error:
+        logger.warning("Trying each species alone: %s", Failure.of(UNFORESEEN, error).message)
+        return one_by_one(work, species)
+    return {}

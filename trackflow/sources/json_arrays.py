@@ -25,6 +25,8 @@ _SEPARATOR = "},"
 
 # Adds the columns that follow from a file's path or key. It runs once per file, not per record.
 Describe = Callable[[DataFrame], DataFrame]
+# Gives the records of an array's text, or null if it is unreadable.
+Parse = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -48,19 +50,22 @@ class JsonArrays:
         return JsonArrays(materialize_table(self.rows))
 
 
-def read_json_arrays(read_text: Callable[..., DataFrame], describe: Describe) -> JsonArrays:
+def read_json_arrays(
+    read_text: Callable[..., DataFrame], describe: Describe, parse: Parse = json_records
+) -> JsonArrays:
     """Read the non-empty files that ``read_text`` loads, given options of Spark's text source."""
     whole_files = read_text(wholetext=True)
     path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
     # Filters on a file's metadata are applied to the listing, before any file is opened.
     is_large = size > FILE_BYTES.get(whole_files.sparkSession)
     small = whole_files.where(~is_large).select(path, F.col("value").alias("payload"))
-    rows, lines = _parse_whole(describe(small)), read_text(lineSep=_SEPARATOR).where(is_large)
+    rows = _parse_whole(describe(small), parse)
+    lines = read_text(lineSep=_SEPARATOR).where(is_large)
     if lines.isEmpty():
         return JsonArrays(rows)
     lines = materialize_table(lines.select(path, size, "value", *line_origin()))
     numbered = number_lines(lines, ["file_path"])
-    return JsonArrays(rows.unionByName(_parse_lines(numbered, "file_path", describe)))
+    return JsonArrays(rows.unionByName(_parse_lines(numbered, "file_path", describe, parse)))
 
 
 def parse_json_arrays(objects: DataFrame, describe: Describe) -> JsonArrays:
@@ -83,9 +88,9 @@ def parse_json_arrays(objects: DataFrame, describe: Describe) -> JsonArrays:
     return JsonArrays(_parse_whole(describe(objects.where(~is_large))).unionByName(split))
 
 
-def _parse_whole(objects: DataFrame) -> DataFrame:
+def _parse_whole(objects: DataFrame, parse: Parse = json_records) -> DataFrame:
     return (
-        objects.withColumn("records", json_records("payload"))
+        objects.withColumn("records", parse(F.col("payload")))
         .withColumn("is_readable", F.col("records").isNotNull())
         .select("*", F.posexplode_outer("records").alias("index", "fields"))
         .withColumn("record_no", F.col("index").cast("long") + 1)
@@ -93,13 +98,15 @@ def _parse_whole(objects: DataFrame) -> DataFrame:
     )
 
 
-def _own_records() -> Column:
+def _own_records(parse: Parse = json_records) -> Column:
     """The records of a line, read as an array of its own."""
     opening, closing = F.when(~F.col("is_first"), "["), F.when(~F.col("is_last"), "}]")
-    return json_records(F.concat_ws("", opening, "value", closing))
+    return parse(F.concat_ws("", opening, "value", closing))
 
 
-def _parse_lines(lines: DataFrame, key: str, describe: Describe) -> DataFrame:
+def _parse_lines(
+    lines: DataFrame, key: str, describe: Describe, parse: Parse = json_records
+) -> DataFrame:
     line_no = F.col("line_no")
     lines = lines.withColumns({"is_first": line_no == 1, "is_last": line_no == F.col("line_count")})
     # A reader swallows a separator at the very end, which only the file's size gives away.
@@ -109,12 +116,12 @@ def _parse_lines(lines: DataFrame, key: str, describe: Describe) -> DataFrame:
     verdict = F.when(is_cut_off | (size != F.max("file_size")), False).when(is_split_well, True)
     files = lookup(describe(lines.groupBy(key).agg(verdict.alias("is_readable"))))
 
-    parts = lines.withColumns({"earlier": line_no - 1, "own": _own_records()})
+    parts = lines.withColumns({"earlier": line_no - 1, "own": _own_records(parse)})
     parts = parts.select(key, "is_first", "earlier", "own")
     undecided = files.where("is_readable IS NULL").drop("is_readable")
     parts = parts.join(files.where("is_readable IS NOT NULL"), key)
     if not undecided.isEmpty():
-        mended = _rejoin(lines.join(undecided, key, "left_semi"), key)
+        mended = _rejoin(lines.join(undecided, key, "left_semi"), key, parse)
         verdicts = mended.groupBy(key).agg((F.min("own_count") > 0).alias("is_readable"))
         mended = mended.join(lookup(undecided.join(verdicts, key)), key)
         parts = parts.union(mended.select(parts.columns))
@@ -128,7 +135,7 @@ def _parse_lines(lines: DataFrame, key: str, describe: Describe) -> DataFrame:
     )
 
 
-def _rejoin(lines: DataFrame, key: str) -> DataFrame:
+def _rejoin(lines: DataFrame, key: str, parse: Parse) -> DataFrame:
     """The stretches between the true cuts: their ``own`` records, and how many came ``earlier``."""
     in_order = SlicedWindow.fit(lines, [key], "line_no")
 
@@ -154,7 +161,7 @@ def _rejoin(lines: DataFrame, key: str) -> DataFrame:
         F.min("line_no").alias("line_no"),
         *[F.bool_or(end).alias(end) for end in ("is_first", "is_last")],
     )
-    parsed = stretches.withColumn("own", _own_records()).drop("value")
+    parsed = stretches.withColumn("own", _own_records(parse)).drop("value")
     parsed = parsed.withColumn("own_count", F.zeroifnull(F.array_size("own")))
     counted = with_sum(parsed, so_far=F.col("own_count"))
     return counted.withColumn("earlier", F.col("so_far") - F.col("own_count"))

@@ -24,6 +24,11 @@ class NewestDays(NamedTuple):
     dates: dict[str, date]
     failures: dict[str, Failure]
 
+    def failures_among(self, species: Sequence[str]) -> dict[str, Failure]:
+        """The failures, with one more for each of these species that never landed."""
+        never_landed = [label for label in species if label not in self.dates]
+        return dict.fromkeys(never_landed, Failure("no_files", "Nothing has landed")) | self.failures
+
 
 class LandingZone:
     """Every record as its source sent it, under ``fields``, beside where and when it came from.
@@ -69,8 +74,11 @@ class LandingZone:
         that_day = [(species, _landing_date(run_time)) for species, _ in self.table.folders()]
         return self.table.read(that_day).where(F.col("landed_at") == _landing_time(run_time))
 
-    def newest_days(self, species: Sequence[str]) -> NewestDays:
-        """Each species' newest day, with all of that day's landings."""
+    def newest_days(self, species: Sequence[str], fall_back: bool = False) -> NewestDays:
+        """Each species' newest day, with all of that day's landings.
+
+        A landing is stored whole or not at all, so there is never a need to ``fall_back``.
+        """
         newest = {label: day for label, day in sorted(self.table.folders()) if label in species}
         records = self.table.read(newest.items())
         order = [F.desc("landed_at"), F.asc("source_id"), F.asc("record_no")]

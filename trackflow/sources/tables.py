@@ -162,13 +162,13 @@ class VersionedTable:
         columns = [
             f"CAST({name if snapshot['folders'] else 'NULL'} AS {kind}) AS {name}"
             for field in StructType.fromJson(snapshot["schema"])
-            for name, kind in [(_quoted(field.name), field.dataType.simpleString())]
+            for name, kind in [(quoted(field.name), field.dataType.simpleString())]
         ]
         root = Folder(self.spark, Folder(self.spark, self.root).uri).pattern
         folders = ",".join(Folder(self.spark, path).pattern for path in snapshot["folders"])
-        source = f"FROM {self.file_format}.{_quoted(f'{root}/{{{folders}}}')}"
+        source = f"FROM {self.file_format}.{quoted(f'{root}/{{{folders}}}')}"
         statement = f"SELECT {', '.join(columns)} {source if folders else 'WHERE false'}"
-        name = ".".join(map(_quoted, view.split(".")))
+        name = ".".join(map(quoted, view.split(".")))
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
 
     def _write(
@@ -245,7 +245,8 @@ def _token_file(token: str) -> str:
     return f"{hashlib.sha256(token.encode()).hexdigest()}.json"
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
+    """A column name or path as one SQL identifier, whatever characters it has."""
     return f"`{name.replace('`', '``')}`"
 
 
@@ -266,4 +267,4 @@ def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
         raise SchemaMismatchError(
             f"missing columns {sorted(expected - offered)}, extra {sorted(offered - expected)}"
         )
-    return rows.select(*map(_quoted, schema.names))
+    return rows.select(*map(quoted, schema.names))
