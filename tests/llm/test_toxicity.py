@@ -67,6 +67,16 @@ def test_held_out_texts_are_told_apart(spark, model):
     assert all(0 < score <= 1 for score in scores.values())
 
 
+def test_an_ambiguous_word_is_toxic_only_where_it_is_dense(spark):
+    def rows(ids):
+        return [(n, f"{prose(n, 30 if n % 5 == 0 else 900)} vermin vermin") for n in ids]
+
+    known = labels(spark, [(n, int(n % 5 == 0)) for n in range(200)])
+    fitted = fit_toxicity(documents(spark, rows(range(200))), known)
+    kept = drop_toxic(documents(spark, rows(range(200, 230))), fitted)
+    assert sorted(tuples(kept, "doc_id")) == [(n,) for n in range(200, 230) if n % 5]
+
+
 def test_odd_rows(spark, model):
     rows = [(1, "\0\n\0\n" + "a " * 5_000), *odd_rows(f"{prose(1, 250_000)} 1diot")]
     docs = documents(spark, rows)

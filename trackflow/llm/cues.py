@@ -1,18 +1,23 @@
-"""The features of restored texts: which word stems occur at all, and which occur repeatedly.
+"""The features of restored texts: which word stems occur at all, repeatedly, or densely.
 
 A stem is a word's beginning. The word's end counts as a character, so a short word is a stem too.
-A cue is a stem's 63-bit hash followed by a bit that says "more than once".
+A cue is a stem's 62-bit hash followed by one of those three levels. Density tells a text that
+dwells on an ambiguous word from a long one that merely happens to use it twice.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from trackflow.llm.deobfuscation import Restorer
 from trackflow.llm.tasks import KeyTable, chunks, code_points, decoded
 
 _STEM_LENGTHS = range(3, 13)
+_LEVELS, _LEVEL_BITS = 3, 2
+# A repeated stem is dense if the text has at most this many bytes for each occurrence.
+_DENSE_BYTES = 1000
 # The multiplier of Knuth's 64-bit congruential generator.
 _MULTIPLIER = np.uint64(6364136223846793005)
 
@@ -22,18 +27,22 @@ def all_cues(texts: pa.Array, restorer: Restorer) -> list[np.ndarray]:
     rows, stems = map(np.concatenate, zip(*_stems(texts, restorer)))
     ends = np.cumsum(np.bincount(rows, minlength=len(texts)))
     by_text = np.split(stems[np.argsort(rows, kind="stable")], ends[:-1])
-    counted = (np.unique(own, return_counts=True) for own in by_text)
-    return [np.append(distinct, distinct[counts > 1] | 1) for distinct, counts in counted]
+    cues = []
+    for own, size in zip(by_text, pc.binary_length(texts).to_numpy()):
+        distinct, counts = np.unique(own, return_counts=True)
+        reached = enumerate(_levels(counts, size))
+        cues.append(np.concatenate([distinct[chosen] | level for level, chosen in reached]))
+    return cues
 
 
 class CueFinder:
     """Finds some given cues, by their position in that list."""
 
     def __init__(self, cues: np.ndarray, gram_costs: np.ndarray):
-        stems, places = np.unique(cues >> 1 << 1, return_inverse=True)
+        stems, places = np.unique(cues >> _LEVEL_BITS << _LEVEL_BITS, return_inverse=True)
         self._restorer, self._stems = Restorer(gram_costs), KeyTable(stems)
-        self._cue_numbers = np.full((len(stems), 2), -1)
-        self._cue_numbers[places, cues & 1] = np.arange(len(cues))
+        self._cue_numbers = np.full((len(stems), _LEVELS), -1)
+        self._cue_numbers[places, cues % (1 << _LEVEL_BITS)] = np.arange(len(cues))
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a text's number and a cue's number."""
@@ -42,13 +51,19 @@ class CueFinder:
             places = self._stems.find(stems)
             pairs.append((rows * width + places)[places != self._stems.absent])
         pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
-        numbers = self._cue_numbers[pairs % width]
-        present = (numbers >= 0) & (counts[:, None] > [0, 1])
-        return (pairs // width)[np.nonzero(present)[0]], numbers[present]
+        rows, numbers = pairs // width, self._cue_numbers[pairs % width]
+        present = (numbers >= 0) & _levels(counts, pc.binary_length(texts).to_numpy()[rows]).T
+        return rows[np.nonzero(present)[0]], numbers[present]
+
+
+def _levels(counts: np.ndarray, text_bytes: np.ndarray) -> np.ndarray:
+    """A row per level, saying which of the counted stems reach it."""
+    is_repeated = counts > 1
+    return np.array([counts > 0, is_repeated, is_repeated & (counts * _DENSE_BYTES >= text_bytes)])
 
 
 def _stems(texts: pa.Array, restorer: Restorer) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Runs of stems: the number of each one's text, and its hash with the lowest bit clear."""
+    """Runs of stems: the number of each one's text, and its hash with the level bits clear."""
     for owners, parts in chunks(decoded(texts)):
         parts = restorer.restore(parts)
         codes = code_points(f" {' '.join(parts)} ")
@@ -60,6 +75,6 @@ def _stems(texts: pa.Array, restorer: Restorer) -> Iterator[tuple[np.ndarray, np
             current = codes[at]
             hashes = (hashes + current) * _MULTIPLIER
             if length in _STEM_LENGTHS:
-                yield rows, hashes << 1
+                yield rows, hashes << _LEVEL_BITS
             going = np.flatnonzero(current)
             rows, hashes, at = rows[going], hashes[going], at[going] + 1
