@@ -1,6 +1,6 @@
 """Clean tables in which every further source field is a typed column of its own.
 
-Sources differ in their fields, and even in the type of one field, so each species has its own table.
+Sources differ in their fields, and even in one field's type, so each species has its own table.
 """
 
 import logging

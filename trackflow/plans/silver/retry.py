@@ -41,8 +41,8 @@ class CleaningLog:
         """The species whose own latest attempt failed."""
         if not self._table.exists():
             return []
-        latest = self.read().groupBy("species").agg(F.max_by("status", "attempt_no").alias("status"))
-        return sorted(row.species for row in latest.where(F.col("status") == "failed").collect())
+        latest = self.read().groupBy("species").agg(F.max_by("status", "attempt_no"))
+        return sorted(label for label, status in latest.collect() if status == "failed")
 
 
 def retry_failed_species(

@@ -3,7 +3,7 @@
     <folder>/species/*.json    {"species": "crane", "source_kind": "api"}
     <folder>/rosters/*.json    {"study_id": 7, "species": "crane", "individuals": ["007", "Ada"]}
 
-Add a line to any file, or add a file. Rosters grow with the animals, so Spark reads and checks them.
+Add a line to any file, or add a file. Rosters grow with the animals, so Spark checks them.
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ def _kind_of(field: str) -> Column:
 
 
 def _read_entries(folder: Folder, schema: str, rules: dict[str, Column]) -> DataFrame:
-    """The non-blank lines as rows, provided that all obey the rules and differ in the first field."""
+    """The non-blank lines as rows, if all obey the rules and differ in the first field."""
     if not folder.exists():
         raise CatalogError(f"The catalog has no folder {folder.path}")
     names = StructType.fromDDL(schema).names

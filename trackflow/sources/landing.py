@@ -26,8 +26,8 @@ class NewestDays(NamedTuple):
 
     def failures_among(self, species: Sequence[str]) -> dict[str, Failure]:
         """The failures, with one more for each of these species that never landed."""
-        never_landed = [label for label in species if label not in self.dates]
-        return dict.fromkeys(never_landed, Failure("no_files", "Nothing has landed")) | self.failures
+        no_files = Failure("no_files", "Nothing has landed")
+        return {label: no_files for label in species if label not in self.dates} | self.failures
 
 
 class LandingZone:
