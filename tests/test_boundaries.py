@@ -6,12 +6,15 @@ import pytest
 
 from tests.support import at, fix, table, tuples, write_dataset
 from trackflow.plans.corridor.offsets import off_corridor_episodes
+from trackflow.plans.corridor.template import corridor_support
 from trackflow.plans.movement.health import position_spikes, tracking_gaps
-from trackflow.plans.movement.seasons import stopovers
+from trackflow.plans.movement.seasons import migration_timing, stopovers
 from trackflow.plans.movement.travel import resampled_tracks
 from trackflow.plans.places.encounters import travel_groups
 from trackflow.plans.places.sites import gathering_sites
-from trackflow.plans.silver.audit import audit_cleaning
+from trackflow.plans.runs.alerts import run_history_trend
+from trackflow.plans.silver.audit import audit_cleaning, duplicate_conflicts, landing_changes
+from trackflow.plans.silver.latency import measure_latency
 from trackflow.plans.silver.table import clean_table, compare_versions
 from trackflow.sources.tables import VersionedTable
 
@@ -99,3 +102,72 @@ def test_versions_differ_by_added_removed_and_changed_fixes(spark, tmp_path):
         rows = [fix("a", at(days=day), lat) for day, lat in track.items()]
         stored.replace_partitions(table(spark, "silver_fixes", rows))
     assert tuples(compare_versions(stored, 1, 2)) == [("crane", "a", 3, 4, 2, 1, 1)]
+
+
+def raw_dataset(spark, folder, records) -> str:
+    """Raw records of one instant, each given as its landing, name, position and speed."""
+    rows = [
+        (number, "crane", landed, 1, name, "2023-05-01 12:00:00", lat, lon, speed, None, None)
+        for number, (landed, name, lat, lon, speed) in enumerate(records)
+    ]
+    return write_dataset(spark, folder, raw_fixes=rows)
+
+
+def test_a_conflict_keeps_the_first_record_of_the_latest_landing(spark, tmp_path):
+    records = [(at(days=-1), "a", 50.0, 0.0, None), (at(), "a", 3.0, 4.0, None)]
+    records += [(at(hours=1), "a", lat, 0.0, None) for lat in (0.0, 1.0, 1.0)]
+    records += [(at(), "plain repeat", 1.0, 1.0, speed) for speed in "12"]
+    found = duplicate_conflicts(spark, raw_dataset(spark, tmp_path, records))
+    assert tuples(found.drop("species", "fix_time")) == [("a", 4, 3, 2, 5)]
+
+
+def test_only_a_position_makes_a_change_between_landings(spark, tmp_path):
+    old = [(at(), name, 1.0, 2.0, "1") for name in ("gone", "nudged", "faster", None)]
+    new = [(at(days=7), name, 1.0, 2.0, "9") for name in ("fresh", "faster", None)]
+    others = [(at(days=7), "nudged", 1.000001, 2.0, "1"), (at(days=-7), "ancient", 1.0, 2.0, "1")]
+    changes = landing_changes(spark, raw_dataset(spark, tmp_path, old + new + others))
+    assert sorted(tuples(changes, "individual_id", "change_kind", "old_lat", "new_lat")) == [
+        ("fresh", "added", None, 1),
+        ("gone", "removed", 1, None),
+        ("nudged", "moved", 1, 1.000001),
+    ]
+
+
+def test_exactly_five_percent_ends_a_streak_and_a_failed_run_does_not(spark, tmp_path):
+    rates = [0.1, None, 0.3, 0.05, 0.15, float("nan")]
+    rows = [
+        (str(n), "e", at(days=n), "FINISHED" if rate else "FAILED", *[None] * 5, rate, 20, 1)
+        for n, rate in enumerate(rates)
+    ]
+    trend = run_history_trend(spark, write_dataset(spark, tmp_path, scoring_runs=rows))
+    streaks, levels = zip(*tuples(trend.orderBy("run_no"), "alert_streak", "trailing_rate"))
+    assert streaks == (1, 2, 0, 1, 0)
+    assert levels == pytest.approx((0.1, 0.2, 0.15, 0.15, 0.125))
+
+
+def test_a_crossing_may_span_seven_days_and_end_on_the_midline(run):
+    corridor = {0: 0, 1: 20, 7: 20, 8: 20}
+    rows = [fix(None, at(days=d, hours=h), lat) for d, lat in corridor.items() for h in range(9)]
+    arrivals = {"midline": (1, 10), "short": (1, 9.99), "week": (7, 20), "silent": (8, 20)}
+    for name, (day, lat) in arrivals.items():
+        rows += [fix(name, at(), 0), fix(name, at(days=day), lat)]
+    found = run(migration_timing, rows, "individual_id", "direction", "midline_lat", "days_late")
+    assert found == [("midline", "north", 10, -3), ("week", "north", 10, 3)]
+
+
+def test_a_tag_dominates_a_corridor_day_with_more_than_half_its_fixes(run):
+    counts = {("a", 0): 2, ("b", 0): 2, ("a", 1): 1, ("b", 1): 3}
+    rows = [fix(name, at(days=d, hours=h), 1) for (name, d), n in counts.items() for h in range(n)]
+    found = run(corridor_support, rows, "densest_id", "effective_tracks", "is_dominated")
+    assert found == [("a", 2, False), ("b", pytest.approx(1.6), True)]
+
+
+def test_latency_counts_the_first_delivery_and_a_week_is_not_yet_late(spark):
+    deliveries = [("a", 2, 1), ("a", 500, 2), ("b", 168, 1), ("b", 500, 1), ("c", 169, 1)]
+    rows = [
+        (number, at(hours=hours), *fix(name, at(), lat)[:6])
+        for number, (name, hours, lat) in enumerate(deliveries)
+    ]
+    latency = measure_latency(table(spark, "fix_feed", rows))
+    columns = "fix_count", "hours_p50", "hours_max", "over_a_week_late", "corrected"
+    assert tuples(latency, *columns) == [(3, 168, 169, 1, 1)]

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tests.made_up import raw_record
 from tests.support import tuples, write_files
 from trackflow import cli
+from trackflow.plans.bronze.ingest import Inputs
 from trackflow.plans.runs.storage import Storage
+from trackflow.plans.runs.weekly import WeeklyRun
 from trackflow.plans.silver.refresh import refresh_clean_table
 from trackflow.plans.silver.retry import retry_failed_species
 from trackflow.sources.archive import RawArchive
@@ -82,3 +84,11 @@ def test_the_species_to_retry_can_be_named_on_the_command_line(spark, archive, t
     assert cli.main(command) == 0
     logged = tuples(storage.cleaning_log.read(), "attempt_no", "species", "table_rows")
     assert logged == [(1, "goose", 2)]
+
+
+def test_an_outage_of_all_species_leaves_the_weekly_stage_open(spark, awkward_dir, tmp_path):
+    run = WeeklyRun(Inputs(spark, awkward_dir), Storage(spark, str(tmp_path)), TODAY)
+    (tmp_path / "silver").write_text("a file where the table's folder belongs")
+    with pytest.raises(RuntimeError, match="Every species failed"):
+        run.start("clean", retries=0)
+    assert run.finished_in("ingest") and not run.finished_in("clean")
