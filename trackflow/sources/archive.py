@@ -10,11 +10,10 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyarrow.fs import FileSystem
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +25,7 @@ from trackflow.sources.failures import Failure
 from trackflow.sources.folders import Folder
 from trackflow.sources.json_arrays import JsonArrays, Parse, read_json_arrays
 from trackflow.sources.landing import NewestDays
+from trackflow.sources.task_files import TaskFolder, task_folder
 
 _OBJECT_KEY = r"\A(?!\.\.?/)([^/]+)/(\d{4}/\d\d/\d\d)/raw_(\d{6})(?:_(\d+))?\.json\z"
 # What Spark or Hadoop would hide or misread in a species' folder name is percent-encoded.
@@ -118,18 +118,17 @@ class RawArchive:
         order = [F.desc("object_key"), F.asc("record_no")]
         return NewestDays(reduce(DataFrame.unionByName, parts), order, dates, failures)
 
-    def put(self, objects: DataFrame, store: FileSystem | None = None) -> None:
+    def put(self, objects: DataFrame, access: TaskFolder | None = None) -> None:
         """Write each ``payload`` to the file that its ``object_key`` names.
 
         Spark's writers choose their own file names, so the tasks write these files themselves. A
-        file appears by a rename, which makes a repeated or speculative task harmless. The tasks do
-        not see Spark's Hadoop settings; pass a ``store`` if the root needs credentials.
+        file appears by a rename, which makes a repeated or speculative task harmless. The tasks
+        use the session's storage keys, unless ``access`` gives them another way to the root.
         """
-        root_uri = quote(self._folder.uri.replace("s3a://", "s3://", 1), safe=":/@")
-        root_path = re.sub(r"^\w+:(//)?", "", self._folder.uri)
+        connect, root = access or task_folder(self.spark, self._folder.uri)
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, root = (store, root_path) if store else FileSystem.from_uri(root_uri)
+            files = connect()
             for batch in batches:
                 for key, payload in zip(batch["object_key"].to_pylist(), batch["payload"]):
                     folder = posixpath.dirname(f"{root}/{key}")

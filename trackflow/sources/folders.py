@@ -5,11 +5,18 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# On these a rename is a copy, whereas an upload appears whole and can be made to fail if the
+# object exists. Hadoop's S3 connector needs the option below for that.
+OBJECT_STORES = {"s3", "s3a", "gs"}
+_ONLY_IF_ABSENT = "fs.option.create.conditional.overwrite"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -62,24 +69,32 @@ class Folder:
             raise OSError(f"Cannot rename {name} to {new_name} in {self.path}")
 
     def read_json(self, name: str) -> dict:
-        stream = self._file_system.open(self._hadoop_path((self / name).path))
-        try:
+        with closing(self._file_system.open(self._hadoop_path((self / name).path))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def create_json(self, name: str, content: dict) -> None:
         """Create a file that appears whole or not at all. An existing one is an error."""
-        target = self._hadoop_path((self / name).path)
-        draft = self._hadoop_path((self / f"_draft-{uuid.uuid4().hex}").path)
-        stream = self._file_system.create(draft, False)
+        is_object_store = self._file_system.getUri().getScheme() in OBJECT_STORES
+        create = self._create_by_upload if is_object_store else self._create_by_rename
+        create(self._hadoop_path((self / name).path), json.dumps(content).encode())
+
+    def _create_by_upload(self, target, content: bytes) -> None:
+        upload = self._file_system.createFile(target).recursive().overwrite(False)
         try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
+            with closing(upload.opt(_ONLY_IF_ABSENT, "true").build()) as stream:
+                stream.write(content)
+        except Py4JJavaError as error:
+            if self._file_system.exists(target):
+                raise FileExistsError(target.toString()) from error
+            raise
+
+    def _create_by_rename(self, target, content: bytes) -> None:
+        draft = self._hadoop_path((self / f"_draft-{uuid.uuid4().hex}").path)
+        with closing(self._file_system.create(draft, False)) as stream:
+            stream.write(content)
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):
             self._file_system.delete(draft, False)
-            raise FileExistsError((self / name).path)
+            raise FileExistsError(target.toString())
 
     def _matches(self, pattern: str):
         return self._file_system.globStatus(self._hadoop_path(f"{self.pattern}/{pattern}")) or []
