@@ -21,6 +21,9 @@ DISGUISES = {
     "idiiot": "idiot",
     "5-t-u-p-1-d": "stupid",
     "m*ron": "moron",
+    "stu pid": "stupid",
+    "1di ot": "idiot",
+    "lo\u200bs\u00ader": "loser",
 }
 
 
@@ -38,13 +41,13 @@ def model(spark):
 
 
 def test_disguises_are_undone_and_plain_text_stays(spark, model):
-    plain = ["ba 2024 den, fo.", "nor$$$ lemmi 3.14", "ünï 中文"]
+    plain = ["ba 2024 den, fo.", "nor$$$ lemmi 3.14", "ünï 中文", "idiot loser", prose(3, 500)]
     docs = documents(spark, enumerate(f"ka {text} pa" for text in [*DISGUISES, *plain]))
     restored = [text for _, text in sorted(tuples(restore_texts(docs, model)))]
     assert restored == [f"ka {text} pa" for text in [*DISGUISES.values(), *plain]]
 
 
-@pytest.mark.parametrize("word", ["1d10t", "l0$$3r!", "m_o_r", "b44d.en", "5tuup*d"])
+@pytest.mark.parametrize("word", ["1d10t", "l0$$3r!", "m_o_r", "b44d.en", "5tuup*d", "5tu pid"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, word):
     restorer, runs = Restorer(model.gram_costs), [(c, len(list(run))) for c, run in groupby(word)]
     columns = [restorer.readings(*run, 0 < n < len(runs) - 1) for n, run in enumerate(runs)]

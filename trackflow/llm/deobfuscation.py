@@ -1,4 +1,4 @@
-"""Noisy-channel decoding of leetspeak, spaced-out letters and stretched letters.
+"""Noisy-channel decoding of leetspeak, spaced-out or broken words and stretched letters.
 
 Each run of one character in a disguised word is a column of a lattice, whose entries are the
 readings that the channel allows, each at a cost. Viterbi's algorithm finds the path that is
@@ -40,7 +40,8 @@ LEETSPEAK = {
     "€": "e",
     "*": "aeiou",
 }
-SPACERS = "._-*~"
+# Signs that are put between letters, and the soft hyphen and the zero-width characters.
+SPACERS = "._-*~\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
 # Channel costs, as negative log probabilities.
 _SUBSTITUTED = 2.0
@@ -48,6 +49,7 @@ _REPEATED = 6.0
 _STRETCHED = 1.0
 _SPACER_ADDED = 1.0
 _SPACER_MEANT = 3.0
+_BLANK_ADDED = 8.0
 _SIGN_INSIDE_WORD = 7.0
 _DIGIT_AT_EDGE = 4.0
 # A double letter that costs the language model less than this is taken as spelled.
@@ -96,6 +98,9 @@ class Restorer:
     def __init__(self, costs: np.ndarray):
         self.symbols = symbol_table()
         self._costs = costs
+        self._guesses = self.symbols.copy()
+        for sign, letters in LEETSPEAK.items():
+            self._guesses[ord(sign)] = self.symbols[ord(letters[0])]
         self._is_leet, self._is_spacer, self._is_blank = (
             np.isin(np.arange(0x10000), code_points(chars))
             for chars in ("".join(LEETSPEAK), SPACERS, "\0\t\n\v\f\r ")
@@ -116,7 +121,7 @@ class Restorer:
         return "".join([*pieces, text[done:-1]]).split("\n\0\n")
 
     def _suspect_words(self, codes: np.ndarray) -> Iterable[tuple[int, int]]:
-        """Words with a stand-in beside a letter, a spacer inside, or an implausible repetition."""
+        """Words with a stand-in by a letter, a spacer inside, or an implausible repeat or blank."""
         stream = self.symbols.take(codes, mode="clip")
         letter, leet = stream > 0, self._is_leet.take(codes, mode="clip")
         readable = letter | leet
@@ -127,11 +132,36 @@ class Restorer:
         surprise = np.maximum(self._cost_at(stream, doubles), self._cost_at(stream, doubles + 1))
         odd = (surprise > _PLAUSIBLE_DOUBLE) | (codes[doubles + 1] == codes[doubles])
 
-        blanks = np.flatnonzero(self._is_blank.take(codes, mode="clip"))
-        places = np.append(np.flatnonzero(suspect) + 1, doubles[odd])
+        # The model cannot tell the letters of other scripts apart, so their words stay separate.
+        breaks = self._breaks(codes, letter & (stream < SYMBOLS - 1))
+        is_blank = self._is_blank.take(codes, mode="clip")
+        is_blank[breaks] = False
+        blanks = np.flatnonzero(is_blank)
+        places = np.concatenate([np.flatnonzero(suspect) + 1, doubles[odd], breaks])
         words = np.unique(np.searchsorted(blanks, places))
         return zip((blanks[words - 1] + 1).tolist(), blanks[words].tolist())
 
+    def _breaks(self, codes: np.ndarray, letter: np.ndarray) -> np.ndarray:
+        """The blanks between letters without which the text is likelier by more than their cost.
+
+        They become columns of a lattice. For this estimate a stand-in has its first reading.
+        """
+        at = np.flatnonzero((codes[1:-1] == ord(" ")) & letter[:-2] & letter[2:]) + 1
+        stream = self._guesses.take(codes, mode="clip")
+        around = [stream.take(at + step, mode="clip") for step in range(1 - ORDER, ORDER)]
+        _, context = self._read_on(np.zeros(len(at), np.int32), around[: ORDER - 1])
+        apart, joined = (self._read_on(context, around[first:])[0] for first in (ORDER - 1, ORDER))
+        return at[apart > joined + _BLANK_ADDED]
+
+    def _read_on(self, states: np.ndarray, steps: list[np.ndarray]) -> tuple:
+        """What it costs to follow each context with a symbol per step, and where that leads."""
+        total = np.zeros(len(states), np.float32)
+        for symbols in steps:
+            grams = states * SYMBOLS + symbols
+            total += self._costs.take(grams) * (grams > 0)
+            states = grams % _CONTEXTS * (symbols > 0)
+        return total, states
+
     def _cost_at(self, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
         gram, inside = stream[places].astype(np.int64), True
         for back in range(1, ORDER):
@@ -169,6 +199,8 @@ class Restorer:
         if char.isalpha():
             shortened = _REPEATED if times == 2 else _STRETCHED
             options = {char * n: shortened for n in (1, 2) if n < times} | {char * times: 0.0}
+        elif char == " ":
+            options = {char * times: 0.0, "": _BLANK_ADDED}
         elif inside and char in SPACERS:
             options = {char * times: _SPACER_MEANT, "": _SPACER_ADDED}
         elif char in LEETSPEAK:
