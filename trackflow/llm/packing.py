@@ -31,8 +31,8 @@ _PIECE = pa.schema(
         "ids": pa.binary(),
     }
 )
-# The pieces of one length are ranked in this many parts.
-_RANK_BUCKETS = 256
+# The pieces of one length are ranked in at least so many parts, of at most about so many rows.
+_RANK_BUCKETS, _BUCKET_ROWS = 256, 1_000_000
 
 
 class Layout(NamedTuple):
@@ -107,9 +107,10 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     columns = "length first_rank ranks per_bin first_sequence first_offset".split()
     slot_table = local_frame(pieces.sparkSession, slots, ", ".join(f"{c} long" for c in columns))
 
+    buckets = _RANK_BUCKETS + max(histogram.values(), default=0) // _BUCKET_ROWS
     place = F.col("rank") - F.col("first_rank")
     return (
-        _ranked_within_length(pieces)
+        _ranked_within_length(pieces, buckets)
         .join(broadcast_if_small(slot_table, len(slots)), "length")
         .where((place >= 0) & (place < F.col("ranks")))
         .select(
@@ -179,10 +180,10 @@ def _slots(layouts: list[Layout]) -> Iterator[tuple]:
         sequence += repeats
 
 
-def _ranked_within_length(pieces: DataFrame) -> DataFrame:
+def _ranked_within_length(pieces: DataFrame, buckets: int) -> DataFrame:
     """Number the pieces of each length from 0, without sending a common length to one task."""
     identity = ["doc_id", "piece", "ids_crc32"]
-    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64(*identity), F.lit(_RANK_BUCKETS)))
+    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64(*identity), F.lit(buckets)))
     up_to = F.sum("count").over(Window.partitionBy("length").orderBy("bucket"))
     earlier = dealt.groupBy("length", "bucket").count().withColumn("before", up_to - F.col("count"))
     number = F.row_number().over(Window.partitionBy("length", "bucket").orderBy(*identity))
