@@ -12,7 +12,7 @@ from trackflow.llm.centroids import (
     squared_distances,
     unit,
 )
-from trackflow.llm.vector_search import nearest_neighbours
+from trackflow.llm.vector_search import build_index, nearest_neighbours
 from trackflow.session import local_frame
 
 
@@ -51,13 +51,26 @@ def test_recall_against_brute_force(spark, shape):
     assert len(hits) / len(truth) >= 0.9
 
 
-def test_copies_of_one_vector_are_spread_and_tie_by_id(spark):
+def test_copies_of_one_vector_tie_by_id(spark):
     vectors = unit(clustered(900)).astype("f4")
     vectors[::3] = vectors[0]
     found = search(spark, vectors, 5, block_rows=100)
     assert [r for r in found if r[0] % 3 == 0] == [r for r in exact(vectors, 5) if r[0] % 3 == 0]
 
 
+def test_all_copies_are_indexed_and_only_those_that_can_rank_are_searched(spark):
+    rows = [(n, [1, 0]) for n in [0, 0, *range(200)]] + [(n, [n, 1]) for n in range(200, 210)]
+    index = build_index(table(spark, rows))
+    assert index.members.count() == len(rows)
+    searched = sorted(tuples(index.for_top(3).members, "vec_id"))
+    assert searched == list(zip([0, 1, 2, 3, *range(200, 210)]))
+
+
+def test_a_list_longer_than_a_block_is_searched_whole(spark):
+    vectors = clustered(600).astype("f4")
+    assert search(spark, vectors, 5, list_rows=300, block_rows=100) == exact(vectors, 5)
+
+
 def test_odd_rows_take_no_part(spark):
     unusable = [None, [], [0, 0], [1, None], [float("nan"), 1], [float("inf"), 1], [1, 1, 1]]
     rows = [(0, [1, 0]), (0, [1, 0]), (1, [2, 1]), (1, [3, 1]), (2, [-1, 5]), (None, [9, 9])]

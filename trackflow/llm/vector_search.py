@@ -7,7 +7,7 @@ are a table, dealt into blocks of bounded size, and a query travels only to the
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -24,7 +24,8 @@ from trackflow.llm.centroids import (
     unit,
 )
 from trackflow.llm.tasks import bounded_sample, per_worker
-from trackflow.operators.joins import lookup
+from trackflow.operators.groups import top_per_key
+from trackflow.operators.joins import broadcast_if_small, lookup
 from trackflow.session import local_frame, materialize_counted, materialize_table, task_count
 
 _HITS = "query_id long, vec_id long, score double"
@@ -33,15 +34,37 @@ _LISTS = pa.list_(pa.int32())
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``members`` has each ``vec_id`` and ``embedding`` with the ``lists`` that hold it.
-
-    List ``i`` lies in the ``block_counts[i]`` blocks from ``first_blocks[i]`` on.
-    """
+    """``members`` has each ``vec_id`` and ``embedding`` with the ``lists`` that hold it."""
 
     members: DataFrame
     graph: CentroidGraph
-    first_blocks: np.ndarray
-    block_counts: np.ndarray
+    block_rows: int
+
+    def for_top(self, k: int) -> "VectorIndex":
+        """The members that a search for ``k`` neighbours has to look at.
+
+        Identical vectors tie for every query, and ties go to the smaller id. So only their first
+        ``k`` ids can be found, or one more if the query is among them. Without this, the queries
+        in a large group of copies would each be compared with the whole group.
+        """
+        hashed = self.members.withColumn("content", F.xxhash64("embedding"))
+        sizes = hashed.groupBy("content").count()
+        crowds, crowd_count = materialize_counted(sizes.where(F.col("count") > k + 1))
+        if not crowd_count:
+            return self
+        crowds, columns = broadcast_if_small(crowds, crowd_count), self.members.columns
+        copies = hashed.join(crowds, "content", "left_semi").dropDuplicates(["vec_id", "embedding"])
+        firsts = materialize_table(top_per_key(copies, ["embedding"], ["vec_id"], k + 1, "place"))
+        others = hashed.join(crowds, "content", "left_anti")
+        return replace(self, members=others.select(columns).union(firsts.select(columns)))
+
+    def blocks(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each list, the first of the consecutive blocks that it lies in, and their number."""
+        sizes = np.zeros(len(self.graph.centres), np.int64)
+        entries = self.members.select(F.explode("lists").alias("list"))
+        for number, size in entries.groupBy("list").count().collect():
+            sizes[number] = size
+        return _deal_lists(sizes, self.block_rows)
 
 
 def nearest_neighbours(
@@ -58,6 +81,7 @@ def nearest_neighbours(
     index = build_index(vectors, **layout)
     if index is None:
         return _top(local_frame(vectors.sparkSession, [], _HITS), k)
+    index = index.for_top(k)
     queries = usable(queries).where(F.size("embedding") == index.graph.centres.shape[1] - 1)
     queries, count = materialize_counted(queries)
     return search(index, queries, count, k, calibrate_ratio(index, queries, k, target_recall))
@@ -81,7 +105,7 @@ def build_index(
 
     There is a list per ``list_rows`` vectors, but at most one per eight sampled rows. A vector near
     a boundary is in up to ``replicas`` lists. Neighbouring lists share a block of ``block_rows``
-    entries, and a longer list, such as one of identical vectors, is dealt over several blocks.
+    entries, and a longer list, such as one of near copies, is dealt over several blocks.
     """
     spark, vectors = vectors.sparkSession, usable(vectors)
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
@@ -105,10 +129,7 @@ def build_index(
 
     schema = vectors.withColumn("lists", F.lit(None).cast("array<int>")).schema
     members = materialize_table(vectors.mapInArrow(assign, schema))
-    sizes = np.zeros(len(centres), np.int64)
-    for number, size in members.select(F.explode("lists")).groupBy("col").count().collect():
-        sizes[number] = size
-    return VectorIndex(members, CentroidGraph.build(centres), *_deal_lists(sizes, block_rows))
+    return VectorIndex(members, CentroidGraph.build(centres), block_rows)
 
 
 def calibrate_ratio(
@@ -147,7 +168,7 @@ def search(
 
     A block that very many queries need is copied, and each copy serves ``turn_rows`` of them.
     """
-    spark, first_blocks, block_counts = queries.sparkSession, index.first_blocks, index.block_counts
+    spark, (first_blocks, block_counts) = queries.sparkSession, index.blocks()
     router = per_worker(spark, partial(_Router, index.graph, first_blocks, block_counts, ratio, k))
     schema = queries.withColumns({"block": F.lit(0), "lists": F.lit([0, None])}).schema
     visits = materialize_table(
