@@ -1,6 +1,7 @@
 """Properties of the NumPy steps that run inside tasks."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -99,3 +100,22 @@ def test_hulls_enclose_the_right_area(point_lists):
     for number, points in enumerate(point_lists):
         x, y = corners[owners == number].T
         assert (x[:-1] @ y[1:] - y[:-1] @ x[1:]) / 2 == slow.hull_area(points)
+
+
+def test_thinning_many_lines_takes_less_memory_than_their_points():
+    random = np.random.default_rng(0)
+    lengths = np.array([1, 40_000, 2, *random.integers(1, 10_000, 300)])
+    points = random.normal(0, 0.002, (lengths.sum(), 2)).cumsum(axis=0)
+    lines = Ragged(points, np.cumsum(lengths) - lengths, lengths)
+    allowance = shapes.FIRST_ALLOWANCE * lengths
+    tracemalloc.start()
+    try:
+        is_kept = shapes.douglas_peucker(lines, allowance, 0.1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < points.nbytes
+
+    for row, together in enumerate(np.split(is_kept, lines.starts[1:])):
+        alone = Ragged(lines.row(row), np.array([0]), lengths[[row]])
+        assert np.array_equal(together, shapes.douglas_peucker(alone, allowance[[row]], 0.1))

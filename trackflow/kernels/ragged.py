@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +33,15 @@ class Ragged(NamedTuple):
     def take(self, rows: np.ndarray) -> Ragged:
         return self._replace(starts=self.starts[rows], lengths=self.lengths[rows])
 
+    def parts(self, size: int) -> Iterator[tuple[slice, Ragged]]:
+        """Runs of whole sequences and their rows. All of a run start within ``size`` values."""
+        edges = np.flatnonzero(np.diff(self.starts // size)) + 1
+        for first, stop in pairwise([0, *edges, len(self.starts)]):
+            starts, lengths = self.starts[first:stop], self.lengths[first:stop]
+            offset = starts[0] if len(starts) else 0
+            values = self.values[offset : offset + lengths.sum()]
+            yield slice(first, stop), Ragged(values, starts - offset, lengths)
+
     def padded(self) -> np.ndarray:
         """One sequence per column, the shorter ones repeating their last value."""
         steps = np.arange(self.lengths.max())[:, None]

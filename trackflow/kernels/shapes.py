@@ -1,4 +1,4 @@
-"""Convex hulls and line simplification, for all the point lists of a batch at once."""
+"""Convex hulls and line simplification, for many point lists at once."""
 
 import numpy as np
 
@@ -7,6 +7,8 @@ from trackflow.kernels.ragged import Ragged
 # A segment's allowance of points starts at this multiple of its line's, and halves in 16 splits.
 FIRST_ALLOWANCE = 8.0
 ALLOWANCE_DECAY = 0.5 ** (1 / 16)
+# Points simplified together. Their working arrays take about ten times as much memory as they do.
+_POINTS_AT_ONCE = 32_768
 
 
 def convex_hulls(shapes: Ragged) -> tuple[np.ndarray, np.ndarray]:
@@ -43,6 +45,11 @@ def douglas_peucker(lines: Ragged, allowance: np.ndarray, tolerance: float) -> n
     lose only one point per step, so a segment that outgrows its ``allowance`` is cut in the middle.
     That takes 16 lopsided splits in a row each time, so it adds at most one point for 16 others.
     """
+    parts = lines.parts(_POINTS_AT_ONCE)
+    return np.concatenate([_simplify(part, allowance[rows], tolerance) for rows, part in parts])
+
+
+def _simplify(lines: Ragged, allowance: np.ndarray, tolerance: float) -> np.ndarray:
     points = lines.values[:, 0] + 1j * lines.values[:, 1]
     is_kept = np.zeros(len(points), dtype=bool)
     first, last = lines.starts, lines.starts + lines.lengths - 1
