@@ -61,6 +61,14 @@ def settings(spark, values: dict):
             spark.conf.unset(key)
 
 
+def stage_sizes(spark, job_group: str) -> list[int]:
+    """The number of tasks in each stage that the group's jobs have run."""
+    tracker = spark.sparkContext.statusTracker()
+    jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group)))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return [it.numTasks for it in stages if it and it.numCompletedTasks + it.numActiveTasks]
+
+
 def records(frame: DataFrame) -> list[dict]:
     """The rows as dictionaries, with timestamps in UTC."""
     return frame.toArrow().to_pylist()

@@ -1,12 +1,13 @@
 """Every streaming job ends with the same result after crashes, restarts and reordering."""
 
+import json
 import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import made_up
-from tests.support import assert_as_stated, at, fix, table, tuples
+from tests.support import assert_as_stated, at, fix, stage_sizes, table, tuples, write_files
 from trackflow.plans.corridor.template import corridor_template
 from trackflow.sources.archive import RawArchive
 from trackflow.sources.folders import Folder
@@ -98,6 +99,21 @@ def test_files_may_land_newest_first(spark, awkward_dir, tmp_path, crash_prone):
     assert job.quarantine.read().count() == 6
 
 
+def test_small_files_share_their_tasks(spark, tmp_path):
+    count = 8 * spark.sparkContext.defaultParallelism + 64
+    records = [made_up.raw_record(f"bird {n}", "2024-05-01 12:00:00") for n in range(count)]
+    files = {f"crane/2025/03/30/raw_010000_{n}.json": [record] for n, record in enumerate(records)}
+    root = write_files(tmp_path / "raw", {key: json.dumps(it) for key, it in files.items()})
+    job = LiveCleanTable(RawArchive(spark, root), str(tmp_path / "job"))
+    open_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    query = job.start(job.archive.stream_files(count))
+    query.awaitTermination()
+
+    assert job.read().count() == count
+    assert max(stage_sizes(spark, str(query.runId))) <= spark.sparkContext.defaultParallelism + 8
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
+
+
 def deliveries(spark, first_id, fixes):
     rows = [(first_id + n, at("2025-01-01"), *row[:6]) for n, row in enumerate(fixes)]
     return table(spark, "fix_feed", rows)

@@ -17,6 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
 
 
 @dataclass(frozen=True)
@@ -75,6 +77,27 @@ def exact_names(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """From now on, let the session list any number of paths in one task per core."""
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """For a while, let the whole session list and read hundreds of files in each task.
+
+    By default Spark lists each given path in a task of its own, and reads 32 files in one at most.
+    """
+    before = {setting: spark.conf.get(setting) for setting in (_LISTING_TASKS, _OPEN_COST)}
+    try:
+        limit_listing_tasks(spark)
+        spark.conf.set(_OPEN_COST, 128 * 1024)
+        yield
+    finally:
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data, which every executor must be able to reach."""
     context = spark.sparkContext

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
 import re
 import uuid
@@ -73,9 +74,10 @@ class RawArchive:
         """Every file and every record, each with its ``object_key`` and the parts of that key."""
         return self.read(self._year_folders())
 
-    def read(self, paths: Sequence[str]) -> JsonArrays:
-        """The same for some of the archive's files or folders."""
-        return read_json_arrays(partial(self._load, paths, "text"), _with_key, self.parse)
+    def read(self, paths: Sequence[str], most_bytes: float = math.inf) -> JsonArrays:
+        """The same for some files or folders, in which no file has over ``most_bytes``."""
+        read_text = partial(self._load, paths, "text")
+        return read_json_arrays(read_text, _with_key, self.parse, most_bytes)
 
     def unreadable(self, contents: JsonArrays, paths: Sequence[str] | None = None) -> DataFrame:
         """The unreadable files among ``contents``, and all empty ones, which Spark never opens."""
@@ -86,7 +88,7 @@ class RawArchive:
         return contents.files.where("NOT is_readable").select(empty.columns).union(empty)
 
     def stream_files(self, files_per_batch: int) -> DataFrame:
-        """The ``path`` of each file as it lands. The stream itself opens none of them."""
+        """The ``path`` and ``length`` of each file as it lands. The stream opens none of them."""
         names = self._folder.children()
         # Only a pattern reaches into hidden folders, and no pattern gets past a colon.
         has_colon = any(":" in name for name in names)
@@ -94,7 +96,8 @@ class RawArchive:
             raise ValueError(f"Spell the colons in the folder names of {self.root} as %3A")
         pattern = self._folder.pattern + ("" if has_colon else "/*/[0-9][0-9][0-9][0-9]")
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return reader.load(pattern, "binaryFile", _BINARY_FILE, **_READ_OPTIONS).select("path")
+        files = reader.load(pattern, "binaryFile", _BINARY_FILE, **_READ_OPTIONS)
+        return files.select("path", "length")
 
     def newest_days(self, species: Sequence[str], fall_back: bool = False) -> NewestDays:
         """Each species' newest day. Folder listings find it, so older files are never opened.

@@ -7,6 +7,7 @@ cuts fell inside a text or a nested object. Running counts of quotes and bracket
 and the lines on either side of those are joined again.
 """
 
+import math
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -51,15 +52,24 @@ class JsonArrays:
 
 
 def read_json_arrays(
-    read_text: Callable[..., DataFrame], describe: Describe, parse: Parse = json_records
+    read_text: Callable[..., DataFrame],
+    describe: Describe,
+    parse: Parse = json_records,
+    most_bytes: float = math.inf,
 ) -> JsonArrays:
-    """Read the non-empty files that ``read_text`` loads, given options of Spark's text source."""
+    """Read the non-empty files that ``read_text`` loads, given options of Spark's text source.
+
+    Knowing that no file has over ``most_bytes`` can spare a second listing for the large ones.
+    """
     whole_files = read_text(wholetext=True)
     path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    limit = FILE_BYTES.get(whole_files.sparkSession)
     # Filters on a file's metadata are applied to the listing, before any file is opened.
-    is_large = size > FILE_BYTES.get(whole_files.sparkSession)
+    is_large = size > limit
     small = whole_files.where(~is_large).select(path, F.col("value").alias("payload"))
     rows = _parse_whole(describe(small), parse)
+    if most_bytes <= limit:
+        return JsonArrays(rows)
     lines = read_text(lineSep=_SEPARATOR).where(is_large)
     if lines.isEmpty():
         return JsonArrays(rows)

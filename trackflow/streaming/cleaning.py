@@ -2,15 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from trackflow.keys import FIX
 from trackflow.operators.groups import first_per_key
 from trackflow.plans.bronze.source import core_columns, extra_fields
 from trackflow.plans.silver.cleaning import CLEAN_COLUMNS, complete_records
 from trackflow.plans.silver.table import EXTRAS, adopt_tables
-from trackflow.session import concurrently, local_frame, scratch_folder
+from trackflow.session import (
+    concurrently,
+    limit_listing_tasks,
+    local_frame,
+    many_small_files,
+    scratch_folder,
+)
 from trackflow.sources.archive import RawArchive, restore_archive
 from trackflow.sources.dataset import SCHEMAS, load
+from trackflow.sources.json_arrays import JsonArrays
 from trackflow.sources.tables import VersionedTable
 from trackflow.streaming.job import StreamingJob
 
@@ -29,18 +37,37 @@ class LiveCleanTable(StreamingJob):
         self.fixes = VersionedTable(self.spark, f"{root}/fixes", order_by=FIX, month_of="fix_time")
         self.quarantine = VersionedTable(self.spark, f"{root}/quarantine")
 
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        """Also limit the session's listing tasks, because the stream lists every batch's files."""
+        limit_listing_tasks(stream.sparkSession)
+        return super().start(stream, **trigger)
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """The stream ends here, so the session gets its own settings back."""
+        with many_small_files(stream.sparkSession):
+            return super().catch_up(stream)
+
     def store(self, batch: DataFrame, token: str) -> None:
         # A batch is a bounded number of file names.
-        landed = self.archive.read([row.path for row in batch.collect()]).staged()
+        sizes = dict(batch.select("path", "length").collect())
+        with many_small_files(self.spark):
+            landed = self.archive.read(list(sizes), max(sizes.values(), default=0))
+            self._merge(landed.staged(), token)
+
+    def _merge(self, landed: JsonArrays, token: str) -> None:
         records = landed.records.withColumns({**core_columns(), EXTRAS: extra_fields()})
         winners = first_per_key(complete_records(records), FIX, [F.desc("object_key"), "record_no"])
         stamped = winners.withColumn("ingest_date", F.col("landing_date").cast("string"))
         cleaned = stamped.select(*CLEAN_COLUMNS, EXTRAS, "object_key")
-        rejected = self.archive.unreadable(landed).select("object_key")
+
+        def reject() -> None:
+            rejected = self.archive.unreadable(landed).select("object_key")
+            self.quarantine.merge(rejected, ["object_key"], token=token)
+
         concurrently(
             self.spark,
             lambda: self.fixes.merge(cleaned, FIX, precedence=["object_key"], token=token),
-            lambda: self.quarantine.merge(rejected, ["object_key"], token=token),
+            reject,
         )
 
     def read(self) -> DataFrame:
