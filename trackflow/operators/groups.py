@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trackflow.functions import ColumnOrName, as_column
 from trackflow.operators.joins import broadcast_if_small, join_null_safe
-from trackflow.session import GROUP_ROWS, materialize
+from trackflow.session import GROUP_ROWS, materialize, sort_tasks
 
 # Rows that a size profile expects to see of a group that is just at the limit.
 PROBES_AT_LIMIT = 16
@@ -38,6 +38,11 @@ class SizeProfile:
     def is_small(self) -> bool:
         return self.count <= PROBES_AT_LIMIT
 
+    @property
+    def tasks(self) -> int | None:
+        """The ``sort_tasks`` for all the rows that were sampled."""
+        return sort_tasks(self.probes.sparkSession, self.count / self.rate)
+
 
 @dataclass(frozen=True)
 class LargeGroups:
@@ -75,6 +80,11 @@ def window_by(*keys: str) -> WindowSpec:
     return Window.partitionBy(F.xxhash64(*keys), *keys)
 
 
+def spread(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """Move each key's rows into one of ``tasks`` tasks, or of as many as Spark chooses."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def collect_by(
     rows: DataFrame, keys: Sequence[str], *aggregates: Column, tasks: int | None = None
 ) -> DataFrame:
@@ -83,7 +93,7 @@ def collect_by(
     Partial arrays would not shrink the shuffle, so the rows are moved first. The leading hash
     speeds up the sort behind array aggregates, as in ``window_by``.
     """
-    moved = rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+    moved = spread(rows, keys, tasks)
     return moved.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
 
 

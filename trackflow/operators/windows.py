@@ -4,6 +4,7 @@ A plain window sends each group to one task, and one solar-powered tag can own a
 ``SlicedWindow`` cuts large groups into consecutive slices, as a sample sort does, evaluates the
 window within each slice, and mends the seams from one summary row per slice. Where the cuts fall
 affects only the balance of the tasks, never the result. Without large groups it is a plain window.
+The number of tasks grows with the rows, so that the memory of each one does not.
 """
 
 from __future__ import annotations
@@ -17,7 +18,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trackflow.functions import ColumnOrName, as_column
-from trackflow.operators.groups import PROBES_AT_LIMIT, SizeProfile, collect_by, ordered_list
+from trackflow.operators.groups import (
+    PROBES_AT_LIMIT,
+    SizeProfile,
+    collect_by,
+    ordered_list,
+    spread,
+)
 from trackflow.operators.joins import join_null_safe
 from trackflow.session import GROUP_ROWS, materialize
 
@@ -45,6 +52,8 @@ class SlicedWindow:
     rough_order: Column | None = None
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    # How many tasks share the rows; None leaves that to Spark.
+    tasks: int | None = None
 
     @classmethod
     def fit(
@@ -62,6 +71,7 @@ class SlicedWindow:
             return some.select(*keys, uncut.order.alias("_order"))
 
         profile = profile.transform(narrow) if profile else SizeProfile.of(narrow(rows))
+        uncut = replace(uncut, tasks=profile.tasks)
         if profile.is_small:
             return uncut
 
@@ -112,6 +122,13 @@ class SlicedWindow:
         """Number each group's rows from 1, as a bigint, and optionally add the group's size."""
         return self._number(rows, name, size_as).drop(_SLICE, _HASH)
 
+    def regroup(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Prepare this window's result for an aggregate with nearly as many groups as rows.
+
+        ``keys`` include the window's own, so only cuts make it necessary to move the rows again.
+        """
+        return spread(rows, keys, self.tasks) if self.has_large_groups and self.tasks else rows
+
     def pack(self, rows: DataFrame, value: ColumnOrName, piece_size: int) -> DataFrame:
         """Each group's values in order, as consecutive arrays of ``piece_size``.
 
@@ -127,7 +144,8 @@ class SlicedWindow:
         )
         if not self.has_large_groups:
             return parts.drop(_HASH)
-        return collect_by(parts, piece, F.flatten(ordered_list("piece", _SLICE)).alias("piece"))
+        joined = F.flatten(ordered_list("piece", _SLICE)).alias("piece")
+        return collect_by(parts, piece, joined, tasks=self.tasks)
 
     def blocks(self, rows: DataFrame, value: ColumnOrName) -> DataFrame:
         """Each group's values in order, as stored arrays of bounded length, from a single scan.
@@ -221,7 +239,8 @@ class SlicedWindow:
         """
         if not self._slice_keys:
             return rows.withColumn(_HASH, F.lit(0))
-        moved = rows.repartition(*self._slice_keys).withColumn(_HASH, F.xxhash64(*self._slice_keys))
+        moved = spread(rows, self._slice_keys, self.tasks)
+        moved = moved.withColumn(_HASH, F.xxhash64(*self._slice_keys))
         if self.rough_order is None:
             return moved
         low_bits = (1 << _ORDER_BITS) - 1

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from trackflow.functions import geo, utc
 from trackflow.keys import ANIMAL
-from trackflow.plans.fixes import POSITION, PREVIOUS_POSITION, named, plausible, with_previous_fix
+from trackflow.plans.fixes import (
+    POSITION,
+    PREVIOUS_POSITION,
+    named,
+    plausible,
+    track_window,
+    with_previous_fix,
+)
 from trackflow.sources.dataset import load
 
 
@@ -15,16 +22,22 @@ def daily_distances(fixes: DataFrame) -> DataFrame:
     A step belongs to the date of its later fix. The running total is taken over days and not over
     fixes, so its window is bounded by the calendar.
     """
-    steps = with_previous_fix(plausible(fixes))
-    days = steps.groupBy(*ANIMAL, utc.date("fix_time").alias("travel_date")).agg(
+    sound, day = plausible(fixes), [*ANIMAL, "travel_date"]
+    window = track_window(sound)
+    step_km = geo.great_circle_km(PREVIOUS_POSITION, POSITION)
+    steps = window.with_neighbours(sound, POSITION).withColumns(
+        {"travel_date": utc.date("fix_time"), "step_km": step_km}
+    )
+    by_day = window.regroup(steps, day).groupBy(*day)
+    days = by_day.agg(
         F.count("*").alias("fix_count"),
-        F.zeroifnull(F.sum(geo.great_circle_km(PREVIOUS_POSITION, POSITION))).alias("distance_km"),
+        F.zeroifnull(F.sum("step_km")).alias("distance_km"),
         *[F.min_by(axis, "fix_time").alias(f"first_{axis}") for axis in POSITION],
         *[F.max_by(axis, "fix_time").alias(axis) for axis in POSITION],
     )
     so_far = Window.partitionBy(*ANIMAL).orderBy("travel_date")
     start = tuple(F.first(f"first_{axis}").over(so_far) for axis in POSITION)
-    return days.select(
+    return window.regroup(days, ANIMAL).select(
         *ANIMAL,
         "travel_date",
         "fix_count",

@@ -34,6 +34,8 @@ class Limit:
 
 # Rows of one group that a window or an aggregation buffer takes before the group is split.
 GROUP_ROWS = Limit("spark.trackflow.groupRows", 50_000)
+# Rows that one task sorts, for a window or for gathering groups into arrays.
+SORT_ROWS = Limit("spark.trackflow.sortRows", 500_000)
 # Rows handed to one NumPy task.
 TASK_ROWS = Limit("spark.trackflow.taskRows", 2_000_000)
 # Size up to which a JSON array file is read by one task.
@@ -161,6 +163,16 @@ def task_count(spark: SparkSession, rows: int, min_rows: int = 2_000) -> int:
     return max(1, busy_cores, math.ceil(rows / TASK_ROWS.get(spark)))
 
 
+def sort_tasks(spark: SparkSession, rows: float) -> int | None:
+    """Tasks that each sort a bounded share of ``rows``, in full waves; None if one is enough.
+
+    Adaptive execution never exceeds the session's shuffle partitions, and it judges them by their
+    compressed size, which is a small fraction of what a sort holds in memory.
+    """
+    needed, cores = math.ceil(rows / SORT_ROWS.get(spark)), spark.sparkContext.defaultParallelism
+    return cores * math.ceil(needed / cores) if needed > 1 else None
+
+
 def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows, such as a stage's outcomes. Arrow spares them a trip through Python workers."""
     columns = StructType.fromDDL(schema)
