@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, fix, settings, stage_sizes, tuples, write_dataset
+from trackflow.plans.gold import build
 from trackflow.plans.movement import travel
 from trackflow.session import GROUP_ROWS, SORT_ROWS
 
@@ -43,6 +44,7 @@ def largest_task(rows) -> int:
     ("query", "sorts"),
     [
         (travel.daily_travel, 3),
+        (build.gold_build, 1),
     ],
 )
 def test_sorting_is_shared_by_enough_tasks(spark, flock_dir, one_partition, query, sorts):
