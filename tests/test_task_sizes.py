@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, fix, settings, stage_sizes, tuples, write_dataset
-from trackflow.plans.gold import build
+from trackflow.plans.gold import build, models
 from trackflow.plans.movement import travel
 from trackflow.session import GROUP_ROWS, SORT_ROWS
 
@@ -45,6 +45,7 @@ def largest_task(rows) -> int:
     [
         (travel.daily_travel, 3),
         (build.gold_build, 1),
+        (models.movements, 1),
     ],
 )
 def test_sorting_is_shared_by_enough_tasks(spark, flock_dir, one_partition, query, sorts):
@@ -63,3 +64,8 @@ def test_sorting_is_shared_by_enough_tasks(spark, flock_dir, one_partition, quer
 def test_no_task_totals_the_days_of_many_animals(spark, flock_dir, one_partition):
     with low_limits(spark):
         assert largest_task(travel.daily_travel(spark, flock_dir)) <= 3 * LIMIT
+
+
+def test_no_task_windows_a_large_share_of_the_fixes(spark, flock_dir, one_partition):
+    with low_limits(spark):
+        assert largest_task(models.movements(spark, flock_dir)) <= 4 * LIMIT
