@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, fix, settings, stage_sizes, tuples, write_dataset
 from trackflow.plans.gold import build, models
-from trackflow.plans.movement import travel
+from trackflow.plans.movement import health, seasons, travel
 from trackflow.session import GROUP_ROWS, SORT_ROWS
 
 FIXES, LIMIT = 1_500, 100
@@ -46,6 +46,8 @@ def largest_task(rows) -> int:
         (travel.daily_travel, 3),
         (build.gold_build, 1),
         (models.movements, 1),
+        (health.dropped_tags, 2),
+        (seasons.stopovers, 2),
     ],
 )
 def test_sorting_is_shared_by_enough_tasks(spark, flock_dir, one_partition, query, sorts):

@@ -51,9 +51,10 @@ def exact_quantiles(
     ``rows`` is read more than once, so materialize it first if it is costly.
     """
     rows = rows.select(*keys, *sorted({quantile.column for quantile in quantiles.values()}))
-    large = LargeGroups.find(profile or SizeProfile.of(rows.select(*keys)), keys)
+    profile = profile or SizeProfile.of(rows.select(*keys))
+    large = LargeGroups.find(profile, keys)
     if large.count == 0:
-        return _by_sorting(rows, keys, quantiles, count_as)
+        return _by_sorting(rows, keys, quantiles, count_as, profile.tasks)
 
     # A small group has no bracket, which leaves its values as they are.
     brackets = _brackets(large.rows_in(rows), keys, quantiles, large.largest_size)
@@ -62,12 +63,16 @@ def exact_quantiles(
 
 
 def _by_sorting(
-    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], count_as: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    quantiles: Mapping[str, Quantile],
+    count_as: str,
+    tasks: int | None,
 ) -> DataFrame:
     columns = sorted({quantile.column for quantile in quantiles.values()})
     lists = [F.sort_array(F.collect_list(column)).alias(column) for column in columns]
     picks = [quantile_of_sorted(*quantile).alias(name) for name, quantile in quantiles.items()]
-    groups = collect_by(rows, keys, F.count("*").alias(count_as), *lists)
+    groups = collect_by(rows, keys, F.count("*").alias(count_as), *lists, tasks=tasks)
     return groups.select(*keys, *picks, count_as)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trackflow.functions import geo, utc
 from trackflow.keys import ANIMAL
+from trackflow.operators.groups import SizeProfile, spread
 from trackflow.operators.quantiles import exact_medians
 from trackflow.operators.windows import SlicedWindow
 
@@ -39,10 +40,15 @@ def with_previous_fix(fixes: DataFrame) -> DataFrame:
     return track_window(fixes).with_neighbours(fixes, ["fix_time", *POSITION])
 
 
-def daily_positions(fixes: DataFrame, medians: Mapping[str, str]) -> DataFrame:
+def daily_positions(
+    fixes: DataFrame, medians: Mapping[str, str], by_animal: bool = False
+) -> DataFrame:
     """Each animal's median position on every UTC ``date`` that it was seen.
 
     However dense its tag, an animal has one row a day here, so plain windows over it are safe.
+    ``by_animal`` prepares for them: it brings each animal's days together, in bounded tasks.
     """
     dated = named(fixes).withColumn("date", utc.date("fix_time"))
-    return exact_medians(dated, [*ANIMAL, "date"], medians)
+    profile = SizeProfile.of(dated.select(*ANIMAL, "date"))
+    days = exact_medians(dated, [*ANIMAL, "date"], medians, profile=profile)
+    return spread(days, ANIMAL, profile.tasks) if by_animal else days

@@ -117,8 +117,7 @@ def find_dropped_tags(fixes: DataFrame, radius_km: float = 0.25, min_days: int =
     is_away = geo.great_circle_km(("lat", "lon"), tuple(resting_place)) > radius_km
     moves = F.col("is_away") & F.lag("is_away", 1, False).over(newest_first)
     return (
-        daily_positions(plausible(fixes), LATITUDE_AND_LONGITUDE)
-        .repartition(*ANIMAL)
+        daily_positions(plausible(fixes), LATITUDE_AND_LONGITUDE, by_animal=True)
         .withColumn("age", F.row_number().over(newest_first))
         .withColumns(resting_place)
         .withColumn("is_away", is_away)

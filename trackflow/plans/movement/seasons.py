@@ -36,8 +36,7 @@ def find_stays(fixes: DataFrame) -> DataFrame:
         geo.planar_degrees(before, ("lat", "lon")) < STAY_MAX_STEP_DEG
     )
     stays = (
-        daily_positions(fixes, LATITUDE_AND_LONGITUDE)
-        .repartition(*ANIMAL)
+        daily_positions(fixes, LATITUDE_AND_LONGITUDE, by_animal=True)
         .withColumns(neighbours)
         .withColumn("stay_no", F.sum(F.when(is_linked, 0).otherwise(1)).over(by_date))
         .groupBy(*ANIMAL, "stay_no")
