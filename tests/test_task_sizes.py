@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, fix, settings, stage_sizes, tuples, write_dataset
+from trackflow.plans.corridor import periods
 from trackflow.plans.gold import build, models
 from trackflow.plans.movement import health, seasons, travel
 from trackflow.session import GROUP_ROWS, SORT_ROWS
@@ -48,6 +49,7 @@ def largest_task(rows) -> int:
         (models.movements, 1),
         (health.dropped_tags, 2),
         (seasons.stopovers, 2),
+        (periods.yearly_dtw_anomalies, 2),
     ],
 )
 def test_sorting_is_shared_by_enough_tasks(spark, flock_dir, one_partition, query, sorts):
