@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, fix, settings, stage_sizes, tuples, write_dataset
-from trackflow.plans.corridor import periods, scores
+from trackflow.plans.corridor import periods, scores, unbiased
 from trackflow.plans.gold import build, models
 from trackflow.plans.movement import health, seasons, travel
 from trackflow.session import GROUP_ROWS, SORT_ROWS
@@ -51,6 +51,7 @@ def largest_task(rows) -> int:
         (seasons.stopovers, 2),
         (periods.yearly_dtw_anomalies, 2),
         (scores.score_histogram, 2),
+        (unbiased.leave_one_out_scores, 4),
     ],
 )
 def test_sorting_is_shared_by_enough_tasks(spark, flock_dir, one_partition, query, sorts):

@@ -47,7 +47,8 @@ def corridors_without_self(fixes: DataFrame, scoring: Scoring) -> DataFrame:
         .groupBy("species")
         .agg(as_map.alias("shared"))
     )
-    own_days = collect_by(_medians_of_others(ranked), ANIMAL, as_map.alias("own"))
+    of_others = _medians_of_others(ranked)
+    own_days = collect_by(of_others, ANIMAL, as_map.alias("own"), tasks=by_value.tasks)
     patched = F.map_zip_with("shared", "own", lambda _, shared, own: F.coalesce(own, shared))
     template = F.filter(F.map_values(patched), lambda median: ~F.isnan(median))
     templates = (
@@ -61,7 +62,8 @@ def corridors_without_self(fixes: DataFrame, scoring: Scoring) -> DataFrame:
 def _medians_of_others(ranked: DataFrame) -> DataFrame:
     """Per animal and day that it was seen, the median of the other fixes; NaN if there are none."""
     own = named(ranked)
-    own = SlicedWindow.fit(own, _ANIMAL_DAY, "rank").with_row_number(own, "own_rank", "own_size")
+    by_rank = SlicedWindow.fit(own, _ANIMAL_DAY, "rank")
+    own = by_rank.regroup(by_rank.with_row_number(own, "own_rank", "own_size"), _ANIMAL_DAY)
     others, others_below = F.col("others"), F.col("rank") - F.col("own_rank")
     middles = {"low": F.floor((others + 1) / 2), "high": F.floor(others / 2) + 1}
     wanted = materialize_table(
