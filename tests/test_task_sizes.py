@@ -52,6 +52,7 @@ def largest_task(rows) -> int:
         (periods.yearly_dtw_anomalies, 2),
         (scores.score_histogram, 2),
         (unbiased.leave_one_out_scores, 4),
+        (models.weekly_report, 1),
     ],
 )
 def test_sorting_is_shared_by_enough_tasks(spark, flock_dir, one_partition, query, sorts):
