@@ -1,11 +1,21 @@
 """More fixes make more tasks and not larger ones, however few shuffle partitions there are."""
 
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, fix, settings, stage_sizes, tuples, write_dataset
+from tests.support import (
+    assert_as_stated,
+    assert_same_rows,
+    at,
+    fix,
+    settings,
+    stage_sizes,
+    tuples,
+    write_dataset,
+)
 from trackflow.plans.corridor import periods, scores, unbiased
 from trackflow.plans.gold import build, models
 from trackflow.plans.movement import health, seasons, travel
@@ -76,3 +86,12 @@ def test_no_task_totals_the_days_of_many_animals(spark, flock_dir, one_partition
 def test_no_task_windows_a_large_share_of_the_fixes(spark, flock_dir, one_partition):
     with low_limits(spark):
         assert largest_task(models.movements(spark, flock_dir)) <= 4 * LIMIT
+
+
+def test_no_task_stores_a_large_share_of_the_weeks(spark, flock_dir, one_partition):
+    with low_limits(spark):
+        build.gold_build(spark, flock_dir)
+    report = spark.table("weekly_report")
+    assert_as_stated(report, flock_dir, "weekly_report")
+    weeks_per_file = Counter(tuples(report.select(F.input_file_name())))
+    assert max(weeks_per_file.values()) <= LIMIT

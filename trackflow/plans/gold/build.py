@@ -1,6 +1,7 @@
 """The modelling stage: build the models in order, store them and publish them to SQL."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from trackflow.plans.gold.models import (
     stage_sightings,
 )
 from trackflow.plans.gold.quality import run_checks
-from trackflow.session import scratch_folder
+from trackflow.session import scratch_folder, sort_tasks
 from trackflow.sources.dataset import load
 from trackflow.sources.tables import VersionedTable
 
@@ -39,7 +40,7 @@ class GoldModels:
     def build(self, fixes: DataFrame) -> None:
         """Replace the models with ones built from ``fixes``, and publish them."""
         self.movements.overwrite(build_movements(stage_sightings(fixes)))
-        self.weekly_report.overwrite(build_weekly_report(self.movements.read()))
+        self._store_report(self.movements.read())
         self.publish(fixes)
 
     def publish(self, fixes: DataFrame) -> None:
@@ -48,6 +49,15 @@ class GoldModels:
         self.movements.read().createOrReplaceTempView("movements")
         self.weekly_report.read().createOrReplaceTempView("weekly_report")
 
+    def _store_report(self, movements: DataFrame) -> None:
+        """Total, sort and write the weeks in as many tasks as the movements call for."""
+        tasks = sort_tasks(movements.sparkSession, movements.count())
+        table, report = self.weekly_report, build_weekly_report(movements, tasks)
+        if tasks:
+            table = replace(table, is_input_clustered=True)
+            report = report.repartitionByRange(tasks, *REPORT_ORDER)
+        table.overwrite(report)
+
 
 def build_gold(fixes: DataFrame, accepted_species: Sequence[str], root: str) -> DataFrame:
     """Build and publish the models, and return their checks. A failed check undoes nothing."""

@@ -13,7 +13,13 @@ from trackflow.plans.gold.models import (
     with_motion,
 )
 from trackflow.plans.silver.merge import latest_deliveries
-from trackflow.session import concurrently, materialize, materialize_table, scratch_folder
+from trackflow.session import (
+    concurrently,
+    materialize,
+    materialize_counted,
+    scratch_folder,
+    sort_tasks,
+)
 from trackflow.sources.dataset import load
 from trackflow.sources.tables import VersionedTable
 
@@ -35,7 +41,8 @@ class IncrementalReport:
         """Store the report of the fixes alone, unless that has been done."""
         if not self.weeks.exists():
             self.calendar.add(with_week(named(self.fixes)).select(*ANIMAL_WEEK).distinct())
-            report = build_weekly_report(build_movements(stage_sightings(self.fixes)))
+            tasks = sort_tasks(self.spark, self.fixes.count())
+            report = build_weekly_report(build_movements(stage_sightings(self.fixes)), tasks)
             self.weeks.overwrite(report.hint("rebalance", "week_start"))
 
     def apply(self, feed: DataFrame) -> None:
@@ -49,8 +56,9 @@ class IncrementalReport:
         stored = needed.select(with_week(self.fixes.select(*FIX, *POSITION)))
         versions = self.deliveries.during(needed).unionByName(stored, allowMissingColumns=True)
         points = latest_deliveries(versions).withColumnsRenamed(dict(zip(POSITION, COORDINATES)))
-        moves = revised.select(with_motion(materialize_table(points)))
-        self.weeks.merge(build_weekly_report(moves), ANIMAL_WEEK)
+        points, count = materialize_counted(points)
+        moves = revised.select(with_motion(points))
+        self.weeks.merge(build_weekly_report(moves, sort_tasks(self.spark, count)), ANIMAL_WEEK)
 
     def read(self) -> DataFrame:
         return self.weeks.read()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from trackflow.functions import geo, utc
 from trackflow.functions.numeric import mean6, round6
 from trackflow.keys import ANIMAL
+from trackflow.operators.groups import spread
 from trackflow.plans.fixes import track_window
 from trackflow.sources.dataset import load
 
@@ -68,16 +69,22 @@ def build_movements(sightings: DataFrame, track: Sequence[str] = ANIMAL) -> Data
     )
 
 
-def build_weekly_report(movements: DataFrame) -> DataFrame:
-    """Mean position, bounding box and speeds per track and week, over the fixes with a speed."""
+def build_weekly_report(movements: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Mean position, bounding box and speeds per track and week, over the fixes with a speed.
+
+    Sparse tracks have nearly as many weeks as fixes. Pass the ``sort_tasks`` for the movements, so
+    that the weeks that one task holds do not grow with them.
+    """
+    moves = movements.where(F.col("speed_deg_per_hour").isNotNull())
+    moves = moves.withColumn("week_start", utc.week_start("fix_time"))
     bounds = [
         F.round(extreme(axis), 6).alias(f"{name}_{axis}")
         for axis in COORDINATES
         for name, extreme in (("min", F.min), ("max", F.max))
     ]
     return (
-        movements.where(F.col("speed_deg_per_hour").isNotNull())
-        .groupBy("individual_id", "species", utc.week_start("fix_time").alias("week_start"))
+        (spread(moves, REPORT_ORDER, tasks) if tasks else moves)
+        .groupBy("individual_id", "species", "week_start")
         .agg(
             F.count("*").alias("fix_count"),
             *[mean6(axis).alias(f"avg_{axis}") for axis in COORDINATES],
