@@ -10,6 +10,7 @@ from tests.support import (
     assert_as_stated,
     assert_same_rows,
     at,
+    clean,
     fix,
     settings,
     stage_sizes,
@@ -95,3 +96,16 @@ def test_no_task_stores_a_large_share_of_the_weeks(spark, flock_dir, one_partiti
     assert_as_stated(report, flock_dir, "weekly_report")
     weeks_per_file = Counter(tuples(report.select(F.input_file_name())))
     assert max(weeks_per_file.values()) <= LIMIT
+
+
+def test_no_task_counts_the_flagged_years_of_all_animals(spark, one_partition):
+    rows = [
+        fix(f"bird {n}", at(f"{year}-05-01"), 80 if n == 0 else 30 + n / 100)
+        for n in range(200)
+        for year in (2023, 2024)
+    ]
+    with low_limits(spark):
+        years = periods.score_years(clean(spark, rows), scores.Scoring(min_fixes=1))
+        placed = tuples(years.select("years_flagged", F.spark_partition_id()))
+    assert Counter(flagged for flagged, _ in placed) == {0: 398, 1: 1, 2: 1}
+    assert max(Counter(task for _, task in placed).values()) <= 2 * LIMIT
