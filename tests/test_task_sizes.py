@@ -17,7 +17,7 @@ from tests.support import (
     tuples,
     write_dataset,
 )
-from trackflow.plans.corridor import periods, scores, unbiased
+from trackflow.plans.corridor import periods, scores, template, unbiased
 from trackflow.plans.gold import build, models
 from trackflow.plans.movement import health, seasons, travel
 from trackflow.session import GROUP_ROWS, SORT_ROWS
@@ -98,6 +98,17 @@ def test_no_task_stores_a_large_share_of_the_weeks(spark, flock_dir, one_partiti
     assert max(weeks_per_file.values()) <= LIMIT
 
 
+def test_a_crowded_day_does_not_bring_all_medians_into_one_task(spark, one_partition):
+    rows = [fix(f"bird {n}", at(days=day), n * day / 50) for n in range(5) for day in range(2, 202)]
+    rows += [fix("flying", at(seconds=n), n * 37 % 1_000 / 20) for n in range(1_000)]
+    rows += [fix("resting", at(days=1, seconds=n), 40) for n in range(1_000)]
+    fixes = clean(spark, rows)
+    with low_limits(spark):
+        corridor = template.build_corridor(fixes)
+        assert largest_task(corridor) <= LIMIT / 2
+    assert_same_rows(tuples(corridor), tuples(template.build_corridor(fixes)), tolerance=0)
+
+
 def test_no_task_counts_the_flagged_years_of_all_animals(spark, one_partition):
     rows = [
         fix(f"bird {n}", at(f"{year}-05-01"), 80 if n == 0 else 30 + n / 100)

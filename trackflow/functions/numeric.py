@@ -1,5 +1,7 @@
 """Lenient number parsing, quantiles of arrays and six-decimal rounding."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,8 +33,12 @@ def parse_number(text: ColumnOrName) -> Column:
 def quantile_of_sorted(values: ColumnOrName, fraction: float) -> Column:
     """The value at position ``fraction * (n - 1)`` of a sorted array, interpolated linearly."""
     position = (F.size(values) - 1) * fraction
-    low = F.get(values, F.floor(position).cast("int"))
-    high = F.get(values, F.ceil(position).cast("int"))
+    return interpolated(lambda rank: F.get(values, rank.cast("int")), position)
+
+
+def interpolated(value_at: Callable[[Column], Column], position: Column) -> Column:
+    """The value at a fractional position, on the line between the two whole ones around it."""
+    low, high = value_at(F.floor(position)), value_at(F.ceil(position))
     weight = position - F.floor(position)
     return F.when(low == high, low).otherwise(low * (1 - weight) + high * weight)
 

@@ -2,8 +2,8 @@
 
 Spark's ``median`` holds all distinct values of a group in one task's memory. Here that is true of
 small groups only. For a large group, a sketch with a guaranteed rank error gives a narrow
-bracket around the quantile. Clamping all values into that bracket cannot move the quantile, and it
-leaves so few distinct values that they can be counted before the shuffle.
+bracket around the quantile. Only the few values inside it are kept; the others are counted. That is
+done piece by piece, in a number of tasks that grows with the rows.
 """
 
 import math
@@ -13,9 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackflow.functions.numeric import quantile_of_sorted
+from trackflow.functions.numeric import interpolated, quantile_of_sorted
 from trackflow.operators.groups import LargeGroups, SizeProfile, collect_by
 from trackflow.operators.joins import broadcast_if_small, join_null_safe
+from trackflow.session import GROUP_ROWS
 
 _MIN_SKETCH_ACCURACY = 200
 
@@ -56,10 +57,10 @@ def exact_quantiles(
     if large.count == 0:
         return _by_sorting(rows, keys, quantiles, count_as, profile.tasks)
 
-    # A small group has no bracket, which leaves its values as they are.
+    # A small group has no bracket, so all its values are kept.
     brackets = _brackets(large.rows_in(rows), keys, quantiles, large.largest_size)
     bracketed = join_null_safe(rows, broadcast_if_small(brackets, large.count), keys, "left")
-    return _by_counting(bracketed, keys, quantiles, count_as)
+    return _by_counting(bracketed, keys, quantiles, count_as, profile.tasks)
 
 
 def _by_sorting(
@@ -79,7 +80,7 @@ def _by_sorting(
 def _brackets(
     rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], largest: float
 ) -> DataFrame:
-    """Per group and quantile, two values that are certain to enclose it."""
+    """Per group, how many pieces to count it in, and two values that enclose each quantile."""
     # Both the sketch and the bracket grow only with the square root of the group.
     accuracy = max(_MIN_SKETCH_ACCURACY, int(math.sqrt(largest) / 8))
     # One part covers the sketch's error, the other the two ranks that are interpolated.
@@ -91,16 +92,67 @@ def _brackets(
         return F.when(margin_is_enough, F.percentile_approx(quantile.column, ends, accuracy))
 
     return rows.groupBy(*keys).agg(
-        *[bracket(quantile).alias(f"_bracket_{name}") for name, quantile in quantiles.items()]
+        F.ceil(F.count("*") / GROUP_ROWS.get(rows.sparkSession)).alias("_pieces"),
+        *[bracket(quantile).alias(f"_bracket_{name}") for name, quantile in quantiles.items()],
     )
 
 
 def _by_counting(
-    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], count_as: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    quantiles: Mapping[str, Quantile],
+    count_as: str,
+    tasks: int | None,
 ) -> DataFrame:
-    def clamped(name: str) -> Column:
-        bracket = F.col(f"_bracket_{name}")
-        return F.least(F.greatest(quantiles[name].column, bracket[0]), bracket[1])
+    columns = sorted({quantile.column for quantile in quantiles.values()})
+    # The partition number also divides a group whose values are all equal.
+    piece = F.pmod(F.xxhash64(*columns, F.spark_partition_id()), "_pieces")
+    sides, tallies, picks = {}, [], []
+    for name, (column, fraction) in quantiles.items():
+        side = f"_side_{name}"
+        sides[side] = _side(F.col(column), F.col(f"_bracket_{name}"))
+        tallies.append(_tally(F.col(column), F.col(side)).alias(name))
+        picks.append(_quantile_of_tallies(F.col("_tallies")[name], fraction).alias(name))
+
+    pieces = collect_by(
+        rows.withColumns({"_piece": piece, **sides}),
+        [*keys, "_piece"],
+        F.count("*").alias(count_as),
+        F.struct(*tallies).alias("_tallies"),
+        tasks=tasks,
+    )
+    totals = F.sum(count_as).alias(count_as), F.collect_list("_tallies").alias("_tallies")
+    groups = collect_by(pieces, keys, *totals, tasks=tasks)
+    return groups.select(*keys, *picks, F.zeroifnull(count_as).alias(count_as))
+
+
+def _side(value: Column, bracket: Column) -> Column:
+    """-1 up to the bracket's lower end, 1 from its upper end on, and otherwise 0."""
+    return F.when(value <= bracket[0], -1).when(value >= bracket[1], 1).otherwise(0)
+
+
+def _tally(value: Column, side: Column) -> Column:
+    """Aggregate: the values inside the bracket, the nearest on each side, and two counts."""
+    return F.struct(
+        F.count(value).alias("count"),
+        F.count_if(side < 0).alias("count_below"),
+        F.max(F.when(side < 0, value)).alias("below"),
+        F.collect_list(F.when(side == 0, value)).alias("inside"),
+        F.min(F.when(side > 0, value)).alias("above"),
+    )
+
+
+def _quantile_of_tallies(tallies: Column, fraction: float) -> Column:
+    """A group's quantile, from an array with the ``_tally`` of each of its pieces."""
+    count, count_below = (
+        F.aggregate(tallies[field], F.lit(0).cast("long"), lambda total, part: total + part)
+        for field in ("count", "count_below")
+    )
+    inside = F.sort_array(F.flatten(tallies["inside"]))
+
+    def value_at(rank: Column) -> Column:
+        place = rank - count_below
+        kept = F.coalesce(F.get(inside, place.try_cast("int")), F.array_min(tallies["above"]))
+        return F.when(place < 0, F.array_max(tallies["below"])).otherwise(kept)
 
-    picks = [F.percentile(clamped(name), q.fraction).alias(name) for name, q in quantiles.items()]
-    return rows.groupBy(*keys).agg(*picks, F.count("*").alias(count_as))
+    return interpolated(value_at, (count - 1) * fraction)
