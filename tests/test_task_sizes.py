@@ -120,3 +120,12 @@ def test_no_task_counts_the_flagged_years_of_all_animals(spark, one_partition):
         placed = tuples(years.select("years_flagged", F.spark_partition_id()))
     assert Counter(flagged for flagged, _ in placed) == {0: 398, 1: 1, 2: 1}
     assert max(Counter(task for _, task in placed).values()) <= 2 * LIMIT
+
+
+def test_the_report_is_in_order_although_no_task_sorts_much_of_it(spark, flock_dir, one_partition):
+    with low_limits(spark):
+        report = models.weekly_report(spark, flock_dir)
+        placed = tuples(report.select(*models.REPORT_ORDER, F.spark_partition_id()))
+        assert_as_stated(report, flock_dir, "weekly_report")
+    assert placed == sorted(placed)
+    assert max(Counter(row[-1] for row in placed).values()) <= LIMIT

@@ -11,6 +11,7 @@ from trackflow.functions.numeric import mean6, round6
 from trackflow.keys import ANIMAL
 from trackflow.operators.groups import spread
 from trackflow.plans.fixes import track_window
+from trackflow.session import sort_tasks
 from trackflow.sources.dataset import load
 
 COORDINATES = ("latitude", "longitude")
@@ -107,6 +108,9 @@ def movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each animal was each week and how fast it moved, ordered by name and week."""
-    report = build_weekly_report(movements(spark, data_dir))
+    tasks = sort_tasks(spark, load(spark, data_dir, "silver_fixes").count())
+    report = build_weekly_report(movements(spark, data_dir), tasks)
+    if tasks:
+        return report.repartitionByRange(tasks, *REPORT_ORDER).orderBy(*REPORT_ORDER)
     # Sorting first samples its input. Without this small shuffle, it would window all fixes twice.
     return report.hint("rebalance", *REPORT_ORDER).orderBy(*REPORT_ORDER)
