@@ -23,6 +23,7 @@ from trackflow.plans.movement import health, seasons, travel
 from trackflow.session import GROUP_ROWS, SORT_ROWS
 
 FIXES, LIMIT = 1_500, 100
+READING_TASKS = "spark.sql.files.minPartitionNum"
 
 
 @pytest.fixture(scope="module")
@@ -129,3 +130,20 @@ def test_the_report_is_in_order_although_no_task_sorts_much_of_it(spark, flock_d
         assert_as_stated(report, flock_dir, "weekly_report")
     assert placed == sorted(placed)
     assert max(Counter(row[-1] for row in placed).values()) <= LIMIT
+
+
+def test_no_task_reads_a_large_share_of_the_fixes_into_a_wide_shuffle(spark, flock_dir, tmp_path):
+    fixes = spark.read.parquet(f"{flock_dir}/silver_fixes.parquet")
+    fixes.write.option("maxRecordsPerFile", LIMIT).parquet(f"{tmp_path}/silver_fixes.parquet")
+    with settings(spark, {GROUP_ROWS.setting: LIMIT, SORT_ROWS.setting: 6, READING_TASKS: 1}):
+        report = models.weekly_report(spark, str(tmp_path))
+        assert largest_task(models.sightings(spark, str(tmp_path))) <= LIMIT
+        assert_as_stated(report, flock_dir, "weekly_report")
+
+
+@pytest.mark.parametrize(("sort_rows", "readers"), [(LIMIT, 1), (6, 1_000)])
+def test_reading_tasks_that_suffice_stay_as_set(spark, flock_dir, sort_rows, readers):
+    limits = {GROUP_ROWS.setting: LIMIT, SORT_ROWS.setting: sort_rows, READING_TASKS: readers}
+    with settings(spark, limits):
+        models.weekly_report(spark, flock_dir)
+        assert spark.conf.get(READING_TASKS) == str(readers)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trackflow.functions import ColumnOrName, as_column
 from trackflow.operators.joins import broadcast_if_small, join_null_safe
-from trackflow.session import GROUP_ROWS, materialize, sort_tasks
+from trackflow.session import GROUP_ROWS, materialize, sort_tasks, split_reads
 
 # Rows that a size profile expects to see of a group that is just at the limit.
 PROBES_AT_LIMIT = 16
@@ -26,9 +26,12 @@ class SizeProfile:
 
     @classmethod
     def of(cls, rows: DataFrame) -> SizeProfile:
+        """Sample the rows, and if they are very many, have them read in more tasks from now on."""
         rate, seen = min(1.0, PROBES_AT_LIMIT / GROUP_ROWS.get(rows.sparkSession)), Observation()
         probes = materialize(rows.sample(rate, seed=0).observe(seen, F.count("*").alias("count")))
-        return cls(probes, seen.get["count"], rate)
+        profile = cls(probes, seen.get["count"], rate)
+        split_reads(rows.sparkSession, profile.tasks)
+        return profile
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> SizeProfile:
         """The profile of the rows after a step that filters them or adds columns."""

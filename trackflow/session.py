@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _OPEN_COST = "spark.sql.files.openCostInBytes"
+_READING_TASKS = "spark.sql.files.minPartitionNum"
+_UNBUFFERED_PARTITIONS = "spark.shuffle.sort.bypassMergeThreshold"
 
 
 @dataclass(frozen=True)
@@ -84,6 +86,18 @@ def limit_listing_tasks(spark: SparkSession) -> None:
     spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
 
 
+def split_reads(spark: SparkSession, tasks: int | None) -> None:
+    """From now on, let the session read files in pieces small enough to shuffle into ``tasks``.
+
+    Beyond 200 partitions, a task that feeds a shuffle holds all its rows in memory, and one split
+    of well compressed Parquet can be gigabytes of rows. Narrower shuffles need no change.
+    """
+    unbuffered = int(spark.conf.get(_UNBUFFERED_PARTITIONS, "200"))
+    readers = int(spark.conf.get(_READING_TASKS, None) or spark.sparkContext.defaultParallelism)
+    if tasks and tasks > max(unbuffered, readers):
+        spark.conf.set(_READING_TASKS, tasks)
+
+
 @contextmanager
 def many_small_files(spark: SparkSession) -> Iterator[None]:
     """For a while, let the whole session list and read hundreds of files in each task.
